@@ -38,7 +38,7 @@ def broadcast_weights(spark: SparkSession, network: Network) -> Broadcast:
 
 
 def _outputs(network: Network, vectors: pa.ListArray, dtype: type) -> pa.ListArray:
-    usable, rows = usable_rows(vectors, network.topology.n_inputs)
+    usable, rows = usable_rows(vectors, network.topology.input_shape)
     outputs = np.empty((len(rows), network.topology.n_outputs), dtype)
     block = np.zeros((BLOCK_ROWS, rows.shape[1]))
     for start in range(0, len(rows), BLOCK_ROWS):
@@ -49,7 +49,7 @@ def _outputs(network: Network, vectors: pa.ListArray, dtype: type) -> pa.ListArr
 
 
 def probabilities_udf(spark: SparkSession, network: Network) -> Callable[[Column], Column]:
-    """Flat image to class probabilities in double precision; null for an image that the network cannot take.
+    """Image, flat or as a grid, to class probabilities in double precision; null if the network cannot take it.
 
     Spark evaluates several of these in one projection together, so the images cross to Python only once.
     """

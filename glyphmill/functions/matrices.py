@@ -2,22 +2,39 @@
 
 from __future__ import annotations
 
+from math import prod
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from glyphmill.network import Shape
+
+
+def _lengths(lists: pa.ListArray) -> np.ndarray:
+    return pc.list_value_length(lists).fill_null(-1).to_numpy()
+
+
+def _keep(lists: pa.ListArray, mask: np.ndarray) -> pa.ListArray:
+    return lists if mask.all() else lists.filter(mask)
+
+
+def usable_rows(images: pa.ListArray, shape: Shape) -> tuple[np.ndarray, np.ndarray]:
+    """A mask of the images that fit the shape and hold only finite values, and those images as flat matrix rows.
 
-def usable_rows(vectors: pa.ListArray, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """A mask of the lists that hold exactly ``width`` finite values, and those lists as a matrix."""
-    usable = pc.list_value_length(vectors).fill_null(-1).to_numpy() == width
-    if not usable.all():
-        vectors = vectors.filter(usable)
-    matrix = vectors.flatten().to_numpy(zero_copy_only=False).reshape(-1, width)
+    An image is either a flat list or a grid, a list of pixel rows.
+    """
+    is_grid = pa.types.is_list(images.type.value_type)
+    usable = _lengths(images) == (shape[0] if is_grid else prod(shape))
+    values = _keep(images, usable).flatten()
+    if is_grid:
+        rectangular = (_lengths(values) == prod(shape[1:])).reshape(-1, shape[0]).all(axis=1)
+        usable[usable] = rectangular
+        values = _keep(values, rectangular.repeat(shape[0])).flatten()
+    matrix = values.to_numpy(zero_copy_only=False).reshape(-1, prod(shape))
     finite = np.isfinite(matrix).all(axis=1)
-    if not finite.all():
-        usable[usable] = finite
-        matrix = matrix[finite]
-    return usable, matrix
+    usable[usable] = finite
+    return usable, matrix if finite.all() else matrix[finite]
 
 
 def list_column(matrix: np.ndarray, present: np.ndarray) -> pa.ListArray:

@@ -10,9 +10,8 @@ from pyspark.sql import functions as F
 
 from glyphmill.functions.scalars import SECONDS_PER_DAY, utc_day
 from glyphmill.network import Network
-from glyphmill.operators.ingest import usable_examples
 from glyphmill.operators.merging import as_kept, as_merged
-from glyphmill.operators.scoring import classify, classify_scans
+from glyphmill.operators.scoring import classify_scans, classify_usable
 from glyphmill.sources.versions import KeyedTable, Versions
 
 DAILY_PREDICTIONS = "image_id bigint, received_day date, predicted int, confidence float, run_no int"
@@ -70,23 +69,19 @@ class DailyScoring:
         return self._predictions.read(self._record.numbers()).drop("version")
 
 
-class CurrentPredictions:
+class CurrentPredictions(KeyedTable):
     """One model's prediction for every image, kept current by scoring nothing but each new delivery."""
 
     def __init__(self, spark: SparkSession, path: str, network: Network) -> None:
+        super().__init__(spark, path, CURRENT_PREDICTIONS, "image_id")
         self.network = network
-        self.table = KeyedTable(spark, path, CURRENT_PREDICTIONS, "image_id")
 
     def create(self, examples: DataFrame) -> None:
-        usable = usable_examples(examples, self.network.topology.input_shape)
-        self.table.replace(as_kept(self._stored(classify(usable, self.network))))
+        self.replace(as_kept(self._stored(classify_usable(examples, self.network))))
 
     def apply(self, scans: DataFrame) -> None:
         """Upsert the predictions for a delivery's sound images. An unsound rescan leaves the earlier prediction."""
-        self.table.upsert(as_merged(self._stored(classify_scans(scans, self.network)), self.read()))
-
-    def read(self) -> DataFrame:
-        return self.table.read()
+        self.upsert(as_merged(self._stored(classify_scans(scans, self.network)), self.read()))
 
     @staticmethod
     def _stored(classified: DataFrame) -> DataFrame:

@@ -19,20 +19,22 @@ FLUSH_EVERY = 64
 
 
 def adam_step(weights: np.ndarray, moments: np.ndarray, gradient: np.ndarray, step: int, rate: float) -> None:
-    """Take step number ``step`` (from 1) in place. ``moments`` has two rows, each as long as ``weights``."""
-    size = rate * sqrt(1 - SECOND_DECAY**step) / (1 - FIRST_DECAY**step)
+    """Take step number ``step`` (from 1) in place, using ``gradient`` up as working space.
+
+    The two rows of ``moments`` are the decaying sums of the gradients and of their squares. The factors that turn
+    them into means are applied to the step size and the guard instead, which saves two passes over the weights.
+    """
+    second_scale = sqrt(1 - SECOND_DECAY)
+    size = rate * sqrt(1 - SECOND_DECAY**step) / (1 - FIRST_DECAY**step) * (1 - FIRST_DECAY) / second_scale
     for start in range(0, len(weights), STRETCH):
         part = slice(start, start + STRETCH)
-        slope, first, second = gradient[part], moments[0, part], moments[1, part]
-        work = slope * (1 - FIRST_DECAY)
+        work, first, second = gradient[part], moments[0, part], moments[1, part]
         first *= FIRST_DECAY
         first += work
-        np.square(slope, out=work)
-        work *= 1 - SECOND_DECAY
         second *= SECOND_DECAY
-        second += work
+        second += np.square(work, out=work)
         np.sqrt(second, out=work)
-        work += EPSILON
+        work += EPSILON / second_scale
         np.divide(first, work, out=work)
         work *= size
         weights[part] -= work

@@ -7,6 +7,7 @@ input. Steps with weights also write the slopes of their kernel and bias into th
 from __future__ import annotations
 
 from collections.abc import Callable
+from math import prod
 
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
@@ -28,6 +29,14 @@ def _cells(x: np.ndarray, size: tuple[int, int]) -> np.ndarray:
     return blocks.transpose(2, 4, 0, 1, 3, *range(5, blocks.ndim))
 
 
+def _maximum(candidates: np.ndarray, out: np.ndarray | None = None) -> np.ndarray:
+    """The maximum along the leading axis, taken pairwise, which for a short axis is twice as fast as a reduction."""
+    out = np.maximum(candidates[0], candidates[-1], out=out)
+    for candidate in candidates[1:-1]:
+        np.maximum(out, candidate, out=out)
+    return out
+
+
 def _first_maximum(candidates: np.ndarray, maximum: np.ndarray) -> np.ndarray:
     """Mark, along the leading axis, the first candidate that equals the maximum."""
     winners = candidates == maximum
@@ -38,11 +47,11 @@ def _first_maximum(candidates: np.ndarray, maximum: np.ndarray) -> np.ndarray:
     return winners
 
 
-def _patches(x: np.ndarray, size: tuple[int, int], pool: tuple[int, int]) -> np.ndarray:
-    """Every window as a column, shaped (cell of pooling block, tap, position); the last tap is 1, for the bias."""
-    windows = _cells(sliding_window_view(x, size, axis=(1, 2)), pool).transpose(0, 1, 6, 7, 5, 2, 3, 4)
-    patches = np.empty((pool[0] * pool[1], size[0] * size[1] * x.shape[3] + 1, windows[0, 0, 0, 0, 0].size), x.dtype)
-    patches[:, :-1].reshape(windows.shape)[...] = windows
+def _patches(windows: np.ndarray) -> np.ndarray:
+    """Copy windows into columns, shaped (cell of pooling block, tap, position); the last tap is 1, for the bias."""
+    shape = windows.shape
+    patches = np.empty((prod(shape[:2]), prod(shape[2:5]) + 1, prod(shape[5:])), windows.dtype)
+    patches[:, :-1].reshape(shape)[...] = windows
     patches[:, -1] = 1
     return patches
 
@@ -57,19 +66,22 @@ def _convolve(
     height, width = x.shape[1] - size[0] + 1, x.shape[2] - size[1] + 1
     y = np.empty((len(x), height // pool[0], width // pool[1], filters), x.dtype)
     at_once = max(1, CACHE_BYTES // (height * width * filters * x.itemsize))
+    # Axes: row and column in the pooling block; row, column and channel in the window; image, output row, column.
+    windows = _cells(sliding_window_view(x, size, axis=(1, 2)), pool).transpose(0, 1, 6, 7, 5, 2, 3, 4)
     kept = []
     for start in range(0, len(x), at_once):
         images = slice(start, start + at_once)
-        patches = _patches(x[images], size, pool)
+        patches = _patches(windows[..., images, :, :])
         candidates = patches.transpose(0, 2, 1) @ matrix
-        maximum = candidates.max(axis=0, out=y[images].reshape(-1, filters))
+        maximum = _maximum(candidates, out=y[images].reshape(-1, filters))
         if slopes:
             kept.append((images, patches, _first_maximum(candidates, maximum)))
 
     def backward(dy: np.ndarray) -> np.ndarray | None:
         d_matrix, dx = np.zeros_like(matrix), None if is_first else np.zeros_like(x)
         for images, patches, winners in kept:
-            d_candidates = winners * dy[images].reshape(-1, filters)
+            d_candidates = winners.view(np.uint8).astype(dy.dtype)
+            d_candidates *= dy[images].reshape(-1, filters)
             d_matrix += (patches @ d_candidates).sum(axis=0)
             if dx is not None:
                 for i, j in np.ndindex(*size):
@@ -84,7 +96,7 @@ def _convolve(
 def _pool(x: np.ndarray, size: tuple[int, int]) -> tuple[np.ndarray, Backward]:
     cells = _cells(x, size)
     candidates = cells.reshape(-1, *cells.shape[2:])
-    y = candidates.max(axis=0)
+    y = _maximum(candidates)
 
     def backward(dy: np.ndarray) -> np.ndarray:
         dx = np.zeros_like(x)

@@ -23,7 +23,7 @@ MODELS_PER_PASS = 32
 
 
 def classify_with_each(examples: DataFrame, networks: Mapping[str, Network]) -> DataFrame:
-    """Add one column per network, under its name, with the class that it predicts."""
+    """Keep the usable examples and add one column per network, under its name, with the class that it predicts."""
     scored = predict_each(examples, list(networks.values()), output="_vectors")
     classes = {name: predicted_class(F.col("_vectors")[number]) for number, name in enumerate(networks)}
     return scored.withColumns(classes).drop("_vectors")

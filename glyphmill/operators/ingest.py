@@ -75,13 +75,16 @@ def usable_examples(examples: DataFrame, shape: Shape = DIGIT_SHAPE) -> DataFram
     return examples.where(is_usable(F.col("data"), shape))
 
 
-def labelled_examples(
-    examples: DataFrame, split: str | None = None, shape: Shape = DIGIT_SHAPE, classes: int = DIGIT_CLASSES
-) -> DataFrame:
-    """The usable rows whose label is a class, of one split or of all."""
+def labelled_examples(examples: DataFrame, split: str | None = None, classes: int = DIGIT_CLASSES) -> DataFrame:
+    """The rows whose label is a class, of one split or of all."""
     if split is not None:
         examples = examples.where(F.col("split") == split)
-    return usable_examples(examples.where(is_class(F.col("label"), classes)), shape)
+    return examples.where(is_class(F.col("label"), classes))
+
+
+def training_examples(examples: DataFrame, shape: Shape = DIGIT_SHAPE, classes: int = DIGIT_CLASSES) -> DataFrame:
+    """The usable, labelled rows of split 'train'."""
+    return usable_examples(labelled_examples(examples, "train", classes), shape)
 
 
 def count_examples(examples: DataFrame, by: Sequence[str] = (), shape: Shape = DIGIT_SHAPE) -> DataFrame:

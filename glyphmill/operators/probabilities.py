@@ -15,10 +15,11 @@ from pyspark.sql import functions as F
 from glyphmill.functions.classes import is_probability_vector, label_loss, label_place, predicted_class
 from glyphmill.functions.scalars import percentage
 from glyphmill.network import DIGIT_CLASSES
+from glyphmill.sources.folders import checkpointed
 
-# Running totals over scores are taken band by band. A band is 1/256 of a doubling: it holds under 46,000 distinct
-# single-precision values, and fewer than 39,000 bands cover 0 to 1. So no window grows with the data.
-BANDS_PER_DOUBLING = 256
+# Running totals over scores are taken band by band. A band is 1/16 of a doubling: it holds under 750,000 distinct
+# single-precision values, and 2,400 bands cover 0 to 1. So no window grows with the data.
+BANDS_PER_DOUBLING = 16
 # Quantiles are off by at most one rank in this many.
 QUANTILE_ACCURACY = 10_000
 
@@ -124,10 +125,11 @@ def acceptance_threshold(
     """The lowest confidence from which at least the ``target`` share of answers is right, and what it accepts.
 
     Accuracy need not rise with confidence, so every confidence that occurs is tried, in exact whole numbers.
-    If none qualifies the threshold is null and both counts are 0.
+    If none qualifies the threshold is null and both counts are 0. The counts per confidence are needed twice, so
+    they are checkpointed and the predictions are read only once.
     """
     share = Fraction(str(target))
-    levels = (
+    levels = checkpointed(
         scored.where(_is_measurable(classes))
         .groupBy(*by, F.array_max("prediction").alias("threshold"))
         .agg(F.count("*").alias("n"), F.count_if(_correct()).alias("n_correct"))

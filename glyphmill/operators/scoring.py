@@ -10,17 +10,18 @@ from pyspark.sql import functions as F
 from glyphmill.functions.classes import confidence, predicted_class
 from glyphmill.functions.inference import MAX_WEIGHTS, probabilities_udf
 from glyphmill.network import Network
-from glyphmill.operators.ingest import distinct_images, sound_scans
+from glyphmill.operators.ingest import distinct_images
 from glyphmill.operators.tensors import require_length
 
 
 def predict(
     images: DataFrame, network: Network, column: str = "data", output: str = "prediction", strict: bool = False
 ) -> DataFrame:
-    """Add each flat image's class probabilities, in double precision; all other columns are carried along.
+    """Add each image's class probabilities, in double precision; all other columns are carried along.
 
-    An image that is not exactly the network's number of finite values gets null and disturbs no other row. With
-    ``strict``, a wrong length is an error that names both sizes. Also works on a stream.
+    The column holds flat images or grids of pixel rows. One of the wrong size, or with a value that is null or not
+    finite, is unusable: it gets null and disturbs no other row. With ``strict``, a flat image of the wrong length
+    is an error that names both sizes. Also works on a stream.
     """
     if strict:
         images = require_length(images, column, network.topology.input_shape)
@@ -35,10 +36,10 @@ def _require_room_for(networks: Iterable[Network]) -> None:
 def predict_each(
     images: DataFrame, networks: Sequence[Network], column: str = "data", output: str = "predictions"
 ) -> DataFrame:
-    """Add a list with one probability vector per network, all from a single pass over the images."""
+    """Keep the usable images and add a list with one probability vector per network, all from a single pass."""
     _require_room_for(networks)
     vectors = [probabilities_udf(images.sparkSession, network)(F.col(column)) for network in networks]
-    return images.withColumn(output, F.array(*vectors))
+    return images.withColumn(output, F.array(*vectors)).where(F.forall(output, lambda vector: vector.isNotNull()))
 
 
 def predict_with_chosen(
@@ -59,21 +60,26 @@ def decode_class(scored: DataFrame, column: str = "prediction") -> DataFrame:
 
 
 def classify(images: DataFrame, network: Network, column: str = "data") -> DataFrame:
-    """Add ``prediction``, ``predicted`` and ``confidence``."""
+    """Add ``prediction``, ``predicted`` and ``confidence``; all are null for an unusable image."""
     return decode_class(predict(images, network, column))
 
 
+def classify_usable(images: DataFrame, network: Network, column: str = "data") -> DataFrame:
+    """``classify`` without the unusable images. Scoring finds them anyway, so no filter need inspect the pixels."""
+    return decode_class(predict(images, network, column).where(F.col("prediction").isNotNull()))
+
+
 def classify_scans(scans: DataFrame, network: Network, carry: Sequence[str] = ()) -> DataFrame:
     """One row per sound delivered image: image_id, the ``carry`` columns, predicted and confidence.
 
     Copies are dropped after scoring: scoring a few images twice costs far less than shuffling every image's pixels.
     """
-    classified = classify(sound_scans(scans, network.topology.input_shape).drop("pixels"), network)
+    classified = classify_usable(scans, network, "pixels")
     return distinct_images(classified.select("image_id", *carry, "predicted", "confidence"))
 
 
 def ensemble_predict(images: DataFrame, networks: Sequence[Network], column: str = "data") -> DataFrame:
-    """Classify by the networks' mean probabilities, and add ``n_agree``: how many chose that class on their own."""
+    """Classify the usable images by the networks' mean probabilities; ``n_agree`` of them chose that class alone."""
     class_counts = {network.topology.n_outputs for network in networks}
     if len(class_counts) != 1:
         raise ValueError("an ensemble needs at least one network, and the same classes in all")
@@ -85,7 +91,7 @@ def ensemble_predict(images: DataFrame, networks: Sequence[Network], column: str
     )
     averaged = predict_each(images, networks, column, "_members").withColumns(
         {
-            "prediction": F.when(members[0].isNotNull(), F.transform(summed, lambda value: value / len(networks))),
+            "prediction": F.transform(summed, lambda value: value / len(networks)),
             "_votes": F.transform(members, predicted_class),
         }
     )

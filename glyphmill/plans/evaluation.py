@@ -9,9 +9,9 @@ from glyphmill.functions.classes import is_class
 from glyphmill.functions.scalars import utc_day
 from glyphmill.jobs import evaluation as jobs
 from glyphmill.operators import comparison, evaluation
-from glyphmill.operators.ingest import labelled_examples
+from glyphmill.operators.ingest import labelled_examples, usable_examples
 from glyphmill.operators.labels import attach_labels
-from glyphmill.operators.scoring import classify, classify_scans
+from glyphmill.operators.scoring import classify, classify_scans, classify_usable
 from glyphmill.plans.inputs import LIVE_MODEL, NEXT_MODEL, Inputs
 from glyphmill.sources.folders import new_folder
 
@@ -34,19 +34,19 @@ def predict_and_test(spark: SparkSession, data_dir: str, output: str | None = No
 def accuracy(spark: SparkSession, data_dir: str, model: str = LIVE_MODEL) -> DataFrame:
     """The percentage of held-out examples that a model classifies correctly."""
     inputs = Inputs(spark, data_dir)
-    return evaluation.accuracy(classify(inputs.labelled("test"), inputs.model(model)))
+    return evaluation.accuracy(classify_usable(inputs.labelled("test"), inputs.model(model)))
 
 
 def confusion_matrix(spark: SparkSession, data_dir: str, model: str = LIVE_MODEL) -> DataFrame:
     """Which digits a model takes for which on the held-out examples."""
     inputs = Inputs(spark, data_dir)
-    return evaluation.confusion_matrix(classify(inputs.labelled("test"), inputs.model(model)))
+    return evaluation.confusion_matrix(classify_usable(inputs.labelled("test"), inputs.model(model)))
 
 
 def worst_mistakes(spark: SparkSession, data_dir: str, model: str = LIVE_MODEL, per_label: int = 10) -> DataFrame:
     """For each digit, the examples that a model gets wrong with the most confidence; often the label is at fault."""
     inputs = Inputs(spark, data_dir)
-    return evaluation.worst_mistakes(classify(inputs.labelled(), inputs.model(model)), per_label)
+    return evaluation.worst_mistakes(classify_usable(inputs.labelled(), inputs.model(model)), per_label)
 
 
 def compare_models(spark: SparkSession, data_dir: str, live: str = LIVE_MODEL, candidate: str = NEXT_MODEL) -> DataFrame:
@@ -67,7 +67,7 @@ def estimate_accuracy(
 ) -> DataFrame:
     """A model's accuracy over the whole image table, estimated by scoring only a uniform sample."""
     inputs = Inputs(spark, data_dir)
-    population = labelled_examples(inputs.read("examples"))
+    population = usable_examples(labelled_examples(inputs.read("examples")))
     return comparison.estimate_accuracy(population, inputs.model(model), sample_size, seed)
 
 

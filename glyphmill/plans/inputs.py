@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from glyphmill.operators.ingest import labelled_examples, usable_examples
+from glyphmill.operators.ingest import labelled_examples, training_examples
 from glyphmill.operators.labels import current_labels
 from glyphmill.sources.tables import Tables
 
@@ -23,14 +23,10 @@ class Inputs(Tables):
     def delivery_paths(self) -> tuple[str, str]:
         return self.path("raw_images"), self.path("raw_labels")
 
-    def usable(self) -> DataFrame:
-        """The examples that a network can take, whatever their split or label."""
-        return usable_examples(self.spread("examples"))
-
     def labelled(self, split: str | None = None) -> DataFrame:
-        """The usable examples whose label is a digit, of one split or of all."""
+        """The examples whose label is a digit, of one split or of all, ready to be scored."""
         return labelled_examples(self.spread("examples"), split)
 
-    def training(self) -> DataFrame:
-        """The labelled 'train' examples, for jobs that go on to shuffle them by key and so need no spreading."""
-        return labelled_examples(self.read("examples"), "train")
+    def training(self, spread: bool = False) -> DataFrame:
+        """The examples to train on. Jobs that go on to shuffle them by key have no need to spread them."""
+        return training_examples(self.spread("examples") if spread else self.read("examples"))

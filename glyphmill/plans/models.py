@@ -34,7 +34,7 @@ def load_model(spark: SparkSession, data_dir: str, output: str | None = None, mo
     inputs, output = Inputs(spark, data_dir), output or new_folder(spark, "model")
     registered = inputs.model(model)
     models.save_model(spark, registered, output)
-    scored = predict_each(inputs.usable(), [models.load_model(spark, output), registered])
+    scored = predict_each(inputs.spread("examples"), [models.load_model(spark, output), registered])
     restored, original = F.col("predictions")[0], F.col("predictions")[1]
     classified = decode_class(scored.withColumns({"prediction": restored, "unchanged": restored == original}))
     return classified.select("image_id", "predicted", "confidence", "unchanged")

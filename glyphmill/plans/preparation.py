@@ -96,7 +96,7 @@ def merge_image_delivery(spark: SparkSession, data_dir: str, output: str | None
     """Upsert the delivery into a stored copy of the image table, so that rescans replace their older rows."""
     inputs, output = Inputs(spark, data_dir), output or new_folder(spark, "merged-images")
     images_so_far = ingestion.ImageTable(spark, f"{output}/images")
-    if not images_so_far.table.exists():
+    if not images_so_far.exists():
         images_so_far.create(inputs.spread("examples"))
     images_so_far.merge(*inputs.delivery_paths(), f"{output}/delivery")
     return images_so_far.read()

@@ -52,7 +52,8 @@ def ensemble_predict(
 ) -> DataFrame:
     """Classify every usable example by the mean probabilities of several models, and count those that agree."""
     inputs = Inputs(spark, data_dir)
-    classified = scoring.ensemble_predict(inputs.usable(), list(inputs.registry().load_all(sorted(models)).values()))
+    networks = inputs.registry().load_all(sorted(models))
+    classified = scoring.ensemble_predict(inputs.spread("examples"), list(networks.values()))
     return classified.select("image_id", "predicted", F.col("confidence").cast("float"), "n_agree")
 
 
@@ -62,7 +63,7 @@ def score_changed_images(
     """Store predictions for the image table, then score only the delivery and upsert it."""
     inputs, output = Inputs(spark, data_dir), output or new_folder(spark, "current-predictions")
     predictions = incremental.CurrentPredictions(spark, output, inputs.model(model))
-    if not predictions.table.exists():
+    if not predictions.exists():
         predictions.create(inputs.spread("examples"))
     predictions.apply(inputs.spread("raw_images"))
     return predictions.read()

@@ -12,7 +12,7 @@ from glyphmill.jobs import training as jobs
 from glyphmill.network import DIGIT_CLASSES, DIGIT_SHAPE, Dense, Flatten, Network, Topology
 from glyphmill.operators.comparison import classify_with_each
 from glyphmill.operators.evaluation import accuracy
-from glyphmill.operators.ingest import distinct_images, sound_scans
+from glyphmill.operators.ingest import distinct_images
 from glyphmill.operators.labels import attach_labels
 from glyphmill.plans.inputs import EARLY_MODEL, LIVE_MODEL, START_MODEL, Inputs
 from glyphmill.sources.folders import new_folder
@@ -73,7 +73,7 @@ def fine_tune_classifier(
     inputs, output = Inputs(spark, data_dir), output or new_folder(spark, "training")
     before = inputs.model(model)
     after = load_model(spark, jobs.train_classifier(spark, *inputs.delivery_paths(), output, epochs, start=before))
-    held_out = sound_scans(inputs.spread("raw_images").where(F.col("split") == "test")).select("image_id", "data")
+    held_out = inputs.spread("raw_images").where("split = 'test'").select("image_id", F.col("pixels").alias("data"))
     classified = classify_with_each(held_out, {"predicted_before": before, "predicted_after": after}).drop("data")
     labelled = attach_labels(distinct_images(classified), inputs.labels())
     return labelled.select("image_id", "label", "predicted_before", "predicted_after")
@@ -129,8 +129,8 @@ def fit_epoch_averaged(
 def fit_softmax(spark: SparkSession, data_dir: str, output: str | None = None, steps: int = 10) -> DataFrame:
     """A baseline for the convolutional network: one softmax layer on the raw pixels; returns its weights."""
     start = Network.zeros(Topology(DIGIT_SHAPE, (Flatten(), Dense(DIGIT_CLASSES, "softmax"))))
-    recipe = Recipe(FullBatch(), steps, precision="float64")
-    return _weight_rows(spark, _fit_and_save(Inputs(spark, data_dir).labelled("train"), start, recipe, output).network)
+    examples, recipe = Inputs(spark, data_dir).training(spread=True), Recipe(FullBatch(), steps, precision="float64")
+    return _weight_rows(spark, _fit_and_save(examples, start, recipe, output).network)
 
 
 def fit_output_layer(
@@ -138,7 +138,7 @@ def fit_output_layer(
 ) -> DataFrame:
     """Retrain only a model's last layer on the image table; returns that layer's new weights."""
     inputs, recipe = Inputs(spark, data_dir), Recipe(FullBatch(), steps, precision="float64")
-    network = fit_last_layer(inputs.labelled("train"), inputs.model(model), recipe)
+    network = fit_last_layer(inputs.training(spread=True), inputs.model(model), recipe)
     _save(spark, output, network, recipe.settings())
     return _weight_rows(spark, network, first_tensor=-2)
 
@@ -156,7 +156,7 @@ def resume_training(spark: SparkSession, data_dir: str, output: str | None = Non
 def aggregate_gradients(spark: SparkSession, data_dir: str, model: str = LIVE_MODEL) -> DataFrame:
     """The gradient of the mean training loss for each of a model's weights."""
     inputs = Inputs(spark, data_dir)
-    return gradients.aggregate_gradients(inputs.labelled("train"), inputs.model(model))
+    return gradients.aggregate_gradients(inputs.training(spread=True), inputs.model(model))
 
 
 def fit_early_stopping(

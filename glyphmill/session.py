@@ -1,0 +1,21 @@
+"""A session for the command line. Library functions use whichever session their caller passes."""
+
+from __future__ import annotations
+
+from pyspark.sql import SparkSession
+
+SETTINGS = {
+    "spark.ui.enabled": "false",
+    # Training runs many short jobs, and each Python task starts about 40 ms sooner than over TCP.
+    "spark.python.unix.domain.socket.enabled": "true",
+}
+
+
+def build_session(name: str, master: str | None = None, checkpoint_dir: str | None = None) -> SparkSession:
+    """Whatever is not given here comes from ``spark-submit`` or ``spark-defaults.conf``."""
+    builder = SparkSession.builder.appName(name).config(map=SETTINGS)
+    if master:
+        builder = builder.master(master)
+    if checkpoint_dir:
+        builder = builder.config("spark.checkpoint.dir", checkpoint_dir)
+    return builder.getOrCreate()

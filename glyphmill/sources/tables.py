@@ -13,14 +13,15 @@ def read_table(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return spark.read.schema(schema).parquet(path)
 
 
-def spread(scan: DataFrame) -> DataFrame:
+def spread(scan: DataFrame, sized_like: DataFrame | None = None) -> DataFrame:
     """Deal a scan out over all cores if its few splits would leave most of them idle.
 
     Images compress so well that one split can hold minutes of network arithmetic. Large inputs have plenty of
-    splits and are returned as they are, so this never shuffles more than a split per core.
+    splits and are returned as they are. A stream has no splits yet, so it goes by the batch scan ``sized_like``.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() <= cores else scan
+    splits = (scan if sized_like is None else sized_like).rdd.getNumPartitions()
+    return scan.repartition(cores) if 2 * splits <= cores else scan
 
 
 class Tables:

@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from glyphmill.sources.folders import is_file
+from glyphmill.sources.tables import read_table, spread
 
 STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -30,6 +33,10 @@ class Pace:
             path = f"{folder}{slash}{{{name}}}"
         return spark.readStream.schema(schema).option("maxFilesPerTrigger", self.files_per_batch).parquet(path)
 
+    def read_spread(self, spark: SparkSession, path: str, schema: str) -> DataFrame:
+        """Read a stream on which heavy per-row work is about to be done."""
+        return spread(self.read(spark, path, schema), sized_like=read_table(spark, path, schema))
+
     def start(self, spark: SparkSession, writer: DataStreamWriter, checkpoint_path: str) -> StreamingQuery:
         """Start a query, with its state in RocksDB unless the session names a state store."""
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
@@ -58,21 +65,20 @@ def await_all(*queries: StreamingQuery) -> None:
 
 
 def thin_copies(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Keep one row per key within each Arrow batch.
+    """Keep one row per key within each Arrow batch. Only the keys cross to Python.
 
     Stateful operators do not combine before their shuffle. Without this, all copies of a much-repeated row would
     go to one task.
     """
 
-    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keys = pa.table(batch.select(key)).append_column("_row", pa.array(np.arange(len(batch))))
-            firsts = keys.group_by(key, use_threads=False).aggregate([("_row", "min")])["_row_min"]
-            yield batch if len(firsts) == len(batch) else batch.take(firsts.to_numpy())
+    def is_first(keys: pa.Array) -> pa.Array:
+        numbered = pa.Table.from_struct_array(keys).append_column("_row", pa.array(np.arange(len(keys))))
+        firsts = numbered.group_by(list(key), use_threads=False).aggregate([("_row", "min")])["_row_min"]
+        return pc.is_in(numbered["_row"], firsts).combine_chunks()
 
-    return rows.mapInArrow(thin, rows.schema)
+    return rows.where(F.arrow_udf(is_first, "boolean").asNondeterministic()(F.struct(*key)))
 
 
 def first_arrivals(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """Let each key through once, however far apart its copies arrive. The state holds keys only."""
-    return thin_copies(rows, list(key)).dropDuplicates(list(key))
+    return thin_copies(rows, key).dropDuplicates(list(key))

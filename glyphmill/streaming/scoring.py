@@ -9,10 +9,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from glyphmill.functions.scalars import utc_day
-from glyphmill.functions.tensors import flat_floats, grid_fault
 from glyphmill.network import DIGIT_SHAPE, Network, Shape
 from glyphmill.operators.ingest import sound_scans
-from glyphmill.operators.scoring import classify, decode_class, predict_with_chosen
+from glyphmill.operators.scoring import classify, classify_usable, decode_class, predict_with_chosen
 from glyphmill.sources import schemas
 from glyphmill.sources.models import ModelRegistry
 from glyphmill.sources.tables import read_table
@@ -34,10 +33,8 @@ class LivePredictions:
         self.spark, self.path = spark, path
 
     def follow(self, scans_path: str, network: Network, pace: Pace = UNTIL_DRAINED) -> StreamingQuery:
-        pixels = F.col("pixels")
-        data = F.when(grid_fault(pixels, network.topology.input_shape).isNull(), flat_floats(pixels))
-        images = pace.read(self.spark, scans_path, schemas.RAW_IMAGES).select("image_id", data.alias("data"))
-        scores = first_arrivals(classify(images, network).select("image_id", *_stored_scores()), ["image_id"])
+        scans = pace.read_spread(self.spark, scans_path, schemas.RAW_IMAGES)
+        scores = first_arrivals(classify(scans, network, "pixels").select("image_id", *_stored_scores()), ["image_id"])
         writer = scores.writeStream.format("parquet").option("path", f"{self.path}/predictions")
         return pace.start(self.spark, writer, f"{self.path}/checkpoint")
 
@@ -53,8 +50,8 @@ class LiveClassCounts:
         self._summary = Versions(spark, f"{path}/summary", CLASS_COUNTS)
 
     def follow(self, scans_path: str, network: Network, pace: Pace = UNTIL_DRAINED) -> StreamingQuery:
-        scans = pace.read(self.spark, scans_path, schemas.RAW_IMAGES).where(F.col("scanned_at").isNotNull())
-        scored = classify(sound_scans(scans, network.topology.input_shape), network).select(
+        scans = pace.read_spread(self.spark, scans_path, schemas.RAW_IMAGES).where(F.col("scanned_at").isNotNull())
+        scored = classify_usable(scans, network, "pixels").select(
             "image_id", utc_day(F.col("scanned_at")).alias("scan_day"), "predicted", "confidence"
         )
         counts = (

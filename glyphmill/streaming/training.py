@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from glyphmill.network import Network
 from glyphmill.operators.history import REPORT_KEY, keep_highest, report_measures
-from glyphmill.operators.ingest import labelled_examples
+from glyphmill.operators.ingest import training_examples
 from glyphmill.sources import schemas
 from glyphmill.sources.models import save_model
 from glyphmill.sources.versions import Versions
@@ -39,7 +39,7 @@ class LiveTraining:
     def follow(self, examples_path: str, pace: Pace = UNTIL_DRAINED) -> StreamingQuery:
         topology = self.start.topology
         examples = pace.read(self.spark, examples_path, schemas.EXAMPLES)
-        training = labelled_examples(examples, "train", topology.input_shape, topology.n_outputs)
+        training = training_examples(examples, topology.input_shape, topology.n_outputs)
         return pace.start(self.spark, training.writeStream.foreachBatch(self._learn), f"{self.path}/checkpoint")
 
     def state(self) -> TrainingState:

@@ -42,10 +42,9 @@ class Schedule(ABC):
 
     def deal(self, examples: DataFrame, topology: Topology, workers: int | None = None) -> AbstractContextManager[Shares]:
         """Deal the examples out. A resumed training passes the ``workers`` that it began with."""
-        cores = examples.sparkSession.sparkContext.defaultParallelism
 
         def layout_for(n_rows: int) -> Layout:
-            count = workers or self.worker_count(n_rows, cores)
+            count = workers or self.worker_count(n_rows, examples.sparkSession.sparkContext.defaultParallelism)
             return Layout(n_rows, count, Fraction(self.interval_size(max(n_rows, 1), count)))
 
         return dealt_in_key_order(examples, topology, layout_for)

@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from fractions import Fraction
 from math import ceil
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -41,11 +42,10 @@ class Layout:
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
     """Keep rows on the executors for a while. Their lineage stays, so a lost partition is simply computed again."""
-    df.persist()
-    try:
+    with ExitStack() as cleanup:
+        if df.storageLevel == StorageLevel.NONE:
+            cleanup.callback(df.persist().unpersist)
         yield df
-    finally:
-        df.unpersist()
 
 
 class Shares:
@@ -98,7 +98,7 @@ def dealt_in_key_order(
         if layout.n_intervals <= per_segment:
             yield Shares(layout, cleanup.enter_context(cached(_pack_by_worker(placed, layout, topology))))
         else:
-            scratch = ScratchFolder(examples.sparkSession, "shares")
+            scratch = ScratchFolder(examples.sparkSession, "segments")
             cleanup.callback(scratch.remove)
             placed = placed.withColumn("segment", quotient(F.col("interval"), per_segment))
             placed.repartition("segment", "worker").write.partitionBy("segment").parquet(scratch.path)
