@@ -16,6 +16,7 @@ from glyphmill.jobs.ingestion import ImageTable, add_image_keys, ingest_images
 from glyphmill.jobs.scoring import score_examples, score_keyless_images
 from glyphmill.jobs.training import train_classifier
 from glyphmill.operators.evaluation import accuracy
+from glyphmill.operators.ingest import labelled_examples
 from glyphmill.operators.scoring import decode_class
 from glyphmill.plans import evaluation, layers, models, preparation, records, scoring, streams, training
 from glyphmill.session import build_session
@@ -52,6 +53,7 @@ OPTIONS = {
     "--keyless": {"action": "store_true", "help": "the table has the older (data, y_true) layout"},
     "--before": {"type": date.fromisoformat, "help": "leave this UTC day and later ones for another run"},
     "--table": {"required": True, "help": "the image table to merge into"},
+    "--quarantine": {"required": True, "help": "folder for the delivery's rejected images"},
     "--create-from": {"help": "an image table to start from if --table does not exist yet"},
     "name": {"choices": sorted(QUERIES), "metavar": "NAME", "help": "one of: %(choices)s"},
     "--data": {"required": True, "help": "a folder with the standard tables"},
@@ -78,13 +80,13 @@ def _ingest(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return ingest_images(spark, args.scans, args.labels, args.output).quarantined().groupBy("reason").count()
 
 
-@_command("merge", "--scans --labels --table --create-from --output")
+@_command("merge", "--scans --labels --table --create-from --quarantine")
 def _merge(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    """Ingest a delivery and upsert it into an image table."""
+    """Upsert a delivery into an image table."""
     images = ImageTable(spark, args.table)
     if args.create_from and not images.exists():
         images.create(read_examples(spark, args.create_from))
-    images.merge(args.scans, args.labels, args.output)
+    images.merge(args.scans, args.labels, args.quarantine)
     return images.read().groupBy("outcome").count()
 
 
@@ -120,10 +122,10 @@ def _train_and_test(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 @_command("score", "--images --model --model-name --output --keyless")
 def _score(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    """Store class probabilities for every row of an image table."""
+    """Store class probabilities for every row of an image table, and report the accuracy on the labelled rows."""
     job = score_keyless_images if args.keyless else score_examples
     stored = job(spark, args.images, load_model(spark, args.model, args.model_name), args.output)
-    return decode_class(stored).groupBy("predicted").count()
+    return accuracy(decode_class(labelled_examples(stored)))
 
 
 @_command("score-days", "--scans --model --model-name --output --before")

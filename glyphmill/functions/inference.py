@@ -15,7 +15,7 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType
 
-from glyphmill.functions.matrices import list_column, usable_rows
+from glyphmill.functions.matrices import list_column, locate_images
 from glyphmill.network import Network, Topology
 from glyphmill.network.kernels import forward
 
@@ -37,28 +37,36 @@ def broadcast_weights(spark: SparkSession, network: Network) -> Broadcast:
     return spark.sparkContext.broadcast(network.weights)
 
 
-def _outputs(network: Network, vectors: pa.ListArray, dtype: type) -> pa.ListArray:
-    usable, rows = usable_rows(vectors, network.topology.input_shape)
-    outputs = np.empty((len(rows), network.topology.n_outputs), dtype)
-    block = np.zeros((BLOCK_ROWS, rows.shape[1]))
-    for start in range(0, len(rows), BLOCK_ROWS):
-        count = min(BLOCK_ROWS, len(rows) - start)
-        block[:count] = rows[start : start + count]
-        outputs[start : start + count] = forward(network, block)[:count]
-    return list_column(outputs, usable)
+def _outputs(network: Network, images: pa.ListArray, dtype: type, only: np.ndarray | None = None) -> pa.ListArray:
+    """The network's output for each usable image, or for those at the positions ``only``; null for the others."""
+    topology = network.topology
+    values, starts = locate_images(images, topology.input_shape)
+    present = starts >= 0 if only is None else (starts >= 0) & np.isin(np.arange(len(images)), only)
+    starts = starts[present]
+    outputs, block = np.empty((len(starts), topology.n_outputs), dtype), np.zeros((BLOCK_ROWS, topology.n_inputs))
+    for first in range(0, len(starts), BLOCK_ROWS):
+        rows = values[starts[first : first + BLOCK_ROWS]]
+        block[: len(rows)] = rows
+        outputs[first : first + BLOCK_ROWS] = forward(network, block)[: len(rows)]
+    return list_column(outputs, present)
 
 
-def probabilities_udf(spark: SparkSession, network: Network) -> Callable[[Column], Column]:
+def probabilities_udf(spark: SparkSession, network: Network) -> Callable[..., Column]:
     """Image, flat or as a grid, to class probabilities in double precision; null if the network cannot take it.
 
-    Spark evaluates several of these in one projection together, so the images cross to Python only once.
+    An optional second argument is a whole-number key that only copies of an image share; those in one Arrow batch
+    are then scored once. Spark evaluates several such UDFs together, so the images cross to Python only once.
     """
     if not network.topology.is_classifier:
         raise ValueError("the network does not end in a dense softmax layer")
     topology, weights = network.topology, broadcast_weights(spark, network)
 
-    def probabilities(images: pa.Array) -> pa.Array:
-        return _outputs(Network(topology, weights.value).astype(np.float64), images, np.float64)
+    def probabilities(images: pa.Array, keys: pa.Array = None) -> pa.Array:
+        local = Network(topology, weights.value).astype(np.float64)
+        if keys is None:
+            return _outputs(local, images, np.float64)
+        _, firsts, copy_of = np.unique(keys.to_numpy(), return_index=True, return_inverse=True)
+        return _outputs(local, images, np.float64, only=firsts).take(firsts[copy_of])
 
     return F.arrow_udf(probabilities, ArrayType(DoubleType())).asNondeterministic()
 

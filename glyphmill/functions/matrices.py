@@ -6,35 +6,40 @@ from math import prod
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
+from numpy.lib.stride_tricks import sliding_window_view
 
 from glyphmill.network import Shape
 
 
-def _lengths(lists: pa.ListArray) -> np.ndarray:
-    return pc.list_value_length(lists).fill_null(-1).to_numpy()
+def _spans(lists: pa.ListArray, length: int, is_bad: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each list starts among the child values, and whether it has this length and no bad child."""
+    offsets = lists.offsets.to_numpy()
+    bad_before = np.searchsorted(np.flatnonzero(is_bad), offsets)
+    fits = (np.diff(offsets) == length) & (np.diff(bad_before) == 0) & lists.is_valid().to_numpy(zero_copy_only=False)
+    return offsets[:-1], fits
 
 
-def _keep(lists: pa.ListArray, mask: np.ndarray) -> pa.ListArray:
-    return lists if mask.all() else lists.filter(mask)
+def locate_images(images: pa.ListArray, shape: Shape) -> tuple[np.ndarray, np.ndarray]:
+    """Find the images that fit the shape and hold only finite values, leaving them in Arrow's buffer.
 
-
-def usable_rows(images: pa.ListArray, shape: Shape) -> tuple[np.ndarray, np.ndarray]:
-    """A mask of the images that fit the shape and hold only finite values, and those images as flat matrix rows.
-
-    An image is either a flat list or a grid, a list of pixel rows.
+    An image is either a flat list or a grid, a list of pixel rows. Returns a view and a position for each image:
+    indexing the view with positions gives flat images as matrix rows. An unusable image has position -1.
     """
     is_grid = pa.types.is_list(images.type.value_type)
-    usable = _lengths(images) == (shape[0] if is_grid else prod(shape))
-    values = _keep(images, usable).flatten()
+    lines = images.values if is_grid else images
+    values = lines.values.to_numpy(zero_copy_only=False)
+    starts, usable = _spans(lines, prod(shape[1:] if is_grid else shape), ~np.isfinite(values))
     if is_grid:
-        rectangular = (_lengths(values) == prod(shape[1:])).reshape(-1, shape[0]).all(axis=1)
-        usable[usable] = rectangular
-        values = _keep(values, rectangular.repeat(shape[0])).flatten()
-    matrix = values.to_numpy(zero_copy_only=False).reshape(-1, prod(shape))
-    finite = np.isfinite(matrix).all(axis=1)
-    usable[usable] = finite
-    return usable, matrix if finite.all() else matrix[finite]
+        first_lines, usable = _spans(images, shape[0], ~usable)
+        starts = np.append(starts, -1)[first_lines]
+    view = sliding_window_view(values, prod(shape)) if usable.any() else np.empty((0, prod(shape)), values.dtype)
+    return view, np.where(usable, starts, -1)
+
+
+def usable_rows(images: pa.ListArray, shape: Shape) -> np.ndarray:
+    """The usable images as the rows of a matrix."""
+    values, starts = locate_images(images, shape)
+    return values[starts[starts >= 0]]
 
 
 def list_column(matrix: np.ndarray, present: np.ndarray) -> pa.ListArray:

@@ -47,7 +47,7 @@ def predict_and_test(
         f"{output_path}/test_images",
         network.topology.input_shape,
         network.topology.n_outputs,
-        only_splits=["test"],
+        only_split="test",
         require_label=True,
     )
     n_images, set_aside = read_examples(spark, delivery.images_path).count(), delivery.set_aside()

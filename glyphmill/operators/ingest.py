@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from glyphmill.functions.classes import is_class
@@ -36,17 +36,39 @@ def unsound_images(scans: DataFrame, shape: Shape = DIGIT_SHAPE) -> DataFrame:
     return described.where(F.col("fault").isNotNull()).distinct()
 
 
+def _rejection(shape: Shape) -> Column:
+    """Why a scan cannot enter the image table: its grid's fault, or else 'split'. Null if it can."""
+    return F.coalesce(grid_fault(F.col("pixels"), shape), F.when(~F.col("split").isin(*SPLITS).eqNullSafe(True), "split"))
+
+
+def _labelled_grids(scans: DataFrame, labels: DataFrame) -> DataFrame:
+    """Drop copies and attach labels. One shuffle of the pixels, still as small integers, serves both steps."""
+    return attach_labels(distinct_images(scans.select("image_id", "pixels", "split")), labels, how="left")
+
+
+def accepted_images(scans: DataFrame, labels: DataFrame, shape: Shape = DIGIT_SHAPE) -> DataFrame:
+    """(image_id, data, label, split) for each sound image whose split is exactly 'train' or 'test'."""
+    grids = _labelled_grids(scans.where(_rejection(shape).isNull()), labels)
+    return grids.select("image_id", flat_floats(F.col("pixels")).alias("data"), "label", "split")
+
+
+def rejected_images(scans: DataFrame, shape: Shape = DIGIT_SHAPE) -> DataFrame:
+    """(image_id, reason, split, pixels) for each of the other images."""
+    described = scans.select("image_id", _rejection(shape).alias("reason"), "split", "pixels")
+    return distinct_images(described.where(F.col("reason").isNotNull()))
+
+
 def triage(images: DataFrame, shape: Shape = DIGIT_SHAPE, require_label: bool = False) -> DataFrame:
-    """Accept or reject each (image_id, pixels, label, split) row.
+    """Accept or reject each (image_id, pixels, label, split) row, so that one pass can store both kinds.
 
     An accepted image gets flat ``data`` and a null ``reason``. A rejected one keeps its ``pixels`` and gets the
     first reason that applies: its grid's fault, 'split' or, where labels are required, 'unlabelled'.
     """
-    reasons = [grid_fault(F.col("pixels"), shape), F.when(~F.col("split").isin(*SPLITS).eqNullSafe(True), "split")]
+    reason = _rejection(shape)
     if require_label:
-        reasons.append(F.when(F.col("label").isNull(), "unlabelled"))
+        reason = F.coalesce(reason, F.when(F.col("label").isNull(), "unlabelled"))
     accepted = F.col("reason").isNull()
-    return images.withColumn("reason", F.coalesce(*reasons)).select(
+    return images.withColumn("reason", reason).select(
         "image_id",
         F.when(accepted, flat_floats(F.col("pixels"))).alias("data"),
         "label",
@@ -57,17 +79,10 @@ def triage(images: DataFrame, shape: Shape = DIGIT_SHAPE, require_label: bool =
 
 
 def triage_delivery(
-    scans: DataFrame,
-    labels: DataFrame,
-    shape: Shape = DIGIT_SHAPE,
-    only_splits: Sequence[str] | None = None,
-    require_label: bool = False,
+    scans: DataFrame, labels: DataFrame, shape: Shape = DIGIT_SHAPE, require_label: bool = False
 ) -> DataFrame:
-    """Drop copies, attach labels and ``triage``. One shuffle of the pixels serves both of the first two steps."""
-    if only_splits:
-        scans = scans.where(F.col("split").isin(*only_splits))
-    images = distinct_images(scans.select("image_id", "pixels", "split"))
-    return triage(attach_labels(images, labels, how="left"), shape, require_label)
+    """``triage`` each distinct delivered image, with its label."""
+    return triage(_labelled_grids(scans, labels), shape, require_label)
 
 
 def usable_examples(examples: DataFrame, shape: Shape = DIGIT_SHAPE) -> DataFrame:

@@ -15,17 +15,24 @@ from glyphmill.operators.tensors import require_length
 
 
 def predict(
-    images: DataFrame, network: Network, column: str = "data", output: str = "prediction", strict: bool = False
+    images: DataFrame,
+    network: Network,
+    column: str = "data",
+    output: str = "prediction",
+    strict: bool = False,
+    copies_by: str | None = None,
 ) -> DataFrame:
     """Add each image's class probabilities, in double precision; all other columns are carried along.
 
     The column holds flat images or grids of pixel rows. One of the wrong size, or with a value that is null or not
     finite, is unusable: it gets null and disturbs no other row. With ``strict``, a flat image of the wrong length
-    is an error that names both sizes. Also works on a stream.
+    is an error that names both sizes. If rows that are equal in the key ``copies_by`` are copies, a much-repeated
+    image is scored once per batch instead of once per row. Also works on a stream.
     """
     if strict:
         images = require_length(images, column, network.topology.input_shape)
-    return images.withColumn(output, probabilities_udf(images.sparkSession, network)(F.col(column)))
+    arguments = (column, copies_by) if copies_by else (column,)
+    return images.withColumn(output, probabilities_udf(images.sparkSession, network)(*arguments))
 
 
 def _require_room_for(networks: Iterable[Network]) -> None:
@@ -64,9 +71,11 @@ def classify(images: DataFrame, network: Network, column: str = "data") -> DataF
     return decode_class(predict(images, network, column))
 
 
-def classify_usable(images: DataFrame, network: Network, column: str = "data") -> DataFrame:
+def classify_usable(
+    images: DataFrame, network: Network, column: str = "data", copies_by: str | None = None
+) -> DataFrame:
     """``classify`` without the unusable images. Scoring finds them anyway, so no filter need inspect the pixels."""
-    return decode_class(predict(images, network, column).where(F.col("prediction").isNotNull()))
+    return decode_class(predict(images, network, column, copies_by=copies_by).where(F.col("prediction").isNotNull()))
 
 
 def classify_scans(scans: DataFrame, network: Network, carry: Sequence[str] = ()) -> DataFrame:
@@ -74,7 +83,7 @@ def classify_scans(scans: DataFrame, network: Network, carry: Sequence[str] = ()
 
     Copies are dropped after scoring: scoring a few images twice costs far less than shuffling every image's pixels.
     """
-    classified = classify_usable(scans, network, "pixels")
+    classified = classify_usable(scans, network, "pixels", copies_by="image_id")
     return distinct_images(classified.select("image_id", *carry, "predicted", "confidence"))
 
 

@@ -98,7 +98,7 @@ def merge_image_delivery(spark: SparkSession, data_dir: str, output: str | None
     images_so_far = ingestion.ImageTable(spark, f"{output}/images")
     if not images_so_far.exists():
         images_so_far.create(inputs.spread("examples"))
-    images_so_far.merge(*inputs.delivery_paths(), f"{output}/delivery")
+    images_so_far.merge(*inputs.delivery_paths(), f"{output}/quarantine")
     return images_so_far.read()
 
 

@@ -26,7 +26,6 @@ from glyphmill.training import (
     StateStore,
     Synchronous,
     TrainingState,
-    fit,
     fit_last_layer,
     gradients,
     selection,
@@ -39,9 +38,7 @@ def _save(spark: SparkSession, output: str | None, network: Network, settings: d
 
 
 def _fit_and_save(examples: DataFrame, start: Network, recipe: Recipe, output: str | None) -> TrainingState:
-    state = fit(examples, start, recipe)
-    _save(examples.sparkSession, output, state.network, recipe.settings())
-    return state
+    return jobs.fit_and_save(examples, start, recipe, output or new_folder(examples.sparkSession, "training"))
 
 
 def _weight_rows(spark: SparkSession, network: Network, first_tensor: int = 0) -> DataFrame:
@@ -147,9 +144,9 @@ def resume_training(spark: SparkSession, data_dir: str, output: str | None = Non
     """Train in two runs that share only the saved state, the first ending in mid-epoch; returns one row per step."""
     inputs, output = Inputs(spark, data_dir), output or new_folder(spark, "training")
     start, recipe = inputs.model(START_MODEL), Recipe(LargeBatches(4), epochs=2, precision="float64")
-    fit(inputs.training(), start, recipe, StateStore(spark, f"{output}/state"), max_intervals=stop_after)
-    state = fit(inputs.training(), start, recipe, StateStore(spark, f"{output}/state"))
-    _save(spark, output, state.network, recipe.settings())
+    for max_steps in (stop_after, None):
+        store = StateStore(spark, f"{output}/state")
+        state = jobs.fit_and_save(inputs.training(), start, recipe, output, store, max_steps)
     return state.history(spark, ("step", "run_no")).withColumn("step", F.col("step").cast("int"))
 
 
@@ -164,7 +161,7 @@ def fit_early_stopping(
 ) -> DataFrame:
     """Train until validation accuracy stops rising, and save the best epoch's model; returns one row per epoch."""
     inputs = Inputs(spark, data_dir)
-    training, validation = selection.hold_out(inputs.training())
+    training, validation = selection.hold_out(inputs.training(spread=True))
     start, recipe = inputs.model(START_MODEL), Recipe(epochs=max_epochs)
     best = selection.fit_early_stopping(training, validation, start, recipe, patience)
     _save(spark, output, best.network, best.settings)
@@ -181,7 +178,7 @@ def tune_training(
 ) -> DataFrame:
     """Train under each learning rate and batch size, and save the best on validation; returns one row per trial."""
     inputs = Inputs(spark, data_dir)
-    training, validation = selection.hold_out(inputs.training())
+    training, validation = selection.hold_out(inputs.training(spread=True))
     start, recipe = inputs.model(START_MODEL), Recipe(epochs=epochs)
     best = selection.tune_training(training, validation, start, recipe, learning_rates, batch_sizes)
     _save(spark, output, best.network, best.settings)
@@ -191,7 +188,7 @@ def tune_training(
 def cross_validate(spark: SparkSession, data_dir: str, output: str | None = None, folds: int = 3) -> DataFrame:
     """Predict every training example with a network that never saw it. Stores those rows and each fold's accuracy."""
     inputs, output = Inputs(spark, data_dir), output or new_folder(spark, "cross-validation")
-    predictions = selection.cross_validate(inputs.training(), inputs.model(START_MODEL), Recipe(), folds)
+    predictions = selection.cross_validate(inputs.training(spread=True), inputs.model(START_MODEL), Recipe(), folds)
     predictions.write.mode("overwrite").parquet(f"{output}/predictions")
     stored = spark.read.schema(predictions.schema).parquet(f"{output}/predictions")
     accuracy(stored, ["fold"]).write.mode("overwrite").parquet(f"{output}/fold_accuracy")

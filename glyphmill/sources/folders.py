@@ -47,7 +47,12 @@ def is_file(spark: SparkSession, path: str) -> bool:
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The names directly inside a folder; none if it does not exist."""
     files, location = _resolve(spark, folder)
-    return [entry.getPath().getName() for entry in files.listStatus(location)] if files.exists(location) else []
+    if not files.exists(location):
+        return []
+    # Joined in the JVM, so that a long listing costs one call and not several for each entry.
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(files.listStatus(location))
+    lines = spark._jvm.scala.Predef.genericWrapArray(paths).mkString("\n")
+    return [path.rpartition("/")[2] for path in lines.splitlines()]
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:

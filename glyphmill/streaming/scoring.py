@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from glyphmill.functions.scalars import utc_day
 from glyphmill.network import DIGIT_SHAPE, Network, Shape
 from glyphmill.operators.ingest import sound_scans
-from glyphmill.operators.scoring import classify, classify_usable, decode_class, predict_with_chosen
+from glyphmill.operators.scoring import classify_usable, decode_class, predict, predict_with_chosen
 from glyphmill.sources import schemas
 from glyphmill.sources.models import ModelRegistry
 from glyphmill.sources.tables import read_table
@@ -34,7 +34,8 @@ class LivePredictions:
 
     def follow(self, scans_path: str, network: Network, pace: Pace = UNTIL_DRAINED) -> StreamingQuery:
         scans = pace.read_spread(self.spark, scans_path, schemas.RAW_IMAGES)
-        scores = first_arrivals(classify(scans, network, "pixels").select("image_id", *_stored_scores()), ["image_id"])
+        classified = decode_class(predict(scans, network, "pixels", copies_by="image_id"))
+        scores = first_arrivals(classified.select("image_id", *_stored_scores()), ["image_id"])
         writer = scores.writeStream.format("parquet").option("path", f"{self.path}/predictions")
         return pace.start(self.spark, writer, f"{self.path}/checkpoint")
 
@@ -51,7 +52,7 @@ class LiveClassCounts:
 
     def follow(self, scans_path: str, network: Network, pace: Pace = UNTIL_DRAINED) -> StreamingQuery:
         scans = pace.read_spread(self.spark, scans_path, schemas.RAW_IMAGES).where(F.col("scanned_at").isNotNull())
-        scored = classify_usable(scans, network, "pixels").select(
+        scored = classify_usable(scans, network, "pixels", copies_by="image_id").select(
             "image_id", utc_day(F.col("scanned_at")).alias("scan_day"), "predicted", "confidence"
         )
         counts = (

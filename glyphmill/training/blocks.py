@@ -25,8 +25,8 @@ class Block(NamedTuple):
 
 def checked_examples(batch: pa.RecordBatch, topology: Topology) -> tuple[np.ndarray, np.ndarray]:
     """The data and label columns as arrays. Training never skips a row silently, so a bad one is an error."""
-    usable, rows = usable_rows(batch["data"], topology.input_shape)
-    if not usable.all():
+    rows = usable_rows(batch["data"], topology.input_shape)
+    if len(rows) < len(batch):
         raise ValueError(f"every training example must be exactly {topology.n_inputs} finite values")
     labels = batch["label"].fill_null(-1).to_numpy()
     if not np.isin(labels, np.arange(topology.n_outputs)).all():

@@ -57,7 +57,7 @@ class Schedule(ABC):
         return n_rows
 
     @abstractmethod
-    def advance(self, state: TrainingState, blocks: DataFrame, workers: int, rate: float) -> None:
+    def advance(self, state: TrainingState, blocks: DataFrame, rate: float) -> None:
         """Train on one interval's blocks in one Spark job, and update ``state``."""
 
 
@@ -74,7 +74,7 @@ def _broadcast(blocks: DataFrame, value: object) -> Iterator[Broadcast]:
 class GradientSchedule(Schedule):
     """Each interval is one batch: the workers sum the gradients of their shares, and one Adam step follows."""
 
-    def advance(self, state: TrainingState, blocks: DataFrame, workers: int, rate: float) -> None:
+    def advance(self, state: TrainingState, blocks: DataFrame, rate: float) -> None:
         topology, weights = state.network.topology, state.network.weights
         with _broadcast(blocks, weights) as shared:
 
@@ -82,7 +82,7 @@ class GradientSchedule(Schedule):
                 gradient, tally = summed_gradient(Network(topology, shared.value), unpack(batches, topology.n_inputs))
                 return {"gradient": gradient, "tally": tally} if tally[0] else {}
 
-            sums = sum_over_tasks(blocks, share_gradient, workers, weights.nbytes)
+            sums = sum_over_tasks(blocks, share_gradient, state.layout.workers, weights.nbytes)
         state.step += 1
         adam_step(weights, state.moments, sums["gradient"] / int(sums["tally"][0]), state.step, rate)
         state.record(ALL_WORKERS, sums["tally"])
@@ -143,7 +143,7 @@ class Averaged(Schedule):
     def interval_size(self, n_rows: int, workers: int) -> int:
         return self.average_every * workers if self.average_every else n_rows
 
-    def advance(self, state: TrainingState, blocks: DataFrame, workers: int, rate: float) -> None:
+    def advance(self, state: TrainingState, blocks: DataFrame, rate: float) -> None:
         topology, weights = state.network.topology, state.network.weights
         steps_before, batch_size, n_rows = state.step, self.batch_size, state.layout.rows_in(state.interval)
         with _broadcast(blocks, np.vstack([weights, state.moments])) as shared:
@@ -159,7 +159,7 @@ class Averaged(Schedule):
                 model *= sum(int(tally[0]) for tally in tallies.values()) / n_rows
                 return {"model": model, **tallies} if tallies else {}
 
-            sums = sum_over_tasks(blocks, train_alone, workers, 3 * weights.nbytes)
+            sums = sum_over_tasks(blocks, train_alone, state.layout.workers, 3 * weights.nbytes)
         mean = sums.pop("model").reshape(3, -1)
         weights[:], state.moments[:] = mean[0], mean[1:]
         state.step += ceil(max(tally[0] for tally in sums.values()) / batch_size)

@@ -74,10 +74,13 @@ class TrainingState:
 
 
 class StateStore:
-    """Saved training states. Each is one Parquet write that counts only once finished, so none is half-read."""
+    """Saved training states. Each is one Parquet write that counts only once finished, so none is half-read.
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
-        self.spark = spark
+    A training saves after an interval if ``every_seconds`` have passed since it last did, and whenever it stops.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, every_seconds: float = 0.0) -> None:
+        self.spark, self.every_seconds = spark, every_seconds
         self.versions = Versions(spark, path, SAVED_STATE)
 
     def save(self, state: TrainingState, number: int | None = None) -> None:

@@ -46,7 +46,10 @@ def train_intervals(state: TrainingState, shares: Shares, recipe: Recipe) -> Ite
     while state.epoch <= recipe.epochs:
         with closing(shares.intervals(state.interval, layout.n_intervals)) as intervals:
             for state.interval, blocks in intervals:
-                recipe.schedule.advance(state, blocks, layout.workers, recipe.learning_rate)
+                n_expected = state.n_trained + layout.rows_in(state.interval)
+                recipe.schedule.advance(state, blocks, recipe.learning_rate)
+                if state.n_trained != n_expected:
+                    raise RuntimeError("the examples changed while the network was being trained on them")
                 if not np.isfinite(state.network.weights).all():
                     raise FloatingPointError(f"training diverged in epoch {state.epoch}, by step {state.step}")
                 state.interval += 1
@@ -75,7 +78,6 @@ def fit(
     recipe: Recipe,
     store: StateStore | None = None,
     max_intervals: int | None = None,
-    save_every_seconds: float = 0.0,
 ) -> TrainingState:
     """Train a copy of the network on (image_id, data, label) rows, all of which must be usable and labelled.
 
@@ -94,7 +96,7 @@ def fit(
         with closing(train_intervals(state, shares, recipe)) as progress:
             for _ in islice(progress, max_intervals):
                 unsaved = store is not None
-                if unsaved and time.monotonic() - saved_at >= save_every_seconds:
+                if unsaved and time.monotonic() - saved_at >= store.every_seconds:
                     store.save(state)
                     saved_at, unsaved = time.monotonic(), False
         if unsaved:

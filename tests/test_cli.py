@@ -38,15 +38,15 @@ def test_training_goes_on_from_its_saved_state(run):
 
 def test_ingest_and_merge(run, small_dir):
     assert total(run("ingest {delivery} --output {out}/delivery")) > 0
-    merged = dict(run("merge {delivery} --table {out}/table --create-from {data}/examples.parquet --output {out}/delivery"))
+    merged = dict(run("merge {delivery} --table {out}/table --create-from {data}/examples.parquet --quarantine {out}/bad"))
     assert merged["kept"] + merged["updated"] == len(read_arrow(small_dir, "examples"))
 
 
 def test_a_keyless_table_scores_the_same_once_it_has_keys(run):
     model = "--model {data} --model-name digits_slim --output {out}/predictions"
     run("add-keys --images {data}/keyless_images.parquet --output {out}/keyed")
-    keyless = dict(run("score --keyless --images {data}/keyless_images.parquet " + model))
-    assert keyless == dict(run("score --images {out}/keyed " + model))
+    keyless = run("score --keyless --images {data}/keyless_images.parquet " + model)
+    assert keyless == run("score --images {out}/keyed " + model) and keyless[0].accuracy_pct > 80
 
 
 def test_score_days(run):

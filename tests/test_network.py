@@ -1,13 +1,15 @@
 """The arithmetic that runs inside tasks, without Spark."""
 
 import json
-from math import sqrt
+from math import inf, isfinite, nan, sqrt
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from glyphmill.functions.matrices import locate_images
 from glyphmill.network import Conv2D, Dense, Flatten, MaxPool, Network, Topology, TopologyError, standard_topology
 from glyphmill.network.adam import FLUSH_EVERY, adam_step
 from glyphmill.network.kernels import backpropagate, forward
@@ -129,3 +131,32 @@ def test_blocks_are_recut_into_whole_batches_in_order(sizes, batch_size):
     blocks = [Block(0, part[:, None], part) for part in np.split(numbers, np.cumsum(sizes, dtype=int))[:-1]]
     batches = [batch.labels.tolist() for batch in in_batches(blocks, batch_size)]
     assert batches == [numbers[at : at + batch_size].tolist() for at in range(0, len(numbers), batch_size)]
+
+
+def mostly_of_length(length, elements):
+    return st.lists(elements, min_size=length, max_size=length) | st.lists(elements, max_size=length + 1) | st.none()
+
+
+PIXELS = st.sampled_from([*range(12), None, nan, inf])
+
+
+def located(images, data_type, skip):
+    values, starts = locate_images(pa.array(images, data_type).slice(skip), (2, 2, 1))
+    return [values[start].tolist() if start >= 0 else None for start in starts]
+
+
+def if_usable(flat):
+    return flat if flat and len(flat) == 4 and all(pixel is not None and isfinite(pixel) for pixel in flat) else None
+
+
+@settings(deadline=None, database=None)
+@given(st.lists(mostly_of_length(4, PIXELS)), st.integers(0, 3))
+def test_flat_images_are_located_in_any_slice_of_a_batch(images, skip):
+    assert located(images, pa.list_(pa.float32()), skip) == [if_usable(image) for image in images[skip:]]
+
+
+@settings(deadline=None, database=None, max_examples=300)
+@given(st.lists(mostly_of_length(2, mostly_of_length(2, PIXELS))), st.integers(0, 3))
+def test_grids_are_located_in_any_slice_of_a_batch(grids, skip):
+    flat = [sum(grid, []) if grid and all(line and len(line) == 2 for line in grid) else None for grid in grids[skip:]]
+    assert located(grids, pa.list_(pa.list_(pa.float32())), skip) == list(map(if_usable, flat))

@@ -7,6 +7,7 @@ from pathlib import Path
 
 import numpy as np
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import PythonException
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
@@ -20,14 +21,17 @@ from glyphmill.training import (
     Recipe,
     StateStore,
     Synchronous,
+    TrainingState,
     exchange,
     fit,
     fit_classifier,
+    schedules,
     selection,
     shares,
 )
 from glyphmill.training.estimator import NetworkClassifier
 from glyphmill.training.gradients import aggregate_gradients
+from glyphmill.training.trainer import train_intervals
 from tests import brute_force as brute
 from tests.support import assert_same_table
 
@@ -112,10 +116,45 @@ def test_long_shares_go_through_segments_and_leave_nothing_behind(spark, example
     assert spark._jsparkSession.sharedState().cacheManager().isEmpty()
 
 
+def test_workers_that_die_part_way_and_are_retried_change_nothing(examples, monkeypatch, tmp_path):
+    recipe, take_step = Recipe(Averaged(4, workers=3), epochs=2), schedules.adam_step
+    undisturbed = fit(examples, START, recipe)
+
+    def step_or_die(weights, moments, gradient, step, rate):
+        take_step(weights, moments, gradient, step, rate)
+        task = TaskContext.get()
+        if step % 3 == 0 and task.partitionId() == 1 and task.attemptNumber() == 0:
+            (tmp_path / f"died-{step}").touch()
+            raise OSError("worker lost for the test")
+
+    monkeypatch.setattr(schedules, "adam_step", step_or_die)
+    disturbed = fit(examples, START, recipe)
+    assert len(list(tmp_path.glob("died-*"))) == 2
+    assert np.array_equal(disturbed.network.weights, undisturbed.network.weights)
+    assert disturbed.reports == undisturbed.reports
+
+
+def lose_all_executor_data(spark):
+    """Drop every cached block and forget every shuffle output, as if all executors had been replaced."""
+    environment = spark.sparkContext._jsc.sc().env()
+    for rdd_id in spark.sparkContext._jsc.getPersistentRDDs():
+        environment.blockManager().master().removeRdd(rdd_id, True)
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+
+
+@pytest.mark.parametrize("schedule", [Averaged(4, workers=3, average_every=12), FullBatch()])
+def test_losing_cached_shares_between_intervals_changes_nothing(spark, examples, schedule):
+    recipe, state = Recipe(schedule, epochs=2), TrainingState.start(START, "float32")
+    with schedule.deal(examples, TOPOLOGY) as dealt:
+        for _ in train_intervals(state, dealt, recipe):
+            lose_all_executor_data(spark)
+    assert np.array_equal(state.network.weights, fit(examples, START, recipe).network.weights)
+
+
 @pytest.mark.parametrize("stop_after", [1, 2, 3])
 def test_resumed_training_equals_an_uninterrupted_one_bit_for_bit(spark, examples, out, stop_after):
     recipe = Recipe(Averaged(8, workers=3, average_every=16), epochs=2)
-    fit(examples, START, recipe, StateStore(spark, out), max_intervals=stop_after, save_every_seconds=3600)
+    fit(examples, START, recipe, StateStore(spark, out, every_seconds=3600), max_intervals=stop_after)
     # Half-written state, made up for the test.
     (Path(out) / "version=1").mkdir()
     (Path(out) / "version=1" / "part-0.parquet").write_text("cut short")
