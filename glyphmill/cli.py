@@ -24,6 +24,7 @@ from glyphmill.sources import schemas
 from glyphmill.sources.images import read_examples
 from glyphmill.sources.models import load_model
 from glyphmill.sources.tables import read_table, spread
+from glyphmill.streaming import Pace
 from glyphmill.training import Recipe
 from glyphmill.training.schedules import BATCH_SIZE
 
@@ -33,6 +34,7 @@ QUERIES = {
     for name, query in inspect.getmembers(module, inspect.isfunction)
     if query.__module__ == module.__name__ and not name.startswith("_")
 }
+STREAMS = {name.removeprefix("stream_"): query for name, query in QUERIES.items() if name.startswith("stream_")}
 
 OPTIONS = {
     "--scans": {"required": True, "help": "delivered scans (Parquet)"},
@@ -56,6 +58,9 @@ OPTIONS = {
     "--quarantine": {"required": True, "help": "folder for the delivery's rejected images"},
     "--create-from": {"help": "an image table to start from if --table does not exist yet"},
     "name": {"choices": sorted(QUERIES), "metavar": "NAME", "help": "one of: %(choices)s"},
+    "stream": {"choices": sorted(STREAMS), "metavar": "NAME", "help": "one of: %(choices)s"},
+    "--every": {"help": "keep running and look for new files this often, e.g. '1 minute'; default: stop when done"},
+    "--files-per-batch": {"type": int, "default": Pace.files_per_batch},
     "--data": {"required": True, "help": "a folder with the standard tables"},
     "--work": {"help": "folder for what the query stores on its way; default: a new one in the checkpoint folder"},
     "--save": {"help": "write the result here as Parquet instead of printing its first rows"},
@@ -143,6 +148,12 @@ def _evaluate(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return evaluate_predictions(spark, args.predictions, args.labels, args.runs)
 
 
+@_command("stream", "stream --data --output --every --files-per-batch")
+def _stream(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Run a streaming job on a data folder, continuing from where it last stopped."""
+    return STREAMS[args.stream](spark, args.data, args.output, Pace(args.files_per_batch, args.every))
+
+
 @_command("query", "name --data --work --save")
 def _query(spark: SparkSession, args: argparse.Namespace) -> DataFrame | None:
     """Run a ready-made query on a data folder."""

@@ -14,26 +14,29 @@ from glyphmill.operators.comparison import classify_with_each
 from glyphmill.plans.inputs import EARLY_MODEL, LIVE_MODEL, NEXT_MODEL, Inputs
 from glyphmill.sources.folders import new_folder
 from glyphmill.streaming.accuracy import LiveAccuracy
-from glyphmill.streaming.files import await_all
+from glyphmill.streaming.files import UNTIL_DRAINED, Pace, await_all
 from glyphmill.streaming.ingestion import LiveImageTable
 from glyphmill.streaming.scoring import LatestModelPredictions, LiveClassCounts, LivePredictions
 from glyphmill.streaming.training import LiveProgress, LiveTraining
 
 
-def stream_ingest_images(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_ingest_images(
+    spark: SparkSession, data_dir: str, output: str | None = None, pace: Pace = UNTIL_DRAINED
+) -> DataFrame:
     """The image table, built from a stream of scans and a stream of labels and corrections."""
     scans_path, labels_path = Inputs(spark, data_dir).delivery_paths()
     table = LiveImageTable(spark, output or new_folder(spark, "live-images"))
-    await_all(table.follow_scans(scans_path), table.follow_labels(labels_path))
+    await_all(table.follow_scans(scans_path, pace=pace), table.follow_labels(labels_path, pace=pace))
     return table.read()
 
 
 def stream_score_images(
-    spark: SparkSession, data_dir: str, output: str | None = None, model: str = LIVE_MODEL
+    spark: SparkSession, data_dir: str, output: str | None = None, pace: Pace = UNTIL_DRAINED, model: str = LIVE_MODEL
 ) -> DataFrame:
     """One class and confidence per image of the stream of scans; both are null for an unsound image."""
-    inputs, table = Inputs(spark, data_dir), LivePredictions(spark, output or new_folder(spark, "live-predictions"))
-    await_all(table.follow(inputs.path("raw_images"), inputs.model(model)))
+    inputs = Inputs(spark, data_dir)
+    table = LivePredictions(spark, output or new_folder(spark, "live-predictions"))
+    await_all(table.follow(inputs.path("raw_images"), inputs.model(model), pace))
     return table.read().drop("prediction")
 
 
@@ -41,44 +44,51 @@ def stream_score_latest_model(
     spark: SparkSession,
     data_dir: str,
     output: str | None = None,
+    pace: Pace = UNTIL_DRAINED,
     models: Sequence[str] = (EARLY_MODEL, LIVE_MODEL, NEXT_MODEL),
 ) -> DataFrame:
     """Each sound scan classified by the model in force when it was received; nulls if there was none yet."""
     table = LatestModelPredictions(spark, output or new_folder(spark, "live-predictions"))
-    await_all(table.follow(Inputs(spark, data_dir).path("raw_images"), data_dir, models))
+    await_all(table.follow(Inputs(spark, data_dir).path("raw_images"), data_dir, models, pace=pace))
     return table.read().drop("prediction")
 
 
 def stream_class_counts(
-    spark: SparkSession, data_dir: str, output: str | None = None, model: str = LIVE_MODEL
+    spark: SparkSession, data_dir: str, output: str | None = None, pace: Pace = UNTIL_DRAINED, model: str = LIVE_MODEL
 ) -> DataFrame:
     """The daily mix of predicted digits and the model's confidence, which shows drift before any label arrives."""
-    inputs, table = Inputs(spark, data_dir), LiveClassCounts(spark, output or new_folder(spark, "live-class-counts"))
-    await_all(table.follow(inputs.path("raw_images"), inputs.model(model)))
+    inputs = Inputs(spark, data_dir)
+    table = LiveClassCounts(spark, output or new_folder(spark, "live-class-counts"))
+    await_all(table.follow(inputs.path("raw_images"), inputs.model(model), pace))
     return table.read()
 
 
-def stream_accuracy(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_accuracy(
+    spark: SparkSession, data_dir: str, output: str | None = None, pace: Pace = UNTIL_DRAINED
+) -> DataFrame:
     """Each run's accuracy, and how many of its predictions still wait for a label."""
-    inputs, table = Inputs(spark, data_dir), LiveAccuracy(spark, output or new_folder(spark, "live-accuracy"))
-    await_all(table.follow(inputs.path("past_predictions"), inputs.path("raw_labels")))
+    inputs = Inputs(spark, data_dir)
+    table = LiveAccuracy(spark, output or new_folder(spark, "live-accuracy"))
+    await_all(table.follow(inputs.path("past_predictions"), inputs.path("raw_labels"), pace=pace))
     return table.read()
 
 
-def stream_training_progress(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_training_progress(
+    spark: SparkSession, data_dir: str, output: str | None = None, pace: Pace = UNTIL_DRAINED
+) -> DataFrame:
     """Where each training stands, with the running loss and accuracy of its current epoch."""
     table = LiveProgress(spark, output or new_folder(spark, "live-progress"))
-    await_all(table.follow(Inputs(spark, data_dir).path("step_reports")))
+    await_all(table.follow(Inputs(spark, data_dir).path("step_reports"), pace))
     return table.read()
 
 
 def stream_train_classifier(
-    spark: SparkSession, data_dir: str, output: str | None = None, model: str = EARLY_MODEL
+    spark: SparkSession, data_dir: str, output: str | None = None, pace: Pace = UNTIL_DRAINED, model: str = EARLY_MODEL
 ) -> DataFrame:
     """Improve a model on the stream of examples; returns each held-out example's class before and after."""
     inputs = Inputs(spark, data_dir)
     training = LiveTraining(spark, output or new_folder(spark, "live-training"), inputs.model(model))
-    await_all(training.follow(inputs.path("examples")))
+    await_all(training.follow(inputs.path("examples"), pace))
     state = training.state()
     networks = {"predicted_before": training.start, "predicted_after": state.network}
     n_trained = F.lit(state.n_trained).cast("bigint").alias("n_trained")

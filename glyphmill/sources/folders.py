@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -76,12 +78,12 @@ def read_text(spark: SparkSession, path: str) -> str | None:
         stream.close()
 
 
-class ScratchFolder:
-    """A new folder for a job's own intermediate table. It is the only kind of folder this package deletes."""
-
-    def __init__(self, spark: SparkSession, purpose: str) -> None:
-        self.path = new_folder(spark, purpose)
-        self._files, self._location = _resolve(spark, self.path)
-
-    def remove(self) -> None:
-        self._files.delete(self._location, True)
+@contextmanager
+def scratch_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """A new folder for a job's own intermediate table, removed afterwards. This package deletes no other folder."""
+    path = new_folder(spark, purpose)
+    try:
+        yield path
+    finally:
+        files, location = _resolve(spark, path)
+        files.delete(location, True)

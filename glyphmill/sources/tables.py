@@ -8,6 +8,16 @@ from glyphmill.network import Network
 from glyphmill.sources import schemas
 from glyphmill.sources.models import ModelRegistry
 
+ROW_GROUP_VALUES = 1 << 21
+
+
+def wide_row_options(values_per_row: int) -> dict:
+    """Parquet options for very wide rows. Readers decode up to a whole row group at once, so these are kept small."""
+    return {
+        "parquet.block.row.count.limit": max(1, ROW_GROUP_VALUES // values_per_row),
+        "parquet.enable.dictionary": False,
+    }
+
 
 def read_table(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return spark.read.schema(schema).parquet(path)

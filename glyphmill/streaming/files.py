@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from contextlib import ExitStack
 from dataclasses import dataclass
 
 import numpy as np
@@ -15,8 +16,13 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from glyphmill.sources.folders import is_file
 from glyphmill.sources.tables import read_table, spread
 
-STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
-ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# State is kept on the executors' disks instead of their heaps, and each batch uploads only what it changed.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 @dataclass(frozen=True)
@@ -38,16 +44,14 @@ class Pace:
         return spread(self.read(spark, path, schema), sized_like=read_table(spark, path, schema))
 
     def start(self, spark: SparkSession, writer: DataStreamWriter, checkpoint_path: str) -> StreamingQuery:
-        """Start a query, with its state in RocksDB unless the session names a state store."""
+        """Start a query under those STATE_SETTINGS that the session does not set itself. The session is unchanged."""
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
-        writer = writer.option("checkpointLocation", checkpoint_path).trigger(**trigger)
-        if spark.conf.get(STATE_STORE_SETTING, None):
-            return writer.start()
-        spark.conf.set(STATE_STORE_SETTING, ROCKSDB_STATE_STORE)
-        try:
-            return writer.start()
-        finally:
-            spark.conf.unset(STATE_STORE_SETTING)
+        with ExitStack() as restore:
+            for name, value in STATE_SETTINGS.items():
+                if spark.conf.get(name, None) is None:
+                    spark.conf.set(name, value)
+                    restore.callback(spark.conf.unset, name)
+            return writer.option("checkpointLocation", checkpoint_path).trigger(**trigger).start()
 
 
 UNTIL_DRAINED = Pace()

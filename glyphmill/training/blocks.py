@@ -9,12 +9,17 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from glyphmill.functions.matrices import usable_rows
 from glyphmill.network import Topology
 
-BLOCKS = "interval bigint, worker int, labels binary, rows binary"
+PLACE = ["interval", "worker", "rank"]
+BLOCKS = "interval bigint, worker int, rank bigint, labels binary, rows binary"
 BLOCK_ROWS = 128
+# Spark writes a whole-number literal into generated code but passes a decimal one in. With a decimal column, the
+# filters for all intervals therefore share one compiled class.
+INTERVAL_TYPE = "decimal(18, 0)"
 
 
 class Block(NamedTuple):
@@ -35,19 +40,28 @@ def checked_examples(batch: pa.RecordBatch, topology: Topology) -> tuple[np.ndar
 
 
 def pack(placed: DataFrame, topology: Topology) -> DataFrame:
-    """Pack (interval, worker, data, label) rows in their present order. A partition must hold only one worker."""
+    """Pack (interval, worker, rank, data, label) rows in their present order.
+
+    A block holds consecutive rows of one worker in one interval, and carries the rank of its first.
+    """
 
     def pack_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in filter(len, batches):
             rows, labels = checked_examples(batch, topology)
-            changes = [0, *np.flatnonzero(np.diff(batch["interval"].to_numpy())) + 1, len(rows)]
+            differences = np.diff(batch["interval"].to_numpy()) | np.diff(batch["worker"].to_numpy())
+            changes = [0, *np.flatnonzero(differences) + 1, len(rows)]
             starts = [start for first, last in pairwise(changes) for start in range(first, last, BLOCK_ROWS)]
-            packed = batch.select(["interval", "worker"]).take(starts)
+            packed = batch.select(PLACE).take(starts)
             for name, values in (("labels", labels), ("rows", rows)):
                 packed = packed.append_column(name, pa.array([part.tobytes() for part in np.split(values, starts[1:])]))
             yield packed
 
-    return placed.select("interval", "worker", "data", "label").mapInArrow(pack_partition, BLOCKS)
+    blocks = placed.select(*PLACE, "data", "label").mapInArrow(pack_partition, BLOCKS)
+    return blocks.withColumn("interval", F.col("interval").cast(INTERVAL_TYPE))
+
+
+def of_interval(blocks: DataFrame, interval: int) -> DataFrame:
+    return blocks.where(f"`interval` = CAST({interval} AS {INTERVAL_TYPE})")
 
 
 def unpack(batches: Iterable[pa.RecordBatch], width: int) -> Iterator[Block]:

@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 from glyphmill.functions.scalars import quotient
 from glyphmill.network import Topology
 from glyphmill.operators.batching import rank_by_key
-from glyphmill.sources.folders import ScratchFolder
-from glyphmill.training.blocks import pack
+from glyphmill.sources.folders import scratch_folder
+from glyphmill.sources.tables import wide_row_options
+from glyphmill.training.blocks import BLOCK_ROWS, of_interval, pack
 
 # Finding an interval in a cached share means scanning that share. So shares longer than this (200 MB of digits)
 # are written to the shared folder in segments, and only one segment is cached at a time.
@@ -35,6 +36,10 @@ class Layout:
     def n_intervals(self) -> int:
         return (self.n_rows - 1) // self.interval_size + 1 if self.n_rows else 0
 
+    @property
+    def intervals_per_segment(self) -> int:
+        return max(1, self.workers * CACHED_ROWS_PER_WORKER // self.interval_size)
+
     def rows_in(self, interval: int) -> int:
         return min(ceil((interval + 1) * self.interval_size), self.n_rows) - ceil(interval * self.interval_size)
 
@@ -57,33 +62,39 @@ class Shares:
     def intervals(self, start: int, stop: int) -> Iterator[tuple[int, DataFrame]]:
         """The number and the blocks of each non-empty interval in the range."""
         for interval in filter(self.layout.rows_in, range(start, stop)):
-            yield interval, self._blocks.where(f"`interval` = {interval}")
-
+            yield interval, of_interval(self._blocks, interval)
 
-class SegmentedShares:
-    """Examples in a table partitioned by segment, a run of intervals. Each pass caches the segments in turn."""
 
-    def __init__(self, layout: Layout, topology: Topology, stored: DataFrame, per_segment: int) -> None:
-        self.layout, self._topology, self._stored, self._per_segment = layout, topology, stored, per_segment
+class SegmentedShares(Shares):
+    """Packed examples in a table partitioned by segment, a run of intervals. Each pass caches the segments in turn."""
 
     def intervals(self, start: int, stop: int) -> Iterator[tuple[int, DataFrame]]:
+        layout = self.layout
         while start < stop:
-            segment = start // self._per_segment
-            segment_stop = min(stop, (segment + 1) * self._per_segment)
-            rows = self._stored.where(F.col("segment") == segment)
-            with cached(_pack_by_worker(rows, self.layout, self._topology)) as blocks:
-                yield from Shares(self.layout, blocks).intervals(start, segment_stop)
+            segment = start // layout.intervals_per_segment
+            segment_stop = min(stop, (segment + 1) * layout.intervals_per_segment)
+            with cached(_by_worker(self._blocks.where(F.col("segment") == segment), layout)) as blocks:
+                yield from Shares(layout, blocks).intervals(start, segment_stop)
             start = segment_stop
 
 
-def _pack_by_worker(placed: DataFrame, layout: Layout, topology: Topology) -> DataFrame:
-    return pack(placed.repartitionById(layout.workers, "worker").sortWithinPartitions("rank"), topology)
+def _by_worker(rows: DataFrame, layout: Layout) -> DataFrame:
+    return rows.repartitionById(layout.workers, "worker").sortWithinPartitions("rank")
+
+
+def _stored_in_segments(placed: DataFrame, layout: Layout, topology: Topology, path: str) -> DataFrame:
+    segment = quotient(F.col("interval"), layout.intervals_per_segment)
+    gathered = placed.repartition(segment, "worker").sortWithinPartitions(segment, "worker", "rank")
+    blocks = pack(gathered, topology).withColumn("segment", segment)
+    writer = blocks.write.options(**wide_row_options(BLOCK_ROWS * topology.n_inputs))
+    writer.partitionBy("segment").parquet(path)
+    return placed.sparkSession.read.schema(blocks.schema).parquet(path)
 
 
 @contextmanager
 def dealt_in_key_order(
     examples: DataFrame, topology: Topology, layout_for: Callable[[int], Layout]
-) -> Iterator[Shares | SegmentedShares]:
+) -> Iterator[Shares]:
     """Rank the examples, ask ``layout_for`` how to deal that many, and deal them."""
     ranked, n_rows = rank_by_key(examples.select("image_id", "data", "label"))
     layout, rank = layout_for(n_rows), F.col("rank")
@@ -93,23 +104,19 @@ def dealt_in_key_order(
             "worker": (rank % layout.workers).cast("int"),
         }
     )
-    per_segment = max(1, layout.workers * CACHED_ROWS_PER_WORKER // layout.interval_size)
-    with ExitStack() as cleanup:
-        if layout.n_intervals <= per_segment:
-            yield Shares(layout, cleanup.enter_context(cached(_pack_by_worker(placed, layout, topology))))
-        else:
-            scratch = ScratchFolder(examples.sparkSession, "segments")
-            cleanup.callback(scratch.remove)
-            placed = placed.withColumn("segment", quotient(F.col("interval"), per_segment))
-            placed.repartition("segment", "worker").write.partitionBy("segment").parquet(scratch.path)
-            stored = examples.sparkSession.read.schema(placed.schema).parquet(scratch.path)
-            yield SegmentedShares(layout, topology, stored, per_segment)
+    if layout.n_intervals <= layout.intervals_per_segment:
+        with cached(pack(_by_worker(placed, layout), topology)) as blocks:
+            yield Shares(layout, blocks)
+    else:
+        with scratch_folder(examples.sparkSession, "segments") as path:
+            yield SegmentedShares(layout, _stored_in_segments(placed, layout, topology, path))
 
 
 @contextmanager
 def dealt_where_they_lie(examples: DataFrame, topology: Topology) -> Iterator[Shares]:
     """Make every partition a worker and the whole table one interval, which needs neither keys nor a shuffle."""
-    placed = examples.withColumns({"interval": F.lit(0).cast("bigint"), "worker": F.spark_partition_id()})
+    zero = F.lit(0).cast("bigint")
+    placed = examples.withColumns({"interval": zero, "worker": F.spark_partition_id(), "rank": zero})
     with cached(pack(placed, topology)) as blocks:
         n_rows, last_worker = blocks.agg(F.sum(quotient(F.length("labels"), 4)), F.max("worker")).first()
         yield Shares(Layout(n_rows or 0, (last_worker or 0) + 1, Fraction(n_rows or 1)), blocks)
