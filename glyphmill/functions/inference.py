@@ -43,7 +43,8 @@ def _outputs(network: Network, images: pa.ListArray, dtype: type, only: np.ndarr
     values, starts = locate_images(images, topology.input_shape)
     present = starts >= 0 if only is None else (starts >= 0) & np.isin(np.arange(len(images)), only)
     starts = starts[present]
-    outputs, block = np.empty((len(starts), topology.n_outputs), dtype), np.zeros((BLOCK_ROWS, topology.n_inputs))
+    outputs = np.empty((len(starts), topology.n_outputs), dtype)
+    block = np.zeros((BLOCK_ROWS, topology.n_inputs))
     for first in range(0, len(starts), BLOCK_ROWS):
         rows = values[starts[first : first + BLOCK_ROWS]]
         block[: len(rows)] = rows
@@ -59,7 +60,8 @@ def probabilities_udf(spark: SparkSession, network: Network) -> Callable[..., Co
     """
     if not network.topology.is_classifier:
         raise ValueError("the network does not end in a dense softmax layer")
-    topology, weights = network.topology, broadcast_weights(spark, network)
+    topology = network.topology
+    weights = broadcast_weights(spark, network)
 
     def probabilities(images: pa.Array, keys: pa.Array = None) -> pa.Array:
         local = Network(topology, weights.value).astype(np.float64)
@@ -73,7 +75,8 @@ def probabilities_udf(spark: SparkSession, network: Network) -> Callable[..., Co
 
 def features_udf(spark: SparkSession, network: Network, element_type: str = "double") -> Callable[[Column], Column]:
     """Flat input to the flat output of any run of layers, computed in double precision; null for unusable input."""
-    topology, weights = network.topology, broadcast_weights(spark, network)
+    topology = network.topology
+    weights = broadcast_weights(spark, network)
     dtype = {"float": np.float32, "double": np.float64}[element_type]
     at_once = BLOCK_ROWS * max(1, OUTPUT_BATCH_VALUES // (BLOCK_ROWS * topology.n_outputs))
 

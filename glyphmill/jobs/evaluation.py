@@ -50,7 +50,8 @@ def predict_and_test(
         only_split="test",
         require_label=True,
     )
-    n_images, set_aside = read_examples(spark, delivery.images_path).count(), delivery.set_aside()
+    n_images = read_examples(spark, delivery.images_path).count()
+    set_aside = delivery.set_aside()
     log.info("stored %d test images; set aside: %s", n_images, set_aside)
 
     predictions = score_examples(spark, delivery.images_path, network, f"{output_path}/predictions")

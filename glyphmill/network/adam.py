@@ -28,7 +28,9 @@ def adam_step(weights: np.ndarray, moments: np.ndarray, gradient: np.ndarray, st
     size = rate * sqrt(1 - SECOND_DECAY**step) / (1 - FIRST_DECAY**step) * (1 - FIRST_DECAY) / second_scale
     for start in range(0, len(weights), STRETCH):
         part = slice(start, start + STRETCH)
-        work, first, second = gradient[part], moments[0, part], moments[1, part]
+        work = gradient[part]
+        first = moments[0, part]
+        second = moments[1, part]
         first *= FIRST_DECAY
         first += work
         second *= SECOND_DECAY

@@ -63,7 +63,8 @@ def _convolve(
     kernel, bias = tensors
     size, filters = kernel.shape[:2], len(bias)
     matrix = np.vstack([kernel.reshape(-1, filters), bias])
-    height, width = x.shape[1] - size[0] + 1, x.shape[2] - size[1] + 1
+    height = x.shape[1] - size[0] + 1
+    width = x.shape[2] - size[1] + 1
     y = np.empty((len(x), height // pool[0], width // pool[1], filters), x.dtype)
     at_once = max(1, CACHE_BYTES // (height * width * filters * x.itemsize))
     # Axes: row and column in the pooling block; row, column and channel in the window; image, output row, column.
@@ -78,7 +79,8 @@ def _convolve(
             kept.append((images, patches, _first_maximum(candidates, maximum)))
 
     def backward(dy: np.ndarray) -> np.ndarray | None:
-        d_matrix, dx = np.zeros_like(matrix), None if is_first else np.zeros_like(x)
+        d_matrix = np.zeros_like(matrix)
+        dx = None if is_first else np.zeros_like(x)
         for images, patches, winners in kept:
             d_candidates = winners.view(np.uint8).astype(dy.dtype)
             d_candidates *= dy[images].reshape(-1, filters)
@@ -87,7 +89,8 @@ def _convolve(
                 for i, j in np.ndindex(*size):
                     target = _cells(dx[images, i : i + height, j : j + width], pool)
                     target += (d_candidates @ kernel[i, j].T).reshape(target.shape)
-        slopes[0][...], slopes[1][...] = d_matrix[:-1].reshape(kernel.shape), d_matrix[-1]
+        slopes[0][...] = d_matrix[:-1].reshape(kernel.shape)
+        slopes[1][...] = d_matrix[-1]
         return dx
 
     return y, backward
@@ -136,7 +139,8 @@ def _softmax(x: np.ndarray) -> tuple[np.ndarray, Backward]:
 def _run(network: Network, rows: np.ndarray, gradient: Network | None) -> tuple[np.ndarray, list[Backward]]:
     """Apply the layers. Given a ``gradient`` to fill, stop short of the last activation and keep the way back."""
     layers = list(network.topology.layers)
-    tensors, slopes = network.tensors, gradient.tensors if gradient else []
+    tensors = network.tensors
+    slopes = gradient.tensors if gradient else []
     x = rows.astype(network.weights.dtype, copy=False).reshape(-1, *network.topology.input_shape)
     way_back, used = [], 0
     while layers:

@@ -25,7 +25,8 @@ class Network:
 
     @classmethod
     def from_tensors(cls, topology: Topology, tensors: Sequence[ArrayLike]) -> Network:
-        needed, given = [slot.shape for slot in topology.slots], [np.shape(tensor) for tensor in tensors]
+        needed = [slot.shape for slot in topology.slots]
+        given = [np.shape(tensor) for tensor in tensors]
         if given != needed:
             raise ValueError(f"the topology needs tensors of shapes {needed}, not {given}")
         return cls(topology, np.concatenate([np.zeros(0, np.float32), *map(np.ravel, tensors)]))
@@ -37,7 +38,8 @@ class Network:
     @classmethod
     def random(cls, topology: Topology, seed: int) -> Network:
         """Zero biases and uniform kernels: He-scaled under a ReLU, Glorot-scaled elsewhere."""
-        network, generator = cls.zeros(topology), np.random.default_rng(seed)
+        network = cls.zeros(topology)
+        generator = np.random.default_rng(seed)
         for slot, tensor in zip(topology.slots, network.tensors):
             if slot.name == "kernel":
                 fan = prod(slot.shape[:-1])

@@ -50,7 +50,7 @@ def _bucket_starts(sizes: DataFrame) -> tuple[DataFrame, int]:
         starts = pa.table({"_bucket": few["_bucket"].to_numpy(), "_start": np.cumsum(counts) - counts})
         return F.broadcast(sizes.sparkSession.createDataFrame(starts)), int(counts.sum())
 
-    grouped = sizes.select(F.col("_bucket").alias("_fine"), F.shiftright("_bucket", BUCKET_BITS).alias("_bucket"), "_size")
+    grouped = sizes.withColumns({"_fine": F.col("_bucket"), "_bucket": F.shiftright("_bucket", BUCKET_BITS)})
     coarse_starts, count = _bucket_starts(grouped.groupBy("_bucket").agg(F.sum("_size").alias("_size")))
     before = F.sum("_size").over(Window.partitionBy("_bucket").orderBy("_fine")) - F.col("_size")
     starts = grouped.withColumn("_before", before).join(coarse_starts, "_bucket")

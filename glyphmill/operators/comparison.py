@@ -57,8 +57,8 @@ def rank_models(
         .groupBy("model_name")
         .agg(F.count("correct").alias("n"), F.count_if("correct").alias("n_correct"), F.avg("loss").alias("loss"))
     )
-    place = F.row_number().over(Window.orderBy(F.desc("n_correct"), "model_name"))
-    return with_accuracy_pct(results).select("model_name", "n", "n_correct", "accuracy_pct", "loss", place.alias("place"))
+    place = F.row_number().over(Window.orderBy(F.desc("n_correct"), "model_name")).alias("place")
+    return with_accuracy_pct(results).select("model_name", "n", "n_correct", "accuracy_pct", "loss", place)
 
 
 def _contenders(registry: ModelRegistry, shape: Shape, classes: int) -> Iterator[list[str]]:

@@ -59,7 +59,8 @@ def trailing_accuracy(classified: DataFrame, day: str, days: int = 7) -> DataFra
         sum_where(own, F.col("n")).alias("n"),
         sum_where(own, F.col("n_correct")).alias("n_correct"),
     )
-    return with_accuracy_pct(spans.where("n > 0")).select(day, "n", "n_correct", "accuracy_pct", "trailing_accuracy_pct")
+    days_with_rows = with_accuracy_pct(spans.where("n > 0"))
+    return days_with_rows.select(day, "n", "n_correct", "accuracy_pct", "trailing_accuracy_pct")
 
 
 def confusion_matrix(classified: DataFrame, classes: int = DIGIT_CLASSES) -> DataFrame:
@@ -76,7 +77,8 @@ def confusion_matrix(classified: DataFrame, classes: int = DIGIT_CLASSES) -> Dat
 def class_report(classified: DataFrame, by: Sequence[str] = (), classes: int = DIGIT_CLASSES) -> DataFrame:
     """Precision, recall and F1 as percentages for every class of every group; null where the divisor is 0."""
     cells = classified.groupBy(*by, "label", "predicted").agg(F.count("*").alias("n"))
-    has_label, was_predicted = F.col("label") == F.col("class_no"), F.col("predicted") == F.col("class_no")
+    has_label = F.col("label") == F.col("class_no")
+    was_predicted = F.col("predicted") == F.col("class_no")
     counts = (
         cells.withColumn("class_no", F.explode(F.sequence(F.lit(0), F.lit(classes - 1))))
         .groupBy(*by, "class_no")

@@ -38,7 +38,8 @@ def unsound_images(scans: DataFrame, shape: Shape = DIGIT_SHAPE) -> DataFrame:
 
 def _rejection(shape: Shape) -> Column:
     """Why a scan cannot enter the image table: its grid's fault, or else 'split'. Null if it can."""
-    return F.coalesce(grid_fault(F.col("pixels"), shape), F.when(~F.col("split").isin(*SPLITS).eqNullSafe(True), "split"))
+    is_known_split = F.coalesce(F.col("split").isin(*SPLITS), F.lit(False))
+    return F.coalesce(grid_fault(F.col("pixels"), shape), F.when(~is_known_split, "split"))
 
 
 def _labelled_grids(scans: DataFrame, labels: DataFrame) -> DataFrame:

@@ -13,7 +13,9 @@ def as_kept(rows: DataFrame) -> DataFrame:
     return rows.withColumn("outcome", F.lit("kept"))
 
 
-def as_merged(changes: DataFrame, table: DataFrame, key: str = "image_id", keep_if_null: Sequence[str] = ()) -> DataFrame:
+def as_merged(
+    changes: DataFrame, table: DataFrame, key: str = "image_id", keep_if_null: Sequence[str] = ()
+) -> DataFrame:
     """The changed rows as they will stand in the table: 'updated' if its first version had the key, else 'inserted'.
 
     So merging the same rows again changes nothing. A null in a ``keep_if_null`` column keeps the stored value.

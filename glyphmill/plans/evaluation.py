@@ -24,10 +24,13 @@ def vector_accuracy(spark: SparkSession, data_dir: str, model: str = "vectors_sm
     return evaluation.accuracy(classify(vectors, network, "embedding"))
 
 
-def predict_and_test(spark: SparkSession, data_dir: str, output: str | None = None, model: str = LIVE_MODEL) -> DataFrame:
+def predict_and_test(
+    spark: SparkSession, data_dir: str, output: str | None = None, model: str = LIVE_MODEL
+) -> DataFrame:
     """The whole test job: store the delivery's held-out images, score them, store the predictions and evaluate them."""
     output = output or new_folder(spark, "test")
-    summary = jobs.predict_and_test(spark, *Inputs(spark, data_dir).delivery_paths(), data_dir, output, model_name=model)
+    scans_path, labels_path = Inputs(spark, data_dir).delivery_paths()
+    summary = jobs.predict_and_test(spark, scans_path, labels_path, data_dir, output, model_name=model)
     return summary.drop("n_set_aside")
 
 
@@ -49,7 +52,9 @@ def worst_mistakes(spark: SparkSession, data_dir: str, model: str = LIVE_MODEL,
     return evaluation.worst_mistakes(classify_usable(inputs.labelled(), inputs.model(model)), per_label)
 
 
-def compare_models(spark: SparkSession, data_dir: str, live: str = LIVE_MODEL, candidate: str = NEXT_MODEL) -> DataFrame:
+def compare_models(
+    spark: SparkSession, data_dir: str, live: str = LIVE_MODEL, candidate: str = NEXT_MODEL
+) -> DataFrame:
     """A candidate against the live model, image by image on the held-out examples, before it replaces it."""
     inputs = Inputs(spark, data_dir)
     networks = inputs.registry().load_all([live, candidate])
@@ -80,7 +85,8 @@ def accuracy_by_writer(spark: SparkSession, data_dir: str, model: str = LIVE_MOD
 
 def daily_accuracy(spark: SparkSession, data_dir: str, model: str = LIVE_MODEL) -> DataFrame:
     """A model's accuracy for each UTC scan day, and over the week that ends on that day."""
-    inputs, scanned_at = Inputs(spark, data_dir), F.col("scanned_at")
+    inputs = Inputs(spark, data_dir)
+    scanned_at = F.col("scanned_at")
     scans = inputs.spread("raw_images").where(scanned_at.isNotNull()).withColumn("scan_day", utc_day(scanned_at))
     classified = attach_labels(classify_scans(scans, inputs.model(model), carry=["scan_day"]), inputs.labels())
     days = evaluation.trailing_accuracy(classified, "scan_day", days=7)

@@ -10,7 +10,8 @@ _TAPS = " + ".join(
 
 FEATURE_MAPS = f"""
 SELECT image_id, list_transform(range(2704), lambda p: (bias[p % 4 + 1] + {_TAPS})::FLOAT) AS feature_map
-FROM (SELECT *, {tensor("digits_slim", 0)} AS kernel, {tensor("digits_slim", 1)} AS bias FROM examples WHERE {IS_USABLE})
+FROM (SELECT *, {tensor("digits_slim", 0)} AS kernel, {tensor("digits_slim", 1)} AS bias FROM examples)
+WHERE {IS_USABLE}
 """
 
 POOLED_IMAGES = f"""

@@ -24,18 +24,22 @@ def save_and_load_model(spark: SparkSession, data_dir: str, output: str | None =
 
 def save_model(spark: SparkSession, data_dir: str, output: str | None = None, model: str = "digits_slim") -> DataFrame:
     """Train a registered model for one more epoch and save it; returns the stored table, with topology and settings."""
-    inputs, output, recipe = Inputs(spark, data_dir), output or new_folder(spark, "model"), Recipe(epochs=1)
+    inputs = Inputs(spark, data_dir)
+    output = output or new_folder(spark, "model")
+    recipe = Recipe(epochs=1)
     models.save_model(spark, fit(inputs.training(), inputs.model(model), recipe).network, output, recipe.settings())
     return read_table(spark, output, schemas.MODEL_FOLDER)
 
 
 def load_model(spark: SparkSession, data_dir: str, output: str | None = None, model: str = "digits_deep") -> DataFrame:
     """Export a registered model to a folder and restore it; shows for each usable example that it scores the same."""
-    inputs, output = Inputs(spark, data_dir), output or new_folder(spark, "model")
+    inputs = Inputs(spark, data_dir)
+    output = output or new_folder(spark, "model")
     registered = inputs.model(model)
     models.save_model(spark, registered, output)
     scored = predict_each(inputs.spread("examples"), [models.load_model(spark, output), registered])
-    restored, original = F.col("predictions")[0], F.col("predictions")[1]
+    restored = F.col("predictions")[0]
+    original = F.col("predictions")[1]
     classified = decode_class(scored.withColumns({"prediction": restored, "unchanged": restored == original}))
     return classified.select("image_id", "predicted", "confidence", "unchanged")
 

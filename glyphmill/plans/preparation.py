@@ -94,7 +94,8 @@ def add_image_keys(spark: SparkSession, data_dir: str, output: str | None = None
 
 def merge_image_delivery(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Upsert the delivery into a stored copy of the image table, so that rescans replace their older rows."""
-    inputs, output = Inputs(spark, data_dir), output or new_folder(spark, "merged-images")
+    inputs = Inputs(spark, data_dir)
+    output = output or new_folder(spark, "merged-images")
     images_so_far = ingestion.ImageTable(spark, f"{output}/images")
     if not images_so_far.exists():
         images_so_far.create(inputs.spread("examples"))

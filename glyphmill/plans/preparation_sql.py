@@ -11,7 +11,9 @@ SELECT image_id, len(pixels)::INT AS n_rows, len(flatten(pixels))::INT AS n_valu
 FROM {CHECKED_IMAGES} WHERE fault IS NOT NULL
 """
 
-EXAMPLE_COUNTS = f"SELECT split, label, count(*) AS n, count(*) FILTER {IS_USABLE} AS n_usable FROM examples GROUP BY ALL"
+EXAMPLE_COUNTS = f"""
+SELECT split, label, count(*) AS n, count(*) FILTER {IS_USABLE} AS n_usable FROM examples GROUP BY ALL
+"""
 
 LABEL_COVERAGE = f"""
 SELECT image_id, label, coalesce(n_labels, 0)::INT AS n_labels,

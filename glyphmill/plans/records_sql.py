@@ -18,7 +18,8 @@ GROUP BY 1, 2
 
 RUN_LOSS = f"""
 SELECT run_id, count(m.loss) AS n, count(*) - count(m.loss) AS n_skipped, avg(m.loss) AS loss
-FROM (SELECT DISTINCT run_id, image_id FROM past_predictions) LEFT JOIN {MEASURED_PREDICTIONS} m USING (run_id, image_id)
+FROM (SELECT DISTINCT run_id, image_id FROM past_predictions)
+LEFT JOIN {MEASURED_PREDICTIONS} m USING (run_id, image_id)
 GROUP BY run_id
 """
 
@@ -51,11 +52,12 @@ FROM {MEASURED_PREDICTIONS} GROUP BY 1, 2
 ROC_AREAS = f"""
 SELECT model_tag, class_no::INT AS class_no, count(*) FILTER (label = class_no) AS n_positive,
     count(*) FILTER (label <> class_no) AS n_negative,
-    (sum(mean_rank) FILTER (label = class_no) - n_positive * (n_positive + 1) / 2) / nullif(n_positive * n_negative, 0) AS auc
+    (sum(mean_rank) FILTER (label = class_no) - n_positive * (n_positive + 1) / 2)
+        / nullif(n_positive * n_negative, 0) AS auc
 FROM (
     SELECT *, rank() OVER (PARTITION BY model_tag, class_no ORDER BY score)
         + (count(*) OVER (PARTITION BY model_tag, class_no, score) - 1) / 2 AS mean_rank
-    FROM (SELECT model_tag, label, unnest(range(10)) AS class_no, unnest(prediction) AS score FROM {MEASURED_PREDICTIONS})
+    FROM (SELECT *, unnest(range(10)) AS class_no, unnest(prediction) AS score FROM {MEASURED_PREDICTIONS})
 ) GROUP BY 1, 2
 """
 

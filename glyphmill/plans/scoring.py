@@ -32,7 +32,8 @@ def predict(spark: SparkSession, data_dir: str, model: str = "vectors_small") ->
 
 def score_examples(spark: SparkSession, data_dir: str, output: str | None = None, model: str = LIVE_MODEL) -> DataFrame:
     """Store a prediction for every row of the image table, and return what was stored with one row per class."""
-    inputs, output = Inputs(spark, data_dir), output or new_folder(spark, "predictions")
+    inputs = Inputs(spark, data_dir)
+    output = output or new_folder(spark, "predictions")
     network = inputs.model(model)
     stored = jobs.score_examples(spark, inputs.path("examples"), network, output)
     return _by_class(stored, network.topology.n_outputs).select("image_id", "class_no", "label", "probability")
@@ -42,7 +43,8 @@ def score_keyless_images(
     spark: SparkSession, data_dir: str, output: str | None = None, model: str = LIVE_MODEL
 ) -> DataFrame:
     """Score the keyless image table and count the stored rows by label and predicted class, nulls included."""
-    inputs, output = Inputs(spark, data_dir), output or new_folder(spark, "predictions")
+    inputs = Inputs(spark, data_dir)
+    output = output or new_folder(spark, "predictions")
     stored = jobs.score_keyless_images(spark, inputs.path("keyless_images"), inputs.model(model), output)
     return scoring.decode_class(stored).groupBy("label", "predicted").agg(F.count("*").alias("n"))
 
@@ -61,7 +63,8 @@ def score_changed_images(
     spark: SparkSession, data_dir: str, output: str | None = None, model: str = LIVE_MODEL
 ) -> DataFrame:
     """Store predictions for the image table, then score only the delivery and upsert it."""
-    inputs, output = Inputs(spark, data_dir), output or new_folder(spark, "current-predictions")
+    inputs = Inputs(spark, data_dir)
+    output = output or new_folder(spark, "current-predictions")
     predictions = incremental.CurrentPredictions(spark, output, inputs.model(model))
     if not predictions.exists():
         predictions.create(inputs.spread("examples"))
@@ -71,7 +74,8 @@ def score_changed_images(
 
 def write_predictions(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Publish each image's most recent past prediction beside its current label, and read the table back."""
-    inputs, output = Inputs(spark, data_dir), output or new_folder(spark, "predictions")
+    inputs = Inputs(spark, data_dir)
+    output = output or new_folder(spark, "predictions")
     most_recent = F.max_by("prediction", F.struct("scored_at", "run_id")).alias("prediction")
     latest = inputs.read("past_predictions").groupBy("image_id").agg(most_recent)
     images.write_predictions(attach_labels(latest, inputs.labels(), how="left"), output)

@@ -8,7 +8,9 @@ WITH pixel AS (
     WHERE len(embedding) = 64 AND len(list_filter(embedding, lambda x: isfinite(x))) = 64
 ), convolved AS (
     SELECT vec_id, r, c, bias.i AS f, greatest(sum(x * kernel.w) + any_value(bias.w), 0) AS x
-    FROM (SELECT *, unnest(range(6)) AS c FROM (SELECT *, unnest(range(6)) AS r FROM {weight_rows("vectors_small", 0)})) kernel
+    FROM (
+        SELECT *, unnest(range(6)) AS c FROM (SELECT *, unnest(range(6)) AS r FROM {weight_rows("vectors_small", 0)})
+    ) kernel
     JOIN pixel ON p = (r + kernel.i // 12) * 8 + c + kernel.i // 4 % 3
     JOIN {weight_rows("vectors_small", 1)} bias ON kernel.i % 4 = bias.i
     GROUP BY 1, 2, 3, 4

@@ -67,7 +67,8 @@ def fine_tune_classifier(
     spark: SparkSession, data_dir: str, output: str | None = None, model: str = EARLY_MODEL, epochs: int = 3
 ) -> DataFrame:
     """Go on training a registered model on the delivery; returns each held-out image's class before and after."""
-    inputs, output = Inputs(spark, data_dir), output or new_folder(spark, "training")
+    inputs = Inputs(spark, data_dir)
+    output = output or new_folder(spark, "training")
     before = inputs.model(model)
     after = load_model(spark, jobs.train_classifier(spark, *inputs.delivery_paths(), output, epochs, start=before))
     held_out = inputs.spread("raw_images").where("split = 'test'").select("image_id", F.col("pixels").alias("data"))
@@ -126,7 +127,8 @@ def fit_epoch_averaged(
 def fit_softmax(spark: SparkSession, data_dir: str, output: str | None = None, steps: int = 10) -> DataFrame:
     """A baseline for the convolutional network: one softmax layer on the raw pixels; returns its weights."""
     start = Network.zeros(Topology(DIGIT_SHAPE, (Flatten(), Dense(DIGIT_CLASSES, "softmax"))))
-    examples, recipe = Inputs(spark, data_dir).training(spread=True), Recipe(FullBatch(), steps, precision="float64")
+    examples = Inputs(spark, data_dir).training(spread=True)
+    recipe = Recipe(FullBatch(), steps, precision="float64")
     return _weight_rows(spark, _fit_and_save(examples, start, recipe, output).network)
 
 
@@ -134,7 +136,8 @@ def fit_output_layer(
     spark: SparkSession, data_dir: str, output: str | None = None, model: str = LIVE_MODEL, steps: int = 10
 ) -> DataFrame:
     """Retrain only a model's last layer on the image table; returns that layer's new weights."""
-    inputs, recipe = Inputs(spark, data_dir), Recipe(FullBatch(), steps, precision="float64")
+    inputs = Inputs(spark, data_dir)
+    recipe = Recipe(FullBatch(), steps, precision="float64")
     network = fit_last_layer(inputs.training(spread=True), inputs.model(model), recipe)
     _save(spark, output, network, recipe.settings())
     return _weight_rows(spark, network, first_tensor=-2)
@@ -142,8 +145,10 @@ def fit_output_layer(
 
 def resume_training(spark: SparkSession, data_dir: str, output: str | None = None, stop_after: int = 5) -> DataFrame:
     """Train in two runs that share only the saved state, the first ending in mid-epoch; returns one row per step."""
-    inputs, output = Inputs(spark, data_dir), output or new_folder(spark, "training")
-    start, recipe = inputs.model(START_MODEL), Recipe(LargeBatches(4), epochs=2, precision="float64")
+    inputs = Inputs(spark, data_dir)
+    output = output or new_folder(spark, "training")
+    start = inputs.model(START_MODEL)
+    recipe = Recipe(LargeBatches(4), epochs=2, precision="float64")
     for max_steps in (stop_after, None):
         store = StateStore(spark, f"{output}/state")
         state = jobs.fit_and_save(inputs.training(), start, recipe, output, store, max_steps)
@@ -162,7 +167,8 @@ def fit_early_stopping(
     """Train until validation accuracy stops rising, and save the best epoch's model; returns one row per epoch."""
     inputs = Inputs(spark, data_dir)
     training, validation = selection.hold_out(inputs.training(spread=True))
-    start, recipe = inputs.model(START_MODEL), Recipe(epochs=max_epochs)
+    start = inputs.model(START_MODEL)
+    recipe = Recipe(epochs=max_epochs)
     best = selection.fit_early_stopping(training, validation, start, recipe, patience)
     _save(spark, output, best.network, best.settings)
     return best.report
@@ -179,7 +185,8 @@ def tune_training(
     """Train under each learning rate and batch size, and save the best on validation; returns one row per trial."""
     inputs = Inputs(spark, data_dir)
     training, validation = selection.hold_out(inputs.training(spread=True))
-    start, recipe = inputs.model(START_MODEL), Recipe(epochs=epochs)
+    start = inputs.model(START_MODEL)
+    recipe = Recipe(epochs=epochs)
     best = selection.tune_training(training, validation, start, recipe, learning_rates, batch_sizes)
     _save(spark, output, best.network, best.settings)
     return best.report
@@ -187,7 +194,8 @@ def tune_training(
 
 def cross_validate(spark: SparkSession, data_dir: str, output: str | None = None, folds: int = 3) -> DataFrame:
     """Predict every training example with a network that never saw it. Stores those rows and each fold's accuracy."""
-    inputs, output = Inputs(spark, data_dir), output or new_folder(spark, "cross-validation")
+    inputs = Inputs(spark, data_dir)
+    output = output or new_folder(spark, "cross-validation")
     predictions = selection.cross_validate(inputs.training(spread=True), inputs.model(START_MODEL), Recipe(), folds)
     predictions.write.mode("overwrite").parquet(f"{output}/predictions")
     stored = spark.read.schema(predictions.schema).parquet(f"{output}/predictions")
@@ -197,7 +205,8 @@ def cross_validate(spark: SparkSession, data_dir: str, output: str | None = None
 
 def scaling_study(spark: SparkSession, data_dir: str, output: str | None = None, max_workers: int = 8) -> DataFrame:
     """Seconds to train for an epoch on the delivery, and to score its held-out images, with 1 to 8 workers."""
-    inputs, output = Inputs(spark, data_dir), output or new_folder(spark, "scaling")
+    inputs = Inputs(spark, data_dir)
+    output = output or new_folder(spark, "scaling")
     delivery = ingestion.ingest_images(spark, *inputs.delivery_paths(), f"{output}/images", require_label=True)
     training, testing = (load_split(spark, delivery.images_path, split) for split in ("train", "test"))
     return scaling.scaling_study(training, testing, inputs.model(LIVE_MODEL), range(1, max_workers + 1))

@@ -91,7 +91,7 @@ class ModelRegistry:
         fetched = tensors.limit(len(sizes) + 1).toArrow().sort_by("tensor_no")
         if len(fetched) > len(sizes):
             raise IncompleteModelError(f"more tensors are stored than needed for {', '.join(names)}")
-        return {name: _assemble(name, topologies[name], fetched.filter(pc.field("model_name") == name)) for name in names}
+        return {name: _assemble(name, topology, fetched) for name, topology in topologies.items()}
 
 
 def _topology(name: str, text: str | None) -> Topology:
@@ -105,7 +105,8 @@ def _topology(name: str, text: str | None) -> Topology:
     return topology
 
 
-def _assemble(name: str, topology: Topology, tensors: pa.Table) -> Network:
+def _assemble(name: str, topology: Topology, fetched: pa.Table) -> Network:
+    tensors = fetched.filter(pc.equal(fetched["model_name"], name))
     needed = [(number, list(slot.shape), prod(slot.shape)) for number, slot in enumerate(topology.slots)]
     columns = tensors["tensor_no"], tensors["shape"], pc.list_value_length(tensors["weights"])
     found = list(zip(*(column.to_pylist() for column in columns)))

@@ -65,7 +65,9 @@ class KeyedTable:
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str, key: str, fold_after: int = 16) -> None:
-        self.spark, self.key, self.fold_after = spark, key, fold_after
+        self.spark = spark
+        self.key = key
+        self.fold_after = fold_after
         self._snapshots = Versions(spark, f"{path}/snapshots", schema)
         self._upserts = Versions(spark, f"{path}/upserts", schema)
 

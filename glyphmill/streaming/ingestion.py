@@ -32,7 +32,9 @@ class LiveImageTable:
         writer = with_partitions(triage(images, shape)).writeStream.format("parquet").partitionBy(*PARTITIONS)
         return pace.start(self.spark, writer.option("path", self._images.path), f"{self.path}/checkpoints/scans")
 
-    def follow_labels(self, labels_path: str, classes: int = DIGIT_CLASSES, pace: Pace = UNTIL_DRAINED) -> StreamingQuery:
+    def follow_labels(
+        self, labels_path: str, classes: int = DIGIT_CLASSES, pace: Pace = UNTIL_DRAINED
+    ) -> StreamingQuery:
         labels = current_labels(pace.read(self.spark, labels_path, schemas.RAW_LABELS), classes)
         writer = labels.writeStream.outputMode("update").foreachBatch(self._labels.upsert)
         return pace.start(self.spark, writer, f"{self.path}/checkpoints/labels")

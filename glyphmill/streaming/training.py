@@ -32,7 +32,10 @@ class LiveTraining:
     """
 
     def __init__(self, spark: SparkSession, path: str, start: Network, recipe: Recipe | None = None) -> None:
-        self.spark, self.path, self.start, self.recipe = spark, path, start, recipe or Recipe()
+        self.spark = spark
+        self.path = path
+        self.start = start
+        self.recipe = recipe or Recipe()
         self.model_path = f"{path}/model"
         self._store = StateStore(spark, f"{path}/state")
 

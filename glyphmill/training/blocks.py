@@ -67,7 +67,8 @@ def of_interval(blocks: DataFrame, interval: int) -> DataFrame:
 def unpack(batches: Iterable[pa.RecordBatch], width: int) -> Iterator[Block]:
     for batch in batches:
         for worker, packed_labels, packed_rows in zip(batch["worker"], batch["labels"], batch["rows"]):
-            labels, content = np.frombuffer(packed_labels.as_buffer(), np.int32), packed_rows.as_buffer()
+            labels = np.frombuffer(packed_labels.as_buffer(), np.int32)
+            content = packed_rows.as_buffer()
             rows = np.frombuffer(content, f"f{len(content) // (len(labels) * width)}")
             yield Block(worker.as_py(), rows.reshape(-1, width), labels)
 
@@ -77,7 +78,8 @@ def in_batches(blocks: Iterable[Block], size: int) -> Iterator[Block]:
     rest = None
     for worker, rows, labels in blocks:
         if rest:
-            rows, labels = np.concatenate([rest.rows, rows]), np.concatenate([rest.labels, labels])
+            rows = np.concatenate([rest.rows, rows])
+            labels = np.concatenate([rest.labels, labels])
         whole = len(rows) - len(rows) % size
         for start in range(0, whole, size):
             yield Block(worker, rows[start : start + size], labels[start : start + size])

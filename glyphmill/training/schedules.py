@@ -40,7 +40,9 @@ class Schedule(ABC):
             if value is not None and value < 1:
                 raise ValueError(f"{name} must be at least 1, not {value}")
 
-    def deal(self, examples: DataFrame, topology: Topology, workers: int | None = None) -> AbstractContextManager[Shares]:
+    def deal(
+        self, examples: DataFrame, topology: Topology, workers: int | None = None
+    ) -> AbstractContextManager[Shares]:
         """Deal the examples out. A resumed training passes the ``workers`` that it began with."""
 
         def layout_for(n_rows: int) -> Layout:
@@ -75,7 +77,8 @@ class GradientSchedule(Schedule):
     """Each interval is one batch: the workers sum the gradients of their shares, and one Adam step follows."""
 
     def advance(self, state: TrainingState, blocks: DataFrame, rate: float) -> None:
-        topology, weights = state.network.topology, state.network.weights
+        topology = state.network.topology
+        weights = state.network.weights
         with _broadcast(blocks, weights) as shared:
 
             def share_gradient(batches: Iterator[pa.RecordBatch]) -> Vectors:
@@ -121,7 +124,9 @@ class LargeBatches(GradientSchedule):
 class FullBatch(GradientSchedule):
     """One step per epoch, on all examples. Their order is immaterial, so they are neither ranked nor shuffled."""
 
-    def deal(self, examples: DataFrame, topology: Topology, workers: int | None = None) -> AbstractContextManager[Shares]:
+    def deal(
+        self, examples: DataFrame, topology: Topology, workers: int | None = None
+    ) -> AbstractContextManager[Shares]:
         return dealt_where_they_lie(examples, topology)
 
 
@@ -144,13 +149,17 @@ class Averaged(Schedule):
         return self.average_every * workers if self.average_every else n_rows
 
     def advance(self, state: TrainingState, blocks: DataFrame, rate: float) -> None:
-        topology, weights = state.network.topology, state.network.weights
-        steps_before, batch_size, n_rows = state.step, self.batch_size, state.layout.rows_in(state.interval)
+        topology = state.network.topology
+        weights = state.network.weights
+        steps_before = state.step
+        batch_size = self.batch_size
+        n_rows = state.layout.rows_in(state.interval)
         with _broadcast(blocks, np.vstack([weights, state.moments])) as shared:
 
             def train_alone(batches: Iterator[pa.RecordBatch]) -> Vectors:
                 model, tallies = shared.value.copy(), {}
-                network, gradient = Network(topology, model[0]), Network(topology, np.empty_like(model[0]))
+                network = Network(topology, model[0])
+                gradient = Network(topology, np.empty_like(model[0]))
                 own = in_batches(unpack(batches, topology.n_inputs), batch_size)
                 for step, (worker, rows, labels) in enumerate(own, steps_before + 1):
                     tally = backpropagate(network, rows, labels, gradient, scale=1 / len(rows))

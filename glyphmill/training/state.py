@@ -99,7 +99,8 @@ class StateStore:
         if not self.versions.numbers():
             return None
         pieces = self.versions.latest().toArrow()
-        position, vectors = json.loads(pieces["position"][0].as_py()), from_pieces(pieces)
+        position = json.loads(pieces["position"][0].as_py())
+        vectors = from_pieces(pieces)
         layout = position.pop("layout")
         return TrainingState(
             Network(Topology.from_json(position.pop("topology")), vectors["weights"]),

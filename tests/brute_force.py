@@ -67,11 +67,14 @@ def training_arrays(data_dir):
 def trace(network, x):
     """For each layer: its input, its output before the activation, and its output."""
     topology, tensors = network
-    x, steps, remaining = x.reshape(len(x), *topology["input_shape"]), [], iter(tensors)
+    x = x.reshape(len(x), *topology["input_shape"])
+    steps = []
+    remaining = iter(tensors)
     for layer in topology["layers"]:
         if layer["kind"] == "conv2d":
             kernel, z = next(remaining), next(remaining)
-            height, width = x.shape[1] - kernel.shape[0] + 1, x.shape[2] - kernel.shape[1] + 1
+            height = x.shape[1] - kernel.shape[0] + 1
+            width = x.shape[2] - kernel.shape[1] + 1
             for i, j in np.ndindex(*kernel.shape[:2]):
                 z = z + np.einsum("nrck,kf->nrcf", x[:, i : i + height, j : j + width], kernel[i, j])
         elif layer["kind"] == "max_pool":
@@ -92,7 +95,8 @@ def _softmax(z):
 
 
 def _pool_cells(x, size):
-    height, width = x.shape[1] // size[0] * size[0], x.shape[2] // size[1] * size[1]
+    height = x.shape[1] // size[0] * size[0]
+    width = x.shape[2] // size[1] * size[1]
     return [np.s_[:, i : height : size[0], j : width : size[1]] for i, j in np.ndindex(*size)]
 
 
@@ -122,7 +126,9 @@ def _measures(steps, y):
 def gradients(network, x, y):
     """The gradient of the mean loss for each tensor, then that loss and the accuracy. Hidden layers use ReLU."""
     topology, tensors = network
-    steps, remaining, result = trace(network, x), list(tensors), []
+    steps = trace(network, x)
+    remaining = list(tensors)
+    result = []
     d = (steps[-1][2] - np.eye(steps[-1][2].shape[1])[y]) / len(y)
     for layer, (x, z, _) in zip(reversed(topology["layers"]), reversed(steps)):
         if layer.get("activation") == "relu":

@@ -12,6 +12,7 @@ from glyphmill.sources.schemas import BY_TABLE
 from tests.support import read_arrow
 
 FIXED_TABLES = ("saved_models", "model_weights", "scoring_runs")
+ODD_SPLITS = (None, "", "TRAIN", "train ", "test ", "tést", "other")
 MIDNIGHT = datetime(2025, 4, 1, tzinfo=timezone.utc)
 TICK = timedelta(microseconds=1)
 LONG_AGO = datetime(1969, 12, 31, 23, 59, 59, 999999, tzinfo=timezone.utc)
@@ -60,7 +61,7 @@ def _scans(grid, live_saved_at):
     ragged = [grid[0][:27], grid[1] + [0], *grid[2:]]
     faulty = [None, [], grid[:27], grid + grid, ragged, [None, *grid[1:]], [[None] * 28, *grid[1:]], [[]] * 28, [None]]
     rows = [(100 + number, 1, "train", pixels, MIDNIGHT, MIDNIGHT) for number, pixels in enumerate(faulty)]
-    rows += [(120 + n, None, split, grid, None, MIDNIGHT) for n, split in enumerate([None, "", "TRAIN", "test ", "tést"])]
+    rows += [(120 + n, None, split, grid, None, MIDNIGHT) for n, split in enumerate(ODD_SPLITS)]
     rows += [
         (LOWEST, 2, "train", grid, MIDNIGHT - TICK, MIDNIGHT - TICK),
         (HIGHEST, 2, "test", grid, LONG_AGO, LONG_AGO),
@@ -82,9 +83,10 @@ def _labels():
 def _examples(flat):
     broken = [None, [], flat[1:], flat * 32] + [[value] + flat[1:] for value in (None, nan, inf, -inf)]
     rows = [(200 + number, data, 1, ("train", "test")[number % 2]) for number, data in enumerate(broken)]
-    rows += [(220 + number, flat, 1, split) for number, split in enumerate([None, "", "TRAIN", "train ", "tést", "other"])]
+    rows += [(220 + number, flat, 1, split) for number, split in enumerate(ODD_SPLITS)]
     rows += [(230 + number, flat, label, "train") for number, label in enumerate([None, -1, 10])]
-    rows += [(LOWEST, flat, 2, "train"), (HIGHEST, flat, 2, "train"), (-5, [0.0] * 784, 0, "train"), (5, flat, -1, None)]
+    rows += [(LOWEST, flat, 2, "train"), (HIGHEST, flat, 2, "train")]
+    rows += [(-5, [0.0] * 784, 0, "train"), (5, flat, -1, None)]
     rows += [(-7, [-value - 0.5 for value in flat], 3, "train"), (100, flat, 6, "test"), (7, None, 5, "test")]
     return rows + [(300 + number, flat, 5, "test") for number in range(14)]
 
@@ -93,7 +95,8 @@ def _predictions():
     def peaked(value):
         return [value] + [0.0] * 9
 
-    vectors = [None, [], [0.2, 0.4, 0.4], [0.1] * 10, [0.1] * 11, [0.0] * 10, [-0.0] * 10, [-inf] * 10, [0.0] * 10 + [1.0]]
+    vectors = [None, [], [0.2, 0.4, 0.4], [0.1] * 10, [0.1] * 11]
+    vectors += [[0.0] * 10, [-0.0] * 10, [-inf] * 10, [0.0] * 10 + [1.0]]
     vectors += [peaked(value) for value in (None, nan, inf, 1.0, 1.5, -0.1, 0.7, 0.9, 1e-45)]
     rows = [(1000 + n, run, vector, MIDNIGHT) for n, vector in enumerate(vectors) for run in (1, 2, HIGHEST)]
     rows += [(1000 + n, 3, vector, MIDNIGHT) for n, vector in enumerate(reversed(vectors))]
@@ -107,7 +110,8 @@ def _predictions():
 def _reports():
     rows = [(1, 1, 1, worker, 1, 16, loss, 8) for worker, loss in enumerate([1.0, None, nan, inf, -inf])]
     rows += [(2, 1, 1, 0, 1, 0, 0.0, 0), (3, 1, 1, 0, 1, 4, nan, 1)]
-    rows += [(4, 1, 1, 0, 1, 8, 2.0, 4), (4, 2, 9, 0, 1, 8, 2.0, 4), (4, 3, 1, 0, 1, 8, 2.0, 4), (4, 2, 1, 0, 2, 8, 1.0, 7)]
+    rows += [(4, 1, 1, 0, 1, 8, 2.0, 4), (4, 2, 9, 0, 1, 8, 2.0, 4), (4, 3, 1, 0, 1, 8, 2.0, 4)]
+    rows += [(4, 2, 1, 0, 2, 8, 1.0, 7)]
     return [(*row, MIDNIGHT) for row in rows + rows[-1:] * 160]
 
 
@@ -131,11 +135,11 @@ def _models():
     }
     linear = ("Zeros", "zeros", "no_tensors", "extra_tensor", "null_weight", "null_in_shape")
     topologies |= {name: described(flatten, dense(10, "softmax")) for name in linear}
-    tensors = [("three_classes", 0, [784, 3], [0] * 2352), ("three_classes", 1, [3], [0] * 3), ("not_json", 0, [1], [0])]
+    tensors = [("three_classes", 0, [784, 3], [0] * 2352), ("three_classes", 1, [3], [0] * 3)]
     for name in ("ends_in_relu", "Zeros", "zeros", "extra_tensor", "null_weight", "null_in_shape"):
         bias = [None] * 10 if name == "null_weight" else [0] * 10
         tensors += [(name, 0, [784, 10], [0] * 7840), (name, 1, [None] if name == "null_in_shape" else [10], bias)]
     return {
         "saved_models": [(name, text, MIDNIGHT) for name, text in topologies.items()],
-        "model_weights": [*tensors, ("extra_tensor", -1, [0], [])],
+        "model_weights": [*tensors, ("extra_tensor", -1, [0], []), ("not_json", 0, [1], [0])],
     }

@@ -20,10 +20,6 @@ def run(spark, small_dir, out):
     return run_command
 
 
-def total(rows):
-    return sum(row["count"] for row in rows)
-
-
 def test_a_saved_model_can_be_tested_again_without_training(run):
     (first,) = run("train-and-test {delivery} --output {out}/full --epochs 2 --workers 3 --seed 5")
     (again,) = run("test {delivery} --model {out}/full/model --output {out}/again")
@@ -36,10 +32,12 @@ def test_training_goes_on_from_its_saved_state(run):
     assert [row.epoch for row in longer] == [1, 2] and longer[0] == first[0]
 
 
-def test_ingest_and_merge(run, small_dir):
-    assert total(run("ingest {delivery} --output {out}/delivery")) > 0
-    merged = dict(run("merge {delivery} --table {out}/table --create-from {data}/examples.parquet --quarantine {out}/bad"))
+def test_ingest_and_merge(run, spark, small_dir, out):
+    rejected = dict(run("ingest {delivery} --output {out}/delivery"))
+    table = "--table {out}/table --create-from {data}/examples.parquet"
+    merged = dict(run("merge {delivery} --quarantine {out}/rejected " + table))
     assert merged["kept"] + merged["updated"] == len(read_arrow(small_dir, "examples"))
+    assert rejected and rejected == dict(spark.read.parquet(f"{out}/rejected").groupBy("reason").count().collect())
 
 
 def test_a_keyless_table_scores_the_same_once_it_has_keys(run):
@@ -62,6 +60,11 @@ def test_evaluate_and_query_agree(run, spark, out):
     assert set(run("evaluate --runs {data}/scoring_runs.parquet " + paths)) == set(spark.read.parquet(out).collect())
 
 
+def test_a_drained_stream_is_unchanged_by_another_run(run):
+    first = run("stream training_progress --data {data} --output {out} --files-per-batch 1")
+    assert first and set(first) == set(run("stream training_progress --data {data} --output {out}"))
+
+
 def test_executors_need_no_installed_copy_of_the_package(small_dir, tmp_path):
     root = str(Path(glyphmill.__file__).parents[1])
     script = f"import sys; sys.path.insert(0, {root!r}); from glyphmill.cli import main; main()"

@@ -16,13 +16,11 @@ from glyphmill.network.kernels import backpropagate, forward
 from glyphmill.training.blocks import Block, in_batches
 from tests import brute_force as brute
 
+HEAD = (Flatten(), Dense(4, "softmax"))
 TOPOLOGIES = [
     Topology((8, 8, 1), (Conv2D(4, (3, 3), "relu"), MaxPool(), Flatten(), Dense(6, "relu"), Dense(4, "softmax"))),
-    Topology(
-        (11, 12, 2),
-        (Conv2D(3, (2, 3), "relu"), MaxPool((2, 3)), Conv2D(2, (3, 1), "relu"), MaxPool(), Flatten(), Dense(4, "softmax")),
-    ),
-    Topology((9, 9, 1), (MaxPool((1, 2)), Conv2D(2, (2, 2), "relu"), MaxPool((2, 1)), MaxPool(), Flatten(), Dense(4, "softmax"))),
+    Topology((11, 12, 2), (Conv2D(3, (2, 3), "relu"), MaxPool((2, 3)), Conv2D(2, (3, 1), "relu"), MaxPool(), *HEAD)),
+    Topology((9, 9, 1), (MaxPool((1, 2)), Conv2D(2, (2, 2), "relu"), MaxPool((2, 1)), MaxPool(), *HEAD)),
     Topology((5, 5, 3), (Conv2D(3, (2, 2), "softmax"), MaxPool(), Flatten(), Dense(5, "softmax"), Dense(4, "softmax"))),
 ]
 
@@ -82,7 +80,8 @@ def test_first_adam_step():
 
 
 def test_idle_moments_never_become_subnormal():
-    weights, moments = np.ones(1, np.float32), np.ones((2, 1), np.float32)
+    weights = np.ones(1, np.float32)
+    moments = np.ones((2, 1), np.float32)
     for step in range(1, 20 * FLUSH_EVERY):
         adam_step(weights, moments, np.zeros(1, np.float32), step, 0.001)
         assert moments[0, 0] == 0 or moments[0, 0] >= np.finfo(np.float32).tiny
@@ -116,7 +115,10 @@ def test_topology_survives_json(topology):
         {"input_shape": [4, 4, 1], "layers": [{"kind": "flatten"}, {"kind": "max_pool", "size": [2, 2]}]},
         {"input_shape": [4, 4, 1], "layers": [{"kind": "dense", "units": 2, "activation": "relu"}]},
         {"input_shape": [4, 4, 1], "layers": [{"kind": "flatten"}, {"kind": "dense", "units": 2}]},
-        {"input_shape": [4, 4, 1], "layers": [{"kind": "flatten"}, {"kind": "dense", "units": 2.5, "activation": "relu"}]},
+        {
+            "input_shape": [4, 4, 1],
+            "layers": [{"kind": "flatten"}, {"kind": "dense", "units": 2.5, "activation": "relu"}],
+        },
     ],
 )
 def test_bad_topology_is_refused(stored):

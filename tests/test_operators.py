@@ -8,7 +8,17 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from glyphmill.network import Dense, Flatten, Network, Topology
-from glyphmill.operators import batching, comparison, evaluation, ingest, labels, layers, probabilities, scoring, tensors
+from glyphmill.operators import (
+    batching,
+    comparison,
+    evaluation,
+    ingest,
+    labels,
+    layers,
+    probabilities,
+    scoring,
+    tensors,
+)
 from glyphmill.plans.inputs import Inputs
 from tests.support import assert_rows, assert_same_table
 
@@ -66,7 +76,8 @@ def test_activations(spark):
 
 def test_chained_layer_operators_equal_predict(spark, small_dir):
     inputs = Inputs(spark, small_dir)
-    network, vectors = inputs.model("vectors_small"), inputs.read("embeddings").select("vec_id", F.col("embedding").alias("x"))
+    network = inputs.model("vectors_small")
+    vectors = inputs.read("embeddings").select("vec_id", F.col("embedding").alias("x"))
     w = network.tensors
     rows = layers.max_pool(layers.activate(layers.conv2d(vectors, "x", w[0], w[1], (8, 8, 1)), "x", "relu"), "x")
     rows = layers.activate(layers.dense(rows, "x", w[2], w[3]), "x", "relu")
@@ -76,7 +87,8 @@ def test_chained_layer_operators_equal_predict(spark, small_dir):
 
 def test_scores_do_not_depend_on_the_other_rows_down_to_the_last_bit(spark, odd_dir):
     inputs = Inputs(spark, odd_dir)
-    network, examples = inputs.model("digits_live"), inputs.read("examples")
+    network = inputs.model("digits_live")
+    examples = inputs.read("examples")
     first, second = (
         dict(scoring.predict(rows, network).select("image_id", "prediction").collect())
         for rows in (examples, examples.repartition(37))
@@ -125,7 +137,8 @@ def scored_frame(spark, scores, truth):
 def test_auc_equals_the_share_of_pairs(spark, tied_scores):
     (scores, truth), expected = tied_scores, []
     for k in range(2):
-        positive, negative = scores[truth == k, k, None], scores[truth != k, k]
+        positive = scores[truth == k, k, None]
+        negative = scores[truth != k, k]
         expected.append((k, len(positive), len(negative), np.mean((positive > negative) + (positive == negative) / 2)))
     assert_rows(probabilities.class_auc(scored_frame(spark, scores, truth), classes=2), expected)
 
@@ -133,7 +146,8 @@ def test_auc_equals_the_share_of_pairs(spark, tied_scores):
 @pytest.mark.parametrize("percent", [50, 90, 95, 100])
 def test_acceptance_threshold_equals_trying_every_confidence(spark, tied_scores, percent):
     scores, truth = tied_scores
-    confidence, correct = scores.max(axis=1), scores.argmax(axis=1) == truth
+    confidence = scores.max(axis=1)
+    correct = scores.argmax(axis=1) == truth
     tried = [(level, np.sum(confidence >= level), np.sum(correct[confidence >= level])) for level in confidence]
     lowest = min(trial for trial in tried if 100 * trial[2] >= percent * trial[1])
     result = probabilities.acceptance_threshold(scored_frame(spark, scores, truth), target=percent / 100, classes=2)
@@ -154,14 +168,14 @@ def test_batches_follow_key_order_across_gaps(spark):
 
 def test_ranking_groups_buckets_when_there_are_too_many_to_broadcast(spark, monkeypatch):
     monkeypatch.setattr(batching, "MAX_LOCAL_BUCKETS", 20)
-    keys = spark.range(3000).select(F.when(F.col("id") % 2 == 0, F.xxhash64("id")).otherwise(F.col("id") * 99).alias("key"))
+    keys = spark.range(3000).selectExpr("if(id % 2 = 0, xxhash64(id), id * 99) AS key")
     ranked, count = batching.rank_by_key(keys, "key")
     assert count == 3000 and [row.rank for row in sorted(ranked.collect())] == list(range(3000))
 
 
 def test_shares_are_disjoint_complete_and_readable_alone(spark, out):
-    examples = spark.range(500).select((F.col("id") * 3).alias("image_id"), F.array(F.lit(1.0).cast("float")).alias("data"))
-    batching.write_shares(batching.shard_examples(examples.withColumn("label", F.lit(0)), workers=4), out)
+    examples = spark.range(500).selectExpr("id * 3 AS image_id", "array(1F) AS data", "0 AS label")
+    batching.write_shares(batching.shard_examples(examples, workers=4), out)
     for worker in range(4):
         assert sorted(values(batching.read_shares(spark, out, worker), "image_id")) == list(range(3 * worker, 1500, 12))
 

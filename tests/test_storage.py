@@ -57,7 +57,7 @@ def test_incomplete_model_cannot_be_loaded(spark, odd_dir, name):
 
 def test_saved_model_replaces_the_earlier_one_exactly(spark, odd_dir, out):
     rows = sorted(models.save_and_load_model(spark, odd_dir, out).collect())
-    described = [(layer_no, kind) for layer_no, kind in ((0, "conv2d"), (3, "dense"), (4, "dense"))]
+    described = [(0, "conv2d"), (3, "dense"), (4, "dense")]
     assert [row[1:4] for row in rows] == [(*layer, name) for layer in described for name in ("kernel", "bias")]
     for row, tensor in zip(rows, brute.model(odd_dir, "digits_live")[1], strict=True):
         assert np.array_equal(np.reshape(row.weights, row.shape), tensor)
@@ -90,7 +90,8 @@ def test_every_delivered_image_is_written_or_quarantined_once(spark, odd_dir, ou
 
 def test_image_table_keeps_its_shape_and_a_split_is_read_alone(spark, out, tmp_path):
     rows = [(1, [1.0] * 4, 0, "train"), (2, [2.0] * 4, 1, "test"), (3, None, None, "")]
-    images.write_examples(spark.createDataFrame(rows, "image_id long, data array<double>, label int, split string"), out, (2, 2, 1))
+    examples = spark.createDataFrame(rows, "image_id long, data array<double>, label int, split string")
+    images.write_examples(examples, out, (2, 2, 1))
     assert images.read_examples(spark, out).schema["data"].metadata["shape"] == [2, 2, 1]
     with pytest.raises(ValueError, match="shape"):
         images.read_examples(spark, out, (28, 28, 1))
@@ -103,12 +104,14 @@ def test_image_table_keeps_its_shape_and_a_split_is_read_alone(spark, out, tmp_p
 
 def test_second_write_of_predictions_replaces_the_first(spark, out):
     for image_id in (1, 2):
-        images.write_predictions(spark.createDataFrame([(image_id, [0.5, 0.5])], "image_id long, prediction array<double>"), out)
+        scored = spark.createDataFrame([(image_id, [0.5, 0.5])], "image_id long, prediction array<double>")
+        images.write_predictions(scored, out)
     assert_rows(images.read_predictions(spark, out), [(2, None, [0.5, 0.5])])
 
 
 def test_keyed_table_follows_upserts_across_folds(spark, out):
-    table, expected = KeyedTable(spark, out, "id bigint, value int", "id", fold_after=3), {}
+    table = KeyedTable(spark, out, "id bigint, value int", "id", fold_after=3)
+    expected = {}
     assert not table.exists() and table.read().count() == 0
     for value in range(7):
         table.upsert(spark.range(value, 3 * value + 2, 2).withColumn("value", F.lit(value)))
@@ -136,9 +139,12 @@ def test_merging_a_delivery_again_changes_nothing(spark, odd_dir, out):
 
 
 def test_daily_scoring_resumes_without_losing_doubling_or_rescoring(spark, odd_dir, out):
-    inputs, scored = Inputs(spark, odd_dir), brute.scored(odd_dir, "scans", "digits_live")
+    inputs = Inputs(spark, odd_dir)
+    scored = brute.scored(odd_dir, "scans", "digits_live")
     days = sorted({brute.utc_day(row["received_at"]) for row in scored})
-    scans, network, stop = inputs.read("raw_images"), inputs.model("digits_live"), days[len(days) // 2]
+    scans = inputs.read("raw_images")
+    network = inputs.model("digits_live")
+    stop = days[len(days) // 2]
 
     first = DailyScoring(scans, network, out)
     first.run(before=stop, days_at_once=20)

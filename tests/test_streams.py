@@ -9,7 +9,6 @@ import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import functions as F
 
 from glyphmill.plans import streams
 from glyphmill.plans.inputs import Inputs
@@ -87,7 +86,8 @@ def test_each_prediction_is_appended_once_across_restarts(spark, odd_dir, inbox,
 
 
 def test_training_neither_skips_nor_relearns_rows_after_a_stop(spark, odd_dir, inbox, out, monkeypatch):
-    start, examples_path = Inputs(spark, odd_dir).model("digits_slim"), f"{inbox}/examples.parquet"
+    start = Inputs(spark, odd_dir).model("digits_slim")
+    examples_path = f"{inbox}/examples.parquet"
     for part in range(PARTS):
         deliver(odd_dir, inbox, part)
         with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
@@ -103,13 +103,15 @@ def test_training_neither_skips_nor_relearns_rows_after_a_stop(spark, odd_dir, i
 
 
 def test_a_newly_saved_model_takes_over_without_a_restart(spark, small_dir, inbox, out):
-    saved, scans = read_arrow(inbox, "saved_models"), read_arrow(small_dir, "raw_images")
+    saved = read_arrow(inbox, "saved_models")
+    scans = read_arrow(small_dir, "raw_images")
     is_next = pc.field("model_name") == "digits_next"
     is_early_scan = pc.field("received_at") < saved.filter(is_next)["saved_at"][0]
     pq.write_table(saved.filter(~is_next), f"{inbox}/saved_models.parquet")
     pq.write_table(scans.filter(is_early_scan), f"{inbox}/raw_images.parquet/0.parquet")
 
-    table, names = LatestModelPredictions(spark, out), ["digits_early", "digits_live", "digits_next"]
+    table = LatestModelPredictions(spark, out)
+    names = ["digits_early", "digits_live", "digits_next"]
     query = table.follow(f"{inbox}/raw_images.parquet", inbox, names, pace=Pace(every="1 second"))
     try:
         query.processAllAvailable()
@@ -125,6 +127,6 @@ def test_a_newly_saved_model_takes_over_without_a_restart(spark, small_dir, inbo
 
 
 def test_copies_are_thinned_before_the_shuffle(spark):
-    rows = spark.range(9000, numPartitions=3).select(F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id")).alias("key"))
+    rows = spark.range(9000, numPartitions=3).selectExpr("if(id % 3 = 0, -1, id) AS key")
     thinned = thin_copies(rows, ["key"]).toArrow()["key"].to_numpy()
     assert np.sum(thinned == -1) == 3 and len(set(thinned)) == 6001

@@ -81,7 +81,8 @@ def test_full_batches(examples, schedule):
 
 def test_empty_batches_take_no_step(spark, examples):
     state = fit(examples.where("image_id < -6000"), START, exact(LargeBatches(8)))
-    assert sorted(row[:3] for row in state.history(spark, ("step", "interval")).collect()) == [(1, 0, 1), (2, 2, 1), (3, 5, 1)]
+    steps = state.history(spark, ("step", "interval")).select("step", "interval", "n")
+    assert sorted(steps.collect()) == [(1, 0, 1), (2, 2, 1), (3, 5, 1)]
 
 
 def averaged_by_hand(workers, batch_size, every):
@@ -117,7 +118,8 @@ def test_long_shares_go_through_segments_and_leave_nothing_behind(spark, example
 
 
 def test_workers_that_die_part_way_and_are_retried_change_nothing(examples, monkeypatch, tmp_path):
-    recipe, take_step = Recipe(Averaged(4, workers=3), epochs=2), schedules.adam_step
+    recipe = Recipe(Averaged(4, workers=3), epochs=2)
+    take_step = schedules.adam_step
     undisturbed = fit(examples, START, recipe)
 
     def step_or_die(weights, moments, gradient, step, rate):
@@ -144,7 +146,8 @@ def lose_all_executor_data(spark):
 
 @pytest.mark.parametrize("schedule", [Averaged(4, workers=3, average_every=12), FullBatch()])
 def test_losing_cached_shares_between_intervals_changes_nothing(spark, examples, schedule):
-    recipe, state = Recipe(schedule, epochs=2), TrainingState.start(START, "float32")
+    recipe = Recipe(schedule, epochs=2)
+    state = TrainingState.start(START, "float32")
     with schedule.deal(examples, TOPOLOGY) as dealt:
         for _ in train_intervals(state, dealt, recipe):
             lose_all_executor_data(spark)
@@ -158,7 +161,8 @@ def test_resumed_training_equals_an_uninterrupted_one_bit_for_bit(spark, example
     # Half-written state, made up for the test.
     (Path(out) / "version=1").mkdir()
     (Path(out) / "version=1" / "part-0.parquet").write_text("cut short")
-    resumed, straight = fit(examples, START, recipe, StateStore(spark, out)), fit(examples, START, recipe)
+    resumed = fit(examples, START, recipe, StateStore(spark, out))
+    straight = fit(examples, START, recipe)
     assert np.array_equal(resumed.network.weights, straight.network.weights)
     assert [report[1:] for report in resumed.reports] == [report[1:] for report in straight.reports]
 
@@ -172,7 +176,9 @@ def test_resuming_with_other_settings_or_examples_is_refused(spark, examples, ou
         fit(examples.where("image_id > 0"), START, recipe, StateStore(spark, out))
 
 
-@pytest.mark.parametrize(("column", "value"), [("label", "3"), ("label", "null"), ("data", "null"), ("data", "array(1d)")])
+@pytest.mark.parametrize(
+    ("column", "value"), [("label", "3"), ("label", "null"), ("data", "null"), ("data", "array(1d)")]
+)
 def test_a_bad_example_is_an_error_and_never_skipped(examples, column, value):
     spoiled = examples.withColumn(column, F.when(F.col("image_id") == 0, F.expr(value)).otherwise(F.col(column)))
     with pytest.raises(PythonException, match="every training"):
@@ -185,10 +191,12 @@ def test_gradient_does_not_depend_on_how_unevenly_rows_are_spread(examples):
 
 
 def test_a_folds_labels_never_influence_its_own_predictions(examples):
-    recipe, fold = Recipe(Averaged(4), epochs=2, learning_rate=0.02), selection.fold_of(3)
+    recipe = Recipe(Averaged(4), epochs=2, learning_rate=0.02)
+    fold = selection.fold_of(3)
     relabelled = examples.withColumn("label", F.when(fold == 0, 0).otherwise(F.col("label")))
-    honest, changed = (sorted(selection.cross_validate(rows, START, recipe).collect()) for rows in (examples, relabelled))
-    differing_folds = {left.fold for left, right in zip(honest, changed, strict=True) if left.predicted != right.predicted}
+    honest, changed = (selection.cross_validate(rows, START, recipe).collect() for rows in (examples, relabelled))
+    pairs = zip(sorted(honest), sorted(changed), strict=True)
+    differing_folds = {left.fold for left, right in pairs if left.predicted != right.predicted}
     assert differing_folds and 0 not in differing_folds
 
 

@@ -29,7 +29,11 @@ def large_batch_steps(data_dir, learner, batches):
     """(epoch, batch, n, loss, accuracy) for two epochs."""
     x, y = brute.training_arrays(data_dir)
     batch_of = batches * np.arange(len(y)) // max(len(y), 1)
-    return [(epoch, b, *learner.step(x[batch_of == b], y[batch_of == b])) for epoch in (1, 2) for b in np.unique(batch_of)]
+    return [
+        (epoch, batch, *learner.step(x[batch_of == batch], y[batch_of == batch]))
+        for epoch in (1, 2)
+        for batch in np.unique(batch_of)
+    ]
 
 
 def accuracy_of(tensors, data_dir, rows):
@@ -42,13 +46,15 @@ def delivered(data_dir, split):
 
 
 def test_aggregate_gradients(spark, exact_dir):
-    network, (x, y) = brute.model(exact_dir, "digits_live"), brute.training_arrays(exact_dir)
+    network = brute.model(exact_dir, "digits_live")
+    x, y = brute.training_arrays(exact_dir)
     slopes = brute.gradients(network, x, y)[0] if len(y) else [np.full(tensor.shape, None) for tensor in network[1]]
     assert_rows(training.aggregate_gradients(spark, exact_dir), weight_rows(slopes))
 
 
 def test_fit_synchronous(spark, exact_dir, out):
-    learner, (x, y) = brute.Learner(brute.model(exact_dir, "digits_early")), brute.training_arrays(exact_dir)
+    learner = brute.Learner(brute.model(exact_dir, "digits_early"))
+    x, y = brute.training_arrays(exact_dir)
     steps = [(at // 32 + 1, *learner.step(x[at : at + 32], y[at : at + 32])) for at in range(0, len(y), 32)]
     assert_rows(training.fit_synchronous(spark, exact_dir, out), steps)
     assert_saved(spark, out, learner)
@@ -73,8 +79,10 @@ def test_resume_training(spark, exact_dir, out):
 
 
 def test_fit_epoch_averaged(spark, exact_dir, out):
-    shared, (x, y) = brute.Learner(brute.model(exact_dir, "digits_early")), brute.training_arrays(exact_dir)
-    shares, expected = [np.arange(len(y))[worker::16] for worker in range(min(16, len(y)))], []
+    shared = brute.Learner(brute.model(exact_dir, "digits_early"))
+    x, y = brute.training_arrays(exact_dir)
+    shares = [np.arange(len(y))[worker::16] for worker in range(min(16, len(y)))]
+    expected = []
     for epoch in (1, 2, 3) if shares else ():
         learners = [deepcopy(shared) for _ in shares]
         for worker, (learner, share) in enumerate(zip(learners, shares)):
@@ -87,7 +95,8 @@ def test_fit_epoch_averaged(spark, exact_dir, out):
 
 def test_fit_softmax(spark, exact_dir, out):
     topology = brute.model(exact_dir, "digits_linear")[0]
-    learner, (x, y) = brute.Learner((topology, [np.zeros((784, 10)), np.zeros(10)])), brute.training_arrays(exact_dir)
+    learner = brute.Learner((topology, [np.zeros((784, 10)), np.zeros(10)]))
+    x, y = brute.training_arrays(exact_dir)
     for _ in range(10 if len(y) else 0):
         learner.step(x, y)
     assert_rows(training.fit_softmax(spark, exact_dir, out), weight_rows(learner.w))
@@ -95,7 +104,8 @@ def test_fit_softmax(spark, exact_dir, out):
 
 
 def test_fit_output_layer(spark, exact_dir, out):
-    learner, (x, y) = brute.Learner(brute.model(exact_dir, "digits_live"), frozen=4), brute.training_arrays(exact_dir)
+    learner = brute.Learner(brute.model(exact_dir, "digits_live"), frozen=4)
+    x, y = brute.training_arrays(exact_dir)
     for _ in range(10 if len(y) else 0):
         learner.step(x, y)
     assert_rows(training.fit_output_layer(spark, exact_dir, out), weight_rows(learner.w, first=4))
@@ -132,7 +142,8 @@ def assert_improved(rows, expected_before):
         for row in expected_before
         if row["split"] == "test" and row["label"] in range(10)
     )
-    before, after = (np.mean([row[name] == row.label for row in rows]) for name in ("predicted_before", "predicted_after"))
+    before = np.mean([row.predicted_before == row.label for row in rows])
+    after = np.mean([row.predicted_after == row.label for row in rows])
     assert after >= 0.9 and after > before
 
 
@@ -167,7 +178,8 @@ def validation_rows(data_dir):
 
 
 def test_fit_early_stopping(spark, sample_dir, out):
-    epochs, validation = sorted(training.fit_early_stopping(spark, sample_dir, out).collect()), validation_rows(sample_dir)
+    epochs = sorted(training.fit_early_stopping(spark, sample_dir, out).collect())
+    validation = validation_rows(sample_dir)
     best = max(epochs, key=lambda row: row.valid_accuracy)
     assert [row.epoch for row in epochs] == list(range(1, min(best.epoch + 3, 10) + 1))
     assert [row for row in epochs if row.is_best] == [best] and best.valid_accuracy >= 0.9
@@ -178,7 +190,8 @@ def test_fit_early_stopping(spark, sample_dir, out):
 def test_tune_training(spark, sample_dir, out):
     trials = sorted(training.tune_training(spark, sample_dir, out).collect())
     assert [trial[:2] for trial in trials] == [(0.0001, 32), (0.0001, 128), (0.001, 32), (0.001, 128)]
-    best, settings = max(trials, key=lambda trial: trial.n_correct), load_settings(spark, f"{out}/model")
+    best = max(trials, key=lambda trial: trial.n_correct)
+    settings = load_settings(spark, f"{out}/model")
     assert [trial for trial in trials if trial.is_best] == [best] and best.valid_accuracy >= 0.9
     assert (settings["learning_rate"], settings["batch_size"]) == best[:2]
     saved = load_model(spark, f"{out}/model").tensors
@@ -190,7 +203,8 @@ def test_cross_validate(spark, sample_dir, out):
     examples = brute.examples(sample_dir, "train", labelled=True)
     assert sorted(row[:3] for row in rows) == [(row["image_id"], row["image_id"] % 3, row["label"]) for row in examples]
     folds = spark.read.parquet(f"{out}/fold_accuracy").collect()
-    assert len(folds) == 3 and sum(fold.n_correct for fold in folds) == sum(row.correct for row in rows) >= 0.9 * len(rows)
+    assert len(folds) == 3
+    assert sum(fold.n_correct for fold in folds) == sum(row.correct for row in rows) >= 0.9 * len(rows)
 
 
 def test_scaling_study(spark, odd_dir):
