@@ -19,8 +19,8 @@ from glyphmill.operators.evaluation import accuracy
 from glyphmill.operators.ingest import labelled_examples
 from glyphmill.operators.scoring import decode_class
 from glyphmill.plans import evaluation, layers, models, preparation, records, scoring, streams, training
-from glyphmill.session import build_session
 from glyphmill.sources import schemas
+from glyphmill.sources.folders import CHECKPOINT_SETTING
 from glyphmill.sources.images import read_examples
 from glyphmill.sources.models import load_model
 from glyphmill.sources.tables import read_table, spread
@@ -42,7 +42,7 @@ OPTIONS = {
     "--images": {"required": True, "help": "an image table (Parquet)"},
     "--predictions": {"required": True, "help": "stored predictions of scoring runs (Parquet)"},
     "--runs": {"help": "the list of scoring runs, to add their model tags"},
-    "--output": {"required": True, "help": "folder for everything that the job stores"},
+    "--output": {"required": True, "help": "a folder of the job's own; earlier output in it may be replaced"},
     "--model": {"required": True, "help": "a saved model, or a registry folder if --model-name is given"},
     "--model-name": {"help": "the model to take from the registry"},
     "--start-from": {"help": "go on from this saved model or registry folder instead of random weights"},
@@ -63,7 +63,7 @@ OPTIONS = {
     "--files-per-batch": {"type": int, "default": Pace.files_per_batch},
     "--data": {"required": True, "help": "a folder with the standard tables"},
     "--work": {"help": "folder for what the query stores on its way; default: a new one in the checkpoint folder"},
-    "--save": {"help": "write the result here as Parquet instead of printing its first rows"},
+    "--save": {"help": "write the result to this new folder as Parquet instead of printing its first rows"},
 }
 SHOWN_ROWS = 100
 
@@ -160,7 +160,7 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> DataFrame | None:
     query = QUERIES[args.name]
     stores_something = "output" in inspect.signature(query).parameters
     result = query(spark, args.data, args.work) if stores_something else query(spark, args.data)
-    return result.write.mode("overwrite").parquet(args.save) if args.save else result
+    return result.write.parquet(args.save) if args.save else result
 
 
 def parse(argv: Sequence[str] | None = None) -> argparse.Namespace:
@@ -176,11 +176,18 @@ def parse(argv: Sequence[str] | None = None) -> argparse.Namespace:
     return parser.parse_args(argv)
 
 
+def _session(args: argparse.Namespace) -> SparkSession:
+    """Whatever is not given on the command line comes from ``spark-submit`` or ``spark-defaults.conf``."""
+    given = {"spark.master": args.master, CHECKPOINT_SETTING: args.checkpoint_dir, "spark.ui.enabled": "false"}
+    settings = {name: value for name, value in given.items() if value}
+    return SparkSession.builder.appName(f"glyphmill {args.command}").config(map=settings).getOrCreate()
+
+
 def main(argv: Sequence[str] | None = None) -> None:
     args = parse(argv)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("glyphmill").setLevel(logging.INFO)
-    with build_session(f"glyphmill {args.command}", args.master, args.checkpoint_dir) as spark:
+    with _session(args) as spark:
         result = args.run(spark, args)
         if result is not None:
             result.show(SHOWN_ROWS)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,8 +20,12 @@ COMPLETED_DAYS = "received_day date, run_no int"
 CURRENT_PREDICTIONS = "image_id bigint, predicted int, confidence float, outcome string"
 
 
-def _utc_midnight(day: date, days_later: int = 0) -> Column:
-    return F.timestamp_seconds((F.unix_date(F.lit(day)).cast("bigint") + days_later) * SECONDS_PER_DAY)
+def _day_number(day: date) -> int:
+    return (day - date(1970, 1, 1)).days
+
+
+def _utc_midnight(day_number: int) -> Column:
+    return F.timestamp_seconds(F.lit(day_number * SECONDS_PER_DAY))
 
 
 class DailyScoring:
@@ -49,15 +54,16 @@ class DailyScoring:
         for start in range(0, len(pending), days_at_once):
             days = pending[start : start + days_at_once]
             self.write_days(days, run_no)
-            record = self.spark.range(1, numPartitions=1).select(F.explode(F.lit(days)).alias("received_day"))
+            record = self.spark.createDataFrame(pa.table({"received_day": days}))
             self._record.write(record.withColumn("run_no", F.lit(run_no)))
         return pending
 
     def write_days(self, days: Sequence[date], run_no: int) -> None:
         """Store these days' predictions without recording them as complete. The time range reaches the scan."""
         received_at = F.col("received_at")
-        in_range = (received_at >= _utc_midnight(min(days))) & (received_at < _utc_midnight(max(days), 1))
-        scans = self.scans.where(in_range & F.col("received_day").isin(list(days)))
+        numbers = list(map(_day_number, days))
+        in_range = (received_at >= _utc_midnight(min(numbers))) & (received_at < _utc_midnight(max(numbers) + 1))
+        scans = self.scans.where(in_range & F.unix_date("received_day").isin(numbers))
         scored = classify_scans(scans, self.network, carry=["received_day"])
         stored = scored.withColumns({"confidence": F.col("confidence").cast("float"), "run_no": F.lit(run_no)})
         self._predictions.stage(stored, self._record.next_number())

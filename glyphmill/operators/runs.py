@@ -9,6 +9,10 @@ from glyphmill.operators.evaluation import with_accuracy_pct
 from glyphmill.operators.labels import attach_labels
 from glyphmill.operators.scoring import decode_class
 
+MAX_BROADCAST_BYTES = 32 << 20
+TAG_ROW_BYTES = 32
+SALTS = 256
+
 
 def distinct_predictions(predictions: DataFrame) -> DataFrame:
     """One row per run and image. Afterwards no image has more rows than there are runs, so joins do not skew."""
@@ -21,8 +25,18 @@ def decoded_predictions(predictions: DataFrame) -> DataFrame:
 
 
 def with_model_tags(predictions: DataFrame, runs: DataFrame) -> DataFrame:
-    """Add each run's ``model_tag``; null for a run that is not listed."""
-    return predictions.join(runs.select("run_id", "model_tag"), "run_id", "left")
+    """Add each run's ``model_tag``; null for a run that is not listed.
+
+    One run may hold much of the table, so predictions are never gathered by run: the tags are broadcast if they
+    measure small enough, and otherwise each run is split by a salt.
+    """
+    tags = runs.select("run_id", "model_tag")
+    size = tags.agg(F.sum(F.coalesce(F.octet_length("model_tag"), F.lit(0)) + TAG_ROW_BYTES)).first()[0]
+    if (size or 0) <= MAX_BROADCAST_BYTES:
+        return predictions.join(F.broadcast(tags), "run_id", "left")
+    salted = predictions.withColumn("_salt", F.pmod(F.hash("image_id"), F.lit(SALTS)))
+    repeated = tags.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    return salted.join(repeated, ["run_id", "_salt"], "left").drop("_salt")
 
 
 def run_accuracy(predictions: DataFrame, labels: DataFrame, runs: DataFrame | None = None) -> DataFrame:

@@ -13,6 +13,7 @@ from functools import partial
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -24,8 +25,9 @@ from glyphmill.operators.evaluation import with_accuracy_pct
 from glyphmill.operators.labels import label_precedence
 from glyphmill.sources import schemas
 from glyphmill.sources.versions import Versions
-from glyphmill.streaming.files import UNTIL_DRAINED, Pace, thin_copies
+from glyphmill.streaming.files import UNTIL_DRAINED, Pace
 
+EVENT_KEY = ["image_id", "is_label", "run_id"]
 COUNTS = ("n", "n_waiting", "n_correct")
 TOTALS = "run_id bigint, n bigint, n_waiting bigint, n_correct bigint"
 # Ids that differ only in this many low bits share a state entry: at most 256 labels, and 256 answers per run.
@@ -71,11 +73,18 @@ def _events(predictions: DataFrame, labels: DataFrame, classes: int) -> DataFram
     """Both streams as one. No column is ever null, so pandas keeps them all as exact 64-bit integers."""
     answer = F.coalesce(predicted_class(F.col("prediction")), F.lit(NO_CLASS)).cast("bigint")
     answers = predictions.select("image_id", F.lit(False).alias("is_label"), "run_id", answer.alias("value"))
-    verdicts = labels.where(is_class(F.col("label"), classes)).select(
+    given = labels.where(is_class(F.col("label"), classes)).select(
         "image_id", F.lit(True).alias("is_label"), F.lit(0).alias("run_id"), label_precedence(classes).alias("value")
     )
-    events = answers.unionByName(verdicts)
-    return thin_copies(events, events.columns).withColumn("id_range", F.shiftright("image_id", RANGE_BITS))
+    events = answers.unionByName(given)
+    return events.mapInArrow(_combine, events.schema).withColumn("id_range", F.shiftright("image_id", RANGE_BITS))
+
+
+def _combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Before the shuffle, keep only each image's winning label and one copy of each answer per Arrow batch."""
+    for batch in batches:
+        winners = pa.table(batch).group_by(EVENT_KEY, use_threads=False).aggregate([("value", "max")])
+        yield from winners.select([*EVENT_KEY, "value_max"]).rename_columns(batch.schema.names).to_batches()
 
 
 def _count_changes(classes: int, _: tuple, events: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:

@@ -16,6 +16,7 @@ from glyphmill.operators import (
     labels,
     layers,
     probabilities,
+    runs,
     scoring,
     tensors,
 )
@@ -154,6 +155,14 @@ def test_acceptance_threshold_equals_trying_every_confidence(spark, tied_scores,
     assert_rows(result, [(len(truth), *lowest)])
 
 
+def test_model_tags_are_the_same_broadcast_or_salted(spark, odd_dir, monkeypatch):
+    inputs = Inputs(spark, odd_dir)
+    predictions = inputs.read("past_predictions").select("run_id", "image_id")
+    broadcast = runs.with_model_tags(predictions, inputs.read("scoring_runs")).toArrow()
+    monkeypatch.setattr(runs, "MAX_BROADCAST_BYTES", 0)
+    assert_same_table(runs.with_model_tags(predictions, inputs.read("scoring_runs")).toArrow(), broadcast)
+
+
 def test_label_coverage_with_more_classes_than_bits_in_a_word(spark):
     history = spark.range(130).select(F.lit(1).alias("image_id"), F.col("id").cast("int").alias("label"))
     history = history.withColumn("labelled_at", F.timestamp_seconds(F.lit(0)))
