@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from glyphmill.jobs.evaluation import evaluate_predictions, predict_and_test, train_and_test
 from glyphmill.jobs.incremental import DailyScoring
 from glyphmill.jobs.ingestion import ImageTable, add_image_keys, ingest_images
-from glyphmill.jobs.scoring import score_examples, score_keyless_images
+from glyphmill.jobs.scoring import score_examples
 from glyphmill.jobs.training import train_classifier
 from glyphmill.operators.evaluation import accuracy
 from glyphmill.operators.ingest import labelled_examples
@@ -52,7 +52,6 @@ OPTIONS = {
     "--seed": {"type": int, "default": 0},
     "--batch-size": {"type": int, "default": BATCH_SIZE},
     "--sync-every": {"type": int, "help": "batches between exchanges; 1 shares every batch among the workers"},
-    "--keyless": {"action": "store_true", "help": "the table has the older (data, y_true) layout"},
     "--before": {"type": date.fromisoformat, "help": "leave this UTC day and later ones for another run"},
     "--table": {"required": True, "help": "the image table to merge into"},
     "--quarantine": {"required": True, "help": "folder for the delivery's rejected images"},
@@ -125,11 +124,10 @@ def _train_and_test(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return accuracy(train_and_test(spark, args.scans, args.labels, args.output, args.epochs, args.workers, args.seed))
 
 
-@_command("score", "--images --model --model-name --output --keyless")
+@_command("score", "--images --model --model-name --output")
 def _score(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Store class probabilities for every row of an image table, and report the accuracy on the labelled rows."""
-    job = score_keyless_images if args.keyless else score_examples
-    stored = job(spark, args.images, load_model(spark, args.model, args.model_name), args.output)
+    stored = score_examples(spark, args.images, load_model(spark, args.model, args.model_name), args.output)
     return accuracy(decode_class(labelled_examples(stored)))
 
 

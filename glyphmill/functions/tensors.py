@@ -7,6 +7,7 @@ from math import inf, nan, prod
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType
 
 from glyphmill.network import DIGIT_SHAPE, Shape
 
@@ -50,6 +51,16 @@ def grid_fault(grid: Column, shape: Shape = DIGIT_SHAPE) -> Column:
     )
 
 
+def array_depth(data_type: DataType) -> int:
+    """How many levels of arrays a type has; 0 for a scalar."""
+    return 1 + array_depth(data_type.elementType) if isinstance(data_type, ArrayType) else 0
+
+
+def flattened(tensor: Column, depth: int) -> Column:
+    """An array nested ``depth`` levels deep as one row-major vector."""
+    return flattened(F.flatten(tensor), depth - 1) if depth > 1 else tensor
+
+
 def nested(values: Column, shape: Shape) -> Column:
     """A flat, row-major vector of the right length as nested arrays. Pass a plain column: it is read per element."""
 

@@ -6,17 +6,13 @@ from math import prod
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
-from glyphmill.functions.tensors import map_elements, nested
+from glyphmill.functions.tensors import array_depth, flattened, map_elements, nested
 from glyphmill.network import Shape
 
 
 def _depth(df: DataFrame, column: str) -> int:
-    data_type, depth = df.schema[column].dataType, 0
-    while isinstance(data_type, ArrayType):
-        data_type, depth = data_type.elementType, depth + 1
-    return depth
+    return array_depth(df.schema[column].dataType)
 
 
 def column_shape(df: DataFrame, column: str, shape: Shape | None = None) -> Shape:
@@ -42,10 +38,7 @@ def add_channel_axis(df: DataFrame, column: str) -> DataFrame:
 
 def flatten_tensor(df: DataFrame, column: str) -> DataFrame:
     """Nested arrays as one row-major vector; null if the tensor or any inner array is null."""
-    flat = F.col(column)
-    for _ in range(_depth(df, column) - 1):
-        flat = F.flatten(flat)
-    return df.withColumn(column, flat)
+    return df.withColumn(column, flattened(F.col(column), _depth(df, column)))
 
 
 def require_length(df: DataFrame, column: str, shape: Shape) -> DataFrame:

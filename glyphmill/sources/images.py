@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from glyphmill.functions.classes import unwrapped_label
+from glyphmill.functions.tensors import array_depth, flattened
 from glyphmill.network import DIGIT_CLASSES, DIGIT_SHAPE, Shape
 from glyphmill.sources import schemas
 from glyphmill.sources.folders import read_text, write_text
@@ -38,13 +39,17 @@ def _agreed_shape(spark: SparkSession, path: str, shape: Shape | None) -> Shape:
 
 
 def write_examples(examples: DataFrame, path: str, shape: Shape = DIGIT_SHAPE, mode: str = "overwrite") -> None:
-    """Store (image_id, data, label, split) with the image shape, partitioned so that a split can be read alone."""
+    """Store (image_id, data, label, split) with the image shape, partitioned so that a split can be read alone.
+
+    ``data`` may be nested and of any numeric type; it is stored as flat, unscaled floats.
+    """
     spark = examples.sparkSession
     if mode != "overwrite":
         _agreed_shape(spark, path, shape)
+    data = flattened(F.col("data"), array_depth(examples.schema["data"].dataType))
     stored = examples.select(
         F.col("image_id").cast("bigint"),
-        F.col("data").cast("array<float>").alias("data", metadata={"shape": list(shape)}),
+        data.cast("array<float>").alias("data", metadata={"shape": list(shape)}),
         F.col("label").cast("int"),
         "split",
         split_folder(F.col("split")).alias("split_folder"),
@@ -54,13 +59,18 @@ def write_examples(examples: DataFrame, path: str, shape: Shape = DIGIT_SHAPE, m
 
 
 def read_examples(spark: SparkSession, path: str, shape: Shape | None = None, split: str | None = None) -> DataFrame:
-    """Scan an image table, with its shape in the metadata of ``data``. Fails if it was stored with another shape."""
-    stored = spark.read.schema(schemas.EXAMPLES).parquet(path)
+    """Scan an image table, with its shape in the metadata of ``data``. Fails if it was stored with another shape.
+
+    A table of digits in the older layout can be read too. Its keys and splits are null, so it can be scored and
+    evaluated as it is, but needs keys before it is joined or trained on.
+    """
+    stored = spark.read.schema(f"{schemas.EXAMPLES}, y_true array<float>").parquet(path)
     if split is not None:
         stored = stored.where(F.col("split") == split)
         if "split_folder" in stored.columns:
             stored = stored.where(F.col("split_folder") == split_folder(F.lit(split)))
-    examples = stored.select("image_id", "data", "label", "split")
+    label = F.coalesce("label", unwrapped_label(F.col("y_true"))).alias("label")
+    examples = stored.select("image_id", "data", label, "split")
     return examples.withMetadata("data", {"shape": list(_agreed_shape(spark, path, shape))})
 
 

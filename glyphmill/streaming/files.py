@@ -16,13 +16,23 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from glyphmill.sources.folders import is_file
 from glyphmill.sources.tables import read_table, spread
 
-# State is kept on the executors' disks instead of their heaps, and each batch uploads only what it changed.
-STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
+ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+USUAL_PARTITIONS = 200
+
+
+def state_settings(spark: SparkSession) -> dict[str, str]:
+    """Defaults for stateful streams: state on the executors' disks, of which each batch uploads only its changes.
+
+    The number of state partitions is fixed at the first start and never adapted, so it follows the cores. A cluster
+    may still be growing then, so it gets at least Spark's usual number.
+    """
+    context = spark.sparkContext
+    least = 1 if context.master.startswith("local") else USUAL_PARTITIONS
+    return {
+        "spark.sql.streaming.stateStore.providerClass": ROCKSDB_STATE_STORE,
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+        "spark.sql.shuffle.partitions": str(max(least, context.defaultParallelism)),
+    }
 
 
 @dataclass(frozen=True)
@@ -44,10 +54,10 @@ class Pace:
         return spread(self.read(spark, path, schema), sized_like=read_table(spark, path, schema))
 
     def start(self, spark: SparkSession, writer: DataStreamWriter, checkpoint_path: str) -> StreamingQuery:
-        """Start a query under those STATE_SETTINGS that the session does not set itself. The session is unchanged."""
+        """Start a query under the ``state_settings`` that the session leaves open. The session is unchanged."""
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
         with ExitStack() as restore:
-            for name, value in STATE_SETTINGS.items():
+            for name, value in state_settings(spark).items():
                 if spark.conf.get(name, None) is None:
                     spark.conf.set(name, value)
                     restore.callback(spark.conf.unset, name)

@@ -17,6 +17,7 @@ from glyphmill.network import Topology
 PLACE = ["interval", "worker", "rank"]
 BLOCKS = "interval bigint, worker int, rank bigint, labels binary, rows binary"
 BLOCK_ROWS = 128
+TYPE_OF_SIZE = {1: np.uint8, 4: np.float32, 8: np.float64}
 # Spark writes a whole-number literal into generated code but passes a decimal one in. With a decimal column, the
 # filters for all intervals therefore share one compiled class.
 INTERVAL_TYPE = "decimal(18, 0)"
@@ -36,7 +37,14 @@ def checked_examples(batch: pa.RecordBatch, topology: Topology) -> tuple[np.ndar
     labels = batch["label"].fill_null(-1).to_numpy()
     if not np.isin(labels, np.arange(topology.n_outputs)).all():
         raise ValueError(f"every training label must be a class from 0 to {topology.n_outputs - 1}")
-    return rows if rows.dtype == np.float64 else rows.astype(np.float32, copy=False), labels.astype(np.int32)
+    return rows, labels.astype(np.int32)
+
+
+def _compact(rows: np.ndarray) -> np.ndarray:
+    """The rows as bytes if that loses nothing, as with ordinary grey values; otherwise as floating-point numbers."""
+    with np.errstate(invalid="ignore"):
+        as_bytes = rows.astype(np.uint8)
+    return as_bytes if np.array_equal(as_bytes, rows) else rows.astype(np.promote_types(rows.dtype, np.float32))
 
 
 def pack(placed: DataFrame, topology: Topology) -> DataFrame:
@@ -52,7 +60,7 @@ def pack(placed: DataFrame, topology: Topology) -> DataFrame:
             changes = [0, *np.flatnonzero(differences) + 1, len(rows)]
             starts = [start for first, last in pairwise(changes) for start in range(first, last, BLOCK_ROWS)]
             packed = batch.select(PLACE).take(starts)
-            for name, values in (("labels", labels), ("rows", rows)):
+            for name, values in (("labels", labels), ("rows", _compact(rows))):
                 packed = packed.append_column(name, pa.array([part.tobytes() for part in np.split(values, starts[1:])]))
             yield packed
 
@@ -69,7 +77,7 @@ def unpack(batches: Iterable[pa.RecordBatch], width: int) -> Iterator[Block]:
         for worker, packed_labels, packed_rows in zip(batch["worker"], batch["labels"], batch["rows"]):
             labels = np.frombuffer(packed_labels.as_buffer(), np.int32)
             content = packed_rows.as_buffer()
-            rows = np.frombuffer(content, f"f{len(content) // (len(labels) * width)}")
+            rows = np.frombuffer(content, TYPE_OF_SIZE[len(content) // (len(labels) * width)])
             yield Block(worker.as_py(), rows.reshape(-1, width), labels)
 
 

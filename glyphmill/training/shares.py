@@ -19,7 +19,7 @@ from glyphmill.sources.folders import scratch_folder
 from glyphmill.sources.tables import wide_row_options
 from glyphmill.training.blocks import BLOCK_ROWS, of_interval, pack
 
-# Finding an interval in a cached share means scanning that share. So shares longer than this (200 MB of digits)
+# Finding an interval in a cached share means scanning that share. So shares longer than this (50 MB of digits)
 # are written to the shared folder in segments, and only one segment is cached at a time.
 CACHED_ROWS_PER_WORKER = 65_536
 

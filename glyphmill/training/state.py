@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import json
+import time
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 from fractions import Fraction
 from typing import NamedTuple
@@ -74,10 +76,7 @@ class TrainingState:
 
 
 class StateStore:
-    """Saved training states. Each is one Parquet write that counts only once finished, so none is half-read.
-
-    A training saves after an interval if ``every_seconds`` have passed since it last did, and whenever it stops.
-    """
+    """Saved training states. Each is one Parquet write that counts only once finished, so none is half-read."""
 
     def __init__(self, spark: SparkSession, path: str, every_seconds: float = 0.0) -> None:
         self.spark, self.every_seconds = spark, every_seconds
@@ -94,6 +93,18 @@ class StateStore:
         pieces = self.spark.createDataFrame(to_pieces(vectors))
         self.versions.write(pieces.withColumn("position", F.lit(json.dumps(position))), number)
 
+    def saving(self, progress: Iterator[TrainingState]) -> Iterator[TrainingState]:
+        """Pass a training's states on, saving one whenever ``every_seconds`` have gone by, and the last in any case."""
+        saved_at, unsaved = time.monotonic(), None
+        for state in progress:
+            unsaved = state
+            if time.monotonic() - saved_at >= self.every_seconds:
+                self.save(state)
+                saved_at, unsaved = time.monotonic(), None
+            yield state
+        if unsaved:
+            self.save(unsaved)
+
     def load(self) -> TrainingState | None:
         """The newest finished state, if there is one."""
         if not self.versions.numbers():

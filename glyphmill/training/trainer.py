@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import logging
-import time
 from collections.abc import Iterator
 from contextlib import closing
 from dataclasses import asdict, dataclass, field
@@ -40,20 +39,26 @@ class Recipe:
         return {**asdict(self), "schedule": type(self.schedule).__name__, **asdict(self.schedule)}
 
 
+def _train_interval(state: TrainingState, blocks: DataFrame, recipe: Recipe) -> None:
+    n_expected = state.n_trained + state.layout.rows_in(state.interval)
+    recipe.schedule.advance(state, blocks, recipe.learning_rate)
+    if state.n_trained != n_expected:
+        raise RuntimeError("the examples changed while the network was being trained on them")
+    if not np.isfinite(state.network.weights).all():
+        raise FloatingPointError(f"training diverged in epoch {state.epoch}, by step {state.step}")
+
+
 def train_intervals(state: TrainingState, shares: Shares, recipe: Recipe) -> Iterator[TrainingState]:
     """Train from where ``state`` stands to the end of the recipe's last epoch, pausing after every interval."""
-    layout = state.layout = shares.layout
+    state.layout = shares.layout
+    n_intervals = shares.layout.n_intervals
     while state.epoch <= recipe.epochs:
-        with closing(shares.intervals(state.interval, layout.n_intervals)) as intervals:
-            for state.interval, blocks in intervals:
-                n_expected = state.n_trained + layout.rows_in(state.interval)
-                recipe.schedule.advance(state, blocks, recipe.learning_rate)
-                if state.n_trained != n_expected:
-                    raise RuntimeError("the examples changed while the network was being trained on them")
-                if not np.isfinite(state.network.weights).all():
-                    raise FloatingPointError(f"training diverged in epoch {state.epoch}, by step {state.step}")
-                state.interval += 1
-                if state.interval < layout.n_intervals:
+        with closing(shares.intervals(state.interval, n_intervals)) as intervals:
+            for interval, blocks in intervals:
+                state.interval = interval
+                _train_interval(state, blocks, recipe)
+                if interval + 1 < n_intervals:
+                    state.interval += 1
                     yield state
         log.info("epoch %d of %d finished after step %d", state.epoch, recipe.epochs, state.step)
         state.epoch, state.interval = state.epoch + 1, 0
@@ -65,10 +70,14 @@ def train_epochs(state: TrainingState, shares: Shares, recipe: Recipe) -> Iterat
     return (state.epoch - 1 for state in train_intervals(state, shares, recipe) if state.interval == 0)
 
 
+def _exhaust(progress: Iterator) -> None:
+    for _ in progress:
+        pass
+
+
 def train(state: TrainingState, shares: Shares, recipe: Recipe) -> TrainingState:
     """Like ``train_intervals``, without pausing."""
-    for _ in train_intervals(state, shares, recipe):
-        pass
+    _exhaust(train_intervals(state, shares, recipe))
     return state
 
 
@@ -88,19 +97,15 @@ def fit(
     state = _resumed(store, recipe) or TrainingState.start(network, recipe.precision)
     if state.epoch > recipe.epochs:
         return state
-    state.settings, began_with = recipe.settings(), state.layout
-    with recipe.schedule.deal(examples, state.network.topology, began_with and began_with.workers) as shares:
-        if began_with and began_with.n_rows != shares.layout.n_rows:
-            raise ValueError(f"the saved training has {began_with.n_rows} examples, not {shares.layout.n_rows}")
-        saved_at, unsaved = time.monotonic(), False
+    state.settings = recipe.settings()
+    saved_layout = state.layout
+    workers = saved_layout.workers if saved_layout else None
+    with recipe.schedule.deal(examples, state.network.topology, workers) as shares:
+        if saved_layout and saved_layout.n_rows != shares.layout.n_rows:
+            raise ValueError(f"the saved training has {saved_layout.n_rows} examples, not {shares.layout.n_rows}")
         with closing(train_intervals(state, shares, recipe)) as progress:
-            for _ in islice(progress, max_intervals):
-                unsaved = store is not None
-                if unsaved and time.monotonic() - saved_at >= store.every_seconds:
-                    store.save(state)
-                    saved_at, unsaved = time.monotonic(), False
-        if unsaved:
-            store.save(state)
+            stops = islice(progress, max_intervals)
+            _exhaust(store.saving(stops) if store else stops)
     return state
 
 

@@ -43,7 +43,7 @@ def test_ingest_and_merge(run, spark, small_dir, out):
 def test_a_keyless_table_scores_the_same_once_it_has_keys(run):
     model = "--model {data} --model-name digits_slim --output {out}/predictions"
     run("add-keys --images {data}/keyless_images.parquet --output {out}/keyed")
-    keyless = run("score --keyless --images {data}/keyless_images.parquet " + model)
+    keyless = run("score --images {data}/keyless_images.parquet " + model)
     assert keyless == run("score --images {out}/keyed " + model) and keyless[0].accuracy_pct > 80
 
 

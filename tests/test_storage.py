@@ -102,6 +102,12 @@ def test_image_table_keeps_its_shape_and_a_split_is_read_alone(spark, out, tmp_p
     assert_rows(images.load_split(spark, out, ""), rows[2:])
 
 
+def test_grids_of_whole_numbers_are_stored_as_flat_floats(spark, out):
+    schema = "image_id int, data array<array<smallint>>, label long, split string"
+    images.write_examples(spark.createDataFrame([(1, [[1, 2], [3, 255]], 7, "test")], schema), out, (2, 2, 1))
+    assert_rows(images.read_examples(spark, out), [(1, [1, 2, 3, 255], 7, "test")])
+
+
 def test_second_write_of_predictions_replaces_the_first(spark, out):
     for image_id in (1, 2):
         scored = spark.createDataFrame([(image_id, [0.5, 0.5])], "image_id long, prediction array<double>")

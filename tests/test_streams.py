@@ -15,7 +15,7 @@ from glyphmill.plans.inputs import Inputs
 from glyphmill.sources import versions
 from glyphmill.sources.models import load_model
 from glyphmill.streaming import Pace
-from glyphmill.streaming.files import STATE_SETTINGS, await_all, thin_copies
+from glyphmill.streaming.files import await_all, thin_copies
 from glyphmill.streaming.scoring import LatestModelPredictions
 from glyphmill.streaming.training import LiveTraining
 from tests import brute_force as brute
@@ -75,6 +75,7 @@ def test_stream_survives_stops_on_either_side_of_its_commit(spark, odd_dir, inbo
 
 
 def test_each_prediction_is_appended_once_across_restarts(spark, odd_dir, inbox, out):
+    settings_before = spark.conf.getAll
     for part in range(PARTS):
         deliver(odd_dir, inbox, part)
         result = streams.stream_score_images(spark, inbox, out)
@@ -82,7 +83,7 @@ def test_each_prediction_is_appended_once_across_restarts(spark, odd_dir, inbox,
         for entry in Path(out, "checkpoint", "commits").glob(f"*{part}*"):
             entry.unlink()
     assert_same_table(result.toArrow(), streams.stream_score_images(spark, odd_dir).toArrow())
-    assert all(spark.conf.get(name, None) is None for name in STATE_SETTINGS)
+    assert spark.conf.getAll == settings_before
 
 
 def test_training_neither_skips_nor_relearns_rows_after_a_stop(spark, odd_dir, inbox, out, monkeypatch):

@@ -79,6 +79,15 @@ def test_full_batches(examples, schedule):
     assert_weights(fit(examples, START, exact(schedule, epochs=2)), alone)
 
 
+@pytest.mark.parametrize("element_type", ["smallint", "bigint", "float"])
+def test_values_that_fit_a_byte_and_those_that_do_not_are_packed_without_loss(examples, element_type):
+    scale = F.when(F.col("image_id") == 0, -300).otherwise(1)
+    data = F.transform("data", lambda value: (F.floor(value) * scale).cast(element_type))
+    alone = learner()
+    alone.step(np.floor(X) * np.where(np.arange(N_ROWS) == 9, -300, 1)[:, None], Y)
+    assert_weights(fit(examples.withColumn("data", data), START, exact(FullBatch())), alone)
+
+
 def test_empty_batches_take_no_step(spark, examples):
     state = fit(examples.where("image_id < -6000"), START, exact(LargeBatches(8)))
     steps = state.history(spark, ("step", "interval")).select("step", "interval", "n")
