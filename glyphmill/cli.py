@@ -27,6 +27,7 @@ from glyphmill.sources.tables import read_table, spread
 from glyphmill.streaming import Pace
 from glyphmill.training import Recipe
 from glyphmill.training.schedules import BATCH_SIZE
+from glyphmill.training.trainer import MIN_TRAINING_ACCURACY
 
 QUERIES = {
     name: query
@@ -52,6 +53,11 @@ OPTIONS = {
     "--seed": {"type": int, "default": 0},
     "--batch-size": {"type": int, "default": BATCH_SIZE},
     "--sync-every": {"type": int, "help": "batches between exchanges; 1 shares every batch among the workers"},
+    "--min-accuracy": {
+        "type": float,
+        "default": MIN_TRAINING_ACCURACY,
+        "help": "train again at a high temperature if less of the training set is right; 0: never",
+    },
     "--before": {"type": date.fromisoformat, "help": "leave this UTC day and later ones for another run"},
     "--table": {"required": True, "help": "the image table to merge into"},
     "--quarantine": {"required": True, "help": "folder for the delivery's rejected images"},
@@ -102,12 +108,14 @@ def _add_keys(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 @_command(
     "train",
-    "--scans --labels --output --epochs --workers --seed --batch-size --sync-every --start-from --model-name --state",
+    "--scans --labels --output --epochs --workers --seed --batch-size --sync-every --min-accuracy "
+    "--start-from --model-name --state",
 )
 def _train(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Train the classifier on a delivery and save it."""
     start = load_model(spark, args.start_from, args.model_name) if args.start_from else None
-    settings = {name: getattr(args, name) for name in ("epochs", "workers", "seed", "batch_size", "sync_every")}
+    names = ("epochs", "workers", "seed", "batch_size", "sync_every", "min_accuracy")
+    settings = {name: getattr(args, name) for name in names}
     train_classifier(spark, args.scans, args.labels, args.output, start=start, state_path=args.state, **settings)
     return spark.read.parquet(f"{args.output}/history").orderBy("epoch")
 

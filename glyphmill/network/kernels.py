@@ -170,16 +170,22 @@ def forward(network: Network, rows: np.ndarray) -> np.ndarray:
 
 
 def backpropagate(
-    network: Network, rows: np.ndarray, labels: np.ndarray, gradient: Network, scale: float = 1.0
+    network: Network,
+    rows: np.ndarray,
+    labels: np.ndarray,
+    gradient: Network,
+    scale: float = 1.0,
+    temperature: float = 1.0,
 ) -> np.ndarray:
     """Write the gradient of ``scale`` times the summed cross-entropy into ``gradient``.
 
-    Returns the tally (rows, summed loss, rows classified correctly). The loss is taken from the logits, so it
-    stays finite where the label's probability underflows.
+    Returns the tally (rows, summed loss, rows classified correctly). The loss is taken from the logits, divided by
+    the ``temperature``, so it stays finite where the label's probability underflows.
     """
     logits, way_back = _run(network, rows, gradient)
     at_label = np.arange(len(rows)), labels
     logits -= logits.max(axis=1, keepdims=True)
+    logits /= temperature
     slope = np.exp(logits)
     totals = slope.sum(axis=1)
     slope /= totals[:, None]
@@ -189,7 +195,7 @@ def backpropagate(
     # Vanishing probabilities would breed subnormal numbers, on which processors are very slow.
     slope[slope < np.sqrt(np.finfo(slope.dtype).tiny)] = 0
     slope[at_label] -= 1
-    slope *= scale
+    slope *= scale / temperature
     for backward in reversed(way_back):
         slope = backward(slope)
     return tally

@@ -57,6 +57,13 @@ class Network:
         """A copy that computes in the given precision."""
         return Network(self.topology, self.weights.astype(dtype))
 
+    def softened(self, temperature: float) -> Network:
+        """A copy whose logits are divided by the temperature. It predicts the same classes."""
+        network = self.astype(self.weights.dtype)
+        for tensor in network.tensors[-2:]:
+            tensor /= temperature
+        return network
+
     def section(self, start: int = 0, stop: int | None = None) -> Network:
         """Layers ``start`` to ``stop``, counted as in a slice, as a network of their own."""
         chosen = range(len(self.topology.layers))[start:stop]

@@ -27,7 +27,7 @@ def save_model(spark: SparkSession, data_dir: str, output: str | None = None, mo
     inputs = Inputs(spark, data_dir)
     output = output or new_folder(spark, "model")
     recipe = Recipe(epochs=1)
-    models.save_model(spark, fit(inputs.training(), inputs.model(model), recipe).network, output, recipe.settings())
+    models.save_model(spark, fit(inputs.training(), inputs.model(model), recipe).model, output, recipe.settings())
     return read_table(spark, output, schemas.MODEL_FOLDER)
 
 

@@ -90,6 +90,6 @@ def stream_train_classifier(
     training = LiveTraining(spark, output or new_folder(spark, "live-training"), inputs.model(model))
     await_all(training.follow(inputs.path("examples"), pace))
     state = training.state()
-    networks = {"predicted_before": training.start, "predicted_after": state.network}
+    networks = {"predicted_before": training.start, "predicted_after": state.model}
     n_trained = F.lit(state.n_trained).cast("bigint").alias("n_trained")
     return classify_with_each(inputs.labelled("test"), networks).select("image_id", "label", n_trained, *networks)

@@ -26,6 +26,7 @@ from glyphmill.training import (
     StateStore,
     Synchronous,
     TrainingState,
+    fit,
     fit_last_layer,
     gradients,
     selection,
@@ -38,7 +39,10 @@ def _save(spark: SparkSession, output: str | None, network: Network, settings: d
 
 
 def _fit_and_save(examples: DataFrame, start: Network, recipe: Recipe, output: str | None) -> TrainingState:
-    return jobs.fit_and_save(examples, start, recipe, output or new_folder(examples.sparkSession, "training"))
+    spark = examples.sparkSession
+    state = fit(examples, start, recipe)
+    jobs.save_training(spark, state, output or new_folder(spark, "training"))
+    return state
 
 
 def _weight_rows(spark: SparkSession, network: Network, first_tensor: int = 0) -> DataFrame:
@@ -119,7 +123,8 @@ def fit_epoch_averaged(
 ) -> DataFrame:
     """Let each worker train alone and average the models after every epoch; returns one row per epoch and worker."""
     inputs = Inputs(spark, data_dir)
-    recipe = Recipe(Averaged(workers=workers, average_every=average_every), epochs, precision="float64")
+    schedule = Averaged(workers=workers, average_every=average_every, warm_up_from=None)
+    recipe = Recipe(schedule, epochs, precision="float64")
     state = _fit_and_save(inputs.training(), inputs.model(EARLY_MODEL), recipe, output)
     return state.history(spark, ("epoch", "worker"))
 
@@ -129,7 +134,7 @@ def fit_softmax(spark: SparkSession, data_dir: str, output: str | None = None, s
     start = Network.zeros(Topology(DIGIT_SHAPE, (Flatten(), Dense(DIGIT_CLASSES, "softmax"))))
     examples = Inputs(spark, data_dir).training(spread=True)
     recipe = Recipe(FullBatch(), steps, precision="float64")
-    return _weight_rows(spark, _fit_and_save(examples, start, recipe, output).network)
+    return _weight_rows(spark, _fit_and_save(examples, start, recipe, output).model)
 
 
 def fit_output_layer(
@@ -149,9 +154,9 @@ def resume_training(spark: SparkSession, data_dir: str, output: str | None = Non
     output = output or new_folder(spark, "training")
     start = inputs.model(START_MODEL)
     recipe = Recipe(LargeBatches(4), epochs=2, precision="float64")
-    for max_steps in (stop_after, None):
-        store = StateStore(spark, f"{output}/state")
-        state = jobs.fit_and_save(inputs.training(), start, recipe, output, store, max_steps)
+    fit(inputs.training(), start, recipe, StateStore(spark, f"{output}/state"), max_exchanges=stop_after)
+    state = fit(inputs.training(), start, recipe, StateStore(spark, f"{output}/state"))
+    jobs.save_training(spark, state, output)
     return state.history(spark, ("step", "run_no")).withColumn("step", F.col("step").cast("int"))
 
 

@@ -68,8 +68,9 @@ def pack(placed: DataFrame, topology: Topology) -> DataFrame:
     return blocks.withColumn("interval", F.col("interval").cast(INTERVAL_TYPE))
 
 
-def of_interval(blocks: DataFrame, interval: int) -> DataFrame:
-    return blocks.where(f"`interval` = CAST({interval} AS {INTERVAL_TYPE})")
+def within(blocks: DataFrame, intervals: range) -> DataFrame:
+    first, last = (f"CAST({interval} AS {INTERVAL_TYPE})" for interval in (intervals[0], intervals[-1]))
+    return blocks.where(f"`interval` >= {first} AND `interval` <= {last}")
 
 
 def unpack(batches: Iterable[pa.RecordBatch], width: int) -> Iterator[Block]:

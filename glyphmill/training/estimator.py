@@ -22,7 +22,7 @@ from glyphmill.network.adam import LEARNING_RATE
 from glyphmill.operators.scoring import predict
 from glyphmill.sources.models import load_model, save_model
 from glyphmill.training.schedules import BATCH_SIZE
-from glyphmill.training.trainer import Recipe, fit, mini_batch_schedule
+from glyphmill.training.trainer import Recipe, fit_guarded, mini_batch_schedule
 
 
 class _Columns(HasFeaturesCol, HasPredictionCol, HasProbabilityCol):
@@ -40,7 +40,7 @@ class NetworkClassifier(Estimator, _Columns, HasLabelCol, HasSeed, DefaultParams
     batchSize = Param(Params._dummy(), "batchSize", "examples per Adam step", TypeConverters.toInt)
     learningRate = Param(Params._dummy(), "learningRate", "Adam's step size", TypeConverters.toFloat)
     workers = Param(Params._dummy(), "workers", "parallel shares; unset: by data and cluster", TypeConverters.toInt)
-    syncEvery = Param(Params._dummy(), "syncEvery", "batches between exchanges; unset: rarely", TypeConverters.toInt)
+    syncEvery = Param(Params._dummy(), "syncEvery", "batches between exchanges; unset: by need", TypeConverters.toInt)
 
     def __init__(self, **params: object) -> None:
         super().__init__()
@@ -65,8 +65,8 @@ class NetworkClassifier(Estimator, _Columns, HasLabelCol, HasSeed, DefaultParams
         )
         schedule = mini_batch_schedule(value("batchSize"), value("workers"), value("syncEvery"))
         start = Network.random(Topology.from_json(value("topology")), self.getSeed())
-        state = fit(examples, start, Recipe(schedule, value("epochs"), value("learningRate")))
-        return self._copyValues(NetworkClassifierModel(state.network, state.history(dataset.sparkSession)))
+        state = fit_guarded(examples, start, Recipe(schedule, value("epochs"), value("learningRate")))
+        return self._copyValues(NetworkClassifierModel(state.model, state.history(dataset.sparkSession)))
 
 
 class NetworkClassifierModel(Model, _Columns, MLReadable, MLWritable):

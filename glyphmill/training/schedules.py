@@ -55,12 +55,16 @@ class Schedule(ABC):
         return cores
 
     def interval_size(self, n_rows: int, workers: int) -> int | Fraction:
-        """How many examples all workers together process between two exchanges."""
+        """The fewest examples that all workers together process between two exchanges."""
         return n_rows
 
+    def span_length(self, state: TrainingState) -> int:
+        """How many intervals to process before the next exchange."""
+        return 1
+
     @abstractmethod
-    def advance(self, state: TrainingState, blocks: DataFrame, rate: float) -> None:
-        """Train on one interval's blocks in one Spark job, and update ``state``."""
+    def advance(self, state: TrainingState, blocks: DataFrame, n_rows: int, rate: float, temperature: float) -> None:
+        """Train on the ``n_rows`` examples of these blocks in one Spark job, and update ``state``."""
 
 
 @contextmanager
@@ -76,18 +80,19 @@ def _broadcast(blocks: DataFrame, value: object) -> Iterator[Broadcast]:
 class GradientSchedule(Schedule):
     """Each interval is one batch: the workers sum the gradients of their shares, and one Adam step follows."""
 
-    def advance(self, state: TrainingState, blocks: DataFrame, rate: float) -> None:
+    def advance(self, state: TrainingState, blocks: DataFrame, n_rows: int, rate: float, temperature: float) -> None:
         topology = state.network.topology
         weights = state.network.weights
         with _broadcast(blocks, weights) as shared:
 
             def share_gradient(batches: Iterator[pa.RecordBatch]) -> Vectors:
-                gradient, tally = summed_gradient(Network(topology, shared.value), unpack(batches, topology.n_inputs))
+                own = unpack(batches, topology.n_inputs)
+                gradient, tally = summed_gradient(Network(topology, shared.value), own, temperature)
                 return {"gradient": gradient, "tally": tally} if tally[0] else {}
 
             sums = sum_over_tasks(blocks, share_gradient, state.layout.workers, weights.nbytes)
         state.step += 1
-        adam_step(weights, state.moments, sums["gradient"] / int(sums["tally"][0]), state.step, rate)
+        adam_step(weights, state.moments, sums["gradient"] / n_rows, state.step, rate)
         state.record(ALL_WORKERS, sums["tally"])
 
 
@@ -136,24 +141,34 @@ class Averaged(Schedule):
 
     They average after every ``average_every`` examples per worker, and always at the end of an epoch (None: only
     then). The moments are averaged too, so workers keep nothing between jobs (McMahan et al., 2017).
+
+    Young networks drift apart so fast that their mean is poor. So if ``warm_up_from`` divides ``average_every``,
+    the workers first average after that many examples each, and then ever less often (Lin et al., 2020).
     """
 
     batch_size: int = BATCH_SIZE
     workers: int | None = None
     average_every: int | None = 32_768
+    warm_up_from: int | None = 512
 
     def worker_count(self, n_rows: int, cores: int) -> int:
         return self.workers or max(2, min(cores, n_rows // MIN_ROWS_PER_MODEL))
 
     def interval_size(self, n_rows: int, workers: int) -> int:
-        return self.average_every * workers if self.average_every else n_rows
+        return self.average_every // self._longest_span() * workers if self.average_every else n_rows
+
+    def span_length(self, state: TrainingState) -> int:
+        return max(1, min(self._longest_span(), state.n_trained // state.layout.interval_size))
+
+    def _longest_span(self) -> int:
+        warms_up = self.average_every and self.warm_up_from and self.average_every % self.warm_up_from == 0
+        return self.average_every // self.warm_up_from if warms_up else 1
 
-    def advance(self, state: TrainingState, blocks: DataFrame, rate: float) -> None:
+    def advance(self, state: TrainingState, blocks: DataFrame, n_rows: int, rate: float, temperature: float) -> None:
         topology = state.network.topology
         weights = state.network.weights
         steps_before = state.step
         batch_size = self.batch_size
-        n_rows = state.layout.rows_in(state.interval)
         with _broadcast(blocks, np.vstack([weights, state.moments])) as shared:
 
             def train_alone(batches: Iterator[pa.RecordBatch]) -> Vectors:
@@ -162,7 +177,7 @@ class Averaged(Schedule):
                 gradient = Network(topology, np.empty_like(model[0]))
                 own = in_batches(unpack(batches, topology.n_inputs), batch_size)
                 for step, (worker, rows, labels) in enumerate(own, steps_before + 1):
-                    tally = backpropagate(network, rows, labels, gradient, scale=1 / len(rows))
+                    tally = backpropagate(network, rows, labels, gradient, 1 / len(rows), temperature)
                     adam_step(model[0], model[1:], gradient.weights, step, rate)
                     tallies[str(worker)] = tallies.get(str(worker), 0) + tally
                 model *= sum(int(tally[0]) for tally in tallies.values()) / n_rows

@@ -1,4 +1,4 @@
-"""Deal the training examples to workers once, and serve them interval by interval for as many epochs as needed."""
+"""Deal the training examples to workers once, and serve them in order for as many epochs as needed."""
 
 from __future__ import annotations
 
@@ -17,7 +17,7 @@ from glyphmill.network import Topology
 from glyphmill.operators.batching import rank_by_key
 from glyphmill.sources.folders import scratch_folder
 from glyphmill.sources.tables import wide_row_options
-from glyphmill.training.blocks import BLOCK_ROWS, of_interval, pack
+from glyphmill.training.blocks import BLOCK_ROWS, pack, within
 
 # Finding an interval in a cached share means scanning that share. So shares longer than this (50 MB of digits)
 # are written to the shared folder in segments, and only one segment is cached at a time.
@@ -40,8 +40,8 @@ class Layout:
     def intervals_per_segment(self) -> int:
         return max(1, self.workers * CACHED_ROWS_PER_WORKER // self.interval_size)
 
-    def rows_in(self, interval: int) -> int:
-        return min(ceil((interval + 1) * self.interval_size), self.n_rows) - ceil(interval * self.interval_size)
+    def rows_in(self, span: range) -> int:
+        return min(ceil(span.stop * self.interval_size), self.n_rows) - ceil(span.start * self.interval_size)
 
 
 @contextmanager
@@ -59,22 +59,25 @@ class Shares:
     def __init__(self, layout: Layout, blocks: DataFrame) -> None:
         self.layout, self._blocks = layout, blocks
 
-    def intervals(self, start: int, stop: int) -> Iterator[tuple[int, DataFrame]]:
-        """The number and the blocks of each non-empty interval in the range."""
-        for interval in filter(self.layout.rows_in, range(start, stop)):
-            yield interval, of_interval(self._blocks, interval)
+    def spans(self, start: int, stop: int, next_length: Callable[[], int]) -> Iterator[tuple[range, DataFrame]]:
+        """Cut these intervals into consecutive spans of up to ``next_length()``, and yield those that have rows."""
+        while start < stop:
+            span = range(start, min(stop, start + next_length()))
+            if self.layout.rows_in(span):
+                yield span, within(self._blocks, span)
+            start = span.stop
 
 
 class SegmentedShares(Shares):
     """Packed examples in a table partitioned by segment, a run of intervals. Each pass caches the segments in turn."""
 
-    def intervals(self, start: int, stop: int) -> Iterator[tuple[int, DataFrame]]:
+    def spans(self, start: int, stop: int, next_length: Callable[[], int]) -> Iterator[tuple[range, DataFrame]]:
         layout = self.layout
         while start < stop:
             segment = start // layout.intervals_per_segment
             segment_stop = min(stop, (segment + 1) * layout.intervals_per_segment)
             with cached(_by_worker(self._blocks.where(F.col("segment") == segment), layout)) as blocks:
-                yield from Shares(layout, blocks).intervals(start, segment_stop)
+                yield from Shares(layout, blocks).spans(start, segment_stop, next_length)
             start = segment_stop
 
 

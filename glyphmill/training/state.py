@@ -27,7 +27,7 @@ SAVED_STATE = "name string, piece int, sender int, dtype string, content binary,
 
 
 class Report(NamedTuple):
-    """What one worker, or ALL_WORKERS together, measured in an interval, on each batch before its update."""
+    """What one worker, or ALL_WORKERS together, measured from ``interval`` on, on each batch before its update."""
 
     run_no: int
     epoch: int
@@ -62,6 +62,11 @@ class TrainingState:
         require_broadcastable(network.topology)
         return cls(network.astype(precision), np.zeros((2, network.topology.n_weights), precision))
 
+    @property
+    def model(self) -> Network:
+        """A copy of the network for scoring and saving, with the training temperature built into its last layer."""
+        return self.network.softened(self.settings.get("temperature", 1.0))
+
     def record(self, worker: int, tally: np.ndarray) -> None:
         self.reports.append(Report(self.run_no, self.epoch, self.interval, self.step, worker, *tally.tolist()))
         self.n_trained += int(tally[0])
@@ -82,6 +87,10 @@ class StateStore:
         self.spark, self.every_seconds = spark, every_seconds
         self.versions = Versions(spark, path, SAVED_STATE)
 
+    def inner(self, name: str) -> StateStore:
+        """A separate store inside this one's folder."""
+        return StateStore(self.spark, f"{self.versions.path}/{name}", self.every_seconds)
+
     def save(self, state: TrainingState, number: int | None = None) -> None:
         layout = state.layout
         position = {

@@ -5,7 +5,8 @@ from __future__ import annotations
 import logging
 from collections.abc import Iterator
 from contextlib import closing
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
+from functools import partial
 from itertools import islice
 
 import numpy as np
@@ -13,25 +14,36 @@ from pyspark.sql import DataFrame
 
 from glyphmill.network import Network, Topology, standard_topology
 from glyphmill.network.adam import LEARNING_RATE
+from glyphmill.operators.evaluation import accuracy
 from glyphmill.operators.layers import hidden_features
+from glyphmill.operators.scoring import classify
 from glyphmill.training.schedules import BATCH_SIZE, Averaged, Schedule, Synchronous
 from glyphmill.training.shares import Shares
 from glyphmill.training.state import StateStore, TrainingState
 
 log = logging.getLogger(__name__)
 
+# A network that gets a smaller share of its own training examples right is taken to have collapsed.
+MIN_TRAINING_ACCURACY = 0.92
+# The range of grey values. Dividing the logits by it makes them as small as pixels from 0 to 1 would.
+RESCUE_TEMPERATURE = 255.0
+
 
 @dataclass(frozen=True)
 class Recipe:
-    """Minimise cross-entropy with Adam, in 'float32' or 'float64', under a schedule."""
+    """Minimise cross-entropy with Adam, in 'float32' or 'float64', under a schedule.
+
+    The loss sees the logits divided by ``temperature``. A high one tames the huge logits of an untrained network.
+    """
 
     schedule: Schedule = field(default_factory=Averaged)
     epochs: int = 10
     learning_rate: float = LEARNING_RATE
     precision: str = "float32"
+    temperature: float = 1.0
 
     def __post_init__(self) -> None:
-        if self.epochs < 1 or self.learning_rate <= 0 or self.precision not in ("float32", "float64"):
+        if min(self.epochs, self.learning_rate, self.temperature) <= 0 or self.precision not in ("float32", "float64"):
             raise ValueError(f"cannot train with {self}")
 
     def settings(self) -> dict:
@@ -39,26 +51,27 @@ class Recipe:
         return {**asdict(self), "schedule": type(self.schedule).__name__, **asdict(self.schedule)}
 
 
-def _train_interval(state: TrainingState, blocks: DataFrame, recipe: Recipe) -> None:
-    n_expected = state.n_trained + state.layout.rows_in(state.interval)
-    recipe.schedule.advance(state, blocks, recipe.learning_rate)
+def _exchange(state: TrainingState, blocks: DataFrame, n_rows: int, recipe: Recipe) -> None:
+    n_expected = state.n_trained + n_rows
+    recipe.schedule.advance(state, blocks, n_rows, recipe.learning_rate, recipe.temperature)
     if state.n_trained != n_expected:
         raise RuntimeError("the examples changed while the network was being trained on them")
     if not np.isfinite(state.network.weights).all():
         raise FloatingPointError(f"training diverged in epoch {state.epoch}, by step {state.step}")
 
 
-def train_intervals(state: TrainingState, shares: Shares, recipe: Recipe) -> Iterator[TrainingState]:
-    """Train from where ``state`` stands to the end of the recipe's last epoch, pausing after every interval."""
-    state.layout = shares.layout
-    n_intervals = shares.layout.n_intervals
+def train_exchanges(state: TrainingState, shares: Shares, recipe: Recipe) -> Iterator[TrainingState]:
+    """Train from where ``state`` stands to the end of the recipe's last epoch, pausing after every exchange."""
+    layout = state.layout = shares.layout
+    state.settings = recipe.settings()
+    next_length = partial(recipe.schedule.span_length, state)
     while state.epoch <= recipe.epochs:
-        with closing(shares.intervals(state.interval, n_intervals)) as intervals:
-            for interval, blocks in intervals:
-                state.interval = interval
-                _train_interval(state, blocks, recipe)
-                if interval + 1 < n_intervals:
-                    state.interval += 1
+        with closing(shares.spans(state.interval, layout.n_intervals, next_length)) as spans:
+            for span, blocks in spans:
+                state.interval = span.start
+                _exchange(state, blocks, layout.rows_in(span), recipe)
+                if span.stop < layout.n_intervals:
+                    state.interval = span.stop
                     yield state
         log.info("epoch %d of %d finished after step %d", state.epoch, recipe.epochs, state.step)
         state.epoch, state.interval = state.epoch + 1, 0
@@ -66,8 +79,8 @@ def train_intervals(state: TrainingState, shares: Shares, recipe: Recipe) -> Ite
 
 
 def train_epochs(state: TrainingState, shares: Shares, recipe: Recipe) -> Iterator[int]:
-    """Like ``train_intervals``, but pausing after every epoch with its number."""
-    return (state.epoch - 1 for state in train_intervals(state, shares, recipe) if state.interval == 0)
+    """Like ``train_exchanges``, but pausing after every epoch with its number."""
+    return (state.epoch - 1 for state in train_exchanges(state, shares, recipe) if state.interval == 0)
 
 
 def _exhaust(progress: Iterator) -> None:
@@ -76,8 +89,8 @@ def _exhaust(progress: Iterator) -> None:
 
 
 def train(state: TrainingState, shares: Shares, recipe: Recipe) -> TrainingState:
-    """Like ``train_intervals``, without pausing."""
-    _exhaust(train_intervals(state, shares, recipe))
+    """Like ``train_exchanges``, without pausing."""
+    _exhaust(train_exchanges(state, shares, recipe))
     return state
 
 
@@ -86,25 +99,24 @@ def fit(
     network: Network,
     recipe: Recipe,
     store: StateStore | None = None,
-    max_intervals: int | None = None,
+    max_exchanges: int | None = None,
 ) -> TrainingState:
     """Train a copy of the network on (image_id, data, label) rows, all of which must be usable and labelled.
 
     With a ``store``, the state is saved as training goes, and a later call continues from it as if there had been
-    no stop; a call that finds the training finished does nothing. ``max_intervals`` ends this call early, for
+    no stop; a call that finds the training finished does nothing. ``max_exchanges`` ends this call early, for
     example to fit a maintenance window.
     """
     state = _resumed(store, recipe) or TrainingState.start(network, recipe.precision)
     if state.epoch > recipe.epochs:
         return state
-    state.settings = recipe.settings()
     saved_layout = state.layout
     workers = saved_layout.workers if saved_layout else None
     with recipe.schedule.deal(examples, state.network.topology, workers) as shares:
         if saved_layout and saved_layout.n_rows != shares.layout.n_rows:
             raise ValueError(f"the saved training has {saved_layout.n_rows} examples, not {shares.layout.n_rows}")
-        with closing(train_intervals(state, shares, recipe)) as progress:
-            stops = islice(progress, max_intervals)
+        with closing(train_exchanges(state, shares, recipe)) as progress:
+            stops = islice(progress, max_exchanges)
             _exhaust(store.saving(stops) if store else stops)
     return state
 
@@ -119,11 +131,43 @@ def _resumed(store: StateStore | None, recipe: Recipe) -> TrainingState | None:
     return state
 
 
+def count_correct(examples: DataFrame, network: Network) -> tuple[int, int]:
+    """How many examples there are, and how many of them the network classifies correctly."""
+    counts = accuracy(classify(examples, network)).first()
+    return counts.n, counts.n_correct
+
+
+def fit_guarded(
+    examples: DataFrame,
+    network: Network,
+    recipe: Recipe,
+    store: StateStore | None = None,
+    min_accuracy: float = MIN_TRAINING_ACCURACY,
+) -> TrainingState:
+    """``fit``, and if the result falls short on the training examples themselves, fit again at a high temperature.
+
+    On unscaled pixels an untrained network's logits are in the hundreds. A few per cent of wrong labels then make
+    Adam shrink them by switching the hidden units off for good. The better of the two results is returned, and its
+    ``settings`` tell which it is. A ``min_accuracy`` of 0 turns the check off.
+    """
+    plain = fit(examples, network, recipe, store)
+    if not min_accuracy or recipe.temperature >= RESCUE_TEMPERATURE:
+        return plain
+    n, n_correct = count_correct(examples, plain.model)
+    if n_correct >= min_accuracy * n:
+        return plain
+    log.warning("only %d of %d training examples are right; training again at a high temperature", n_correct, n)
+    tempered = fit(examples, network, replace(recipe, temperature=RESCUE_TEMPERATURE), store and store.inner("rescue"))
+    return tempered if count_correct(examples, tempered.model)[1] > n_correct else plain
+
+
 def mini_batch_schedule(batch_size: int, workers: int | None, sync_every: int | None) -> Schedule:
-    """Exchange gradients after every batch (``sync_every`` 1), or average models after so many (None: rarely)."""
+    """Exchange gradients after every batch (``sync_every`` 1), or average models after so many (None: by need)."""
     if sync_every == 1:
         return Synchronous(batch_size, workers or Synchronous.workers)
-    return Averaged(batch_size, workers, Averaged.average_every if sync_every is None else sync_every * batch_size)
+    if sync_every is None:
+        return Averaged(batch_size, workers)
+    return Averaged(batch_size, workers, average_every=sync_every * batch_size, warm_up_from=None)
 
 
 def fit_classifier(
@@ -137,10 +181,10 @@ def fit_classifier(
 ) -> TrainingState:
     """Train a network, by default the standard one, from seeded random weights."""
     recipe = Recipe(mini_batch_schedule(batch_size, workers, sync_every), epochs)
-    return fit(examples, Network.random(topology or standard_topology(), seed), recipe)
+    return fit_guarded(examples, Network.random(topology or standard_topology(), seed), recipe)
 
 
 def fit_last_layer(examples: DataFrame, network: Network, recipe: Recipe) -> Network:
     """Retrain only the last layer. The frozen layers run once, and every step then works on their cached output."""
-    head = fit(hidden_features(examples, network, output="data"), network.section(-1), recipe).network
+    head = fit(hidden_features(examples, network, output="data"), network.section(-1), recipe).model
     return Network.from_tensors(network.topology, network.tensors[:-2] + head.tensors)

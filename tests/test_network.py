@@ -31,9 +31,9 @@ def random_case(topology, rows=5):
     return network, generator.normal(size=(rows, topology.n_inputs)), generator.integers(0, topology.n_outputs, rows)
 
 
-def gradient_of(network, x, y):
+def gradient_of(network, x, y, temperature=1):
     gradient = network.astype(np.float64)
-    return backpropagate(network, x, y, gradient), gradient
+    return backpropagate(network, x, y, gradient, temperature=temperature), gradient
 
 
 @pytest.mark.parametrize("topology", TOPOLOGIES)
@@ -47,15 +47,16 @@ def test_forward_agrees_with_brute_force_whole_and_layer_by_layer(topology):
 
 
 @pytest.mark.parametrize("topology", TOPOLOGIES)
-def test_gradient_agrees_with_finite_differences(topology):
+@pytest.mark.parametrize("temperature", [1, 3])
+def test_gradient_agrees_with_finite_differences(topology, temperature):
     network, x, y = random_case(topology)
 
     def loss(weights):
-        return -np.log(forward(Network(topology, weights), x)[np.arange(len(y)), y]).sum()
+        return -np.log(forward(Network(topology, weights).softened(temperature), x)[np.arange(len(y)), y]).sum()
 
     nudges = 1e-6 * np.eye(topology.n_weights)
     numerical = [(loss(network.weights + nudge) - loss(network.weights - nudge)) / 2e-6 for nudge in nudges]
-    tally, gradient = gradient_of(network, x, y)
+    tally, gradient = gradient_of(network, x, y, temperature)
     np.testing.assert_allclose(gradient.weights, numerical, rtol=1e-5, atol=1e-6)
     assert tally[:2] == pytest.approx([len(y), loss(network.weights)])
 

@@ -31,7 +31,7 @@ from glyphmill.training import (
 )
 from glyphmill.training.estimator import NetworkClassifier
 from glyphmill.training.gradients import aggregate_gradients
-from glyphmill.training.trainer import train_intervals
+from glyphmill.training.trainer import train_exchanges
 from tests import brute_force as brute
 from tests.support import assert_same_table
 
@@ -94,10 +94,9 @@ def test_empty_batches_take_no_step(spark, examples):
     assert sorted(steps.collect()) == [(1, 0, 1), (2, 2, 1), (3, 5, 1)]
 
 
-def averaged_by_hand(workers, batch_size, every):
+def averaged_by_hand(workers, batch_size, every=None, cuts=None):
     shared = learner()
-    for start in range(0, N_ROWS, workers * every):
-        interval = np.arange(start, min(start + workers * every, N_ROWS))
+    for interval in np.split(np.arange(N_ROWS), cuts or range(workers * every, N_ROWS, workers * every)):
         owned = [interval[worker::workers] for worker in range(min(workers, len(interval)))]
         learners = [deepcopy(shared) for _ in owned]
         for one, rows in zip(learners, owned):
@@ -111,6 +110,13 @@ def test_averaging_within_an_epoch(examples):
     assert_weights(fit(examples, START, exact(Averaged(4, workers=4, average_every=17))), averaged_by_hand(4, 4, 17))
 
 
+@pytest.mark.parametrize("cached_rows", [16, 1000])
+def test_averaging_warms_up_by_doubling(examples, monkeypatch, cached_rows):
+    monkeypatch.setattr(shares, "CACHED_ROWS_PER_WORKER", cached_rows)
+    state = fit(examples, START, exact(Averaged(2, workers=2, average_every=8, warm_up_from=2)))
+    assert_weights(state, averaged_by_hand(2, 2, cuts=[4, 8, 16, 32, 48, 64]))
+
+
 def test_many_workers_are_summed_in_a_tree_on_the_executors(examples, monkeypatch):
     monkeypatch.setattr(exchange, "MAX_FETCHED_BYTES", 1)
     monkeypatch.setattr(exchange, "FAN_IN", 3)
@@ -154,11 +160,11 @@ def lose_all_executor_data(spark):
 
 
 @pytest.mark.parametrize("schedule", [Averaged(4, workers=3, average_every=12), FullBatch()])
-def test_losing_cached_shares_between_intervals_changes_nothing(spark, examples, schedule):
+def test_losing_cached_shares_between_exchanges_changes_nothing(spark, examples, schedule):
     recipe = Recipe(schedule, epochs=2)
     state = TrainingState.start(START, "float32")
     with schedule.deal(examples, TOPOLOGY) as dealt:
-        for _ in train_intervals(state, dealt, recipe):
+        for _ in train_exchanges(state, dealt, recipe):
             lose_all_executor_data(spark)
     assert np.array_equal(state.network.weights, fit(examples, START, recipe).network.weights)
 
@@ -166,7 +172,7 @@ def test_losing_cached_shares_between_intervals_changes_nothing(spark, examples,
 @pytest.mark.parametrize("stop_after", [1, 2, 3])
 def test_resumed_training_equals_an_uninterrupted_one_bit_for_bit(spark, examples, out, stop_after):
     recipe = Recipe(Averaged(8, workers=3, average_every=16), epochs=2)
-    fit(examples, START, recipe, StateStore(spark, out, every_seconds=3600), max_intervals=stop_after)
+    fit(examples, START, recipe, StateStore(spark, out, every_seconds=3600), max_exchanges=stop_after)
     # Half-written state, made up for the test.
     (Path(out) / "version=1").mkdir()
     (Path(out) / "version=1" / "part-0.parquet").write_text("cut short")
@@ -178,7 +184,7 @@ def test_resumed_training_equals_an_uninterrupted_one_bit_for_bit(spark, example
 
 def test_resuming_with_other_settings_or_examples_is_refused(spark, examples, out):
     recipe = exact(LargeBatches(2))
-    fit(examples, START, recipe, StateStore(spark, out), max_intervals=1)
+    fit(examples, START, recipe, StateStore(spark, out), max_exchanges=1)
     with pytest.raises(ValueError, match="settings"):
         fit(examples, START, replace(recipe, learning_rate=0.1), StateStore(spark, out))
     with pytest.raises(ValueError, match="70 examples"):

@@ -3,12 +3,15 @@
 from copy import deepcopy
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
+from glyphmill.jobs.training import train_classifier
 from glyphmill.plans import models, streams, training
 from glyphmill.sources.models import load_model, load_settings
 from tests import brute_force as brute
-from tests.support import assert_rows, files_under
+from tests.support import assert_rows, files_under, read_arrow
 
 
 @pytest.fixture(params=["odd", "empty"])
@@ -124,9 +127,21 @@ def test_train_classifier(spark, sample_dir, out):
     assert history[-1].loss < history[0].loss / 10
     settings = load_settings(spark, f"{out}/model")
     n_delivered = len({row["image_id"] for row in brute.rows(sample_dir, "raw_images") if row["split"] == "train"})
+    assert settings["temperature"] == 1
     assert settings["workers"] >= 2 and sum(settings["set_aside"].values()) == n_delivered - n_trained
 
 
+def test_training_that_wrong_labels_make_collapse_is_rescued(spark, sample_dir, tmp_path, out):
+    # One label in twelve is replaced by a digit that is made up for the test.
+    labels = read_arrow(sample_dir, "raw_labels")
+    noisy = [row // 12 % 10 if row % 12 == 0 else label for row, label in enumerate(labels["label"].to_pylist())]
+    pq.write_table(labels.set_column(1, "label", pa.array(noisy, pa.int32())), tmp_path / "labels.parquet")
+
+    model_path = train_classifier(spark, f"{sample_dir}/raw_images.parquet", str(tmp_path / "labels.parquet"), out)
+    assert load_settings(spark, model_path)["temperature"] == 255
+    assert accuracy_of(load_model(spark, model_path).tensors, sample_dir, delivered(sample_dir, "test")) >= 0.9
+
+
 def test_train_and_test(spark, sample_dir, out):
     rows = training.train_and_test(spark, sample_dir, out).collect()
     assert sorted(row[:2] for row in rows) == sorted((r["image_id"], r["label"]) for r in delivered(sample_dir, "test"))
