@@ -1,4 +1,4 @@
-"""Train networks. Every query saves its model as ``model`` in its output folder."""
+"""Train networks. A query that ends with one model saves it as ``model`` in its output folder."""
 
 from __future__ import annotations
 
@@ -84,7 +84,7 @@ def fine_tune_classifier(
 def fit_classifier(spark: SparkSession, data_dir: str, output: str | None = None, epochs: int = 10) -> DataFrame:
     """Fit the standard network to the image table as a ``pyspark.ml`` estimator; returns the history by epoch."""
     fitted = NetworkClassifier(epochs=epochs).fit(Inputs(spark, data_dir).training())
-    _save(spark, output, fitted.network, {"epochs": epochs})
+    _save(spark, output, fitted.network, fitted.settings)
     return fitted.history
 
 

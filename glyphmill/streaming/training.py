@@ -56,7 +56,8 @@ class LiveTraining:
             with self.recipe.schedule.deal(examples, state.network.topology) as shares:
                 train(state, shares, replace(self.recipe, epochs=state.epoch))
             self._store.save(state, batch_id)
-        save_model(self.spark, state.model, self.model_path, {"n_trained": state.n_trained, "batch_id": batch_id})
+        settings = {**state.settings, "epochs": 1, "n_trained": state.n_trained, "batch_id": batch_id}
+        save_model(self.spark, state.model, self.model_path, settings)
 
 
 class LiveProgress:

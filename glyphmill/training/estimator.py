@@ -20,7 +20,7 @@ from glyphmill.functions.classes import predicted_class
 from glyphmill.network import Network, Topology, standard_topology
 from glyphmill.network.adam import LEARNING_RATE
 from glyphmill.operators.scoring import predict
-from glyphmill.sources.models import load_model, save_model
+from glyphmill.sources.models import load_model, load_settings, save_model
 from glyphmill.training.schedules import BATCH_SIZE
 from glyphmill.training.trainer import Recipe, fit_guarded, mini_batch_schedule
 
@@ -66,18 +66,23 @@ class NetworkClassifier(Estimator, _Columns, HasLabelCol, HasSeed, DefaultParams
         schedule = mini_batch_schedule(value("batchSize"), value("workers"), value("syncEvery"))
         start = Network.random(Topology.from_json(value("topology")), self.getSeed())
         state = fit_guarded(examples, start, Recipe(schedule, value("epochs"), value("learningRate")))
-        return self._copyValues(NetworkClassifierModel(state.model, state.history(dataset.sparkSession)))
+        model = NetworkClassifierModel(state.model, state.settings, state.history(dataset.sparkSession))
+        return self._copyValues(model)
 
 
 class NetworkClassifierModel(Model, _Columns, MLReadable, MLWritable):
     """Adds class probabilities and, as a double like MLlib's evaluators expect, the predicted class.
 
-    Straight after fitting, ``history`` holds the loss and accuracy of each epoch.
+    ``settings`` say how it was trained. Straight after fitting, ``history`` holds each epoch's loss and accuracy.
     """
 
-    def __init__(self, network: Network | None = None, history: DataFrame | None = None) -> None:
+    def __init__(
+        self, network: Network | None = None, settings: dict | None = None, history: DataFrame | None = None
+    ) -> None:
         super().__init__()
-        self.network, self.history = network, history
+        self.network = network
+        self.settings = settings
+        self.history = history
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         scored = predict(dataset, self.network, self.getFeaturesCol(), self.getProbabilityCol())
@@ -95,11 +100,12 @@ class NetworkClassifierModel(Model, _Columns, MLReadable, MLWritable):
 class _ModelWriter(DefaultParamsWriter):
     def saveImpl(self, path: str) -> None:
         super().saveImpl(path)
-        save_model(self.sparkSession, self.instance.network, f"{path}/network")
+        save_model(self.sparkSession, self.instance.network, f"{path}/network", self.instance.settings)
 
 
 class _ModelReader(DefaultParamsReader):
     def load(self, path: str) -> NetworkClassifierModel:
         model = super().load(path)
         model.network = load_model(self.sparkSession, f"{path}/network")
+        model.settings = load_settings(self.sparkSession, f"{path}/network")
         return model
