@@ -52,7 +52,7 @@ class LiveTraining:
     def _learn(self, examples: DataFrame, batch_id: int) -> None:
         state = self.state()
         if batch_id not in self._store.versions.numbers():
-            state.reports.clear()
+            state.tallies.clear()
             with self.recipe.schedule.deal(examples, state.network.topology) as shares:
                 train(state, shares, replace(self.recipe, epochs=state.epoch))
             self._store.save(state, batch_id)

@@ -25,7 +25,7 @@ from glyphmill.training.blocks import in_batches, unpack
 from glyphmill.training.exchange import Vectors, sum_over_tasks
 from glyphmill.training.gradients import summed_gradient
 from glyphmill.training.shares import CACHED_ROWS_PER_WORKER, Layout, Shares, dealt_in_key_order, dealt_where_they_lie
-from glyphmill.training.state import ALL_WORKERS, TrainingState
+from glyphmill.training.state import TrainingState
 
 BATCH_SIZE = 32
 # Unless a worker count is given, a worker is added only if it gets this many rows between two exchanges. With
@@ -93,7 +93,7 @@ class GradientSchedule(Schedule):
             sums = sum_over_tasks(blocks, share_gradient, state.layout.workers, weights.nbytes)
         state.step += 1
         adam_step(weights, state.moments, sums["gradient"] / n_rows, state.step, rate)
-        state.record(ALL_WORKERS, sums["tally"])
+        state.record_step(sums["tally"])
 
 
 @dataclass(frozen=True)
@@ -188,4 +188,4 @@ class Averaged(Schedule):
         weights[:], state.moments[:] = mean[0], mean[1:]
         state.step += ceil(max(tally[0] for tally in sums.values()) / batch_size)
         for worker in sorted(sums, key=int):
-            state.record(int(worker), sums[worker])
+            state.record_worker(int(worker), sums[worker])

@@ -21,22 +21,20 @@ from glyphmill.sources.versions import Versions
 from glyphmill.training.exchange import from_pieces, to_pieces
 from glyphmill.training.shares import Layout
 
-ALL_WORKERS = -1
+ALL = -1
+REPORT_COLUMNS = ["run_no", "epoch", "interval", "step", "worker", "n", "loss_sum", "n_correct"]
 REPORTS = "run_no int, epoch int, interval bigint, step bigint, worker int, n bigint, loss_sum double, n_correct bigint"
 SAVED_STATE = "name string, piece int, sender int, dtype string, content binary, position string"
 
 
-class Report(NamedTuple):
-    """What one worker, or ALL_WORKERS together, measured from ``interval`` on, on each batch before its update."""
+class Stretch(NamedTuple):
+    """What a tally of rows, loss and correct answers covers: one step of ALL workers, or one worker's ALL steps."""
 
     run_no: int
     epoch: int
     interval: int
     step: int
     worker: int
-    n: float
-    loss_sum: float
-    n_correct: float
 
 
 @dataclass
@@ -52,7 +50,7 @@ class TrainingState:
     n_trained: int = 0
     layout: Layout | None = None
     settings: dict = field(default_factory=dict)
-    reports: list[Report] = field(default_factory=list)
+    tallies: dict[Stretch, np.ndarray] = field(default_factory=dict)
 
     @classmethod
     def start(cls, network: Network, precision: str) -> TrainingState:
@@ -67,16 +65,31 @@ class TrainingState:
         """A copy of the network for scoring and saving, with the training temperature built into its last layer."""
         return self.network.softened(self.settings.get("temperature", 1.0))
 
-    def record(self, worker: int, tally: np.ndarray) -> None:
-        self.reports.append(Report(self.run_no, self.epoch, self.interval, self.step, worker, *tally.tolist()))
+    def record_step(self, tally: np.ndarray) -> None:
+        self._record(Stretch(self.run_no, self.epoch, self.interval, self.step, ALL), tally)
+
+    def record_worker(self, worker: int, tally: np.ndarray) -> None:
+        """A worker's tallies are added up over the epoch, so their number does not grow with the data."""
+        self._record(Stretch(self.run_no, self.epoch, ALL, ALL, worker), tally)
+
+    def _record(self, stretch: Stretch, tally: np.ndarray) -> None:
+        self.tallies[stretch] = self.tallies.get(stretch, 0) + tally
         self.n_trained += int(tally[0])
 
-    def report_matrix(self) -> np.ndarray:
-        return np.array(self.reports, np.float64).reshape(-1, len(Report._fields))
+    def loss_sum(self, epoch: int) -> float:
+        return float(sum(tally[1] for stretch, tally in self.tallies.items() if stretch.epoch == epoch))
+
+    def reports(self) -> np.ndarray:
+        """The tallies as a matrix with the REPORT_COLUMNS."""
+        rows = [[*stretch, *tally] for stretch, tally in self.tallies.items()]
+        return np.array(rows, np.float64).reshape(-1, len(REPORT_COLUMNS))
 
     def history(self, spark: SparkSession, by: tuple[str, ...] = ("epoch",)) -> DataFrame:
-        """n, loss and accuracy (a fraction) for each epoch, or by any other fields of ``Report``."""
-        reports = spark.createDataFrame(pa.table(list(self.report_matrix().T), names=Report._fields), REPORTS)
+        """n, loss and accuracy (a fraction) per epoch, or by other fields of ``Stretch``.
+
+        Each batch is measured before its own update.
+        """
+        reports = spark.createDataFrame(pa.table(list(self.reports().T), names=REPORT_COLUMNS), REPORTS)
         return summarise_reports(reports, by).drop("n_bad_loss")
 
 
@@ -98,7 +111,7 @@ class StateStore:
             "layout": layout and [layout.n_rows, layout.workers, str(layout.interval_size)],
             **{name: getattr(state, name) for name in ("step", "epoch", "interval", "run_no", "n_trained", "settings")},
         }
-        vectors = {"weights": state.network.weights, "moments": state.moments, "reports": state.report_matrix()}
+        vectors = {"weights": state.network.weights, "moments": state.moments, "reports": state.reports()}
         pieces = self.spark.createDataFrame(to_pieces(vectors))
         self.versions.write(pieces.withColumn("position", F.lit(json.dumps(position))), number)
 
@@ -122,10 +135,11 @@ class StateStore:
         position = json.loads(pieces["position"][0].as_py())
         vectors = from_pieces(pieces)
         layout = position.pop("layout")
+        reports = vectors["reports"].reshape(-1, len(REPORT_COLUMNS))
         return TrainingState(
             Network(Topology.from_json(position.pop("topology")), vectors["weights"]),
             vectors["moments"].reshape(2, -1),
             layout=layout and Layout(layout[0], layout[1], Fraction(layout[2])),
-            reports=[Report(*row) for row in vectors["reports"].reshape(-1, len(Report._fields)).tolist()],
+            tallies={Stretch(*map(int, report[:-3])): report[-3:] for report in reports},
             **position,
         )

@@ -148,7 +148,7 @@ def test_workers_that_die_part_way_and_are_retried_change_nothing(examples, monk
     disturbed = fit(examples, START, recipe)
     assert len(list(tmp_path.glob("died-*"))) == 2
     assert np.array_equal(disturbed.network.weights, undisturbed.network.weights)
-    assert disturbed.reports == undisturbed.reports
+    assert np.array_equal(disturbed.reports(), undisturbed.reports())
 
 
 def lose_all_executor_data(spark):
@@ -179,7 +179,8 @@ def test_resumed_training_equals_an_uninterrupted_one_bit_for_bit(spark, example
     resumed = fit(examples, START, recipe, StateStore(spark, out))
     straight = fit(examples, START, recipe)
     assert np.array_equal(resumed.network.weights, straight.network.weights)
-    assert [report[1:] for report in resumed.reports] == [report[1:] for report in straight.reports]
+    assert np.array_equal(resumed.moments, straight.moments) and resumed.step == straight.step
+    assert_same_table(*(state.history(spark, ("epoch", "worker")).toArrow() for state in (resumed, straight)))
 
 
 def test_resuming_with_other_settings_or_examples_is_refused(spark, examples, out):
