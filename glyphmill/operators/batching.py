@@ -15,8 +15,8 @@ from glyphmill.sources.folders import checkpointed
 
 # Keys that differ only in this many low bits share a bucket, so no bucket has over 4,096 rows, however keys cluster.
 BUCKET_BITS = 12
-# Up to this many bucket sizes (1 MB) are summed locally and broadcast. More are first grouped into coarser buckets.
-MAX_LOCAL_BUCKETS = 65_536
+# Up to this many bucket sizes are summed locally and broadcast. More are first grouped into coarser buckets.
+MAX_LOCAL_BUCKETS = 4096
 
 SHARES = "image_id bigint, data array<float>, label int, batch_no bigint, worker int"
 
@@ -42,10 +42,10 @@ def rank_by_key(df: DataFrame, key: str = "image_id") -> Ranked:
 def _bucket_starts(sizes: DataFrame) -> tuple[DataFrame, int]:
     """From (_bucket, _size): how many rows precede each bucket, and how many there are in all."""
     sizes = checkpointed(sizes)
-    few = sizes.limit(MAX_LOCAL_BUCKETS + 1).toArrow().sort_by("_bucket")
-    if few["_bucket"].null_count:
-        raise ValueError("rows with a null key cannot be ranked")
-    if len(few) <= MAX_LOCAL_BUCKETS:
+    if sizes.count() <= MAX_LOCAL_BUCKETS:
+        few = sizes.toArrow().sort_by("_bucket")
+        if few["_bucket"].null_count:
+            raise ValueError("rows with a null key cannot be ranked")
         counts = few["_size"].to_numpy()
         starts = pa.table({"_bucket": few["_bucket"].to_numpy(), "_start": np.cumsum(counts) - counts})
         return F.broadcast(sizes.sparkSession.createDataFrame(starts)), int(counts.sum())

@@ -17,9 +17,11 @@ from glyphmill.functions.scalars import percentage
 from glyphmill.network import DIGIT_CLASSES
 from glyphmill.sources.folders import checkpointed
 
-# Running totals over scores are taken band by band. A band is 1/16 of a doubling: it holds under 750,000 distinct
-# single-precision values, and 2,400 bands cover 0 to 1. So no window grows with the data.
-BANDS_PER_DOUBLING = 16
+# Running totals over scores are taken band by band, so that no window grows with the data: single-precision scores
+# from 0 to 1 span 150 doublings of 8.4 million values each. Class scores spread over many doublings, while
+# confidences crowd just under 1 and so get finer bands.
+SCORE_BANDS_PER_DOUBLING = 16
+CONFIDENCE_BANDS_PER_DOUBLING = 1024
 # Quantiles are off by at most one rank in this many.
 QUANTILE_ACCURACY = 10_000
 
@@ -36,9 +38,9 @@ def _correct() -> Column:
     return predicted_class(F.col("prediction")) == F.col("label")
 
 
-def _band(score: str) -> Column:
+def _band(score: str, per_doubling: int) -> Column:
     """A whole number that never falls as the score grows; lowest for a score of 0."""
-    return F.floor(F.log2(F.greatest(F.col(score), F.lit(1e-300))) * BANDS_PER_DOUBLING)
+    return F.floor(F.log2(F.greatest(F.col(score), F.lit(1e-300))) * per_doubling)
 
 
 def cross_entropy(scored: DataFrame, by: Sequence[str] = (), classes: int = DIGIT_CLASSES) -> DataFrame:
@@ -109,7 +111,7 @@ def class_auc(scored: DataFrame, by: Sequence[str] = (), classes: int = DIGIT_CL
         .select(*by, "label", F.posexplode("prediction").alias("class_no", "_score"))
         .groupBy(*group, "_score")
         .agg(F.count_if(positive).alias("n_positive"), F.count_if(~positive).alias("n_negative"))
-        .withColumn("_band", _band("_score"))
+        .withColumn("_band", _band("_score", SCORE_BANDS_PER_DOUBLING))
     )
     beaten_in_band = F.sum(n_negative).over(Window.partitionBy(*group, "_band").orderBy("_score")) - n_negative / 2
     bands = levels.withColumn("_wins", n_positive * beaten_in_band).groupBy(*group, "_band").agg(*totals)
@@ -133,7 +135,8 @@ def acceptance_threshold(
         scored.where(_is_measurable(classes))
         .groupBy(*by, F.array_max("prediction").alias("threshold"))
         .agg(F.count("*").alias("n"), F.count_if(_correct()).alias("n_correct"))
-        .select(F.struct(*by).alias("_group"), _band("threshold").alias("_band"), "threshold", "n", "n_correct")
+        .withColumn("_band", _band("threshold", CONFIDENCE_BANDS_PER_DOUBLING))
+        .select(F.struct(*by).alias("_group"), "_band", "threshold", "n", "n_correct")
     )
     bands = levels.groupBy("_group", "_band").agg(F.sum("n").alias("n"), F.sum("n_correct").alias("n_correct"))
     down_the_bands = Window.partitionBy("_group").orderBy(F.desc("_band"))
