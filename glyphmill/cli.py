@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import json
 import logging
 from collections.abc import Callable, Sequence
 from datetime import date
@@ -29,6 +30,18 @@ from glyphmill.training import Recipe
 from glyphmill.training.schedules import BATCH_SIZE
 from glyphmill.training.trainer import MIN_TRAINING_ACCURACY
 
+log = logging.getLogger(__name__)
+
+
+def _parameter(text: str) -> tuple[str, object]:
+    """NAME=VALUE, where the value is JSON or else plain text."""
+    name, value = text.split("=", 1)
+    try:
+        return name, json.loads(value)
+    except json.JSONDecodeError:
+        return name, value
+
+
 QUERIES = {
     name: query
     for module in (preparation, models, layers, scoring, evaluation, records, training, streams)
@@ -43,7 +56,7 @@ OPTIONS = {
     "--images": {"required": True, "help": "an image table (Parquet)"},
     "--predictions": {"required": True, "help": "stored predictions of scoring runs (Parquet)"},
     "--runs": {"help": "the list of scoring runs, to add their model tags"},
-    "--output": {"required": True, "help": "a folder of the job's own; earlier output in it may be replaced"},
+    "--output": {"required": True, "help": "the folder in which the job stores its tables"},
     "--model": {"required": True, "help": "a saved model, or a registry folder if --model-name is given"},
     "--model-name": {"help": "the model to take from the registry"},
     "--start-from": {"help": "go on from this saved model or registry folder instead of random weights"},
@@ -67,6 +80,13 @@ OPTIONS = {
     "--every": {"help": "keep running and look for new files this often, e.g. '1 minute'; default: stop when done"},
     "--files-per-batch": {"type": int, "default": Pace.files_per_batch},
     "--data": {"required": True, "help": "a folder with the standard tables"},
+    "--set": {
+        "type": _parameter,
+        "action": "append",
+        "default": [],
+        "metavar": "NAME=VALUE",
+        "help": "one of the query's own parameters, e.g. model=digits_next or epochs=3",
+    },
     "--work": {"help": "folder for what the query stores on its way; default: a new one in the checkpoint folder"},
     "--save": {"help": "write the result to this new folder as Parquet instead of printing its first rows"},
 }
@@ -86,8 +106,10 @@ def _command(name: str, options: str) -> Callable[[Command], Command]:
 
 @_command("ingest", "--scans --labels --output")
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    """Store a delivery as an image table and a quarantine."""
-    return ingest_images(spark, args.scans, args.labels, args.output).quarantined().groupBy("reason").count()
+    """Store a delivery as an image table and a quarantine, in OUTPUT/delivery."""
+    delivery = ingest_images(spark, args.scans, args.labels, f"{args.output}/delivery")
+    log.info("the image table is %s", delivery.images_path)
+    return delivery.quarantined().groupBy("reason").count()
 
 
 @_command("merge", "--scans --labels --table --create-from --quarantine")
@@ -102,8 +124,8 @@ def _merge(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 @_command("add-keys", "--images --output")
 def _add_keys(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    """Convert an image table from the older keyless layout."""
-    return add_image_keys(spark, args.images, args.output).groupBy("label").count()
+    """Convert an image table from the older keyless layout, into OUTPUT/keyed_images."""
+    return add_image_keys(spark, args.images, f"{args.output}/keyed_images").groupBy("label").count()
 
 
 @_command(
@@ -134,8 +156,9 @@ def _train_and_test(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 @_command("score", "--images --model --model-name --output")
 def _score(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    """Store class probabilities for every row of an image table, and report the accuracy on the labelled rows."""
-    stored = score_examples(spark, args.images, load_model(spark, args.model, args.model_name), args.output)
+    """Score every row of an image table into OUTPUT/predictions, and report the accuracy on the labelled rows."""
+    network = load_model(spark, args.model, args.model_name)
+    stored = score_examples(spark, args.images, network, f"{args.output}/predictions")
     return accuracy(decode_class(labelled_examples(stored)))
 
 
@@ -154,18 +177,20 @@ def _evaluate(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return evaluate_predictions(spark, args.predictions, args.labels, args.runs)
 
 
-@_command("stream", "stream --data --output --every --files-per-batch")
+@_command("stream", "stream --data --output --every --files-per-batch --set")
 def _stream(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Run a streaming job on a data folder, continuing from where it last stopped."""
-    return STREAMS[args.stream](spark, args.data, args.output, Pace(args.files_per_batch, args.every))
+    return STREAMS[args.stream](spark, args.data, args.output, Pace(args.files_per_batch, args.every), **dict(args.set))
 
 
-@_command("query", "name --data --work --save")
+@_command("query", "name --data --work --save --set")
 def _query(spark: SparkSession, args: argparse.Namespace) -> DataFrame | None:
     """Run a ready-made query on a data folder."""
     query = QUERIES[args.name]
-    stores_something = "output" in inspect.signature(query).parameters
-    result = query(spark, args.data, args.work) if stores_something else query(spark, args.data)
+    parameters = dict(args.set)
+    if "output" in inspect.signature(query).parameters:
+        parameters["output"] = args.work
+    result = query(spark, args.data, **parameters)
     return result.write.parquet(args.save) if args.save else result
 
 

@@ -9,35 +9,35 @@ from glyphmill.operators import audit
 from glyphmill.operators.scoring import decode_class, predict_each
 from glyphmill.plans.inputs import EARLY_MODEL, LIVE_MODEL, Inputs
 from glyphmill.sources import models, schemas
-from glyphmill.sources.folders import new_folder
+from glyphmill.sources.folders import table_path
 from glyphmill.sources.tables import read_table
 from glyphmill.training import Recipe, fit
 
 
 def save_and_load_model(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Save the early model, replace it with the live one, and return the tensors that can be loaded from there."""
-    output = output or new_folder(spark, "model")
+    path = table_path(spark, output, "model")
     for network in Inputs(spark, data_dir).registry().load_all([EARLY_MODEL, LIVE_MODEL]).values():
-        models.save_model(spark, network, output)
-    return models.tensor_table(spark, models.load_model(spark, output))
+        models.save_model(spark, network, path)
+    return models.tensor_table(spark, models.load_model(spark, path))
 
 
 def save_model(spark: SparkSession, data_dir: str, output: str | None = None, model: str = "digits_slim") -> DataFrame:
     """Train a registered model for one more epoch and save it; returns the stored table, with topology and settings."""
     inputs = Inputs(spark, data_dir)
-    output = output or new_folder(spark, "model")
+    path = table_path(spark, output, "model")
     recipe = Recipe(epochs=1)
-    models.save_model(spark, fit(inputs.training(), inputs.model(model), recipe).model, output, recipe.settings())
-    return read_table(spark, output, schemas.MODEL_FOLDER)
+    models.save_model(spark, fit(inputs.training(), inputs.model(model), recipe).model, path, recipe.settings())
+    return read_table(spark, path, schemas.MODEL_FOLDER)
 
 
 def load_model(spark: SparkSession, data_dir: str, output: str | None = None, model: str = "digits_deep") -> DataFrame:
     """Export a registered model to a folder and restore it; shows for each usable example that it scores the same."""
     inputs = Inputs(spark, data_dir)
-    output = output or new_folder(spark, "model")
+    path = table_path(spark, output, "model")
     registered = inputs.model(model)
-    models.save_model(spark, registered, output)
-    scored = predict_each(inputs.spread("examples"), [models.load_model(spark, output), registered])
+    models.save_model(spark, registered, path)
+    scored = predict_each(inputs.spread("examples"), [models.load_model(spark, path), registered])
     restored = F.col("predictions")[0]
     original = F.col("predictions")[1]
     classified = decode_class(scored.withColumns({"prediction": restored, "unchanged": restored == original}))

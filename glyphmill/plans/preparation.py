@@ -10,7 +10,7 @@ from glyphmill.network import DIGIT_SHAPE, Shape
 from glyphmill.operators import batching, ingest, labels, tensors
 from glyphmill.plans.inputs import Inputs
 from glyphmill.sources import images
-from glyphmill.sources.folders import new_folder
+from glyphmill.sources.folders import new_folder, table_path
 
 
 def read_examples(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,9 +25,9 @@ def load_split(spark: SparkSession, data_dir: str, split: str = "train") -> Data
 
 def write_examples(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the image table partitioned by split, and read it back. Every row and value survives, dirty or not."""
-    output = output or new_folder(spark, "examples")
-    images.write_examples(Inputs(spark, data_dir).spread("examples"), output)
-    return images.read_examples(spark, output)
+    path = table_path(spark, output, "examples")
+    images.write_examples(Inputs(spark, data_dir).spread("examples"), path)
+    return images.read_examples(spark, path)
 
 
 def validate_images(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,15 +81,15 @@ def reshape_tensor(spark: SparkSession, data_dir: str, shape: Shape = DIGIT_SHAP
 
 def ingest_images(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the delivery as a flat, labelled image table with bad images in quarantine, and read the table back."""
-    output = output or new_folder(spark, "delivery")
-    delivery = ingestion.ingest_images(spark, *Inputs(spark, data_dir).delivery_paths(), output)
+    path = table_path(spark, output, "delivery")
+    delivery = ingestion.ingest_images(spark, *Inputs(spark, data_dir).delivery_paths(), path)
     return images.read_examples(spark, delivery.images_path)
 
 
 def add_image_keys(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Convert the keyless image table to the keyed layout, so that it can be matched and trained on."""
-    output = output or new_folder(spark, "keyed-images")
-    return ingestion.add_image_keys(spark, Inputs(spark, data_dir).path("keyless_images"), output).drop("split")
+    path = table_path(spark, output, "keyed_images")
+    return ingestion.add_image_keys(spark, Inputs(spark, data_dir).path("keyless_images"), path).drop("split")
 
 
 def merge_image_delivery(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -112,7 +112,7 @@ def shard_examples(
     spark: SparkSession, data_dir: str, output: str | None = None, workers: int = 2, batch_size: int = 32
 ) -> DataFrame:
     """Store each worker's share of every mini-batch in a folder of its own, and describe the shares as stored."""
-    output = output or new_folder(spark, "shares")
+    path = table_path(spark, output, "shares")
     shares = batching.shard_examples(Inputs(spark, data_dir).training(), workers=workers, batch_size=batch_size)
-    batching.write_shares(shares, output)
-    return batching.describe_shares(batching.read_shares(spark, output))
+    batching.write_shares(shares, path)
+    return batching.describe_shares(batching.read_shares(spark, path))

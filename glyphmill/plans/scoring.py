@@ -13,7 +13,7 @@ from glyphmill.operators import scoring
 from glyphmill.operators.labels import attach_labels
 from glyphmill.plans.inputs import LIVE_MODEL, NEXT_MODEL, Inputs
 from glyphmill.sources import images
-from glyphmill.sources.folders import new_folder
+from glyphmill.sources.folders import table_path
 
 
 def _by_class(scored: DataFrame, classes: int) -> DataFrame:
@@ -33,9 +33,9 @@ def predict(spark: SparkSession, data_dir: str, model: str = "vectors_small") ->
 def score_examples(spark: SparkSession, data_dir: str, output: str | None = None, model: str = LIVE_MODEL) -> DataFrame:
     """Store a prediction for every row of the image table, and return what was stored with one row per class."""
     inputs = Inputs(spark, data_dir)
-    output = output or new_folder(spark, "predictions")
+    path = table_path(spark, output, "predictions")
     network = inputs.model(model)
-    stored = jobs.score_examples(spark, inputs.path("examples"), network, output)
+    stored = jobs.score_examples(spark, inputs.path("examples"), network, path)
     return _by_class(stored, network.topology.n_outputs).select("image_id", "class_no", "label", "probability")
 
 
@@ -44,8 +44,8 @@ def score_keyless_images(
 ) -> DataFrame:
     """Score the keyless image table and count the stored rows by label and predicted class, nulls included."""
     inputs = Inputs(spark, data_dir)
-    output = output or new_folder(spark, "predictions")
-    stored = jobs.score_keyless_images(spark, inputs.path("keyless_images"), inputs.model(model), output)
+    path = table_path(spark, output, "predictions")
+    stored = jobs.score_keyless_images(spark, inputs.path("keyless_images"), inputs.model(model), path)
     return scoring.decode_class(stored).groupBy("label", "predicted").agg(F.count("*").alias("n"))
 
 
@@ -64,8 +64,8 @@ def score_changed_images(
 ) -> DataFrame:
     """Store predictions for the image table, then score only the delivery and upsert it."""
     inputs = Inputs(spark, data_dir)
-    output = output or new_folder(spark, "current-predictions")
-    predictions = incremental.CurrentPredictions(spark, output, inputs.model(model))
+    path = table_path(spark, output, "current_predictions")
+    predictions = incremental.CurrentPredictions(spark, path, inputs.model(model))
     if not predictions.exists():
         predictions.create(inputs.spread("examples"))
     predictions.apply(inputs.spread("raw_images"))
@@ -75,11 +75,11 @@ def score_changed_images(
 def write_predictions(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Publish each image's most recent past prediction beside its current label, and read the table back."""
     inputs = Inputs(spark, data_dir)
-    output = output or new_folder(spark, "predictions")
+    path = table_path(spark, output, "predictions")
     most_recent = F.max_by("prediction", F.struct("scored_at", "run_id")).alias("prediction")
     latest = inputs.read("past_predictions").groupBy("image_id").agg(most_recent)
-    images.write_predictions(attach_labels(latest, inputs.labels(), how="left"), output)
-    return images.read_predictions(spark, output)
+    images.write_predictions(attach_labels(latest, inputs.labels(), how="left"), path)
+    return images.read_predictions(spark, path)
 
 
 def read_predictions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,7 +15,7 @@ from glyphmill.operators.evaluation import accuracy
 from glyphmill.operators.ingest import distinct_images
 from glyphmill.operators.labels import attach_labels
 from glyphmill.plans.inputs import EARLY_MODEL, LIVE_MODEL, START_MODEL, Inputs
-from glyphmill.sources.folders import new_folder
+from glyphmill.sources.folders import new_folder, table_path
 from glyphmill.sources.images import load_split
 from glyphmill.sources.models import load_model, load_settings, save_model, tensor_table
 from glyphmill.training import (
@@ -35,7 +35,7 @@ from glyphmill.training.estimator import NetworkClassifier
 
 
 def _save(spark: SparkSession, output: str | None, network: Network, settings: dict) -> None:
-    save_model(spark, network, f"{output or new_folder(spark, 'training')}/model", settings)
+    save_model(spark, network, table_path(spark, output, "model"), settings)
 
 
 def _fit_and_save(examples: DataFrame, start: Network, recipe: Recipe, output: str | None) -> TrainingState:

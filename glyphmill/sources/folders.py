@@ -30,6 +30,11 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
 
 
+def table_path(spark: SparkSession, output: str | None, name: str) -> str:
+    """Where to store one table: inside the output folder, so that replacing it never touches anything else there."""
+    return f"{output or new_folder(spark, name)}/{name}"
+
+
 def checkpointed(df: DataFrame) -> DataFrame:
     """Compute the rows now and keep them in the shared folder, where they outlive any executor."""
     shared_folder(df.sparkSession)

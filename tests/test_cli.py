@@ -60,6 +60,27 @@ def test_evaluate_and_query_agree(run, spark, out):
     assert set(run("evaluate --runs {data}/scoring_runs.parquet " + paths)) == set(spark.read.parquet(out).collect())
 
 
+def test_query_parameters_can_be_set(run):
+    (estimate,) = run("query estimate_accuracy --data {data} --set model=digits_slim --set sample_size=20")
+    assert estimate.n_sampled == 20
+
+
+@pytest.mark.parametrize(
+    "command",
+    [
+        "ingest {delivery} --output {out}",
+        "add-keys --images {data}/keyless_images.parquet --output {out}",
+        "score --images {data}/examples.parquet --model {data} --model-name digits_linear --output {out}",
+        "query write_examples --data {data} --work {out}",
+    ],
+)
+def test_other_files_in_the_output_folder_are_left_alone(run, out, command):
+    Path(out).mkdir()
+    Path(out, "notes.txt").write_text("keep")
+    run(command)
+    assert Path(out, "notes.txt").read_text() == "keep"
+
+
 def test_a_drained_stream_is_unchanged_by_another_run(run):
     first = run("stream training_progress --data {data} --output {out} --files-per-batch 1")
     assert first and set(first) == set(run("stream training_progress --data {data} --output {out}"))

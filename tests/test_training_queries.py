@@ -182,10 +182,11 @@ def test_fit_classifier(spark, sample_dir, out):
 
 def test_save_model(spark, odd_dir, out):
     stored = sorted(models.save_model(spark, odd_dir, out).collect())
+    saved = load_model(spark, f"{out}/model")
     before = brute.model(odd_dir, "digits_slim")
     after = before[0], [np.reshape(row.weights, row.shape) for row in stored]
-    assert all(np.array_equal(*pair) for pair in zip(load_model(spark, out).tensors, after[1], strict=True))
-    assert not np.array_equal(before[1][0], after[1][0]) and load_settings(spark, out)["epochs"] == 1
+    assert all(np.array_equal(*pair) for pair in zip(saved.tensors, after[1], strict=True))
+    assert not np.array_equal(before[1][0], after[1][0]) and load_settings(spark, f"{out}/model")["epochs"] == 1
 
 
 def validation_rows(data_dir):
