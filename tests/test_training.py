@@ -25,6 +25,7 @@ from glyphmill.training import (
     exchange,
     fit,
     fit_classifier,
+    fit_guarded,
     schedules,
     selection,
     shares,
@@ -33,7 +34,7 @@ from glyphmill.training.estimator import NetworkClassifier
 from glyphmill.training.gradients import aggregate_gradients
 from glyphmill.training.trainer import train_exchanges
 from tests import brute_force as brute
-from tests.support import assert_same_table
+from tests.support import assert_same_table, files_under
 
 TOPOLOGY = Topology((6, 6, 1), (Conv2D(3, (3, 3), "relu"), MaxPool(), Flatten(), Dense(8, "relu"), Dense(3, "softmax")))
 START = Network.random(TOPOLOGY, seed=1)
@@ -206,6 +207,27 @@ def test_gradient_does_not_depend_on_how_unevenly_rows_are_spread(examples):
     assert_same_table(aggregate_gradients(lopsided, START).toArrow(), aggregate_gradients(examples, START).toArrow())
 
 
+def test_concurrent_trials_can_share_segmented_examples(examples, monkeypatch):
+    def tuned():
+        recipe = Recipe(Averaged(workers=2, average_every=8), epochs=2)
+        return selection.tune_training(*selection.hold_out(examples, 3), START, recipe, (0.001, 0.02), (4, 8))
+
+    in_one_piece = tuned()
+    monkeypatch.setattr(shares, "CACHED_ROWS_PER_WORKER", 16)
+    segmented = tuned()
+    assert_same_table(segmented.report.toArrow(), in_one_piece.report.toArrow())
+    assert np.array_equal(segmented.network.weights, in_one_piece.network.weights)
+
+
+def test_a_finished_rescue_is_not_trained_again(spark, examples, out):
+    recipe = Recipe(Averaged(8), epochs=1)
+    first = fit_guarded(examples, START, recipe, StateStore(spark, out), min_accuracy=1.0)
+    assert StateStore(spark, out).inner("rescue").load().settings["temperature"] == 255
+    stored = files_under(out)
+    again = fit_guarded(examples, START, recipe, StateStore(spark, out), min_accuracy=1.0)
+    assert np.array_equal(again.model.weights, first.model.weights) and files_under(out) == stored
+
+
 def test_a_folds_labels_never_influence_its_own_predictions(examples):
     recipe = Recipe(Averaged(4), epochs=2, learning_rate=0.02)
     fold = selection.fold_of(3)
