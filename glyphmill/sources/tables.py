@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from glyphmill.network import Network
 from glyphmill.sources import schemas
@@ -24,14 +25,22 @@ def read_table(spark: SparkSession, path: str, schema: str) -> DataFrame:
 
 
 def spread(scan: DataFrame, sized_like: DataFrame | None = None) -> DataFrame:
-    """Deal a scan out over all cores if its few splits would leave most of them idle.
+    """Deal a scan out over all cores if its rows lie in so few splits that most of them would be idle.
 
     Images compress so well that one split can hold minutes of network arithmetic. Large inputs have plenty of
     splits and are returned as they are. A stream has no splits yet, so it goes by the batch scan ``sized_like``.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    splits = (scan if sized_like is None else sized_like).rdd.getNumPartitions()
-    return scan.repartition(cores) if 2 * splits <= cores else scan
+    is_wide = _has_filled_splits(scan if sized_like is None else sized_like, cores // 2 + 1)
+    return scan if is_wide else scan.repartition(cores)
+
+
+def _has_filled_splits(scan: DataFrame, wanted: int) -> bool:
+    """Files are split by bytes, but one split reads a whole row group, which can leave the others empty."""
+    if scan.rdd.getNumPartitions() < wanted:
+        return False
+    # Counting the filled ones is a job, though it reads no column.
+    return len(scan.inputFiles()) >= wanted or scan.select(F.spark_partition_id()).distinct().count() >= wanted
 
 
 class Tables:
