@@ -28,7 +28,6 @@ from glyphmill.sources.tables import read_table, spread
 from glyphmill.streaming import Pace
 from glyphmill.training import Recipe
 from glyphmill.training.schedules import BATCH_SIZE
-from glyphmill.training.trainer import MIN_TRAINING_ACCURACY
 
 log = logging.getLogger(__name__)
 
@@ -62,16 +61,21 @@ OPTIONS = {
     "--start-from": {"help": "go on from this saved model or registry folder instead of random weights"},
     "--state": {"help": "keep the training state here, and resume from it after a stop"},
     "--epochs": {"type": int, "default": Recipe.epochs},
-    "--workers": {"type": int, "help": "default: as many as the data and the cluster make worthwhile"},
+    "--workers": {"type": int, "help": "default: one for every core, and at least two"},
     "--seed": {"type": int, "default": 0},
     "--batch-size": {"type": int, "default": BATCH_SIZE},
     "--sync-every": {"type": int, "help": "batches between exchanges; 1 shares every batch among the workers"},
-    "--min-accuracy": {
+    "--precision": {"choices": ["float32", "float64"], "default": Recipe.precision},
+    "--temperature": {
         "type": float,
-        "default": MIN_TRAINING_ACCURACY,
-        "help": "train again at a high temperature if less of the training set is right; 0: never",
+        "default": Recipe.temperature,
+        "help": "divide the logits by this in the loss; 255 helps when many labels are wrong",
     },
-    "--before": {"type": date.fromisoformat, "help": "leave this UTC day and later ones for another run"},
+    "--before": {
+        "type": date.fromisoformat,
+        "help": "the first UTC day on which scans may still arrive; default: the newest day that has any",
+    },
+    "--closed": {"action": "store_true", "help": "no more scans will arrive, so complete the newest day too"},
     "--table": {"required": True, "help": "the image table to merge into"},
     "--quarantine": {"required": True, "help": "folder for the delivery's rejected images"},
     "--create-from": {"help": "an image table to start from if --table does not exist yet"},
@@ -130,13 +134,13 @@ def _add_keys(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 @_command(
     "train",
-    "--scans --labels --output --epochs --workers --seed --batch-size --sync-every --min-accuracy "
+    "--scans --labels --output --epochs --workers --seed --batch-size --sync-every --precision --temperature "
     "--start-from --model-name --state",
 )
 def _train(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Train the classifier on a delivery and save it."""
     start = load_model(spark, args.start_from, args.model_name) if args.start_from else None
-    names = ("epochs", "workers", "seed", "batch_size", "sync_every", "min_accuracy")
+    names = ("epochs", "workers", "seed", "batch_size", "sync_every", "precision", "temperature")
     settings = {name: getattr(args, name) for name in names}
     train_classifier(spark, args.scans, args.labels, args.output, start=start, state_path=args.state, **settings)
     return spark.read.parquet(f"{args.output}/history").orderBy("epoch")
@@ -162,12 +166,12 @@ def _score(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return accuracy(decode_class(labelled_examples(stored)))
 
 
-@_command("score-days", "--scans --model --model-name --output --before")
+@_command("score-days", "--scans --model --model-name --output --before --closed")
 def _score_days(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    """Score the scans of every day that an earlier run has not completed."""
+    """Score the scans of every day that is over and that no earlier run has completed."""
     scans = spread(read_table(spark, args.scans, schemas.RAW_IMAGES))
     job = DailyScoring(scans, load_model(spark, args.model, args.model_name), args.output)
-    job.run(args.before)
+    job.run(args.before, closed=args.closed)
     return job.completed_days().groupBy("run_no").count()
 
 

@@ -41,15 +41,19 @@ class DailyScoring:
         self._predictions = Versions(self.spark, f"{output_path}/predictions", DAILY_PREDICTIONS)
         self._record = Versions(self.spark, f"{output_path}/completed_days", COMPLETED_DAYS)
 
-    def run(self, before: date | None = None, days_at_once: int = 32, run_no: int | None = None) -> list[date]:
-        """Score the days that are not complete yet, earliest first, and return them.
+    def run(
+        self, before: date | None = None, days_at_once: int = 32, run_no: int | None = None, closed: bool = False
+    ) -> list[date]:
+        """Score the days that are over but not complete yet, earliest first, and return them.
 
-        Pass as ``before`` the first day on which scans may still arrive. A stop loses ``days_at_once`` days at most.
+        ``before`` is the first day on which scans may still arrive. By default that is the newest day with scans,
+        which waits for a later run unless the input is ``closed``. A stop loses ``days_at_once`` days of work at most.
         Rows are stamped with ``run_no``, by default one more than the highest on record.
         """
         completed = dict(self.completed_days().collect())
         received = {day for (day,) in self.scans.select("received_day").distinct().collect()}
-        pending = sorted(day for day in received - completed.keys() if before is None or day < before)
+        before = before or (date.max if closed else max(received, default=date.min))
+        pending = sorted(day for day in received - completed.keys() if day < before)
         run_no = run_no or max(completed.values(), default=0) + 1
         for start in range(0, len(pending), days_at_once):
             days = pending[start : start + days_at_once]

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Hashable, Iterable, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from glyphmill.functions.classes import confidence, predicted_class
@@ -49,16 +49,19 @@ def predict_each(
     return images.withColumn(output, F.array(*vectors)).where(F.forall(output, lambda vector: vector.isNotNull()))
 
 
-def predict_with_chosen(
-    images: DataFrame, networks: Mapping[Hashable, Network], choice: str, column: str = "data"
-) -> DataFrame:
-    """Add ``prediction`` from only the network whose key is in each row's ``choice`` column; null if there is none."""
+def prediction_by_choice(
+    spark: SparkSession, networks: Mapping[Hashable, Network], choice: str, copies_by: str | None = None
+) -> Column:
+    """Class probabilities of ``data`` from only the network whose key is in the ``choice`` column, or else null.
+
+    The weights are broadcast once, however many DataFrames the column is used in. For ``copies_by`` see ``predict``.
+    """
     _require_room_for(networks.values())
     vectors = [
-        probabilities_udf(images.sparkSession, network)(F.when(F.col(choice) == key, F.col(column)))
+        probabilities_udf(spark, network)(F.when(F.col(choice) == key, F.col("data")), *filter(None, [copies_by]))
         for key, network in networks.items()
     ]
-    return images.withColumn("prediction", F.coalesce(*vectors, F.lit(None).cast("array<double>")))
+    return F.coalesce(*vectors, F.lit(None).cast("array<double>"))
 
 
 def decode_class(scored: DataFrame, column: str = "prediction") -> DataFrame:

@@ -8,27 +8,33 @@ from pyspark.sql import functions as F
 from glyphmill.operators import audit
 from glyphmill.operators.scoring import decode_class, predict_each
 from glyphmill.plans.inputs import EARLY_MODEL, LIVE_MODEL, Inputs
-from glyphmill.sources import models, schemas
+from glyphmill.sources import models
 from glyphmill.sources.folders import table_path
-from glyphmill.sources.tables import read_table
-from glyphmill.training import Recipe, fit
+from glyphmill.training import Averaged, Recipe, fit
 
 
 def save_and_load_model(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Save the early model, replace it with the live one, and return the tensors that can be loaded from there."""
-    path = table_path(spark, output, "model")
+    folder = models.ModelFolder(spark, table_path(spark, output, "model"))
     for network in Inputs(spark, data_dir).registry().load_all([EARLY_MODEL, LIVE_MODEL]).values():
-        models.save_model(spark, network, path)
-    return models.tensor_table(spark, models.load_model(spark, path))
-
-
-def save_model(spark: SparkSession, data_dir: str, output: str | None = None, model: str = "digits_slim") -> DataFrame:
+        folder.save(network)
+    return models.tensor_table(spark, models.load_model(spark, folder.path))
+
+
+def save_model(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    model: str = "digits_slim",
+    workers: int | None = None,
+    precision: str = Recipe.precision,
+) -> DataFrame:
     """Train a registered model for one more epoch and save it; returns the stored table, with topology and settings."""
     inputs = Inputs(spark, data_dir)
-    path = table_path(spark, output, "model")
-    recipe = Recipe(epochs=1)
-    models.save_model(spark, fit(inputs.training(), inputs.model(model), recipe).model, path, recipe.settings())
-    return read_table(spark, path, schemas.MODEL_FOLDER)
+    folder = models.ModelFolder(spark, table_path(spark, output, "model"))
+    recipe = Recipe(Averaged(workers=workers), epochs=1, precision=precision)
+    folder.save(fit(inputs.training(), inputs.model(model), recipe).model, recipe.settings())
+    return folder.read()
 
 
 def load_model(spark: SparkSession, data_dir: str, output: str | None = None, model: str = "digits_deep") -> DataFrame:

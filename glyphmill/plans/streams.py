@@ -18,6 +18,7 @@ from glyphmill.streaming.files import UNTIL_DRAINED, Pace, await_all
 from glyphmill.streaming.ingestion import LiveImageTable
 from glyphmill.streaming.scoring import LatestModelPredictions, LiveClassCounts, LivePredictions
 from glyphmill.streaming.training import LiveProgress, LiveTraining
+from glyphmill.training import Averaged, Recipe
 
 
 def stream_ingest_images(
@@ -49,7 +50,10 @@ def stream_score_latest_model(
 ) -> DataFrame:
     """Each sound scan classified by the model in force when it was received; nulls if there was none yet."""
     table = LatestModelPredictions(spark, output or new_folder(spark, "live-predictions"))
-    await_all(table.follow(Inputs(spark, data_dir).path("raw_images"), data_dir, models, pace=pace))
+    scoring = table.follow(Inputs(spark, data_dir).path("raw_images"), data_dir, models, pace=pace)
+    if not pace.every:
+        await_all(scoring)
+    await_all(scoring, table.publish(pace))
     return table.read().drop("prediction")
 
 
@@ -83,11 +87,18 @@ def stream_training_progress(
 
 
 def stream_train_classifier(
-    spark: SparkSession, data_dir: str, output: str | None = None, pace: Pace = UNTIL_DRAINED, model: str = EARLY_MODEL
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    pace: Pace = UNTIL_DRAINED,
+    model: str = EARLY_MODEL,
+    workers: int | None = None,
+    precision: str = Recipe.precision,
 ) -> DataFrame:
     """Improve a model on the stream of examples; returns each held-out example's class before and after."""
     inputs = Inputs(spark, data_dir)
-    training = LiveTraining(spark, output or new_folder(spark, "live-training"), inputs.model(model))
+    recipe = Recipe(Averaged(workers=workers), precision=precision)
+    training = LiveTraining(spark, output or new_folder(spark, "live-training"), inputs.model(model), recipe)
     await_all(training.follow(inputs.path("examples"), pace))
     state = training.state()
     networks = {"predicted_before": training.start, "predicted_after": state.model}

@@ -1,4 +1,7 @@
-"""Train networks. A query that ends with one model saves it as ``model`` in its output folder."""
+"""Train networks. A query that ends with one model saves it as ``model`` in its output folder.
+
+Where ``workers`` may be left out, there is one for every core, and at least two.
+"""
 
 from __future__ import annotations
 
@@ -52,38 +55,67 @@ def _weight_rows(spark: SparkSession, network: Network, first_tensor: int = 0) -
     return table.select("tensor_no", F.posexplode("weights").alias("pos", "weight"))
 
 
-def train_classifier(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def train_classifier(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    epochs: int = 10,
+    workers: int | None = None,
+    seed: int = 0,
+) -> DataFrame:
     """Train the standard network on the delivery; returns the saved, reloaded tensors and the images per epoch."""
     output = output or new_folder(spark, "training")
-    model_path = jobs.train_classifier(spark, *Inputs(spark, data_dir).delivery_paths(), output)
+    model_path = jobs.train_classifier(spark, *Inputs(spark, data_dir).delivery_paths(), output, epochs, workers, seed)
     n_trained = F.lit(load_settings(spark, model_path)["n_trained"]).cast("bigint")
     tensors = tensor_table(spark, load_model(spark, model_path))
     return tensors.select("tensor_no", "shape", "weights", n_trained.alias("n_trained"))
 
 
-def train_and_test(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def train_and_test(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    epochs: int = 10,
+    workers: int | None = None,
+    seed: int = 0,
+) -> DataFrame:
     """The full run: train on the delivery, save, reload, and return the verdict on each held-out image."""
     output = output or new_folder(spark, "training")
-    return evaluation.train_and_test(spark, *Inputs(spark, data_dir).delivery_paths(), output)
+    return evaluation.train_and_test(spark, *Inputs(spark, data_dir).delivery_paths(), output, epochs, workers, seed)
 
 
 def fine_tune_classifier(
-    spark: SparkSession, data_dir: str, output: str | None = None, model: str = EARLY_MODEL, epochs: int = 3
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    model: str = EARLY_MODEL,
+    epochs: int = 3,
+    workers: int | None = None,
 ) -> DataFrame:
     """Go on training a registered model on the delivery; returns each held-out image's class before and after."""
     inputs = Inputs(spark, data_dir)
     output = output or new_folder(spark, "training")
     before = inputs.model(model)
-    after = load_model(spark, jobs.train_classifier(spark, *inputs.delivery_paths(), output, epochs, start=before))
+    model_path = jobs.train_classifier(spark, *inputs.delivery_paths(), output, epochs, workers, start=before)
+    after = load_model(spark, model_path)
     held_out = inputs.spread("raw_images").where("split = 'test'").select("image_id", F.col("pixels").alias("data"))
     classified = classify_with_each(held_out, {"predicted_before": before, "predicted_after": after}).drop("data")
     labelled = attach_labels(distinct_images(classified), inputs.labels())
     return labelled.select("image_id", "label", "predicted_before", "predicted_after")
 
 
-def fit_classifier(spark: SparkSession, data_dir: str, output: str | None = None, epochs: int = 10) -> DataFrame:
+def fit_classifier(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    epochs: int = 10,
+    workers: int | None = None,
+    seed: int = 0,
+    precision: str = Recipe.precision,
+) -> DataFrame:
     """Fit the standard network to the image table as a ``pyspark.ml`` estimator; returns the history by epoch."""
-    fitted = NetworkClassifier(epochs=epochs).fit(Inputs(spark, data_dir).training())
+    classifier = NetworkClassifier(epochs=epochs, workers=workers, seed=seed, precision=precision)
+    fitted = classifier.fit(Inputs(spark, data_dir).training())
     _save(spark, output, fitted.network, fitted.settings)
     return fitted.history
 
@@ -103,11 +135,16 @@ def fit_synchronous(
 
 
 def fit_large_batch(
-    spark: SparkSession, data_dir: str, output: str | None = None, epochs: int = 2, batches_per_epoch: int = 8
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    epochs: int = 2,
+    batches_per_epoch: int = 8,
+    workers: int | None = None,
 ) -> DataFrame:
     """Train synchronously on a few very large batches, which keep a big cluster busy; returns one row per step."""
     inputs = Inputs(spark, data_dir)
-    recipe = Recipe(LargeBatches(batches_per_epoch), epochs, precision="float64")
+    recipe = Recipe(LargeBatches(batches_per_epoch, workers), epochs, precision="float64")
     state = _fit_and_save(inputs.training(), inputs.model(START_MODEL), recipe, output)
     steps = state.history(spark, ("epoch", "interval"))
     return steps.select("epoch", F.col("interval").cast("int").alias("batch_no"), "n", "loss", "accuracy")
@@ -167,13 +204,19 @@ def aggregate_gradients(spark: SparkSession, data_dir: str, model: str = LIVE_MO
 
 
 def fit_early_stopping(
-    spark: SparkSession, data_dir: str, output: str | None = None, max_epochs: int = 10, patience: int = 3
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    max_epochs: int = 10,
+    patience: int = 3,
+    workers: int | None = None,
+    precision: str = Recipe.precision,
 ) -> DataFrame:
     """Train until validation accuracy stops rising, and save the best epoch's model; returns one row per epoch."""
     inputs = Inputs(spark, data_dir)
     training, validation = selection.hold_out(inputs.training(spread=True))
     start = inputs.model(START_MODEL)
-    recipe = Recipe(epochs=max_epochs)
+    recipe = Recipe(Averaged(workers=workers), max_epochs, precision=precision)
     best = selection.fit_early_stopping(training, validation, start, recipe, patience)
     _save(spark, output, best.network, best.settings)
     return best.report
@@ -186,32 +229,44 @@ def tune_training(
     learning_rates: Sequence[float] = (0.0001, 0.001),
     batch_sizes: Sequence[int] = (32, 128),
     epochs: int = 5,
+    workers: int | None = None,
+    precision: str = Recipe.precision,
 ) -> DataFrame:
     """Train under each learning rate and batch size, and save the best on validation; returns one row per trial."""
     inputs = Inputs(spark, data_dir)
     training, validation = selection.hold_out(inputs.training(spread=True))
     start = inputs.model(START_MODEL)
-    recipe = Recipe(epochs=epochs)
+    recipe = Recipe(Averaged(workers=workers), epochs, precision=precision)
     best = selection.tune_training(training, validation, start, recipe, learning_rates, batch_sizes)
     _save(spark, output, best.network, best.settings)
     return best.report
 
 
-def cross_validate(spark: SparkSession, data_dir: str, output: str | None = None, folds: int = 3) -> DataFrame:
+def cross_validate(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    folds: int = 3,
+    workers: int | None = None,
+    precision: str = Recipe.precision,
+) -> DataFrame:
     """Predict every training example with a network that never saw it. Stores those rows and each fold's accuracy."""
     inputs = Inputs(spark, data_dir)
     output = output or new_folder(spark, "cross-validation")
-    predictions = selection.cross_validate(inputs.training(spread=True), inputs.model(START_MODEL), Recipe(), folds)
+    recipe = Recipe(Averaged(workers=workers), precision=precision)
+    predictions = selection.cross_validate(inputs.training(spread=True), inputs.model(START_MODEL), recipe, folds)
     predictions.write.mode("overwrite").parquet(f"{output}/predictions")
     stored = spark.read.schema(predictions.schema).parquet(f"{output}/predictions")
     accuracy(stored, ["fold"]).write.mode("overwrite").parquet(f"{output}/fold_accuracy")
     return stored
 
 
-def scaling_study(spark: SparkSession, data_dir: str, output: str | None = None, max_workers: int = 8) -> DataFrame:
-    """Seconds to train for an epoch on the delivery, and to score its held-out images, with 1 to 8 workers."""
+def scaling_study(
+    spark: SparkSession, data_dir: str, output: str | None = None, max_workers: int = 8, epochs: int = 1
+) -> DataFrame:
+    """Seconds to train for ``epochs`` on the delivery, and to score its held-out images, with 1 to 8 workers."""
     inputs = Inputs(spark, data_dir)
     output = output or new_folder(spark, "scaling")
     delivery = ingestion.ingest_images(spark, *inputs.delivery_paths(), f"{output}/images", require_label=True)
     training, testing = (load_split(spark, delivery.images_path, split) for split in ("train", "test"))
-    return scaling.scaling_study(training, testing, inputs.model(LIVE_MODEL), range(1, max_workers + 1))
+    return scaling.scaling_study(training, testing, inputs.model(LIVE_MODEL), range(1, max_workers + 1), epochs)

@@ -4,9 +4,12 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from functools import partial
+from urllib.parse import quote
 
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -52,6 +55,13 @@ def qualified(spark: SparkSession, path: str) -> str:
     return files.makeQualified(location).toString()
 
 
+def task_file_system(uri: str) -> tuple[fs.FileSystem, str]:
+    """How a Python task reaches a ``qualified`` path: through PyArrow, which memory-maps mounted files."""
+    if uri.startswith("file:"):
+        return fs.LocalFileSystem(use_mmap=True), uri.removeprefix("file:")
+    return fs.FileSystem.from_uri(quote(uri.replace("s3a://", "s3://", 1), safe=":/@"))
+
+
 def is_file(spark: SparkSession, path: str) -> bool:
     files, location = _resolve(spark, path)
     return files.isFile(location)
@@ -89,12 +99,21 @@ def read_text(spark: SparkSession, path: str) -> str | None:
         stream.close()
 
 
+def claim_folder(spark: SparkSession, path: str) -> Callable[[], object]:
+    """Call this before making a folder; it returns the function that removes it again.
+
+    This package deletes in no other way, and the function does nothing if the folder was there before the claim.
+    """
+    files, location = _resolve(spark, path)
+    return (lambda: None) if files.exists(location) else partial(files.delete, location, True)
+
+
 @contextmanager
 def scratch_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
-    """A new folder for a job's own intermediate table, removed afterwards. This package deletes no other folder."""
+    """A new folder for a job's own intermediate tables, removed afterwards."""
     path = new_folder(spark, purpose)
+    remove = claim_folder(spark, path)
     try:
         yield path
     finally:
-        files, location = _resolve(spark, path)
-        files.delete(location, True)
+        remove()

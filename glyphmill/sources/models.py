@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from collections import deque
 from collections.abc import Mapping, Sequence
 from math import prod
 
@@ -15,6 +16,8 @@ from pyspark.sql import functions as F
 from glyphmill.functions.inference import require_broadcastable
 from glyphmill.network import Network, Topology, TopologyError
 from glyphmill.sources import schemas
+from glyphmill.sources.folders import claim_folder
+from glyphmill.sources.versions import Versions
 
 
 class IncompleteModelError(ValueError):
@@ -35,17 +38,45 @@ def tensor_table(spark: SparkSession, network: Network) -> DataFrame:
     return spark.createDataFrame(pa.table(columns), schemas.MODEL_TENSORS)
 
 
-def save_model(spark: SparkSession, network: Network, path: str, settings: Mapping | None = None) -> None:
-    """Store topology, weights and training settings in one write, replacing an earlier model.
+class ModelFolder:
+    """The place of one model. Each save is a new version that counts only once it is whole, so a save that fails
+    leaves the earlier model, and a reader never finds the place empty.
 
-    A network that could not be loaded again is refused before the earlier model is touched.
+    Of the versions that this object saved, all but the newest ``keep`` are removed. Those of other runs stay.
     """
-    topology = network.topology.to_json()
-    Topology.from_json(topology)
-    if not network.topology.slots or not np.isfinite(network.weights.astype(np.float32)).all():
-        raise IncompleteModelError("only a network with weights, all of them finite, can be saved")
-    described = {"topology": F.lit(topology), "settings": F.lit(json.dumps(dict(settings or {})))}
-    tensor_table(spark, network).withColumns(described).write.mode("overwrite").parquet(path)
+
+    def __init__(self, spark: SparkSession, path: str, keep: int = 1) -> None:
+        self.spark, self.path, self.keep = spark, path, keep
+        self._versions = Versions(spark, path, schemas.MODEL_FOLDER)
+        self._removals = deque()
+
+    def save(self, network: Network, settings: Mapping | None = None) -> None:
+        """Store topology, weights and training settings in one write. A network that would not load is refused."""
+        topology = network.topology.to_json()
+        Topology.from_json(topology)
+        if not network.topology.slots or not np.isfinite(network.weights.astype(np.float32)).all():
+            raise IncompleteModelError("only a network with weights, all of them finite, can be saved")
+        described = {"topology": F.lit(topology), "settings": F.lit(json.dumps(dict(settings or {})))}
+        number = self._versions.next_number()
+        removal = claim_folder(self.spark, self._versions.folder(number))
+        self._versions.write(tensor_table(self.spark, network).withColumns(described), number)
+        self._removals.append(removal)
+        while len(self._removals) > max(self.keep, 1):
+            self._removals.popleft()()
+
+    def has_versions(self) -> bool:
+        return bool(self._versions.numbers())
+
+    def read(self) -> DataFrame:
+        """The newest model's rows. In a folder without versions, they are the Parquet files directly inside it."""
+        if self.has_versions():
+            return self._versions.latest()
+        return self.spark.read.schema(schemas.MODEL_FOLDER).parquet(f"{self.path}/*.parquet")
+
+
+def save_model(spark: SparkSession, network: Network, path: str, settings: Mapping | None = None) -> None:
+    """Make this the model that ``path`` holds."""
+    ModelFolder(spark, path).save(network, settings)
 
 
 def load_model(spark: SparkSession, path: str, name: str | None = None) -> Network:
@@ -55,13 +86,13 @@ def load_model(spark: SparkSession, path: str, name: str | None = None) -> Netwo
     """
     if name is not None:
         return ModelRegistry.in_folder(spark, path).load(name)
-    stored = spark.read.schema(schemas.MODEL_FOLDER).parquet(path).withColumn("model_name", F.lit(path))
+    stored = ModelFolder(spark, path).read().withColumn("model_name", F.lit(path))
     return ModelRegistry(stored.where("tensor_no = 0"), stored).load(path)
 
 
 def load_settings(spark: SparkSession, path: str) -> dict:
     """The training settings that were saved with the model at ``path``."""
-    return json.loads(spark.read.schema(schemas.MODEL_FOLDER).parquet(path).select("settings").first().settings)
+    return json.loads(ModelFolder(spark, path).read().select("settings").first().settings)
 
 
 class ModelRegistry:

@@ -26,9 +26,12 @@ class Versions:
     def next_number(self) -> int:
         return max(self.numbers(), default=-1) + 1
 
+    def folder(self, number: int) -> str:
+        return f"{self.path}/version={number}"
+
     def stage(self, rows: DataFrame, number: int) -> None:
         """Write a version's rows without marking it finished."""
-        rows.write.mode("overwrite").parquet(f"{self.path}/version={number}")
+        rows.write.mode("overwrite").parquet(self.folder(number))
 
     def write(self, rows: DataFrame, number: int | None = None) -> None:
         """Store the next version, or the one given. A stream passes its batch id.
@@ -49,7 +52,7 @@ class Versions:
         reader = self.spark.read.schema(f"{self.schema}, version bigint").option("basePath", self.path)
         if not numbers:
             return self.spark.createDataFrame([], f"{self.schema}, version bigint").limit(0)
-        return reader.parquet(*(f"{self.path}/version={number}" for number in numbers))
+        return reader.parquet(*map(self.folder, numbers))
 
     def latest(self, before: int | None = None) -> DataFrame:
         """The rows of the newest version; none if there is no version yet."""

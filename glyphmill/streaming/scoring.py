@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import lru_cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from glyphmill.functions.scalars import utc_day
 from glyphmill.network import DIGIT_SHAPE, Network, Shape
 from glyphmill.operators.ingest import sound_scans
-from glyphmill.operators.scoring import classify_usable, decode_class, predict, predict_with_chosen
+from glyphmill.operators.scoring import classify_usable, decode_class, predict, prediction_by_choice
 from glyphmill.sources import schemas
 from glyphmill.sources.models import ModelRegistry
 from glyphmill.sources.tables import read_table
@@ -19,6 +20,7 @@ from glyphmill.sources.versions import Versions
 from glyphmill.streaming.files import UNTIL_DRAINED, Pace, first_arrivals
 
 SCORES = "prediction array<float>, predicted int, confidence float"
+MODEL_SCORES = f"image_id bigint, model_name string, {SCORES}"
 CLASS_COUNTS = "scan_day date, predicted int, n bigint, mean_confidence double"
 
 
@@ -70,13 +72,16 @@ class LiveClassCounts:
 class LatestModelPredictions:
     """Predictions by whichever model was in force when each scan was received, while retraining replaces it.
 
-    The registry is read again for every micro-batch, so a model that is saved later takes over without a restart.
-    The choice depends on ``saved_at`` and ``received_at`` alone, never on when a scan is processed.
+    The registry is looked at for every micro-batch, so a model that is saved later takes over without a restart, and
+    weights are loaded only when it has changed. The choice depends on ``saved_at`` and ``received_at`` alone, never
+    on when a scan is processed.
+
+    A plan with state cannot change its models, so there are two streams. ``follow`` scores scans where they are read,
+    and may store an image more than once. ``publish`` lets each through once, and so shuffles only the narrow results.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark, self.path = spark, path
-        self._batches = Versions(spark, f"{path}/predictions", f"image_id bigint, model_name string, {SCORES}")
 
     def follow(
         self,
@@ -86,26 +91,30 @@ class LatestModelPredictions:
         shape: Shape = DIGIT_SHAPE,
         pace: Pace = UNTIL_DRAINED,
     ) -> StreamingQuery:
-        def score_batch(scans: DataFrame, batch_id: int) -> None:
-            registry = ModelRegistry.in_folder(self.spark, registry_folder)
-            self._batches.write(_score_with_model_in_force(scans, registry, model_names, shape), batch_id)
+        @lru_cache(maxsize=1)
+        def columns_for(saved: tuple[tuple[int, str], ...]) -> tuple[Column, Column]:
+            in_force = F.lit(None).cast("string")
+            for saved_at, name in saved:
+                in_force = F.when(F.unix_micros("received_at") >= saved_at, name).otherwise(in_force)
+            networks = ModelRegistry.in_folder(self.spark, registry_folder).load_all([name for _, name in saved])
+            return in_force, prediction_by_choice(self.spark, networks, "model_name", copies_by="image_id")
+
+        def score_batch(scans: DataFrame, _: int) -> None:
+            listed = ModelRegistry.in_folder(self.spark, registry_folder).models
+            candidates = listed.where(F.col("model_name").isin(list(model_names)))
+            saved = candidates.select(F.unix_micros("saved_at"), "model_name").collect()
+            in_force, prediction = columns_for(tuple(sorted(saved)))
+            scored = sound_scans(scans, shape).withColumn("model_name", in_force).withColumn("prediction", prediction)
+            narrow = decode_class(scored).select("image_id", "model_name", *_stored_scores())
+            narrow.write.mode("append").parquet(f"{self.path}/scored")
 
-        scans = pace.read(self.spark, scans_path, schemas.RAW_IMAGES).select("image_id", "pixels", "received_at")
-        writer = first_arrivals(scans, ["image_id"]).writeStream.foreachBatch(score_batch)
-        return pace.start(self.spark, writer, f"{self.path}/checkpoint")
+        scans = pace.read_spread(self.spark, scans_path, schemas.RAW_IMAGES)
+        return pace.start(self.spark, scans.writeStream.foreachBatch(score_batch), f"{self.path}/scoring_checkpoint")
+
+    def publish(self, pace: Pace = UNTIL_DRAINED) -> StreamingQuery:
+        scored = pace.read(self.spark, f"{self.path}/scored/*.parquet", MODEL_SCORES)
+        writer = first_arrivals(scored, ["image_id"]).writeStream.format("parquet")
+        return pace.start(self.spark, writer.option("path", f"{self.path}/predictions"), f"{self.path}/checkpoint")
 
     def read(self) -> DataFrame:
-        return self._batches.read(self._batches.numbers()).drop("version")
-
-
-def _score_with_model_in_force(
-    scans: DataFrame, registry: ModelRegistry, model_names: Sequence[str], shape: Shape
-) -> DataFrame:
-    candidates = registry.models.where(F.col("model_name").isin(list(model_names)))
-    saved = sorted(candidates.select(F.unix_micros("saved_at"), "model_name").collect())
-    in_force = F.lit(None).cast("string")
-    for saved_at, name in saved:
-        in_force = F.when(F.unix_micros("received_at") >= saved_at, name).otherwise(in_force)
-    images = sound_scans(scans, shape).select("image_id", "data", in_force.alias("model_name"))
-    scored = predict_with_chosen(images, registry.load_all([name for _, name in saved]), "model_name")
-    return decode_class(scored).select("image_id", "model_name", *_stored_scores())
+        return read_table(self.spark, f"{self.path}/predictions", MODEL_SCORES)

@@ -12,7 +12,7 @@ from glyphmill.network import Network
 from glyphmill.operators.history import REPORT_KEY, keep_highest, report_measures
 from glyphmill.operators.ingest import training_examples
 from glyphmill.sources import schemas
-from glyphmill.sources.models import save_model
+from glyphmill.sources.models import ModelFolder
 from glyphmill.sources.versions import Versions
 from glyphmill.streaming.files import UNTIL_DRAINED, Pace, first_arrivals
 from glyphmill.training import Recipe, StateStore, TrainingState
@@ -37,6 +37,8 @@ class LiveTraining:
         self.start = start
         self.recipe = recipe or Recipe()
         self.model_path = f"{path}/model"
+        # The models before the newest stay a little longer, for scorers that are still reading them.
+        self._models = ModelFolder(spark, self.model_path, keep=3)
         self._store = StateStore(spark, f"{path}/state")
 
     def follow(self, examples_path: str, pace: Pace = UNTIL_DRAINED) -> StreamingQuery:
@@ -46,18 +48,23 @@ class LiveTraining:
         return pace.start(self.spark, training.writeStream.foreachBatch(self._learn), f"{self.path}/checkpoint")
 
     def state(self) -> TrainingState:
-        """The state after the last micro-batch that was learned."""
-        return self._store.load() or TrainingState.start(self.start, self.recipe.precision)
+        """The state after the last micro-batch that was learned, in the recipe's precision.
+
+        A stream that a batch made diverge in single precision can therefore be restarted in double.
+        """
+        precision = self.recipe.precision
+        state = self._store.load() or TrainingState.start(self.start, precision)
+        return replace(state, network=state.network.astype(precision), moments=state.moments.astype(precision))
 
     def _learn(self, examples: DataFrame, batch_id: int) -> None:
         state = self.state()
         if batch_id not in self._store.versions.numbers():
-            state.tallies.clear()
+            state = replace(state, tallies={}, n_pieces=0)
             with self.recipe.schedule.deal(examples, state.network.topology) as shares:
                 train(state, shares, replace(self.recipe, epochs=state.epoch))
             self._store.save(state, batch_id)
         settings = {**state.settings, "epochs": 1, "n_trained": state.n_trained, "batch_id": batch_id}
-        save_model(self.spark, state.model, self.model_path, settings)
+        self._models.save(state.model, settings)
 
 
 class LiveProgress:

@@ -1,13 +1,13 @@
 """Data-parallel training.
 
-Examples are cut into consecutive *intervals*, dealt to workers once, and stay on the executors. Training advances
-by *exchanges*: a Spark job broadcasts the weights, every worker processes its share of the next span of intervals,
-and the results are summed. Tasks keep no state between jobs, so any of them can be retried anywhere.
+Examples are cut into consecutive *intervals* and dealt to workers once, never to be shuffled again. Training
+advances by *exchanges*: a Spark job broadcasts the weights, every worker processes its share of the next span of
+intervals, and the results are summed. Tasks keep no state between jobs, so any of them can be retried anywhere.
 """
 
 from glyphmill.training.schedules import Averaged, FullBatch, LargeBatches, Schedule, Synchronous
 from glyphmill.training.state import StateStore, TrainingState
-from glyphmill.training.trainer import Recipe, fit, fit_classifier, fit_guarded, fit_last_layer
+from glyphmill.training.trainer import Recipe, fit, fit_classifier, fit_last_layer
 
 __all__ = [
     "Averaged",
@@ -20,6 +20,5 @@ __all__ = [
     "TrainingState",
     "fit",
     "fit_classifier",
-    "fit_guarded",
     "fit_last_layer",
 ]

@@ -14,8 +14,6 @@ from pyspark.sql import functions as F
 from glyphmill.functions.matrices import usable_rows
 from glyphmill.network import Topology
 
-PLACE = ["interval", "worker", "rank"]
-BLOCKS = "interval bigint, worker int, rank bigint, labels binary, rows binary"
 BLOCK_ROWS = 128
 TYPE_OF_SIZE = {1: np.uint8, 4: np.float32, 8: np.float64}
 # Spark writes a whole-number literal into generated code but passes a decimal one in. With a decimal column, the
@@ -31,40 +29,68 @@ class Block(NamedTuple):
 
 def checked_examples(batch: pa.RecordBatch, topology: Topology) -> tuple[np.ndarray, np.ndarray]:
     """The data and label columns as arrays. Training never skips a row silently, so a bad one is an error."""
-    rows = usable_rows(batch["data"], topology.input_shape)
-    if len(rows) < len(batch):
+    return _checked_rows(batch["data"], topology), _checked_labels(batch["label"], topology)
+
+
+def _checked_rows(data: pa.Array, topology: Topology) -> np.ndarray:
+    rows = usable_rows(data, topology.input_shape)
+    if len(rows) < len(data):
         raise ValueError(f"every training example must be exactly {topology.n_inputs} finite values")
-    labels = batch["label"].fill_null(-1).to_numpy()
+    return rows
+
+
+def _checked_labels(column: pa.Array, topology: Topology) -> np.ndarray:
+    labels = column.fill_null(-1).to_numpy()
     if not np.isin(labels, np.arange(topology.n_outputs)).all():
         raise ValueError(f"every training label must be a class from 0 to {topology.n_outputs - 1}")
-    return rows, labels.astype(np.int32)
+    return labels.astype(np.int32)
+
 
+def compacted(examples: DataFrame, topology: Topology) -> DataFrame:
+    """Make ``data`` binary before it is shuffled: a byte per value if that loses nothing, as with grey values."""
 
-def _compact(rows: np.ndarray) -> np.ndarray:
-    """The rows as bytes if that loses nothing, as with ordinary grey values; otherwise as floating-point numbers."""
-    with np.errstate(invalid="ignore"):
-        as_bytes = rows.astype(np.uint8)
-    return as_bytes if np.array_equal(as_bytes, rows) else rows.astype(np.promote_types(rows.dtype, np.float32))
+    def compact(data: pa.Array) -> pa.Array:
+        rows = _checked_rows(data, topology)
+        with np.errstate(invalid="ignore"):
+            small = rows.astype(np.uint8)
+        exact = small if np.array_equal(small, rows) else rows.astype(np.promote_types(rows.dtype, np.float32))
+        return pa.array([row.tobytes() for row in exact], pa.binary())
+
+    return examples.withColumn("data", F.arrow_udf(compact, "binary")("data"))
+
+
+def _joined(rows: list[bytes], width: int) -> bytes:
+    """Compacted rows as one matrix, of the widest type among them."""
+    widest = TYPE_OF_SIZE[max(map(len, rows)) // width]
+    if widest is np.uint8:
+        return b"".join(rows)
+    return np.array([np.frombuffer(row, TYPE_OF_SIZE[len(row) // width]) for row in rows], widest).tobytes()
 
 
 def pack(placed: DataFrame, topology: Topology) -> DataFrame:
-    """Pack (interval, worker, rank, data, label) rows in their present order.
+    """Pack compacted (interval, worker, rank, data, label) rows in their present order.
 
-    A block holds consecutive rows of one worker in one interval, and carries the rank of its first.
+    A block holds consecutive rows of one worker in one interval and, if there is such a column, one ``segment``. It
+    carries the rank of its first.
     """
+    place = placed.drop("data", "label")
+    names = place.columns
 
     def pack_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in filter(len, batches):
-            rows, labels = checked_examples(batch, topology)
-            differences = np.diff(batch["interval"].to_numpy()) | np.diff(batch["worker"].to_numpy())
+            rows, labels = batch["data"].to_pylist(), _checked_labels(batch["label"], topology)
+            differences = np.diff([batch[name].to_numpy() for name in names if name != "rank"]).any(axis=0)
             changes = [0, *np.flatnonzero(differences) + 1, len(rows)]
             starts = [start for first, last in pairwise(changes) for start in range(first, last, BLOCK_ROWS)]
-            packed = batch.select(PLACE).take(starts)
-            for name, values in (("labels", labels), ("rows", _compact(rows))):
-                packed = packed.append_column(name, pa.array([part.tobytes() for part in np.split(values, starts[1:])]))
-            yield packed
+            parts = [slice(*bounds) for bounds in pairwise([*starts, len(rows)])]
+            packed = batch.select(names).take(starts)
+            packed = packed.append_column("labels", pa.array([labels[part].tobytes() for part in parts]))
+            yield packed.append_column("rows", pa.array([_joined(rows[part], topology.n_inputs) for part in parts]))
+
+    return placed.mapInArrow(pack_partition, place.schema.toNullable().add("labels", "binary").add("rows", "binary"))
+
 
-    blocks = placed.select(*PLACE, "data", "label").mapInArrow(pack_partition, BLOCKS)
+def for_caching(blocks: DataFrame) -> DataFrame:
     return blocks.withColumn("interval", F.col("interval").cast(INTERVAL_TYPE))
 
 

@@ -22,7 +22,7 @@ from glyphmill.network.adam import LEARNING_RATE
 from glyphmill.operators.scoring import predict
 from glyphmill.sources.models import load_model, load_settings, save_model
 from glyphmill.training.schedules import BATCH_SIZE
-from glyphmill.training.trainer import Recipe, fit_guarded, mini_batch_schedule
+from glyphmill.training.trainer import Recipe, fit, mini_batch_schedule
 
 
 class _Columns(HasFeaturesCol, HasPredictionCol, HasProbabilityCol):
@@ -39,8 +39,10 @@ class NetworkClassifier(Estimator, _Columns, HasLabelCol, HasSeed, DefaultParams
     epochs = Param(Params._dummy(), "epochs", "passes over the examples", TypeConverters.toInt)
     batchSize = Param(Params._dummy(), "batchSize", "examples per Adam step", TypeConverters.toInt)
     learningRate = Param(Params._dummy(), "learningRate", "Adam's step size", TypeConverters.toFloat)
-    workers = Param(Params._dummy(), "workers", "parallel shares; unset: by data and cluster", TypeConverters.toInt)
+    workers = Param(Params._dummy(), "workers", "parallel shares; unset: one per core", TypeConverters.toInt)
     syncEvery = Param(Params._dummy(), "syncEvery", "batches between exchanges; unset: by need", TypeConverters.toInt)
+    precision = Param(Params._dummy(), "precision", "float32 or float64", TypeConverters.toString)
+    temperature = Param(Params._dummy(), "temperature", "divides the logits in the loss", TypeConverters.toFloat)
 
     def __init__(self, **params: object) -> None:
         super().__init__()
@@ -52,6 +54,8 @@ class NetworkClassifier(Estimator, _Columns, HasLabelCol, HasSeed, DefaultParams
             learningRate=LEARNING_RATE,
             workers=None,
             syncEvery=None,
+            precision=Recipe.precision,
+            temperature=Recipe.temperature,
             seed=0,
         )
         self._set(**params)
@@ -65,7 +69,8 @@ class NetworkClassifier(Estimator, _Columns, HasLabelCol, HasSeed, DefaultParams
         )
         schedule = mini_batch_schedule(value("batchSize"), value("workers"), value("syncEvery"))
         start = Network.random(Topology.from_json(value("topology")), self.getSeed())
-        state = fit_guarded(examples, start, Recipe(schedule, value("epochs"), value("learningRate")))
+        recipe = Recipe(schedule, value("epochs"), value("learningRate"), value("precision"), value("temperature"))
+        state = fit(examples, start, recipe)
         model = NetworkClassifierModel(state.model, state.settings, state.history(dataset.sparkSession))
         return self._copyValues(model)
 

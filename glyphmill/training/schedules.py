@@ -24,17 +24,15 @@ from glyphmill.network.kernels import backpropagate
 from glyphmill.training.blocks import in_batches, unpack
 from glyphmill.training.exchange import Vectors, sum_over_tasks
 from glyphmill.training.gradients import summed_gradient
-from glyphmill.training.shares import CACHED_ROWS_PER_WORKER, Layout, Shares, dealt_in_key_order, dealt_where_they_lie
+from glyphmill.training.shares import Layout, Shares, dealt_in_key_order, dealt_where_they_lie
 from glyphmill.training.state import TrainingState
 
 BATCH_SIZE = 32
-# Unless a worker count is given, a worker is added only if it gets this many rows between two exchanges. With
-# fewer, sending its gradient or its model would cost more than its share of the arithmetic saves.
-MIN_ROWS_PER_GRADIENT = 256
-MIN_ROWS_PER_MODEL = 1024
 
 
 class Schedule(ABC):
+    workers: int | None = None
+
     def __post_init__(self) -> None:
         for name, value in asdict(self).items():
             if value is not None and value < 1:
@@ -43,17 +41,17 @@ class Schedule(ABC):
     def deal(
         self, examples: DataFrame, topology: Topology, workers: int | None = None
     ) -> AbstractContextManager[Shares]:
-        """Deal the examples out. A resumed training passes the ``workers`` that it began with."""
+        """Deal the examples out. A resumed training passes the ``workers`` that it began with.
+
+        Unless a count is given, there is a worker for every core, and at least two, however many examples there are.
+        """
+        count = workers or self.workers or max(2, examples.sparkSession.sparkContext.defaultParallelism)
 
         def layout_for(n_rows: int) -> Layout:
-            count = workers or self.worker_count(n_rows, examples.sparkSession.sparkContext.defaultParallelism)
             return Layout(n_rows, count, Fraction(self.interval_size(max(n_rows, 1), count)))
 
         return dealt_in_key_order(examples, topology, layout_for)
 
-    def worker_count(self, n_rows: int, cores: int) -> int:
-        return cores
-
     def interval_size(self, n_rows: int, workers: int) -> int | Fraction:
         """The fewest examples that all workers together process between two exchanges."""
         return n_rows
@@ -103,9 +101,6 @@ class Synchronous(GradientSchedule):
     batch_size: int = BATCH_SIZE
     workers: int = 2
 
-    def worker_count(self, n_rows: int, cores: int) -> int:
-        return self.workers
-
     def interval_size(self, n_rows: int, workers: int) -> int:
         return self.batch_size
 
@@ -117,10 +112,6 @@ class LargeBatches(GradientSchedule):
     batches_per_epoch: int = 8
     workers: int | None = None
 
-    def worker_count(self, n_rows: int, cores: int) -> int:
-        worthwhile = min(cores, n_rows // (self.batches_per_epoch * MIN_ROWS_PER_GRADIENT))
-        return self.workers or max(2, worthwhile, ceil(n_rows / CACHED_ROWS_PER_WORKER))
-
     def interval_size(self, n_rows: int, workers: int) -> Fraction:
         return Fraction(n_rows, self.batches_per_epoch)
 
@@ -151,9 +142,6 @@ class Averaged(Schedule):
     average_every: int | None = 32_768
     warm_up_from: int | None = 512
 
-    def worker_count(self, n_rows: int, cores: int) -> int:
-        return self.workers or max(2, min(cores, n_rows // MIN_ROWS_PER_MODEL))
-
     def interval_size(self, n_rows: int, workers: int) -> int:
         return self.average_every // self._longest_span() * workers if self.average_every else n_rows
 

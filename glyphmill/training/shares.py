@@ -6,21 +6,26 @@ from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 from fractions import Fraction
+from functools import partial
+from itertools import product
 from math import ceil
 
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyarrow.fs import FileSelector
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from glyphmill.functions.scalars import quotient
 from glyphmill.network import Topology
 from glyphmill.operators.batching import rank_by_key
-from glyphmill.sources.folders import scratch_folder
+from glyphmill.sources.folders import qualified, scratch_folder, task_file_system
 from glyphmill.sources.tables import wide_row_options
-from glyphmill.training.blocks import BLOCK_ROWS, pack, within
+from glyphmill.training.blocks import BLOCK_ROWS, compacted, for_caching, pack, within
 
-# Finding an interval in a cached share means scanning that share. So shares longer than this (50 MB of digits)
-# are written to the shared folder in segments, and only one segment is cached at a time.
+# No task sorts or caches more of a share than this (50 MB of digits). Longer shares are written to the shared folder
+# in segments of this length, all in parallel, and each worker streams its own from there.
 CACHED_ROWS_PER_WORKER = 65_536
 
 
@@ -36,12 +41,11 @@ class Layout:
     def n_intervals(self) -> int:
         return (self.n_rows - 1) // self.interval_size + 1 if self.n_rows else 0
 
-    @property
-    def intervals_per_segment(self) -> int:
-        return max(1, self.workers * CACHED_ROWS_PER_WORKER // self.interval_size)
+    def ranks_in(self, span: range) -> range:
+        return range(ceil(span.start * self.interval_size), min(ceil(span.stop * self.interval_size), self.n_rows))
 
     def rows_in(self, span: range) -> int:
-        return min(ceil(span.stop * self.interval_size), self.n_rows) - ceil(span.start * self.interval_size)
+        return len(self.ranks_in(span))
 
 
 @contextmanager
@@ -53,53 +57,56 @@ def cached(df: DataFrame) -> Iterator[DataFrame]:
         yield df
 
 
+@dataclass(frozen=True)
 class Shares:
-    """Packed examples, all cached, with one partition per worker."""
+    """Packed examples. ``blocks_in`` gives those of a span of intervals, in order, with one partition per worker."""
 
-    def __init__(self, layout: Layout, blocks: DataFrame) -> None:
-        self.layout, self._blocks = layout, blocks
+    layout: Layout
+    blocks_in: Callable[[range], DataFrame]
 
     def spans(self, start: int, stop: int, next_length: Callable[[], int]) -> Iterator[tuple[range, DataFrame]]:
         """Cut these intervals into consecutive spans of up to ``next_length()``, and yield those that have rows."""
         while start < stop:
             span = range(start, min(stop, start + next_length()))
             if self.layout.rows_in(span):
-                yield span, within(self._blocks, span)
+                yield span, self.blocks_in(span)
             start = span.stop
 
 
-class SegmentedShares(Shares):
-    """Packed examples in a table partitioned by segment, a run of intervals. Each pass caches the segments in turn."""
-
-    def spans(self, start: int, stop: int, next_length: Callable[[], int]) -> Iterator[tuple[range, DataFrame]]:
-        layout = self.layout
-        while start < stop:
-            segment = start // layout.intervals_per_segment
-            segment_stop = min(stop, (segment + 1) * layout.intervals_per_segment)
-            with cached(_by_worker(self._blocks.where(F.col("segment") == segment), layout)) as blocks:
-                yield from Shares(layout, blocks).spans(start, segment_stop, next_length)
-            start = segment_stop
+def _store_in_segments(placed: DataFrame, topology: Topology, segment_ranks: int, path: str) -> None:
+    segmented = placed.withColumn("segment", quotient(F.col("rank"), segment_ranks))
+    folder = ["worker", "segment"]
+    blocks = pack(segmented.repartition(*folder).sortWithinPartitions(*folder, "rank"), topology)
+    # A partitioned write sorts by folder unless it is told that the rows are in such an order.
+    writer = blocks.sortWithinPartitions(*folder, "rank").write.partitionBy(*folder)
+    writer.options(**wide_row_options(BLOCK_ROWS * topology.n_inputs)).parquet(path)
 
 
-def _by_worker(rows: DataFrame, layout: Layout) -> DataFrame:
-    return rows.repartitionById(layout.workers, "worker").sortWithinPartitions("rank")
+def _stored_blocks(spark: SparkSession, layout: Layout, segment_ranks: int, uri: str, span: range) -> DataFrame:
+    """A scan would split and reorder the files, and need a shuffle to undo that. So each worker opens its own."""
+    ranks = layout.ranks_in(span)
+    segments = range(ranks[0] // segment_ranks, ranks[-1] // segment_ranks + 1)
+    wanted = {"columns": ["labels", "rows"], "filters": [("interval", ">=", span.start), ("interval", "<", span.stop)]}
 
+    def stream(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        files, path = task_file_system(uri)
+        for worker, segment in product([worker for batch in batches for worker in batch["worker"]], segments):
+            found = files.get_file_info(FileSelector(f"{path}/worker={worker}/segment={segment}", allow_not_found=True))
+            for name in sorted(file.path for file in found if file.extension == "parquet"):
+                for blocks in pq.read_table(name, filesystem=files, partitioning=None, **wanted).to_batches():
+                    yield blocks.append_column("worker", pa.repeat(worker, len(blocks)))
 
-def _stored_in_segments(placed: DataFrame, layout: Layout, topology: Topology, path: str) -> DataFrame:
-    segment = quotient(F.col("interval"), layout.intervals_per_segment)
-    gathered = placed.repartition(segment, "worker").sortWithinPartitions(segment, "worker", "rank")
-    blocks = pack(gathered, topology).withColumn("segment", segment)
-    writer = blocks.write.options(**wide_row_options(BLOCK_ROWS * topology.n_inputs))
-    writer.partitionBy("segment").parquet(path)
-    return placed.sparkSession.read.schema(blocks.schema).parquet(path)
+    workers = spark.range(layout.workers, numPartitions=layout.workers).select(F.col("id").cast("int").alias("worker"))
+    return workers.mapInArrow(stream, "labels binary, rows binary, worker int")
 
 
 @contextmanager
 def dealt_in_key_order(
     examples: DataFrame, topology: Topology, layout_for: Callable[[int], Layout]
 ) -> Iterator[Shares]:
-    """Rank the examples, ask ``layout_for`` how to deal that many, and deal them."""
-    ranked, n_rows = rank_by_key(examples.select("image_id", "data", "label"))
+    """Rank the examples, ask ``layout_for`` how to deal that many, and deal them. Their number changes no result."""
+    spark = examples.sparkSession
+    ranked, n_rows = rank_by_key(compacted(examples.select("image_id", "data", "label"), topology))
     layout, rank = layout_for(n_rows), F.col("rank")
     placed = ranked.drop("image_id").withColumns(
         {
@@ -107,19 +114,22 @@ def dealt_in_key_order(
             "worker": (rank % layout.workers).cast("int"),
         }
     )
-    if layout.n_intervals <= layout.intervals_per_segment:
-        with cached(pack(_by_worker(placed, layout), topology)) as blocks:
-            yield Shares(layout, blocks)
+    segment_ranks = layout.workers * CACHED_ROWS_PER_WORKER
+    if n_rows <= segment_ranks:
+        by_worker = placed.repartitionById(layout.workers, "worker").sortWithinPartitions("rank")
+        with cached(for_caching(pack(by_worker, topology))) as blocks:
+            yield Shares(layout, partial(within, blocks))
     else:
-        with scratch_folder(examples.sparkSession, "segments") as path:
-            yield SegmentedShares(layout, _stored_in_segments(placed, layout, topology, path))
+        with scratch_folder(spark, "segments") as path:
+            _store_in_segments(placed, topology, segment_ranks, path)
+            yield Shares(layout, partial(_stored_blocks, spark, layout, segment_ranks, qualified(spark, path)))
 
 
 @contextmanager
 def dealt_where_they_lie(examples: DataFrame, topology: Topology) -> Iterator[Shares]:
     """Make every partition a worker and the whole table one interval, which needs neither keys nor a shuffle."""
-    zero = F.lit(0).cast("bigint")
-    placed = examples.withColumns({"interval": zero, "worker": F.spark_partition_id(), "rank": zero})
-    with cached(pack(placed, topology)) as blocks:
+    places = {"interval": F.lit(0).cast("bigint"), "worker": F.spark_partition_id()}
+    placed = compacted(examples.select("data", "label"), topology).withColumns(places)
+    with cached(for_caching(pack(placed, topology))) as blocks:
         n_rows, last_worker = blocks.agg(F.sum(quotient(F.length("labels"), 4)), F.max("worker")).first()
-        yield Shares(Layout(n_rows or 0, (last_worker or 0) + 1, Fraction(n_rows or 1)), blocks)
+        yield Shares(Layout(n_rows or 0, (last_worker or 0) + 1, Fraction(n_rows or 1)), partial(within, blocks))

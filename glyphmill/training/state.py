@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from glyphmill.functions.inference import require_broadcastable
 from glyphmill.network import Network, Topology
 from glyphmill.operators.history import summarise_reports
+from glyphmill.sources.folders import new_folder
 from glyphmill.sources.versions import Versions
 from glyphmill.training.exchange import from_pieces, to_pieces
 from glyphmill.training.shares import Layout
@@ -25,6 +26,8 @@ ALL = -1
 REPORT_COLUMNS = ["run_no", "epoch", "interval", "step", "worker", "n", "loss_sum", "n_correct"]
 REPORTS = "run_no int, epoch int, interval bigint, step bigint, worker int, n bigint, loss_sum double, n_correct bigint"
 SAVED_STATE = "name string, piece int, sender int, dtype string, content binary, position string"
+POSITION = ("step", "epoch", "interval", "run_no", "n_trained", "loss_sum", "settings", "history_path", "n_pieces")
+MAX_HELD_TALLIES = 4096
 
 
 class Stretch(NamedTuple):
@@ -39,7 +42,11 @@ class Stretch(NamedTuple):
 
 @dataclass
 class TrainingState:
-    """Weights, optimiser state, position and history. ``epoch`` and ``interval`` say what comes next."""
+    """Weights, optimiser state, position and history. ``epoch`` and ``interval`` say what comes next.
+
+    ``loss_sum`` covers the epoch last trained in. The history is ``n_pieces`` tables under ``history_path``, followed
+    by the ``tallies`` still in memory.
+    """
 
     network: Network
     moments: np.ndarray
@@ -48,9 +55,12 @@ class TrainingState:
     interval: int = 0
     run_no: int = 1
     n_trained: int = 0
+    loss_sum: float = 0.0
     layout: Layout | None = None
     settings: dict = field(default_factory=dict)
     tallies: dict[Stretch, np.ndarray] = field(default_factory=dict)
+    history_path: str | None = None
+    n_pieces: int = 0
 
     @classmethod
     def start(cls, network: Network, precision: str) -> TrainingState:
@@ -75,12 +85,24 @@ class TrainingState:
     def _record(self, stretch: Stretch, tally: np.ndarray) -> None:
         self.tallies[stretch] = self.tallies.get(stretch, 0) + tally
         self.n_trained += int(tally[0])
+        self.loss_sum += float(tally[1])
+
+    def shed_tallies(self, spark: SparkSession) -> None:
+        """Move the tallies to storage once they are many, so that memory does not grow with the number of steps."""
+        if len(self.tallies) >= MAX_HELD_TALLIES:
+            self.history_path = self.history_path or new_folder(spark, "history")
+            self._pieces(spark).stage(self._held(spark).coalesce(1), self.n_pieces)
+            self.n_pieces += 1
+            self.tallies.clear()
 
-    def loss_sum(self, epoch: int) -> float:
-        return float(sum(tally[1] for stretch, tally in self.tallies.items() if stretch.epoch == epoch))
+    def _pieces(self, spark: SparkSession) -> Versions:
+        return Versions(spark, self.history_path, REPORTS)
+
+    def _held(self, spark: SparkSession) -> DataFrame:
+        return spark.createDataFrame(pa.table(list(self.reports().T), names=REPORT_COLUMNS), REPORTS)
 
     def reports(self) -> np.ndarray:
-        """The tallies as a matrix with the REPORT_COLUMNS."""
+        """The tallies in memory as a matrix with the REPORT_COLUMNS."""
         rows = [[*stretch, *tally] for stretch, tally in self.tallies.items()]
         return np.array(rows, np.float64).reshape(-1, len(REPORT_COLUMNS))
 
@@ -89,7 +111,9 @@ class TrainingState:
 
         Each batch is measured before its own update.
         """
-        reports = spark.createDataFrame(pa.table(list(self.reports().T), names=REPORT_COLUMNS), REPORTS)
+        reports = self._held(spark)
+        if self.n_pieces:
+            reports = reports.unionByName(self._pieces(spark).read(list(range(self.n_pieces))).drop("version"))
         return summarise_reports(reports, by).drop("n_bad_loss")
 
 
@@ -99,17 +123,14 @@ class StateStore:
     def __init__(self, spark: SparkSession, path: str, every_seconds: float = 0.0) -> None:
         self.spark, self.every_seconds = spark, every_seconds
         self.versions = Versions(spark, path, SAVED_STATE)
-
-    def inner(self, name: str) -> StateStore:
-        """A separate store inside this one's folder."""
-        return StateStore(self.spark, f"{self.versions.path}/{name}", self.every_seconds)
+        self.history_path = f"{path}/history"
 
     def save(self, state: TrainingState, number: int | None = None) -> None:
         layout = state.layout
         position = {
             "topology": state.network.topology.to_json(),
             "layout": layout and [layout.n_rows, layout.workers, str(layout.interval_size)],
-            **{name: getattr(state, name) for name in ("step", "epoch", "interval", "run_no", "n_trained", "settings")},
+            **{name: getattr(state, name) for name in POSITION},
         }
         vectors = {"weights": state.network.weights, "moments": state.moments, "reports": state.reports()}
         pieces = self.spark.createDataFrame(to_pieces(vectors))

@@ -23,17 +23,14 @@ from glyphmill.training.state import StateStore, TrainingState
 
 log = logging.getLogger(__name__)
 
-# A network that gets a smaller share of its own training examples right is taken to have collapsed.
-MIN_TRAINING_ACCURACY = 0.92
-# The range of grey values. Dividing the logits by it makes them as small as pixels from 0 to 1 would.
-RESCUE_TEMPERATURE = 255.0
-
 
 @dataclass(frozen=True)
 class Recipe:
     """Minimise cross-entropy with Adam, in 'float32' or 'float64', under a schedule.
 
-    The loss sees the logits divided by ``temperature``. A high one tames the huge logits of an untrained network.
+    The loss sees the logits divided by ``temperature``. On unscaled pixels an untrained network's logits are in the
+    hundreds, and with a few per cent of wrong labels Adam shrinks them by switching hidden units off for good. For
+    such data choose 255, the range of grey values. Nothing ever changes a recipe by itself.
     """
 
     schedule: Schedule = field(default_factory=Averaged)
@@ -57,7 +54,9 @@ def _exchange(state: TrainingState, blocks: DataFrame, n_rows: int, recipe: Reci
     if state.n_trained != n_expected:
         raise RuntimeError("the examples changed while the network was being trained on them")
     if not np.isfinite(state.network.weights).all():
-        raise FloatingPointError(f"training diverged in epoch {state.epoch}, by step {state.step}")
+        advice = "; very large pixel values need precision='float64'" if recipe.precision == "float32" else ""
+        raise FloatingPointError(f"training diverged in epoch {state.epoch}, by step {state.step}{advice}")
+    state.shed_tallies(blocks.sparkSession)
 
 
 def train_exchanges(state: TrainingState, shares: Shares, recipe: Recipe) -> Iterator[TrainingState]:
@@ -66,13 +65,14 @@ def train_exchanges(state: TrainingState, shares: Shares, recipe: Recipe) -> Ite
     state.settings = recipe.settings()
     next_length = partial(recipe.schedule.span_length, state)
     while state.epoch <= recipe.epochs:
-        with closing(shares.spans(state.interval, layout.n_intervals, next_length)) as spans:
-            for span, blocks in spans:
-                state.interval = span.start
-                _exchange(state, blocks, layout.rows_in(span), recipe)
-                if span.stop < layout.n_intervals:
-                    state.interval = span.stop
-                    yield state
+        if state.interval == 0:
+            state.loss_sum = 0.0
+        for span, blocks in shares.spans(state.interval, layout.n_intervals, next_length):
+            state.interval = span.start
+            _exchange(state, blocks, layout.rows_in(span), recipe)
+            if span.stop < layout.n_intervals:
+                state.interval = span.stop
+                yield state
         log.info("epoch %d of %d finished after step %d", state.epoch, recipe.epochs, state.step)
         state.epoch, state.interval = state.epoch + 1, 0
         yield state
@@ -110,6 +110,8 @@ def fit(
     state = _resumed(store, recipe) or TrainingState.start(network, recipe.precision)
     if state.epoch > recipe.epochs:
         return state
+    if store:
+        state.history_path = store.history_path
     saved_layout = state.layout
     workers = saved_layout.workers if saved_layout else None
     with recipe.schedule.deal(examples, state.network.topology, workers) as shares:
@@ -137,30 +139,6 @@ def count_correct(examples: DataFrame, network: Network) -> tuple[int, int]:
     return counts.n, counts.n_correct
 
 
-def fit_guarded(
-    examples: DataFrame,
-    network: Network,
-    recipe: Recipe,
-    store: StateStore | None = None,
-    min_accuracy: float = MIN_TRAINING_ACCURACY,
-) -> TrainingState:
-    """``fit``, and if the result falls short on the training examples themselves, fit again at a high temperature.
-
-    On unscaled pixels an untrained network's logits are in the hundreds. A few per cent of wrong labels then make
-    Adam shrink them by switching the hidden units off for good. The better of the two results is returned, and its
-    ``settings`` tell which it is. A ``min_accuracy`` of 0 turns the check off.
-    """
-    plain = fit(examples, network, recipe, store)
-    if not min_accuracy or recipe.temperature >= RESCUE_TEMPERATURE:
-        return plain
-    n, n_correct = count_correct(examples, plain.model)
-    if n_correct >= min_accuracy * n:
-        return plain
-    log.warning("only %d of %d training examples are right; training again at a high temperature", n_correct, n)
-    tempered = fit(examples, network, replace(recipe, temperature=RESCUE_TEMPERATURE), store and store.inner("rescue"))
-    return tempered if count_correct(examples, tempered.model)[1] > n_correct else plain
-
-
 def mini_batch_schedule(batch_size: int, workers: int | None, sync_every: int | None) -> Schedule:
     """Exchange gradients after every batch (``sync_every`` 1), or average models after so many (None: by need)."""
     if sync_every == 1:
@@ -178,10 +156,11 @@ def fit_classifier(
     workers: int | None = None,
     sync_every: int | None = None,
     seed: int = 0,
+    precision: str = Recipe.precision,
 ) -> TrainingState:
     """Train a network, by default the standard one, from seeded random weights."""
-    recipe = Recipe(mini_batch_schedule(batch_size, workers, sync_every), epochs)
-    return fit_guarded(examples, Network.random(topology or standard_topology(), seed), recipe)
+    recipe = Recipe(mini_batch_schedule(batch_size, workers, sync_every), epochs, precision=precision)
+    return fit(examples, Network.random(topology or standard_topology(), seed), recipe)
 
 
 def fit_last_layer(examples: DataFrame, network: Network, recipe: Recipe) -> Network:

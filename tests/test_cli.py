@@ -52,6 +52,7 @@ def test_score_days(run):
     first = dict(run(line + " --before 2025-04-01"))
     both = dict(run(line))
     assert both[1] == first[1] and both[2] > 0
+    assert dict(run(line + " --closed")) == {**both, 3: 1}
 
 
 def test_evaluate_and_query_agree(run, spark, out):

@@ -13,7 +13,7 @@ from pyspark.errors import StreamingQueryException
 from glyphmill.plans import streams
 from glyphmill.plans.inputs import Inputs
 from glyphmill.sources import versions
-from glyphmill.sources.models import load_model
+from glyphmill.sources.models import ModelRegistry, load_model
 from glyphmill.streaming import Pace
 from glyphmill.streaming.files import await_all, thin_copies
 from glyphmill.streaming.scoring import LatestModelPredictions
@@ -57,7 +57,6 @@ def stop_at_marker(patch, after):
     "query",
     [
         streams.stream_ingest_images,
-        streams.stream_score_latest_model,
         streams.stream_class_counts,
         streams.stream_accuracy,
         streams.stream_training_progress,
@@ -74,15 +73,16 @@ def test_stream_survives_stops_on_either_side_of_its_commit(spark, odd_dir, inbo
     assert_same_table(result.toArrow(), query(spark, odd_dir).toArrow())
 
 
-def test_each_prediction_is_appended_once_across_restarts(spark, odd_dir, inbox, out):
+@pytest.mark.parametrize("query", [streams.stream_score_images, streams.stream_score_latest_model])
+def test_each_prediction_is_appended_once_across_restarts(spark, odd_dir, inbox, out, query):
     settings_before = spark.conf.getAll
     for part in range(PARTS):
         deliver(odd_dir, inbox, part)
-        result = streams.stream_score_images(spark, inbox, out)
+        result = query(spark, inbox, out)
         # Without its commit entry, the last batch is run again by the next start.
-        for entry in Path(out, "checkpoint", "commits").glob(f"*{part}*"):
+        for entry in Path(out).glob(f"*checkpoint/commits/*{part}*"):
             entry.unlink()
-    assert_same_table(result.toArrow(), streams.stream_score_images(spark, odd_dir).toArrow())
+    assert_same_table(result.toArrow(), query(spark, odd_dir).toArrow())
     assert spark.conf.getAll == settings_before
 
 
@@ -103,17 +103,21 @@ def test_training_neither_skips_nor_relearns_rows_after_a_stop(spark, odd_dir, i
     assert np.array_equal(load_model(spark, stopped.model_path).weights, straight.state().network.weights)
 
 
-def test_a_newly_saved_model_takes_over_without_a_restart(spark, small_dir, inbox, out):
+def test_a_newly_saved_model_takes_over_without_a_restart(spark, small_dir, inbox, out, monkeypatch):
+    loads, load_all = [], ModelRegistry.load_all
+    monkeypatch.setattr(ModelRegistry, "load_all", lambda *arguments: loads.append(1) or load_all(*arguments))
     saved = read_arrow(inbox, "saved_models")
     scans = read_arrow(small_dir, "raw_images")
     is_next = pc.field("model_name") == "digits_next"
     is_early_scan = pc.field("received_at") < saved.filter(is_next)["saved_at"][0]
     pq.write_table(saved.filter(~is_next), f"{inbox}/saved_models.parquet")
-    pq.write_table(scans.filter(is_early_scan), f"{inbox}/raw_images.parquet/0.parquet")
+    for name in ("0", "0-again"):
+        pq.write_table(scans.filter(is_early_scan), f"{inbox}/raw_images.parquet/{name}.parquet")
 
     table = LatestModelPredictions(spark, out)
     names = ["digits_early", "digits_live", "digits_next"]
-    query = table.follow(f"{inbox}/raw_images.parquet", inbox, names, pace=Pace(every="1 second"))
+    query = table.follow(f"{inbox}/raw_images.parquet", inbox, names, pace=Pace(1, "1 second"))
+    publishing = table.publish(Pace(every="1 second"))
     try:
         query.processAllAvailable()
         pq.write_table(saved, f"{inbox}/saved_models.parquet")
@@ -121,12 +125,24 @@ def test_a_newly_saved_model_takes_over_without_a_restart(spark, small_dir, inbo
         Path(inbox, "arriving").rename(f"{inbox}/raw_images.parquet/1.parquet")
         time.sleep(1)
         query.processAllAvailable()
+        time.sleep(1)
+        publishing.processAllAvailable()
     finally:
         query.stop()
+        publishing.stop()
+    assert len(loads) == 2
     expected = streams.stream_score_latest_model(spark, small_dir)
     assert_same_table(table.read().drop("prediction").toArrow(), expected.toArrow())
 
 
+def test_accuracy_does_not_depend_on_how_scattered_the_ids_are(spark, small_dir, inbox):
+    for name in ("raw_labels", "past_predictions"):
+        table = read_arrow(small_dir, name)
+        scattered = table.set_column(0, "image_id", pc.multiply_checked(table["image_id"], 1009))
+        pq.write_table(scattered, f"{inbox}/{name}.parquet/0.parquet")
+    assert_same_table(*(streams.stream_accuracy(spark, folder).toArrow() for folder in (inbox, small_dir)))
+
+
 def test_copies_are_thinned_before_the_shuffle(spark):
     rows = spark.range(9000, numPartitions=3).selectExpr("if(id % 3 = 0, -1, id) AS key")
     thinned = thin_copies(rows, ["key"]).toArrow()["key"].to_numpy()

@@ -25,7 +25,6 @@ from glyphmill.training import (
     exchange,
     fit,
     fit_classifier,
-    fit_guarded,
     schedules,
     selection,
     shares,
@@ -219,13 +218,30 @@ def test_concurrent_trials_can_share_segmented_examples(examples, monkeypatch):
     assert np.array_equal(segmented.network.weights, in_one_piece.network.weights)
 
 
-def test_a_finished_rescue_is_not_trained_again(spark, examples, out):
-    recipe = Recipe(Averaged(8), epochs=1)
-    first = fit_guarded(examples, START, recipe, StateStore(spark, out), min_accuracy=1.0)
-    assert StateStore(spark, out).inner("rescue").load().settings["temperature"] == 255
-    stored = files_under(out)
-    again = fit_guarded(examples, START, recipe, StateStore(spark, out), min_accuracy=1.0)
-    assert np.array_equal(again.model.weights, first.model.weights) and files_under(out) == stored
+def test_the_number_of_rows_chooses_neither_the_workers_nor_the_weights(spark, examples, monkeypatch):
+    recipe = Recipe(Averaged(2), epochs=2)
+    few, many = (fit(rows, START, recipe) for rows in (examples.where("image_id < 0"), examples))
+    assert few.layout.workers == many.layout.workers == max(2, spark.sparkContext.defaultParallelism)
+    monkeypatch.setattr(shares, "CACHED_ROWS_PER_WORKER", 3)
+    assert np.array_equal(fit(examples, START, recipe).network.weights, many.network.weights)
+
+
+def test_a_long_history_goes_to_storage_in_pieces_and_survives_a_stop(spark, examples, out, monkeypatch):
+    recipe = exact(Synchronous(10))
+    in_memory = fit(examples, START, recipe)
+    monkeypatch.setattr("glyphmill.training.state.MAX_HELD_TALLIES", 3)
+    fit(examples, START, recipe, StateStore(spark, out, every_seconds=3600), max_exchanges=4)
+    stored = fit(examples, START, recipe, StateStore(spark, out, every_seconds=3600))
+    assert (stored.n_pieces, len(stored.tallies), stored.loss_sum) == (2, 1, in_memory.loss_sum)
+    assert_same_table(*(state.history(spark, ("step",)).toArrow() for state in (stored, in_memory)))
+
+
+def test_huge_values_ask_for_double_precision_and_train_in_it(spark):
+    data = F.array_repeat(F.lit(3e38).cast("float"), 784)
+    huge = spark.range(2).select(F.col("id").alias("image_id"), data.alias("data"), F.lit(1).alias("label"))
+    with pytest.raises(FloatingPointError, match="precision='float64'"):
+        fit_classifier(huge, epochs=1, workers=2)
+    assert fit_classifier(huge, epochs=1, workers=2, precision="float64").n_trained == 2
 
 
 def test_a_folds_labels_never_influence_its_own_predictions(examples):

@@ -81,7 +81,9 @@ def test_resume_training(spark, exact_dir, out):
     assert files_under(f"{out}/state") == finished
 
 
-def test_fit_epoch_averaged(spark, exact_dir, out):
+@pytest.mark.parametrize("cached_rows", [65_536, 4])
+def test_fit_epoch_averaged(spark, exact_dir, out, monkeypatch, cached_rows):
+    monkeypatch.setattr("glyphmill.training.shares.CACHED_ROWS_PER_WORKER", cached_rows)
     shared = brute.Learner(brute.model(exact_dir, "digits_early"))
     x, y = brute.training_arrays(exact_dir)
     shares = [np.arange(len(y))[worker::16] for worker in range(min(16, len(y)))]
@@ -131,17 +133,37 @@ def test_train_classifier(spark, sample_dir, out):
     assert settings["workers"] >= 2 and sum(settings["set_aside"].values()) == n_delivered - n_trained
 
 
-def test_training_that_wrong_labels_make_collapse_is_rescued(spark, sample_dir, tmp_path, out):
+def test_wrong_labels_change_no_setting_and_a_high_temperature_copes_with_them(spark, sample_dir, tmp_path, out):
     # One label in twelve is replaced by a digit that is made up for the test.
     labels = read_arrow(sample_dir, "raw_labels")
     noisy = [row // 12 % 10 if row % 12 == 0 else label for row, label in enumerate(labels["label"].to_pylist())]
     pq.write_table(labels.set_column(1, "label", pa.array(noisy, pa.int32())), tmp_path / "labels.parquet")
+    paths = f"{sample_dir}/raw_images.parquet", str(tmp_path / "labels.parquet"), out
 
-    model_path = train_classifier(spark, f"{sample_dir}/raw_images.parquet", str(tmp_path / "labels.parquet"), out)
+    assert load_settings(spark, train_classifier(spark, *paths, epochs=2))["temperature"] == 1
+    model_path = train_classifier(spark, *paths, workers=2, temperature=255)
     assert load_settings(spark, model_path)["temperature"] == 255
     assert accuracy_of(load_model(spark, model_path).tensors, sample_dir, delivered(sample_dir, "test")) >= 0.9
 
 
+@pytest.mark.parametrize(
+    ("query", "chosen"),
+    [
+        (training.train_classifier, {"epochs": 1, "seed": 4}),
+        (training.train_and_test, {"epochs": 1, "seed": 4}),
+        (training.fine_tune_classifier, {"epochs": 1}),
+        (training.fit_classifier, {"epochs": 1, "precision": "float64"}),
+        (training.fit_early_stopping, {"precision": "float64"}),
+        (training.tune_training, {"epochs": 1, "precision": "float64"}),
+        (models.save_model, {"precision": "float64"}),
+        (streams.stream_train_classifier, {"precision": "float64"}),
+    ],
+)
+def test_training_uses_exactly_the_settings_that_it_is_given(spark, odd_dir, out, query, chosen):
+    query(spark, odd_dir, out, workers=3, **chosen)
+    assert load_settings(spark, f"{out}/model").items() >= {**chosen, "workers": 3, "temperature": 1}.items()
+
+
 def test_train_and_test(spark, sample_dir, out):
     rows = training.train_and_test(spark, sample_dir, out).collect()
     assert sorted(row[:2] for row in rows) == sorted((r["image_id"], r["label"]) for r in delivered(sample_dir, "test"))
@@ -224,7 +246,8 @@ def test_cross_validate(spark, sample_dir, out):
 
 
 def test_scaling_study(spark, odd_dir):
-    rows = sorted(training.scaling_study(spark, odd_dir, max_workers=3).collect())
+    rows = sorted(training.scaling_study(spark, odd_dir, max_workers=3, epochs=2).collect())
+    assert {row.epochs for row in rows} == {2}
     sizes = len(delivered(odd_dir, "train")), len(delivered(odd_dir, "test"))
     assert [(row.workers, row.n_train, row.n_scored) for row in rows] == [(workers, *sizes) for workers in (1, 2, 3)]
     assert all(row.train_seconds > 0 and row.score_seconds > 0 for row in rows)
