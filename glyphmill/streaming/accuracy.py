@@ -1,23 +1,20 @@
 """Keep each scoring run's accuracy current while predictions, labels and corrections arrive in any order.
 
 A correction has to take back verdicts that were already counted, which no stream-stream join can do. So both
-streams are merged, and a stateful operator holds the labels and answers of small ranges of image ids. It emits by
-how much each run's counts change, and those changes are added to the stored totals. A micro-batch therefore costs
-in proportion to the images that it touches, however long the history is.
+streams are merged, and a streaming aggregate holds each image's labels and answers, marked with the micro-batch that
+brought them. For every image that a batch touches, its counts without that batch's events are taken back from the
+stored totals and its counts with them are added. A micro-batch therefore costs in proportion to the images that it
+touches, however long the history is and however the ids are scattered.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import partial
 
-import numpy as np
-import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from glyphmill.functions.classes import is_class, predicted_class
 from glyphmill.network import DIGIT_CLASSES
@@ -30,9 +27,6 @@ from glyphmill.streaming.files import UNTIL_DRAINED, Pace
 EVENT_KEY = ["image_id", "is_label", "run_id"]
 COUNTS = ("n", "n_waiting", "n_correct")
 TOTALS = "run_id bigint, n bigint, n_waiting bigint, n_correct bigint"
-# Ids that differ only in this many low bits share a state entry: at most 256 labels, and 256 answers per run.
-# One Python call then serves many images instead of one.
-RANGE_BITS = 8
 NO_CLASS = -1
 
 
@@ -46,18 +40,13 @@ class LiveAccuracy:
     ) -> StreamingQuery:
         predictions = pace.read(self.spark, predictions_path, schemas.PAST_PREDICTIONS)
         labels = pace.read(self.spark, labels_path, schemas.RAW_LABELS)
-        changes = (
-            _events(predictions, labels, classes)
-            .groupBy("id_range")
-            .applyInPandasWithState(
-                partial(_count_changes, classes),
-                outputStructType=TOTALS,
-                stateStructType="labels binary, answers binary",
-                outputMode="append",
-                timeoutConf=GroupStateTimeout.NoTimeout,
-            )
-        )
-        return pace.start(self.spark, changes.writeStream.foreachBatch(self._add), f"{self.path}/checkpoint")
+        # In a stream this is one time for a whole micro-batch, and the same again if the batch is replayed.
+        batch_time = F.current_timestamp()
+        events = _events(predictions, labels, classes).withColumn("batch_time", batch_time)
+        held = F.collect_set(F.struct("is_label", "run_id", "value", "batch_time")).alias("events")
+        touched = events.groupBy("image_id").agg(held).withColumn("batch_time", batch_time)
+        writer = _count_changes(touched, classes).writeStream.outputMode("update").foreachBatch(self._add)
+        return pace.start(self.spark, writer, f"{self.path}/checkpoint")
 
     def read(self) -> DataFrame:
         """Per run: predictions with a label (n), those without (n_waiting), n_correct and accuracy_pct."""
@@ -70,14 +59,14 @@ class LiveAccuracy:
 
 
 def _events(predictions: DataFrame, labels: DataFrame, classes: int) -> DataFrame:
-    """Both streams as one. No column is ever null, so pandas keeps them all as exact 64-bit integers."""
+    """Both streams as one. The value of an answer is its class, and that of a label its precedence."""
     answer = F.coalesce(predicted_class(F.col("prediction")), F.lit(NO_CLASS)).cast("bigint")
     answers = predictions.select("image_id", F.lit(False).alias("is_label"), "run_id", answer.alias("value"))
     given = labels.where(is_class(F.col("label"), classes)).select(
         "image_id", F.lit(True).alias("is_label"), F.lit(0).alias("run_id"), label_precedence(classes).alias("value")
     )
     events = answers.unionByName(given)
-    return events.mapInArrow(_combine, events.schema).withColumn("id_range", F.shiftright("image_id", RANGE_BITS))
+    return events.mapInArrow(_combine, events.schema)
 
 
 def _combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -87,31 +76,20 @@ def _combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from winners.select([*EVENT_KEY, "value_max"]).rename_columns(batch.schema.names).to_batches()
 
 
-def _count_changes(classes: int, _: tuple, events: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Take in one id range's events, and emit its old counts negated together with its new ones.
-
-    The state is two matrices: (image_id, label precedence) sorted by id, and (image_id, run_id, class).
-    """
-    stored_labels, stored_answers = state.get if state.exists else (b"", b"")
-    labels = np.frombuffer(stored_labels, np.int64).reshape(-1, 2)
-    answers = np.frombuffer(stored_answers, np.int64).reshape(-1, 3)
-    taken_back = _run_counts(labels, answers, classes) * [1, -1, -1, -1]
-    for chunk in events:
-        rows = np.column_stack([chunk[name].to_numpy() for name in ("image_id", "run_id", "value")])
-        is_label = chunk["is_label"].to_numpy()
-        answers = np.unique(np.vstack([answers, rows[~is_label]]), axis=0)
-        newest_first = np.unique(np.vstack([labels, rows[is_label][:, [0, 2]]]), axis=0)[::-1]
-        labels = newest_first[np.unique(newest_first[:, 0], return_index=True)[1]]
-    state.update((labels.tobytes(), answers.tobytes()))
-    yield pd.DataFrame(np.vstack([taken_back, _run_counts(labels, answers, classes)]), columns=["run_id", *COUNTS])
-
-
-def _run_counts(labels: np.ndarray, answers: np.ndarray, classes: int) -> np.ndarray:
-    """One row of (run_id, n, n_waiting, n_correct) for each run among the answers."""
-    labelled = np.isin(answers[:, 0], labels[:, 0])
-    correct = labelled.copy()
-    own_label = labels[np.searchsorted(labels[:, 0], answers[labelled, 0]), 1] % classes
-    correct[labelled] = own_label == answers[labelled, 2]
-    runs, run_no = np.unique(answers[:, 1], return_inverse=True)
-    counts = (np.bincount(run_no[chosen], minlength=len(runs)) for chosen in (labelled, ~labelled, correct))
-    return np.column_stack([runs, *counts])
+def _count_changes(touched: DataFrame, classes: int) -> DataFrame:
+    """For each image, a row of counts per answer as it stands now, and a negated one as it stood before this batch."""
+    sign = F.col("sign")
+
+    def known(event: Column) -> Column:
+        return (sign > 0) | (event["batch_time"] != F.col("batch_time"))
+
+    labels = F.filter("events", lambda event: known(event) & event["is_label"])
+    answers = F.filter("events", lambda event: known(event) & ~event["is_label"])
+    verdicts = touched.withColumn("sign", F.explode(F.lit([1, -1]))).select(
+        "sign",
+        F.pmod(F.array_max(labels["value"]), F.lit(classes)).alias("label"),
+        F.inline(F.array_distinct(F.transform(answers, lambda event: event.dropFields("batch_time")))),
+    )
+    label = F.col("label")
+    conditions = {"n": label.isNotNull(), "n_waiting": label.isNull(), "n_correct": label == F.col("value")}
+    return verdicts.select("run_id", *(F.when(conditions[name], sign).otherwise(0).alias(name) for name in COUNTS))
