@@ -11,6 +11,7 @@ from glyphmill.jobs import incremental
 from glyphmill.jobs import scoring as jobs
 from glyphmill.operators import scoring
 from glyphmill.operators.labels import attach_labels
+from glyphmill.operators.runs import distinct_predictions
 from glyphmill.plans.inputs import LIVE_MODEL, NEXT_MODEL, Inputs
 from glyphmill.sources import images
 from glyphmill.sources.folders import table_path
@@ -83,5 +84,6 @@ def write_predictions(spark: SparkSession, data_dir: str, output: str | None = N
 
 
 def read_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every stored probability vector with its image's key, under the declared schema and without collecting."""
-    return images.read_predictions(spark, Inputs(spark, data_dir).path("past_predictions")).drop("label")
+    """Every stored probability vector once, under its key of run and image, without collecting."""
+    stored = images.read_predictions(spark, Inputs(spark, data_dir).path("past_predictions"), by_run=True)
+    return distinct_predictions(stored.drop("label"))

@@ -37,4 +37,4 @@ SELECT image_id, label, prediction FROM past_predictions LEFT JOIN {CURRENT_LABE
 QUALIFY row_number() OVER (PARTITION BY image_id ORDER BY scored_at DESC, run_id DESC) = 1
 """
 
-STORED_PREDICTIONS = "SELECT image_id, prediction FROM past_predictions"
+STORED_PREDICTIONS = "SELECT DISTINCT run_id, image_id, prediction FROM past_predictions"

@@ -91,6 +91,9 @@ def write_predictions(scored: DataFrame, path: str) -> None:
     scored.select(*carried, F.col("prediction").cast("array<float>")).write.mode("overwrite").parquet(path)
 
 
-def read_predictions(spark: SparkSession, path: str) -> DataFrame:
-    """Scan stored predictions as (image_id, label, prediction); a column that was not stored reads as null."""
-    return spark.read.schema(schemas.PREDICTIONS).parquet(path)
+def read_predictions(spark: SparkSession, path: str, by_run: bool = False) -> DataFrame:
+    """Scan stored predictions as (image_id, label, prediction); a column that was not stored reads as null.
+
+    A table that holds many scoring runs is read ``by_run``, with the ``run_id`` that is then part of its key.
+    """
+    return spark.read.schema(f"run_id bigint, {schemas.PREDICTIONS}" if by_run else schemas.PREDICTIONS).parquet(path)

@@ -2,6 +2,8 @@
 
 import tempfile
 from collections import Counter
+from itertools import pairwise
+from pathlib import Path
 from types import SimpleNamespace
 
 import numpy as np
@@ -12,10 +14,10 @@ from pyspark.sql import functions as F
 from glyphmill.jobs.incremental import DailyScoring
 from glyphmill.jobs.ingestion import ingest_images
 from glyphmill.network import Network
-from glyphmill.plans import models, preparation, preparation_sql
+from glyphmill.plans import models, preparation, preparation_sql, scoring
 from glyphmill.plans.inputs import Inputs
 from glyphmill.sources import folders, images
-from glyphmill.sources.models import IncompleteModelError, load_model, save_model
+from glyphmill.sources.models import IncompleteModelError, ModelFolder, load_model, save_model, tensor_table
 from glyphmill.sources.versions import KeyedTable
 from tests import brute_force as brute
 from tests.support import assert_rows, assert_same_table, files_under, run_sql
@@ -61,6 +63,25 @@ def test_saved_model_replaces_the_earlier_one_exactly(spark, odd_dir, out):
     assert [row[1:4] for row in rows] == [(*layer, name) for layer in described for name in ("kernel", "bias")]
     for row, tensor in zip(rows, brute.model(odd_dir, "digits_live")[1], strict=True):
         assert np.array_equal(np.reshape(row.weights, row.shape), tensor)
+    assert len(list(Path(out, "model").glob("version=*"))) == 1
+
+
+def test_a_save_that_fails_part_way_leaves_the_earlier_model(spark, small_dir, out, monkeypatch):
+    first, second = (load_model(spark, small_dir, name) for name in ("vectors_small", "digits_slim"))
+    folder = ModelFolder(spark, out)
+    folder.save(first)
+    dying = F.when(F.col("tensor_no") < 5, F.col("shape")).otherwise(F.raise_error("lost"))
+    rows = tensor_table(spark, second).repartition(2).withColumn("shape", dying)
+    with monkeypatch.context() as patch, pytest.raises(PySparkException):
+        patch.setattr("glyphmill.sources.models.tensor_table", lambda *_: rows)
+        folder.save(second)
+    assert np.array_equal(load_model(spark, out).weights, first.weights)
+
+    earlier_files = files_under(f"{out}/version=0")
+    save_model(spark, second, out)
+    assert np.array_equal(load_model(spark, out).weights, second.weights)
+    assert files_under(f"{out}/version=0") == earlier_files
+    assert np.array_equal(load_model(spark, f"{out}/version=0").weights, first.weights)
 
 
 def test_unloadable_model_never_replaces_a_good_one(spark, small_dir, out):
@@ -159,7 +180,7 @@ def test_daily_scoring_resumes_without_losing_doubling_or_rescoring(spark, odd_d
     assert first.predictions().agg(F.max("received_day")).first()[0] < stop
 
     second = DailyScoring(scans, network, out)
-    assert second.run()[0] == stop
+    assert second.run(closed=True)[0] == stop
     assert completed.items() <= files_under(out).items()
     expected = [
         (row["image_id"], day, row["predicted"], row["confidence"], 1 if day < stop else 2)
@@ -167,7 +188,27 @@ def test_daily_scoring_resumes_without_losing_doubling_or_rescoring(spark, odd_d
         for day in [brute.utc_day(row["received_at"])]
     ]
     assert_rows(second.predictions(), expected)
-    assert DailyScoring(scans, network, out).run() == []
+    assert DailyScoring(scans, network, out).run(closed=True) == []
+
+
+def test_daily_scoring_loses_nothing_when_a_day_arrives_in_two_parts(spark, odd_dir, out):
+    inputs = Inputs(spark, odd_dir)
+    scans, network = inputs.read("raw_images"), inputs.model("digits_slim")
+    times = sorted({row["received_at"] for row in brute.sound_images(odd_dir)})
+    midday = next(first for first, second in pairwise(times) if brute.utc_day(first) == brute.utc_day(second))
+
+    DailyScoring(scans.where(F.col("received_at") <= midday), network, f"{out}/split").run()
+    split, whole = (DailyScoring(scans, network, f"{out}/{name}") for name in ("split", "whole"))
+    for closed in (False, True):
+        split.run(closed=closed)
+        whole.run(closed=closed)
+        assert_same_table(*(job.predictions().drop("run_no").toArrow() for job in (split, whole)))
+    assert split.predictions().count() == len(brute.sound_images(odd_dir))
+
+
+def test_stored_predictions_are_read_once_under_their_whole_key(spark, odd_dir):
+    keys = scoring.read_predictions(spark, odd_dir).select("run_id", "image_id").collect()
+    assert sorted(keys) == sorted({(row["run_id"], row["image_id"]) for row in brute.rows(odd_dir, "past_predictions")})
 
 
 def test_work_folders_lie_in_the_sessions_shared_folder(spark):
