@@ -12,9 +12,10 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from glyphmill.functions.classes import is_probability_vector, label_loss, label_place, predicted_class
+from glyphmill.functions.classes import is_probability_vector, label_loss, label_place
 from glyphmill.functions.scalars import percentage
 from glyphmill.network import DIGIT_CLASSES
+from glyphmill.operators.scoring import decode_class
 from glyphmill.sources.folders import checkpointed
 
 # Running totals over scores are taken band by band, so that no window grows with the data: single-precision scores
@@ -35,7 +36,17 @@ def _loss() -> Column:
 
 
 def _correct() -> Column:
-    return predicted_class(F.col("prediction")) == F.col("label")
+    return F.col("predicted") == F.col("label")
+
+
+def decided(scored: DataFrame, classes: int = DIGIT_CLASSES) -> DataFrame:
+    """The rows with a probability vector, with its ``predicted`` class and ``confidence`` in its place.
+
+    Calibration and thresholds need no more, so rows on their way there can be narrowed before any shuffle.
+    """
+    if "prediction" not in scored.columns:
+        return scored
+    return decode_class(scored.where(is_probability_vector(F.col("prediction"), classes))).drop("prediction")
 
 
 def _band(score: str, per_doubling: int) -> Column:
@@ -82,10 +93,11 @@ def confidence_calibration(
     scored: DataFrame, by: Sequence[str] = (), bins: int = 10, classes: int = DIGIT_CLASSES
 ) -> DataFrame:
     """For each non-empty bin of confidence: n, the mean confidence and the fraction that was right."""
-    confidence = F.array_max("prediction").cast("double")
+    confidence = F.col("confidence").cast("double")
     bin_no = F.least(F.floor(confidence * bins), F.lit(bins - 1)).cast("int")
     return (
-        scored.where(_is_measurable(classes))
+        decided(scored, classes)
+        .where(F.col("label").isNotNull())
         .groupBy(*by, bin_no.alias("bin_no"))
         .agg(
             F.count("*").alias("n"),
@@ -132,8 +144,9 @@ def acceptance_threshold(
     """
     share = Fraction(str(target))
     levels = checkpointed(
-        scored.where(_is_measurable(classes))
-        .groupBy(*by, F.array_max("prediction").alias("threshold"))
+        decided(scored, classes)
+        .where(F.col("label").isNotNull())
+        .groupBy(*by, F.col("confidence").alias("threshold"))
         .agg(F.count("*").alias("n"), F.count_if(_correct()).alias("n_correct"))
         .withColumn("_band", _band("threshold", CONFIDENCE_BANDS_PER_DOUBLING))
         .select(F.struct(*by).alias("_group"), "_band", "threshold", "n", "n_correct")

@@ -19,6 +19,15 @@ def distinct_predictions(predictions: DataFrame) -> DataFrame:
     return predictions.dropDuplicates(["run_id", "image_id"])
 
 
+def distinct_vectors(predictions: DataFrame) -> DataFrame:
+    """``distinct_predictions`` with the vectors, left partitioned by image so that a label join need not move them.
+
+    Copies are still dropped before the shuffle, and an image's list has one entry per run.
+    """
+    by_image = predictions.groupBy("image_id").agg(F.collect_set(F.struct("run_id", "prediction")).alias("vectors"))
+    return by_image.select("image_id", F.inline("vectors"))
+
+
 def decoded_predictions(predictions: DataFrame) -> DataFrame:
     """``distinct_predictions`` with the class and confidence in place of the vector, which is never shuffled."""
     return distinct_predictions(decode_class(predictions).drop("prediction"))

@@ -5,19 +5,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from glyphmill.jobs import evaluation as jobs
-from glyphmill.operators import evaluation, history, probabilities, runs
+from glyphmill.operators import evaluation, history, probabilities, runs, throughput
 from glyphmill.operators.labels import attach_labels
 from glyphmill.plans.inputs import Inputs
 
 
 def _labelled_vectors(inputs: Inputs, how: str = "inner") -> DataFrame:
-    return attach_labels(runs.distinct_predictions(inputs.read("past_predictions")), inputs.labels(), how=how)
+    return attach_labels(runs.distinct_vectors(inputs.read("past_predictions")), inputs.labels(), how=how)
 
 
 def _tagged_vectors(inputs: Inputs) -> DataFrame:
     return runs.with_model_tags(_labelled_vectors(inputs), inputs.read("scoring_runs"))
 
 
+def _tagged_answers(inputs: Inputs) -> DataFrame:
+    answers = probabilities.decided(inputs.read("past_predictions"))
+    labelled = attach_labels(runs.distinct_predictions(answers), inputs.labels())
+    return runs.with_model_tags(labelled, inputs.read("scoring_runs"))
+
+
 def decode_class(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stored probability vector as a class and a confidence; both are null for a broken vector."""
     decoded = runs.decoded_predictions(Inputs(spark, data_dir).read("past_predictions"))
@@ -59,7 +65,7 @@ def class_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def confidence_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each retired model's stated confidence against how often it was right, in ten bins."""
-    return probabilities.confidence_calibration(_tagged_vectors(Inputs(spark, data_dir)), ["model_tag"])
+    return probabilities.confidence_calibration(_tagged_answers(Inputs(spark, data_dir)), ["model_tag"])
 
 
 def class_auc(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,7 +75,7 @@ def class_auc(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def acceptance_threshold(spark: SparkSession, data_dir: str, target: float = 0.99) -> DataFrame:
     """For each retired model, the lowest confidence from which its answers reach the target accuracy."""
-    return probabilities.acceptance_threshold(_tagged_vectors(Inputs(spark, data_dir)), ["model_tag"], target)
+    return probabilities.acceptance_threshold(_tagged_answers(Inputs(spark, data_dir)), ["model_tag"], target)
 
 
 def prediction_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,3 +87,8 @@ def prediction_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 def training_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Loss and accuracy for each epoch of each earlier training, from its workers' reports."""
     return history.training_history(Inputs(spark, data_dir).read("step_reports"))
+
+
+def training_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How fast each attempt of each earlier training ran, and how long its workers waited for the slowest."""
+    return throughput.training_throughput(Inputs(spark, data_dir).read("step_reports"))

@@ -95,3 +95,28 @@ SELECT training_id, epoch, attempt, count(DISTINCT step) AS n_steps, {REPORT_MEA
 FROM (SELECT DISTINCT * FROM step_reports QUALIFY attempt = max(attempt) OVER (PARTITION BY training_id, epoch)) r
 GROUP BY 1, 2, 3
 """
+
+ATTEMPT_SPEEDS = """
+WITH reports AS (
+    SELECT *, max(sent) OVER (PARTITION BY training_id, attempt, epoch, step) AS ended
+    FROM (SELECT DISTINCT training_id, attempt, epoch, step, worker, n, epoch_us(reported_at) AS sent FROM step_reports)
+), steps AS (
+    SELECT training_id, attempt, sum(n) AS n,
+        ended - lag(ended) OVER (PARTITION BY training_id, attempt ORDER BY epoch, step) AS duration
+    FROM reports GROUP BY training_id, attempt, epoch, step, ended
+), speeds AS (
+    SELECT training_id, attempt, count(*) AS n_steps, coalesce(sum(duration), 0) / 1e6 AS seconds,
+        sum(n) FILTER (duration IS NOT NULL) AS n_timed, median(duration) / 1e6 AS median_step_seconds
+    FROM steps GROUP BY ALL
+), workers AS (
+    SELECT training_id, attempt, count(*)::INT AS n_workers, sum(waited) / 1e6 AS wait_seconds,
+        first(worker ORDER BY n_last DESC, worker) AS slowest_worker
+    FROM (
+        SELECT training_id, attempt, worker, count_if(sent = ended) AS n_last, sum(ended - sent) AS waited
+        FROM reports GROUP BY ALL
+    ) GROUP BY ALL
+)
+SELECT training_id, attempt, n_workers, n_steps, seconds, if(seconds > 0, n_timed / seconds, NULL) AS images_per_second,
+    median_step_seconds, wait_seconds, slowest_worker
+FROM speeds JOIN workers USING (training_id, attempt)
+"""

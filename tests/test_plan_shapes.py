@@ -2,10 +2,18 @@
 
 import re
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
+from glyphmill.network import standard_topology
+from glyphmill.operators import probabilities
 from glyphmill.plans import evaluation, layers, preparation, records, scoring, training
+from glyphmill.plans.inputs import Inputs
 from glyphmill.sources import tables
+from glyphmill.training import Averaged, shares
 
 SCORING_QUERIES = [
     evaluation.vector_accuracy,
@@ -46,6 +54,7 @@ JVM_QUERIES = [
     records.acceptance_threshold,
     records.prediction_changes,
     records.training_history,
+    records.training_throughput,
 ]
 
 
@@ -100,3 +109,58 @@ def test_filters_and_column_choices_reach_the_scan(plan_of):
 
 def test_worst_mistakes_are_trimmed_before_the_shuffle(plan_of):
     assert any("Partial" in text for text in details(plan_of(evaluation.worst_mistakes), "WindowGroupLimit"))
+
+
+def shuffled_types(df):
+    """The column types of each shuffle in the plan."""
+    nodes, found = [df._jdf.queryExecution().executedPlan()], []
+    while nodes:
+        node = nodes.pop()
+        if node.nodeName() == "Exchange":
+            found.append(node.schema().simpleString())
+        if node.nodeName() == "AdaptiveSparkPlan":
+            nodes.append(node.initialPlan())
+        if node.nodeName() == "InMemoryTableScan":
+            nodes.append(node.relation().cachedPlan())
+        nodes += map(node.children().apply, range(node.children().size()))
+    return found
+
+
+@pytest.mark.usefixtures("plan_of")
+@pytest.mark.parametrize(
+    ("query", "n_shuffles"),
+    [
+        (records.confidence_calibration, 0),
+        (records.acceptance_threshold, 0),
+        (records.cross_entropy, 1),
+        (records.class_auc, 1),
+    ],
+)
+def test_vectors_are_shuffled_once_at_most(spark, small_dir, monkeypatch, query, n_shuffles):
+    monkeypatch.setattr(probabilities, "checkpointed", lambda df: df)
+    shuffles = shuffled_types(query(spark, small_dir))
+    assert shuffles and sum("array<float>" in types or "binary" in types for types in shuffles) == n_shuffles
+
+
+@pytest.mark.parametrize("cached_rows", [1000, 10])
+def test_training_shuffles_no_floats_and_stored_shares_are_not_shuffled_or_cached(
+    spark, small_dir, monkeypatch, cached_rows
+):
+    monkeypatch.setattr(shares, "CACHED_ROWS_PER_WORKER", cached_rows)
+    schedule = Averaged(workers=3, average_every=None)
+    with schedule.deal(Inputs(spark, small_dir).training(), standard_topology()) as dealt:
+        shuffles = shuffled_types(dealt.blocks_in(range(1)))
+        is_cached = not spark._jsparkSession.sharedState().cacheManager().isEmpty()
+    assert "array<float>" not in "".join(shuffles)
+    assert bool(shuffles) == is_cached == (cached_rows == 1000)
+
+
+def test_a_file_with_one_large_row_group_is_spread_over_all_cores(spark, tmp_path):
+    noise = pa.table({"value": np.random.default_rng(0).random(1_750_000)})
+    pq.write_table(noise, tmp_path / "one.parquet", row_group_size=len(noise))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "256k")
+    try:
+        dealt = tables.spread(spark.read.parquet(str(tmp_path / "one.parquet")))
+        assert dealt.select(F.spark_partition_id()).distinct().count() == spark.sparkContext.defaultParallelism
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")

@@ -52,6 +52,7 @@ QUERIES = {
     records.acceptance_threshold: records_sql.ACCEPTANCE_THRESHOLDS,
     records.prediction_changes: records_sql.CHANGED_ANSWERS,
     records.training_history: records_sql.EPOCH_HISTORY,
+    records.training_throughput: records_sql.ATTEMPT_SPEEDS,
     streams.stream_ingest_images: preparation_sql.ACCEPTED_IMAGES,
     streams.stream_accuracy: streams_sql.DRAINED_RUN_ACCURACY,
     streams.stream_training_progress: streams_sql.TRAINING_PROGRESS,
@@ -61,3 +62,18 @@ QUERIES = {
 @pytest.mark.parametrize("query", QUERIES, ids=lambda query: query.__name__)
 def test_query_agrees_with_sql(spark, any_dir, query):
     assert_same_table(query(spark, any_dir).toArrow(), run_sql(any_dir, QUERIES[query]))
+
+
+def test_throughput_follows_steps_across_blocks_gaps_and_clocks_that_run_backwards(spark, tmp_path):
+    reports = spark.range(3001).selectExpr(
+        "if(id < 3000, id % 2, 7) AS training_id",
+        "int(id div 1000) AS epoch",
+        "int(id % 1000 div 6 * 97) AS step",
+        "int(id % 3) AS worker",
+        "1 AS attempt",
+        "int(id % 5) AS n",
+        "timestamp_micros(id * 1000 + pmod(hash(id), 9) * 2000) AS reported_at",
+    )
+    reports.union(reports).write.parquet(f"{tmp_path}/step_reports.parquet")
+    expected = run_sql(tmp_path, records_sql.ATTEMPT_SPEEDS)
+    assert_same_table(records.training_throughput(spark, str(tmp_path)).toArrow(), expected)
