@@ -13,25 +13,17 @@ from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 
-from glyphmill.sources.folders import is_file
+from glyphmill.sources.folders import is_file, task_file_system
 
 MANIFEST = "manifest"
 
 
-def _resolve(uri: str) -> tuple[fs.FileSystem, str]:
-    """Takes the full form of a path, as ``qualified`` gives it."""
-    if uri.startswith("file:"):
-        return fs.LocalFileSystem(use_mmap=True), uri.removeprefix("file:")
-    return fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
-
-
 @contextmanager
 def created(uri: str) -> Iterator[pa.NativeFile]:
     """Write under a temporary name of this attempt's own, and rename the file when it is whole."""
-    files, path = _resolve(uri)
+    files, path = task_file_system(uri)
     folder, name = posixpath.split(path)
     temporary = f"{folder}/.{name}.{uuid.uuid4().hex}.tmp"
     files.create_dir(folder)
@@ -42,7 +34,7 @@ def created(uri: str) -> Iterator[pa.NativeFile]:
 
 def opened(uri: str) -> pa.NativeFile:
     """A mounted file is memory-mapped; one in a remote store is read by ranges."""
-    files, path = _resolve(uri)
+    files, path = task_file_system(uri)
     return files.open_input_file(path)
 
 

@@ -9,8 +9,9 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from glyphmill.llm.numerics import GOLDEN, softmax
 from glyphmill.llm.ragged import Ragged
-from glyphmill.llm.words import GOLDEN, LETTER_OR_NOT_ASCII, Words, split_words
+from glyphmill.llm.words import LETTER_OR_NOT_ASCII, Words, split_words
 
 # Subwords are the runs of this many bytes in a lower-case word between "<" and ">".
 SUBWORD_BYTES = (2, 3, 5)
@@ -20,11 +21,6 @@ DIMENSIONS = 16
 CALIBRATION_EVERY = 5
 
 
-def softmax(logits: np.ndarray) -> np.ndarray:
-    weights = np.exp(logits - logits.max(axis=-1, keepdims=True))
-    return weights / weights.sum(axis=-1, keepdims=True)
-
-
 def _words(texts: pa.Array) -> Words:
     return split_words(Ragged.of_text(pc.utf8_lower(texts)), LETTER_OR_NOT_ASCII)
 

@@ -7,7 +7,8 @@ Banded sketches say which spans may be similar. No bucket is capped and none has
    joins a group of near copies of any size.
 3. A bucket whose other nodes still lie in several components may hide more links. For those nodes, prefix filtering
    rules out, exactly, the pairs that merely share boilerplate.
-4. What remains is verified in rounds of growing width, always leaving out nodes that are already connected.
+4. What remains is verified in rounds of growing width, always leaving out nodes that are already connected. Only
+   a large family of texts that all just miss the threshold makes these rounds long.
 
 Shingles are compared by 64-bit hashes and sets by 128-bit digests.
 """
@@ -27,6 +28,7 @@ from pyspark.sql import functions as F
 from glyphmill.functions.scalars import quotient
 from glyphmill.llm.batches import add_columns
 from glyphmill.llm.components import connected_components, with_component
+from glyphmill.llm.numerics import draw
 from glyphmill.llm.ragged import Ragged
 from glyphmill.llm.sketches import Banding
 from glyphmill.llm.words import Words, lower_ascii, shingle_sets, split_words
@@ -113,7 +115,7 @@ def _components(nodes: DataFrame, texts: DataFrame, similarity: Similarity, work
     banded = nodes.select("node", F.explode("buckets").alias("bucket"))
     crowds = work.store(banded.groupBy("bucket").agg(F.count("*").alias("crowd")).where(F.col("crowd") > 1))
     # The node that collides most is the likeliest original of a group of near copies.
-    centrality = F.sum("crowd").over(Window.partitionBy("node")) + _draw("node")
+    centrality = F.sum("crowd").over(Window.partitionBy("node")) + draw("node")
     members = work.store(banded.join(crowds.lookup, "bucket").withColumn("centrality", centrality)).df
     pivots = work.store(members.groupBy("bucket").agg(F.max_by("node", "centrality").alias("pivot")))
     others = members.join(pivots.lookup, "bucket").where(F.col("node") != F.col("pivot"))
@@ -129,11 +131,6 @@ def _components(nodes: DataFrame, texts: DataFrame, similarity: Similarity, work
     return graph.components
 
 
-def _draw(column: str) -> Column:
-    """A fixed pseudo-random number from 0 up to 1."""
-    return F.shiftrightunsigned(F.xxhash64(column), 11) / 2.0**53
-
-
 def _varies(column: str) -> Column:
     return F.min(column) != F.max(column)
 
@@ -217,7 +214,7 @@ def _verify_in_rounds(prefixes: Table, graph: _Graph) -> None:
         if not contested.n_rows:
             return
         can_match = (F.col("reach") >= F.col("least_size")) & (F.col("size") <= F.col("most_reach"))
-        rows = entries.join(contested.lookup, "shingle").withColumn("turn", _draw("node") * F.col("crowd"))
+        rows = entries.join(contested.lookup, "shingle").withColumn("turn", draw("node") * F.col("crowd"))
         graph.verify(_meetings(rows.where(can_match & (F.col("turn") >= first_turn)), end_turn))
         if contested.df.where(F.col("crowd") > end_turn).isEmpty():
             return

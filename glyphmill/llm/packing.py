@@ -3,15 +3,15 @@
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from glyphmill.functions.scalars import quotient
 from glyphmill.llm.batches import ChunkFunction, add_columns
+from glyphmill.llm.numerics import literal
 from glyphmill.llm.ragged import Ragged, offsets_of
 from glyphmill.llm.tokenizer import broadcast_file, text_encoder
 from glyphmill.llm.workspace import Workspace, workspace
-from glyphmill.sources.folders import checkpointed
 
 # A bucket is ranked in blocks of about this many sequences, so even one that holds most of them is spread out.
 BLOCK_SEQUENCES = 1 << 8
@@ -82,11 +82,11 @@ def pack_by_length(
         sizes = np.diff(np.cumsum(counts)[np.searchsorted(lengths, boundaries)], prepend=0)
         first_batches = offsets_of(-(-sizes // (batch_tokens // boundaries)))
 
-        bucket = F.size(F.filter(_literal(boundaries), lambda boundary: boundary < F.col("n_tokens")))
+        bucket = F.size(F.filter(literal(boundaries), lambda boundary: boundary < F.col("n_tokens")))
         ranked = _rank_in_buckets(sequences.withColumn("bucket", bucket), int(sizes.max(initial=0)), seed, work)
-        padded_length = _literal(boundaries)[F.col("bucket")]
+        padded_length = literal(boundaries)[F.col("bucket")]
         capacity = F.floor(batch_tokens / padded_length)
-        batch_id = _literal(first_batches)[F.col("bucket")] + F.floor(F.col("rank") / capacity)
+        batch_id = literal(first_batches)[F.col("bucket")] + F.floor(F.col("rank") / capacity)
         placed = ranked.select(
             *sequences.columns,
             "bucket",
@@ -94,11 +94,7 @@ def pack_by_length(
             batch_id.alias("batch_id"),
             (F.col("rank") % capacity).cast("int").alias("slot"),
         )
-        return checkpointed(placed)
-
-
-def _literal(numbers: np.ndarray) -> Column:
-    return F.lit(numbers.tolist()).cast("array<bigint>")
+        return work.export(placed).df
 
 
 def _sequences(docs: DataFrame, max_length: int, id_col: str, length_col: str) -> DataFrame:

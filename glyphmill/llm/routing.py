@@ -9,7 +9,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from glyphmill.llm.language_model import softmax
+from glyphmill.llm.numerics import softmax
 
 GRAPH_DEGREE = 10
 GRAPH_BLOCK = 256

@@ -6,8 +6,8 @@ from typing import NamedTuple
 
 import numpy as np
 
+from glyphmill.llm.numerics import GOLDEN, mix
 from glyphmill.llm.ragged import Ragged
-from glyphmill.llm.words import GOLDEN, mix
 
 UNFILLED = np.iinfo(np.uint64).max
 ROUND_BITS = 16

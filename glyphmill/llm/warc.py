@@ -19,6 +19,7 @@ from pyspark.sql.types import StructType
 
 from glyphmill.llm import files, warc_records
 from glyphmill.llm.batches import CHUNK_BYTES, in_chunks
+from glyphmill.llm.numerics import draw
 from glyphmill.llm.warc_records import compressed_record, record_id, target_uri
 from glyphmill.llm.workspace import Workspace, workspace
 from glyphmill.sources.folders import qualified
@@ -100,8 +101,8 @@ class WarcWriter:
         weight, position = F.col("size").cast("long") + HEADER_BYTES, F.col("page_id").cast("double")
         total = summary.agg(F.sum(weight)).first()[0] or 1
         n_shards = min(max(-(-total // self.shard_bytes), min(total // MIN_SHARD_BYTES, MIN_SHARDS)), MAX_SHARDS)
-        draw = F.shiftrightunsigned(F.xxhash64("page_id"), 11) / 2.0**53
-        sampled = summary.where(draw * total < weight * n_shards * SAMPLES_PER_SHARD).select(position).dropna()
+        is_drawn = draw("page_id") * total < weight * n_shards * SAMPLES_PER_SHARD
+        sampled = summary.where(is_drawn).select(position).dropna()
         marks = np.sort(sampled.distinct().toArrow()[0].to_numpy())
         bounds = np.unique(marks[np.arange(1, n_shards) * len(marks) // n_shards]) if len(marks) else marks
 

@@ -8,6 +8,7 @@ from typing import NamedTuple
 import numpy as np
 import xxhash
 
+from glyphmill.llm.numerics import GOLDEN, mix
 from glyphmill.llm.ragged import Ragged, offsets_of
 
 WHITESPACE = string.whitespace.encode()
@@ -16,17 +17,6 @@ NOT_SPACE = bytes(byte not in WHITESPACE for byte in range(256))
 STARTS_CHARACTER = bytes(not 0x80 <= byte < 0xC0 for byte in range(256))
 LETTER_OR_NOT_ASCII = bytes(byte >= 0x80 or chr(byte) in string.ascii_letters for byte in range(256))
 
-# The increment and the two multipliers of the SplitMix64 generator.
-GOLDEN = np.uint64(0x9E3779B97F4A7C15)
-MIXERS = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
-
-
-def mix(values: np.ndarray) -> np.ndarray:
-    """Scramble unsigned 64-bit numbers, one to one."""
-    values = (values ^ (values >> 30)) * MIXERS[0]
-    values = (values ^ (values >> 27)) * MIXERS[1]
-    return values ^ (values >> 31)
-
 
 def in_class(text: Ragged, table: bytes) -> np.ndarray:
     return np.frombuffer(text.values.tobytes().translate(table), bool)

@@ -50,7 +50,7 @@ def test_scores_of_short_snippets_are_calibrated(spark, model, unseen):
 
 
 def test_unknown_scripts_are_rejected(spark, model):
-    texts = ["Это предложение написано на языке, которого модель не знает", "这是一个用中文写的句子"]
+    texts = ["Этого языка модель совсем не знает", "这是一个用中文写的句子"]
     for row in identify_language(documents(spark, enumerate(texts)), model).collect():
         assert row.rejected and row.lang_pred in model.languages
 
