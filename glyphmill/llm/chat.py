@@ -1,21 +1,25 @@
 """Format conversations as training windows within a token budget, with DataFrame functions alone.
 
-Windows are planned on turn sizes, without the texts. Prefix sums put each turn's end on a grid of cells, and the turns
-that end in one cell are the targets of one window, so no step walks through a conversation or gathers a whole one.
+Prefix sums put each turn's end on a grid of cells, and the turns that end in one cell are the targets of one window,
+so no step walks through a conversation. The texts are shuffled once, by conversation. A very long one is cut into
+sections for different tasks, each of which also gets a copy of the system turn and of the turns just before it.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
+from glyphmill.functions.scalars import quotient
 from glyphmill.llm import chat_template
-from glyphmill.sources.folders import checkpointed
+from glyphmill.llm.workspace import Table, workspace
 
-# Turns whose numbers differ only in this many low bits are summed in one task.
-BLOCK_BITS = 12
+SECTION = ["conv_id", "section"]
+SECTION_TURNS = 1 << 13
+# Sections begin only between blocks: turns whose numbers differ in no more than this many low bits.
+BLOCK_BITS = 10
 
 
 def estimate_tokens(text: Column) -> Column:
@@ -33,122 +37,140 @@ def format_chats(
     """From ``(conv_id, turn, role, text)`` to one row per window of whole turns.
 
     A conversation that fits ``max_tokens`` is one window. In a longer one, every turn is a target of exactly one
-    window. Later windows open with ``n_context_turns`` repeated ones: the system turn, if the conversation begins with
-    one, and as many of the latest turns as fit both the budget and ``history_tokens``. ``loss_spans`` gives, in code
-    points from 0, the place in ``text`` of each assistant text that is a target, with its end marker if
-    ``learn_turn_end``. Nothing is cut: a turn too long to share a window with the system turn is ``over_budget``.
-
-    A null role or text counts as empty, and null conv_ids form one conversation. Null turn numbers come last, ties go
-    by role and then by a digest of the text, and a repeated row is a turn each time. An empty table gives no rows, and
-    other columns are ignored.
+    window, and ``first_turn`` counts the turns before those. Later windows open with ``n_context_turns`` repeated
+    ones: the system turn, if the conversation begins with one, and as many of the latest turns as fit both the budget
+    and ``history_tokens``. ``loss_spans`` gives, in code points from 0, the place in ``text`` of each assistant text
+    that is a target, with its end marker if ``learn_turn_end``. Nothing is cut: a turn too long to share a window with
+    the system turn is ``over_budget``. ``section`` is null unless the conversation was spread over several tasks.
+
+    A null role or text counts as empty, and null conv_ids form one conversation. Null turn numbers come last. On a tie
+    a system turn comes first, and others go by role and text; a repeated row is a turn each time. An empty table gives
+    no rows, and other columns are ignored.
     """
     if not 0 <= history_tokens < max_tokens:
         raise ValueError("history_tokens must be from 0 to less than max_tokens")
-    role = F.coalesce("role", F.lit(""))
-    rendered = chat_template.render_turn(role, F.coalesce("text", F.lit("")))
-    # Wrapped in a struct, a null id joins like any other.
-    texts = turns.select(F.struct("conv_id").alias("conv"), "turn", role.alias("role"), rendered.alias("rendered"))
-    texts = texts.withColumn("key", F.unhex(F.md5(F.concat(F.to_json(F.struct("conv", "turn")), "rendered"))))
-
-    placed = checkpointed(_prefix_sums(texts.withColumn("tokens", count_tokens(F.col("rendered")))))
-    openings = placed.where((F.col("position") == 0) & (F.col("role") == "system"))
-    members, repeats = _plan(placed, openings, max_tokens, history_tokens)
-
-    # A system turn can be wanted by very many windows. Its own join has no aggregate on the key, so Spark can split it.
-    filled = members.join(texts.select("key", "rendered").dropDuplicates(["key"]), "key").unionByName(
-        repeats.join(texts.where(F.col("role") == "system").select("key", "rendered").distinct(), "key")
-    )
-    return _assemble(filled, max_tokens, learn_turn_end)
-
-
-def _prefix_sums(texts: DataFrame) -> DataFrame:
-    """Each turn's ``position`` in its conversation and the tokens up to its ``end``, summed block by block."""
-    block = F.coalesce(F.shiftright(F.col("turn").cast("long"), BLOCK_BITS), F.lit(2**62)).alias("block")
-    tokens = F.greatest(F.col("tokens").cast("long"), F.lit(1)).alias("tokens")
-    in_order = Window.partitionBy("conv", "block").orderBy("turn", "role", "key")
-    in_block = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    sized = texts.select("conv", block, "turn", "role", "key", tokens)
-    running = {"position": F.count("*").over(in_block) - 1, "end": F.sum("tokens").over(in_block)}
-    local = checkpointed(sized.withColumns(running))
-
-    totals = local.groupBy("conv", "block").agg(F.count("*").alias("turns"), F.sum("tokens").alias("tokens"))
-    by_block = Window.partitionBy("conv").orderBy("block")
-    before = [(F.sum(name).over(by_block) - F.col(name)).alias(f"{name}_before") for name in ("turns", "tokens")]
-    bases = totals.select("conv", "block", *before).where(F.col("turns_before") > 0)
-    return local.join(bases, ["conv", "block"], "left").select(
-        "conv",
-        "role",
-        "key",
-        "tokens",
-        (F.col("position") + F.zeroifnull("turns_before")).alias("position"),
-        (F.col("end") + F.zeroifnull("tokens_before")).alias("end"),
-    )
+    filled = turns.select("conv_id", F.col("turn").cast("long"), "role", "text").fillna("", ["role", "text"])
+    sectioned = _in_sections(filled, history_tokens, max(SECTION_TURNS, max_tokens)).repartition(*SECTION)
+    rendered = sectioned.withColumn("text", chat_template.render_turn(F.col("role"), F.col("text")))
+    sized = rendered.withColumn("tokens", F.greatest(count_tokens(F.col("text")).cast("long"), F.lit(1)))
+    return _assemble(_on_grid(sized, max_tokens, history_tokens), max_tokens, learn_turn_end)
 
 
-def _plan(placed: DataFrame, openings: DataFrame, max_tokens: int, history_tokens: int) -> tuple[DataFrame, DataFrame]:
-    """Which turn goes into which window: targets and history, and apart from them the repeats of system turns."""
-    system = openings.select("conv", F.col("tokens").alias("system_tokens"), F.col("key").alias("system_key"))
-    turns = placed.join(system, "conv", "left").withColumn("system_tokens", F.zeroifnull("system_tokens"))
+def _block() -> Column:
+    return F.coalesce(F.shiftright("turn", BLOCK_BITS), F.lit(2**62))
 
-    # Cells are as long as what the system turn and the history leave; the first needs no history and is longer.
-    reserved = F.col("system_tokens")
-    room = F.greatest(max_tokens - reserved, F.lit(1))
-    history = F.least(F.lit(history_tokens), F.floor(room / 2))
-    stride = room - history
 
-    def cell_of(end: Column) -> Column:
-        return F.greatest(F.floor((end - reserved - history - 1) / stride), F.lit(0))
+def _long_conversations(turns: DataFrame, section_turns: int) -> Table:
+    """A row for each block of the conversations that need several sections. No text is read."""
+    blocks = turns.groupBy(F.col("conv_id").alias("owner"), _block().alias("block")).agg(
+        F.count("*").alias("size"), F.min("turn").alias("first")
+    )
+    whole = Window.partitionBy("owner")
+    before = F.sum("size").over(whole.orderBy("block")) - F.col("size")
+    placed = blocks.withColumns({"before": before, "total": F.sum("size").over(whole)})
+    opened = placed.withColumn("first", F.min("first").over(whole))
+    with workspace(turns.sparkSession, "chat") as work:
+        return work.export(opened.where(F.col("total") > section_turns))
+
+
+def _in_sections(turns: DataFrame, history_tokens: int, section_turns: int) -> DataFrame:
+    """Add ``section``, and copy turns as ``is_lead_in`` to the later sections whose windows may repeat them."""
+    is_in_block = F.col("conv_id").eqNullSafe(F.col("owner")) & (_block() == F.col("block"))
+    joined = turns.join(_long_conversations(turns, section_turns).lookup, is_in_block, "left")
+    may_open = (F.col("role") == "system") & (F.col("block").isNull() | F.col("turn").eqNullSafe(F.col("first")))
+    # Every turn has a token at least, so no history reaches back more turns than it has tokens.
+    reach = F.when(may_open, F.col("total")).otherwise(F.col("before") + F.col("size") + history_tokens)
+    own = quotient(F.col("before"), section_turns)
+    section = F.explode_outer(F.sequence(own, quotient(reach - 1, section_turns))).alias("section")
+    copied = joined.select(*turns.columns, "before", may_open.alias("may_open"), section)
+    return copied.withColumn("is_lead_in", ~F.col("section").eqNullSafe(own))
+
+
+def _on_grid(turns: DataFrame, max_tokens: int, history_tokens: int) -> DataFrame:
+    """The turns that are targets, each with its ``cell``, the ``system`` turn and the ``earlier`` ones within reach."""
+    in_order = Window.partitionBy(*SECTION).orderBy(F.asc_nulls_last("turn"), F.col("role") != "system", "role", "text")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    overall = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    tokens, is_own = F.col("tokens"), ~F.col("is_lead_in")
+    turns_before = F.zeroifnull(F.min(F.when(is_own, F.col("before"))).over(so_far))
+    summed = turns.withColumns(
+        {
+            "position": turns_before + F.count_if(is_own).over(so_far) - 1,
+            "start": F.sum(tokens).over(so_far) - tokens,
+            "offset": F.sum(F.length("text")).over(so_far) - F.length("text"),
+            "system": F.first(F.when(F.col("may_open"), F.struct("tokens", "text"))).over(so_far),
+            "lead_in_tokens": F.sum(F.when(~is_own, tokens)).over(so_far),
+            "is_long": F.col("section").isNotNull() | (F.sum(tokens).over(overall) > max_tokens),
+        }
+    )
 
-    start = F.col("end") - F.col("tokens")
-    turns = checkpointed(turns.withColumns({"start": start, "cell": cell_of(F.col("end"))}))
+    # Cells are as long as what the system turn and the history leave. The very first needs no history and is longer.
+    reserved = F.zeroifnull("system.tokens")
+    room = F.greatest(max_tokens - reserved, F.lit(1))
+    history = F.least(F.lit(history_tokens), F.floor(room / 2))
+    start = F.col("start") - F.coalesce(F.col("lead_in_tokens") - history, reserved)
+    cell = F.greatest(F.floor((start + tokens - history - 1) / (room - history)), F.lit(0))
     # A turn that began further back than the history allows would overfill its cell's window, so it gets its own.
-    overhangs = (F.col("cell") > 0) & (F.col("start") < reserved + F.col("cell") * stride)
-    windows = turns.groupBy("conv", "system_tokens", "system_key", "cell", overhangs).agg(
-        F.min("position").alias("first_turn"), F.min("start").alias("opens"), F.max("end").alias("closes")
+    overhangs = (cell > 0) & (start < cell * (room - history))
+
+    within_reach = Window.partitionBy(*SECTION).orderBy("start").rangeBetween(-max(history_tokens, 1), -1)
+    may_repeat = F.col("is_long") & (F.col("start") >= reserved)
+    earlier = F.collect_list(F.when(may_repeat, F.struct("start", "text"))).over(within_reach)
+    placed = {"cell": cell, "overhangs": overhangs, "room": room, "history": history, "earlier": earlier}
+    return summed.withColumns(placed).where(is_own)
+
+
+def _assemble(targets: DataFrame, max_tokens: int, learn_turn_end: bool) -> DataFrame:
+    header = F.length(chat_template.turn_header(F.col("role")))
+    length = F.length("text") - header - (0 if learn_turn_end else len(chat_template.TURN_END))
+    span = F.when(F.col("role") == "assistant", F.struct((F.col("offset") + header).alias("at"), length.alias("n")))
+    windows = targets.groupBy(*SECTION, "cell", "overhangs", "room", "history").agg(
+        F.min("position").alias("first_turn"),
+        F.min_by(F.struct("start", "offset", "system", "earlier"), "position").alias("first"),
+        F.sum("tokens").alias("tokens"),
+        F.sort_array(F.collect_list(F.struct("position", "text")))["text"].alias("texts"),
+        F.sort_array(F.collect_list(span)).alias("spans"),
     )
 
-    opens, closes = F.col("opens"), F.col("closes")
-    earliest = F.least(opens, F.greatest(opens - history, closes - room, reserved))
-    cells = F.array_union(F.sequence(cell_of(earliest), cell_of(opens)), F.array("cell"))
-    reach = windows.select("conv", "first_turn", earliest.alias("earliest"), closes, F.explode(cells).alias("cell"))
-    is_within = (F.col("start") >= F.col("earliest")) & (F.col("end") <= closes)
-    members = turns.join(reach, ["conv", "cell"]).where(is_within)
-    repeats = windows.where(F.col("system_key").isNotNull() & (F.col("first_turn") > 0)).withColumns(
-        {"position": F.lit(0), "role": F.lit("system"), "key": F.col("system_key"), "tokens": reserved}
-    )
-    columns = ["conv", "first_turn", "position", "role", "key", "tokens"]
-    return members.select(columns), repeats.select(columns)
-
-
-def _assemble(filled: DataFrame, max_tokens: int, learn_turn_end: bool) -> DataFrame:
-    length, header = F.length("rendered"), F.length(chat_template.turn_header(F.col("role")))
-    offset = F.sum(length).over(Window.partitionBy("conv", "first_turn").orderBy("position")) - length
-    marker = 0 if learn_turn_end else len(chat_template.TURN_END)
-    span = F.struct((offset + header).cast("int").alias("start"), (length - header - marker).alias("length"))
-    is_target = F.col("position") >= F.col("first_turn")
-
-    masked = filled.withColumn("span", F.when(is_target & (F.col("role") == "assistant"), span))
-    windows = masked.groupBy("conv", "first_turn").agg(
-        F.array_join(F.sort_array(F.collect_list(F.struct("position", "rendered")))["rendered"], "").alias("text"),
-        F.sort_array(F.collect_list("span")).alias("loss_spans"),
-        F.count_if(~is_target).cast("int").alias("n_context_turns"),
-        F.sum("tokens").alias("n_tokens"),
+    opens, system = F.col("first.start"), F.when(F.col("first_turn") > 0, F.col("first.system"))
+    earliest = opens - F.least("history", F.col("room") - F.col("tokens"))
+    history = F.filter("first.earlier", lambda turn: turn["start"] >= earliest)
+    n_tokens = F.zeroifnull(system["tokens"]) + F.zeroifnull(opens - F.array_min(history["start"])) + F.col("tokens")
+    context = F.array_compact(F.array_prepend(history["text"], system["text"]))
+    framed = windows.withColumns({"context": context, "n_tokens": n_tokens})
+
+    def in_window(span: Column) -> Column:
+        start = span["at"] - F.col("first.offset") + F.length(F.array_join("context", ""))
+        return F.struct(start.cast("int").alias("start"), span["n"].alias("length"))
+
+    return framed.select(
+        *SECTION,
+        "first_turn",
+        F.array_join(F.concat("context", "texts"), "").alias("text"),
+        F.transform("spans", in_window).alias("loss_spans"),
+        F.size("context").alias("n_context_turns"),
+        "n_tokens",
+        (F.col("n_tokens") > max_tokens).alias("over_budget"),
     )
-    over_budget = (F.col("n_tokens") > max_tokens).alias("over_budget")
-    return windows.select("conv.conv_id", *windows.columns[1:], over_budget)
 
 
 def audit_chats(windows: DataFrame) -> DataFrame:
     """Read windows back into one row per conversation, to show that formatting lost and repeated nothing.
 
     ``turns_sha256`` covers role, line feed, text and line feed of each turn, and ``loss_sha256`` the text under the
-    loss masks. A SHA-256 cannot be taken in parts, so unlike the formatting this gathers whole conversations.
+    loss masks. A SHA-256 cannot be taken in parts, so the sections of a very long conversation must meet in one task
+    here. All other windows are read where they were made.
     """
+    is_whole = F.col("section").isNull()
+    return _audit(windows.where(is_whole).groupBy(*SECTION)).union(_audit(windows.where(~is_whole).groupBy("conv_id")))
+
+
+def _audit(conversations: GroupedData) -> DataFrame:
     parsed = chat_template.parse_turns(F.col("text"))
     targets = F.filter(parsed, lambda _, place: place >= F.col("n_context_turns"))
     lines = F.transform(targets, lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
     learnt = chat_template.masked_texts(F.col("text"), F.col("loss_spans"))
-    gathered = windows.groupBy("conv_id").agg(
+    gathered = conversations.agg(
         F.sort_array(F.collect_list(F.struct("first_turn", lines.alias("lines"), learnt.alias("learnt")))).alias("all"),
         F.sum(F.length("text")).alias("formatted_chars"),
         F.count("*").alias("n_windows"),

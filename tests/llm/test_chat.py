@@ -59,6 +59,7 @@ def test_escaping_leaves_no_control_string_and_can_be_undone(spark):
 @pytest.mark.parametrize(("budget", "history"), [(200, 70), (150, 0), (120, 110)])
 def test_windows_keep_the_budget_the_system_turn_and_as_much_history_as_fits(spark, monkeypatch, budget, history):
     monkeypatch.setattr(chat, "BLOCK_BITS", 4)
+    monkeypatch.setattr(chat, "SECTION_TURNS", 1)
     draw, rows, rendered = random.Random(0), [], defaultdict(list)
     for conv_id, n_turns in enumerate([600, *(draw.randint(1, 14) for _ in range(80))]):
         for turn in range(n_turns):
@@ -70,6 +71,7 @@ def test_windows_keep_the_budget_the_system_turn_and_as_much_history_as_fits(spa
     assert same_rows(audited(windows), expected_audit(rows))
 
     for window in windows.collect():
+        assert (window.section is None) == (window.conv_id > 0)
         turns, first = rendered[window.conv_id], window.first_turn
         system = turns[:1] if window.conv_id % 2 == 0 and first else []
         targets = turns[first : first + window.text.count("</s>") - window.n_context_turns]
@@ -91,3 +93,22 @@ def test_odd_rows(spark):
     turns = table(spark, rows[::-1]).withColumns({name: F.lit("clash") for name in ("key", "tokens", "position")})
     assert same_rows(audited(format_chats(turns, 40, 12)), expected_audit(rows))
     assert audit_chats(format_chats(table(spark, []))).collect() == []
+
+
+@pytest.mark.usefixtures("large_scale_plans")
+@pytest.mark.parametrize("first_role", ["system", "user"])
+def test_a_hot_conversation_is_spread_over_sections(spark, first_role):
+    roles = [first_role, *["user", "assistant", "system"] * 9000]
+    rows = [(None, turn, role, f"text {turn}") for turn, role in enumerate(roles)]
+    windows = format_chats(table(spark, rows), 100, 30)
+    assert same_rows(audited(windows), expected_audit(rows))
+    later = windows.where("first_turn > 0").collect()
+    assert {window.section for window in later} == {0, 1, 2, 3}
+    assert all(window.n_context_turns > (first_role == "system") and not window.over_budget for window in later)
+    assert {window.text.startswith("<|system|>\ntext 0<") for window in later} == {first_role == "system"}
+
+
+def test_texts_are_shuffled_once_and_never_leave_the_jvm(spark, small_dir):
+    windows = queries.chat_windows(spark, small_dir)
+    plan = windows._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1 and "Python" not in plan and "Arrow" not in plan
