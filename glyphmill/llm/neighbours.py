@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from glyphmill.llm.batches import add_columns
+from glyphmill.llm.numerics import draw, literal
 from glyphmill.llm.ragged import Ragged
 from glyphmill.llm.routing import Router, fit_router
 from glyphmill.sources.folders import checkpointed
@@ -38,8 +39,8 @@ def _matrix(vectors: pa.Array | pa.ChunkedArray, dimensions: int) -> np.ndarray:
 
 def _sample(rows: DataFrame, n_rows: int, size: int, seed: int) -> DataFrame:
     """The ``size`` rows whose ids hash lowest. A cut on the hash keeps most others from being sorted at all."""
-    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "id"), 11) / 2.0**53
-    return rows.where(draw * n_rows <= 2 * size + 64).orderBy(draw, "vector").limit(size)
+    drawn = draw(F.lit(seed), "id")
+    return rows.where(drawn * n_rows <= 2 * size + 64).orderBy(drawn, "vector").limit(size)
 
 
 class Probing(NamedTuple):
@@ -67,8 +68,8 @@ class NeighbourIndex(NamedTuple):
 
         There are about as many partitions as the root of the number of vectors, as far as the sample supports them.
         Rows that ``usable_vectors`` leaves out take no part, here or as queries, and neither do vectors of another
-        length than the commonest. Repeated rows count once, and other columns are ignored.
-        An empty table gives an index that finds nothing.
+        length than the commonest. Rows that share an id are each a candidate, but only the least of their vectors is a
+        query. Other columns are ignored, and an empty table gives an index that finds nothing. No vector is shuffled.
         """
         usable = usable_vectors(vectors, id_col, vector_col)
         lengths = usable.groupBy(F.size("vector").alias("length")).count()
@@ -90,8 +91,8 @@ class NeighbourIndex(NamedTuple):
         The score is the exact distance in double precision, and a tie goes to the smaller id. A query never finds the
         row with its own id. It is sent to more partitions if need be, so that it has ``k`` results if the index does.
         """
-        routed = _routed(usable_vectors(queries, id_col, vector_col), self.router, self.router.n_partitions)
-        sizes = F.lit(self.sizes.tolist()).cast("array<bigint>")
+        routed = _routed(self._askable(queries, id_col, vector_col), self.router, self.router.n_partitions)
+        sizes = literal(self.sizes)
         start = F.struct(F.lit(0).alias("probes"), F.lit(0).cast("long").alias("seen"))
 
         def widen(state: Column, partition: Column) -> Column:
@@ -99,8 +100,8 @@ class NeighbourIndex(NamedTuple):
             return F.when(state["seen"] > k, state).otherwise(wider)
 
         needed = F.greatest(F.lit(probes), F.aggregate("route", start, widen)["probes"])
-        nearest = self._nearest(checkpointed(routed.withColumn("route", F.slice("route", 1, needed))), k)
-        return nearest.select("query_id", "rank", "vec_id", "score")
+        found = self._probe(checkpointed(routed.withColumn("route", F.slice("route", 1, needed))), k)
+        return _nearest(found, k).select("query_id", "rank", "vec_id", "score")
 
     def tune(
         self,
@@ -113,22 +114,38 @@ class NeighbourIndex(NamedTuple):
     ) -> Probing:
         """The fewest probes that reach ``recall``, as measured by brute force over the whole index for ``trials``
         of the queries, and the recall that they did reach."""
-        usable = usable_vectors(queries, id_col, vector_col)
-        tried = checkpointed(_routed(_sample(usable, usable.count(), trials, 1), self.router, self.router.n_partitions))
-        truth = self._nearest(tried, k).join(tried.select(F.col("id").alias("query_id"), "route"), "query_id")
-        places = truth.select(F.array_position("route", F.col("partition_no"))).toArrow()[0].to_numpy()
-        if not len(places):
+        askable, dimensions = self._askable(queries, id_col, vector_col), self.dimensions
+        tried = _sample(askable, askable.count(), min(trials, TILE_VALUES // dimensions), 1).toArrow().sort_by("id")
+        shared = self.rows.sparkSession.sparkContext.broadcast(tried)
+
+        def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                yield from _rerank(shared.value, batch, dimensions, k)
+
+        truth = _nearest(self.rows.mapInArrow(scan, MATCHES), k).toArrow()
+        if not len(truth):
             return Probing(1, 1.0)
+        routes = self.router.route(_matrix(tried["vector"], dimensions), self.router.n_partitions)
+        own_routes = routes[np.searchsorted(tried["id"], truth["query_id"])]
+        places = 1 + (own_routes == truth["partition_no"].to_numpy()[:, None]).argmax(axis=1)
         reached = np.cumsum(np.bincount(places)) / len(places)
         probes = int(np.searchsorted(reached, recall))
         return Probing(probes, float(reached[probes]))
 
-    def _nearest(self, queries: DataFrame, k: int) -> DataFrame:
+    @property
+    def dimensions(self) -> int:
+        return len(self.router.weights)
+
+    def _askable(self, queries: DataFrame, id_col: str, vector_col: str) -> DataFrame:
+        fitting = usable_vectors(queries, id_col, vector_col).where(F.size("vector") == self.dimensions)
+        return fitting.groupBy("id").agg(F.min("vector").alias("vector"))
+
+    def _probe(self, queries: DataFrame, k: int) -> DataFrame:
         """Rerank each query in the partitions of its ``route``. Large partitions are cut into tiles, on both sides."""
         visits = queries.select("id", "vector", F.explode("route").alias("partition_no"))
-        dimensions = len(self.router.weights)
+        dimensions = self.dimensions
         row_blocks, query_blocks = (
-            F.lit((sizes * dimensions // TILE_VALUES + 1).tolist()).cast("array<bigint>")[F.col("partition_no")]
+            literal(sizes * dimensions // TILE_VALUES + 1)[F.col("partition_no")]
             for sizes in (self.sizes, _partition_sizes(visits, self.router))
         )
 
@@ -144,16 +161,20 @@ class NeighbourIndex(NamedTuple):
 
         def rerank(asked: pa.Table, held: pa.Table) -> pa.Table:
             schema = pa.schema({"query_id": "int64", "vec_id": "int64", "score": "double", "partition_no": "int32"})
-            return pa.Table.from_batches(_rerank(asked, held, dimensions, k) if len(held) else [], schema)
+            return pa.Table.from_batches(_rerank(asked, held, dimensions, k), schema)
 
         asked = tiles(visits, every(row_blocks), own(query_blocks))
-        found = asked.cogroup(tiles(self.rows, own(row_blocks), every(query_blocks))).applyInArrow(rerank, MATCHES)
-        rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
-        return found.withColumn("rank", rank).where(F.col("rank") <= k)
+        return asked.cogroup(tiles(self.rows, own(row_blocks), every(query_blocks))).applyInArrow(rerank, MATCHES)
+
+
+def _nearest(matches: DataFrame, k: int) -> DataFrame:
+    """Spark trims each task's matches to ``k`` per query before it shuffles them."""
+    rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
+    return matches.withColumn("rank", rank).where(F.col("rank") <= k)
 
 
 def _routed(rows: DataFrame, router: Router, probes: int) -> DataFrame:
-    """One row per id, the least of its vectors, with its ``route``. The router is smaller than the bounded sample."""
+    """Add each vector's ``route``. The router is smaller than the bounded sample that it was fitted on."""
     dimensions, shared = len(router.weights), rows.sparkSession.sparkContext.broadcast(router._asdict())
 
     def route(vectors: pa.Array) -> dict:
@@ -162,8 +183,7 @@ def _routed(rows: DataFrame, router: Router, probes: int) -> DataFrame:
         routes = np.concatenate([local.route(block, probes).astype(np.int32) for block in blocks])
         return {"route": Ragged(routes.ravel(), np.arange(len(routes) + 1) * probes).to_lists()}
 
-    unique = rows.where(F.size("vector") == dimensions).groupBy("id").agg(F.min("vector").alias("vector"))
-    return add_columns(unique, F.col("vector"), "route array<int>", lambda: route)
+    return add_columns(rows, F.col("vector"), "route array<int>", lambda: route)
 
 
 def _partition_sizes(rows: DataFrame, router: Router) -> np.ndarray:
@@ -172,23 +192,25 @@ def _partition_sizes(rows: DataFrame, router: Router) -> np.ndarray:
     return sizes
 
 
-def _rerank(asked: pa.Table, held: pa.Table, dimensions: int, k: int) -> Iterator[pa.RecordBatch]:
+def _rerank(asked: pa.Table, held: pa.Table | pa.RecordBatch, dimensions: int, k: int) -> Iterator[pa.RecordBatch]:
     """A matrix product bounds every distance. Whatever may be among the nearest is then measured exactly."""
-    query_ids, queries = asked["id"].to_numpy(), _matrix(asked["vector"], dimensions)
-    ids, vectors = held["id"].to_numpy(), _matrix(held["vector"], dimensions)
-    squares, kth = (vectors**2).sum(axis=1), min(k, len(ids) - 1)
+    if not len(asked) or not len(held):
+        return
+    query_ids, queries = np.asarray(asked["id"]), _matrix(asked["vector"], dimensions)
+    ids, vectors = np.asarray(held["id"]), _matrix(held["vector"], dimensions)
+    squares, kth = (vectors**2).sum(axis=1), min(k, len(ids)) - 1
     rounding = 4 * (dimensions + 2) * np.finfo(np.float64).eps
     for block in np.array_split(np.arange(len(queries)), len(queries) * len(ids) // BLOCK_VALUES + 1):
-        magnitudes = (queries[block] ** 2).sum(axis=1)[:, None] + squares
-        rough = magnitudes - 2 * queries[block] @ vectors.T
+        magnitudes, is_other = (queries[block] ** 2).sum(axis=1)[:, None] + squares, query_ids[block, None] != ids
+        rough = np.where(is_other, magnitudes - 2 * queries[block] @ vectors.T, np.inf)
         limit = np.partition(rough + rounding * magnitudes, kth, axis=1)[:, kth, None]
-        rows, columns = np.nonzero(~(rough - rounding * magnitudes > limit) & (query_ids[block, None] != ids))
+        rows, columns = np.nonzero(is_other & ~(rough - rounding * magnitudes > limit))
         rows = block[rows]
         parts = np.array_split(np.arange(len(rows)), len(rows) * dimensions // BLOCK_VALUES + 1)
         scores = np.concatenate([np.linalg.norm(queries[rows[p]] - vectors[columns[p]], axis=1) for p in parts])
 
         # The rows are in order already, so sorting within them leaves each query's matches where they were.
         best = np.lexsort([ids[columns], scores, rows])[np.arange(len(rows)) - np.searchsorted(rows, rows) < k]
-        partition_no = pa.repeat(held["partition_no"][0], len(best))
-        matches = [query_ids[rows[best]], ids[columns[best]], scores[best], partition_no]
+        found = columns[best]
+        matches = [query_ids[rows[best]], ids[found], scores[best], np.asarray(held["partition_no"])[found]]
         yield pa.record_batch(matches, ["query_id", "vec_id", "score", "partition_no"])

@@ -70,12 +70,18 @@ def test_tiles_and_a_hot_vector_keep_results_exact(spark, monkeypatch):
 def test_odd_rows(spark):
     usable = {-100: [1.0, 0.0], 1: [0.0, 1.0], 2: [0.0, -1.0], 3: [1.0, 0.0], 4: [3e38, 3e38]}
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, float("nan")], [float("-inf"), 1.0], [1.0, 2.0, 3.0]]
-    rows = table(spark, [*usable.items(), *enumerate(unusable, 10), (None, [1.0, 1.0]), (1, usable[1])])
+    rows = table(spark, [*usable.items(), *enumerate(unusable, 10), (None, [1.0, 1.0])])
     rows = rows.withColumns({name: F.lit("clash") for name in ("id", "vector", "score")})
     index = NeighbourIndex.build(rows)
     assert_rows(index.search(rows, 10, index.tune(rows, 10).probes), list(brute_force(usable, usable)))
 
 
+def test_a_repeated_row_is_a_candidate_each_time_and_a_query_once(spark):
+    rows = table(spark, [*[(1, [1.0])] * 3, (2, [3.0]), (3, [6.0])])
+    expected = [(1, 1, 2, 2.0), (1, 2, 3, 5.0), (2, 1, 1, 2.0), (2, 2, 1, 2.0), (3, 1, 2, 3.0), (3, 2, 1, 5.0)]
+    assert_rows(NeighbourIndex.build(rows).search(rows, 2, probes=1), expected)
+
+
 @pytest.mark.parametrize("rows", [[], [(0, None)], [(0, [1.0])]])
 def test_nothing_to_find(spark, rows):
     vectors = table(spark, rows)
