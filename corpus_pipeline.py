@@ -5,6 +5,8 @@ Each stage is a function of a session, the documents that the stage before it ke
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -76,3 +78,16 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
         result.write.parquet(f"{folder}/{name}")
         docs = spark.read.schema(result.schema).parquet(f"{folder}/{name}")
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("corpus", help="a folder with documents.parquet")
+    parser.add_argument("output", help="the folder in which each stage stores its result")
+    args = parser.parse_args()
+    with SparkSession.builder.appName("corpus pipeline").config("spark.ui.enabled", "false").getOrCreate() as spark:
+        run(spark, args.corpus, args.output)
+
+
+if __name__ == "__main__":
+    main()
