@@ -38,6 +38,7 @@ from glyphmill.llm.workspace import Table, Workspace
 ROW_KEY = ["doc_id", "text_hash"]
 FINGERPRINT = "size bigint, digest binary, buckets array<bigint>"
 SETS_PER_SKETCH = 4096
+MIN_SETS_PER_FILE = 4096
 ROUND_GROWTH = 32
 
 
@@ -149,7 +150,7 @@ def _shingle_sets(
         return {"shingles": sets.holding(sets.values.view(np.int64)).to_lists(), "size": sets.sizes}
 
     sets = add_columns(spelled, F.col("span"), "shingles array<bigint>, size bigint", lambda: shingle)
-    return work.store(sets.drop("span")).df
+    return work.store(sets.drop("span").coalesce(wanted.n_rows // MIN_SETS_PER_FILE + 1), compact=False).df
 
 
 class _Graph:

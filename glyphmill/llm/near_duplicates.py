@@ -11,7 +11,6 @@ from glyphmill.llm.batches import add_columns
 from glyphmill.llm.sketches import Banding, fast_similarity_sketch
 from glyphmill.llm.words import shingle_sets
 from glyphmill.llm.workspace import Workspace, workspace
-from glyphmill.sources.folders import checkpointed
 
 
 class NearDuplicates:
@@ -41,7 +40,7 @@ class NearDuplicates:
                 F.col("first_doc_id").alias("component_id"),
                 F.col("doc_id").eqNullSafe(F.col("first_doc_id")).alias("kept"),
             )
-            return checkpointed(grouped)
+            return work.export(grouped).df
 
     def drop(self, docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
         """The rows that have the smallest id of their group, with all their columns, whatever those are called."""

@@ -14,6 +14,7 @@ from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, Struc
 from glyphmill.sources.folders import checkpointed, scratch_folder
 
 MAX_BROADCAST_BYTES = 24 << 20
+FILE_BYTES = 64 << 20
 ROW_OVERHEAD_BYTES = 16
 
 
@@ -51,14 +52,20 @@ def _size_of(value: Column, kind: DataType) -> Column:
 class Workspace:
     def __init__(self, folder: str) -> None:
         self.folder = folder
-
-    def store(self, df: DataFrame) -> Table:
-        path, measured = f"{self.folder}/{uuid.uuid4().hex}", Observation()
+        self._n_files: int | None = None
+
+    def store(self, df: DataFrame, compact: bool = True) -> Table:
+        """The first table sets the scale. If it is small, ``compact`` later ones get as few files as it would need, and
+        not a tiny one from every task. Large jobs leave that to adaptive execution."""
+        spark, path, measured = df.sparkSession, f"{self.folder}/{uuid.uuid4().hex}", Observation()
+        if compact and self._n_files and self._n_files < int(spark.conf.get("spark.sql.shuffle.partitions")):
+            df = df.repartition(self._n_files)
         row_bytes = _size_of(F.struct(*df.columns), df.schema)
         observed = df.observe(measured, F.count("*").alias("rows"), F.sum(row_bytes).alias("bytes"))
         observed.write.option("parquet.enable.dictionary", False).parquet(path)
-        sizes = measured.get
-        return Table(df.sparkSession.read.schema(df.schema).parquet(path), sizes["rows"], sizes["bytes"] or 0)
+        n_rows, n_bytes = measured.get["rows"], measured.get["bytes"] or 0
+        self._n_files = self._n_files or n_bytes // FILE_BYTES + 1
+        return Table(spark.read.schema(df.schema).parquet(path), n_rows, n_bytes)
 
     def export(self, df: DataFrame) -> Table:
         """Like ``store``, for a table that is still needed after the workspace is gone."""
@@ -68,6 +75,6 @@ class Workspace:
 
 @contextmanager
 def workspace(spark: SparkSession, purpose: str) -> Iterator[Workspace]:
-    """Its tables are removed at the end, so a result that is read from them must be checkpointed first."""
+    """Its tables are removed at the end, so a result that is read from them must be exported first."""
     with scratch_folder(spark, purpose) as folder:
         yield Workspace(folder)
