@@ -4,25 +4,47 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
+from glyphmill.llm.ragged import offsets_of
+
 # A task's working memory is a small multiple of this, or of the longest single text.
 CHUNK_BYTES = 1 << 21
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 ChunkFunction = Callable[[pa.Array], dict]
 
 
+def limit_batch_bytes(spark: SparkSession) -> None:
+    """Unless the session has a limit of its own. A batch is held several times over, and all outside the heap."""
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, 2 * CHUNK_BYTES)
+
+
+@contextmanager
+def returning_memory() -> Iterator[None]:
+    """Spark reuses a Python worker, which would otherwise stay as large as its hungriest task left it."""
+    usual, plain = pa.default_memory_pool(), pa.system_memory_pool()
+    pa.set_memory_pool(plain)
+    try:
+        yield
+    finally:
+        pa.set_memory_pool(usual)
+        plain.release_unused()
+
+
 def _chunks(column: pa.Array) -> Iterator[slice]:
     lengths = pc.list_value_length(column) if pa.types.is_nested(column.type) else pc.binary_length(column)
-    numbers = np.cumsum(lengths.fill_null(0).to_numpy(), dtype=np.int64) // CHUNK_BYTES
+    numbers = offsets_of(lengths.fill_null(0).to_numpy())[:-1] // CHUNK_BYTES
     starts = np.flatnonzero(np.diff(numbers, prepend=-1))
     return (slice(start, end) for start, end in pairwise([*starts.tolist(), len(column)]))
 
@@ -39,11 +61,11 @@ def add_columns(df: DataFrame, source: Column, fields: str, start: Callable[[],
 
     ``start`` runs once per task. It returns the function that gives the new columns, by name, for a chunk of values.
     """
+    limit_batch_bytes(df.sparkSession)
     schema = StructType.fromDDL(fields)
     arrow_fields = list(to_arrow_type(schema))
 
-    @F.arrow_udf(schema)
-    def compute(arrays: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    def by_chunk(arrays: Iterator[pa.Array]) -> Iterator[pa.Array]:
         function = start()
         for array in arrays:
             for rows in _chunks(array):
@@ -51,6 +73,11 @@ def add_columns(df: DataFrame, source: Column, fields: str, start: Callable[[],
                 columns = [pa.array(made[field.name]).cast(field.type) for field in arrow_fields]
                 yield pa.StructArray.from_arrays(columns, fields=arrow_fields)
 
+    @F.arrow_udf(schema)
+    def compute(arrays: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        with returning_memory():
+            yield from by_chunk(arrays)
+
     # Were it known to be deterministic, Catalyst would run it a second time inside any filter on its columns.
     result = f"_{uuid.uuid4().hex}"
     computed = df.withColumn(result, compute.asNondeterministic()(source))

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from glyphmill.llm import files
-from glyphmill.llm.batches import in_chunks
+from glyphmill.llm.batches import in_chunks, limit_batch_bytes, returning_memory
 from glyphmill.llm.ragged import Ragged, offsets_of
 from glyphmill.llm.tokenizer import broadcast_file, text_encoder
 from glyphmill.sources.folders import qualified
@@ -53,9 +53,11 @@ def write_token_files(
         chunks = in_chunks(batches)
         if (first := next(chunks, None)) is not None:
             stem = f"part-{TaskContext.get().partitionId():08d}"
-            counts = _write_shard(chain([first], chunks), f"{target}/{stem}", definition.value, end_id, dtype)
+            with returning_memory():
+                counts = _write_shard(chain([first], chunks), f"{target}/{stem}", definition.value, end_id, dtype)
             yield pa.RecordBatch.from_pylist([{"stem": stem, "dtype": dtype, **counts}])
 
+    limit_batch_bytes(spark)
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
     ordered = texts.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
     shards = ordered.mapInArrow(write, SHARDS).toArrow().sort_by("stem")
