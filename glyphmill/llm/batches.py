@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
 from itertools import pairwise
 
 import numpy as np
@@ -17,26 +16,26 @@ from pyspark.sql.types import StructType
 
 from glyphmill.llm.ragged import offsets_of
 
-# A task's working memory is a small multiple of this, or of the longest single text.
-CHUNK_BYTES = 1 << 21
+# A task's working memory is a small multiple of this, or of the longest single text. Arrow's buffers double as they
+# grow, so it leaves room for one more text under a power of two.
+CHUNK_BYTES = 1_900_000
 BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 ChunkFunction = Callable[[pa.Array], dict]
 
 
-def limit_batch_bytes(spark: SparkSession) -> None:
+def _limit_batch_bytes(spark: SparkSession) -> None:
     """Unless the session has a limit of its own. A batch is held several times over, and all outside the heap."""
     if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
-        spark.conf.set(BATCH_BYTES_SETTING, 2 * CHUNK_BYTES)
+        spark.conf.set(BATCH_BYTES_SETTING, CHUNK_BYTES)
 
 
-@contextmanager
-def returning_memory() -> Iterator[None]:
+def _returning_memory(results: Iterator) -> Iterator:
     """Spark reuses a Python worker, which would otherwise stay as large as its hungriest task left it."""
     usual, plain = pa.default_memory_pool(), pa.system_memory_pool()
     pa.set_memory_pool(plain)
     try:
-        yield
+        yield from results
     finally:
         pa.set_memory_pool(usual)
         plain.release_unused()
@@ -56,12 +55,18 @@ def in_chunks(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterat
             yield batch[rows]
 
 
+def map_batches(df: DataFrame, generator: Callable[[Iterator], Iterator], schema: str) -> DataFrame:
+    """``mapInArrow`` with small batches, and with the task's memory given back at its end."""
+    _limit_batch_bytes(df.sparkSession)
+    return df.mapInArrow(lambda batches: _returning_memory(generator(batches)), schema)
+
+
 def add_columns(df: DataFrame, source: Column, fields: str, start: Callable[[], ChunkFunction]) -> DataFrame:
     """Add the columns declared in ``fields``, replacing any of the same name. Only ``source`` is sent to Python.
 
     ``start`` runs once per task. It returns the function that gives the new columns, by name, for a chunk of values.
     """
-    limit_batch_bytes(df.sparkSession)
+    _limit_batch_bytes(df.sparkSession)
     schema = StructType.fromDDL(fields)
     arrow_fields = list(to_arrow_type(schema))
 
@@ -75,8 +80,7 @@ def add_columns(df: DataFrame, source: Column, fields: str, start: Callable[[],
 
     @F.arrow_udf(schema)
     def compute(arrays: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        with returning_memory():
-            yield from by_chunk(arrays)
+        return _returning_memory(by_chunk(arrays))
 
     # Were it known to be deterministic, Catalyst would run it a second time inside any filter on its columns.
     result = f"_{uuid.uuid4().hex}"

@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from glyphmill.llm.batches import map_batches
 from glyphmill.llm.workspace import Table, Workspace
 
 # A graph is contracted until it has no more edges than this; one task then finishes it in a few megabytes.
@@ -23,7 +24,7 @@ def connected_components(edges: Table, work: Workspace, level: int = 0) -> Table
     edges meet only in a partial aggregate.
     """
     if edges.n_rows <= MAX_LOCAL_EDGES:
-        return work.store(edges.df.coalesce(1).mapInArrow(_label_locally, "node bigint, component bigint"))
+        return work.store(map_batches(edges.df.coalesce(1), _label_locally, "node bigint, component bigint"))
 
     ends = F.explode(F.array("a", "b"))
     neighbours = edges.df.withColumn("node", ends).withColumn("neighbour", ends)

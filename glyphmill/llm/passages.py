@@ -17,7 +17,7 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from glyphmill.llm.batches import in_chunks
+from glyphmill.llm.batches import in_chunks, map_batches
 from glyphmill.llm.linking import ROW_KEY, folded_words
 from glyphmill.llm.ragged import Ragged
 from glyphmill.llm.words import Words, distinct_in_rows, window_hashes, window_starts
@@ -83,7 +83,7 @@ def _repeated_windows(outlined: DataFrame, texts: DataFrame, removed: Table, wid
     is_settled = F.col("window").isNull()
     equal_windows = Window.partitionBy(F.coalesce("window", "text_hash"))
     holder = F.min(F.when(F.col("is_intact") & ~is_settled, F.col("doc_id"))).over(equal_windows)
-    windows = suspects.mapInArrow(list_windows, WINDOWS).withColumn("holder", holder)
+    windows = map_batches(suspects, list_windows, WINDOWS).withColumn("holder", holder)
     return windows.where(is_settled | (F.col("doc_id") > F.col("holder"))).select(*ROW_KEY, "start", "end")
 
 

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from glyphmill.llm import words
-from glyphmill.llm.batches import add_columns, in_chunks
+from glyphmill.llm.batches import add_columns, in_chunks, map_batches
 from glyphmill.llm.ragged import Ragged
 
 REPEAT_WIDTH = 5
@@ -151,7 +151,7 @@ def profile_rules(
     texts = docs.select(F.col(text_col).alias("text"))
     sample = texts.sample(min(1.0, sample_size / max(texts.count(), 1)), seed=0)
     dealt = sample.repartition(-(-sample_size // PROFILED_TEXTS_PER_TASK))
-    chunks = dealt.mapInArrow(profile, "seconds array<double>, rejections array<array<boolean>>").collect()
+    chunks = map_batches(dealt, profile, "seconds array<double>, rejections array<array<boolean>>").collect()
     seconds = sum((np.array(chunk.seconds) for chunk in chunks), np.zeros(len(rules)))
     return Profile(seconds, np.hstack([np.zeros((len(rules), 0), bool), *(chunk.rejections for chunk in chunks)]))
 

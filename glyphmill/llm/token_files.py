@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from glyphmill.llm import files
-from glyphmill.llm.batches import in_chunks, limit_batch_bytes, returning_memory
+from glyphmill.llm.batches import in_chunks, map_batches
 from glyphmill.llm.ragged import Ragged, offsets_of
 from glyphmill.llm.tokenizer import broadcast_file, text_encoder
 from glyphmill.sources.folders import qualified
@@ -53,14 +53,12 @@ def write_token_files(
         chunks = in_chunks(batches)
         if (first := next(chunks, None)) is not None:
             stem = f"part-{TaskContext.get().partitionId():08d}"
-            with returning_memory():
-                counts = _write_shard(chain([first], chunks), f"{target}/{stem}", definition.value, end_id, dtype)
+            counts = _write_shard(chain([first], chunks), f"{target}/{stem}", definition.value, end_id, dtype)
             yield pa.RecordBatch.from_pylist([{"stem": stem, "dtype": dtype, **counts}])
 
-    limit_batch_bytes(spark)
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
     ordered = texts.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
-    shards = ordered.mapInArrow(write, SHARDS).toArrow().sort_by("stem")
+    shards = map_batches(ordered, write, SHARDS).toArrow().sort_by("stem")
     numbered = shards.append_column("shard_no", pa.array(np.arange(len(shards))))
     based = numbered.append_column("base", pa.array(offsets_of(shards["n_tokens"].to_numpy())[:-1]))
     files.write_manifest(spark.createDataFrame(based, MANIFEST).coalesce(1), folder)
@@ -100,7 +98,7 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
                 yield from _read_shard(f"{source}/{shard['stem']}", shard["dtype"], shard["base"])
 
     dealt = manifest.repartitionById(max(1, manifest.count()), F.col("shard_no").cast("int"))
-    return dealt.mapInArrow(read, "doc_id bigint, start bigint, n_tokens bigint, ids binary")
+    return map_batches(dealt, read, "doc_id bigint, start bigint, n_tokens bigint, ids binary")
 
 
 def _read_shard(stem: str, dtype: str, base: int) -> Iterator[pa.RecordBatch]:

@@ -18,7 +18,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from glyphmill.llm import files, warc_records
-from glyphmill.llm.batches import CHUNK_BYTES, in_chunks, limit_batch_bytes
+from glyphmill.llm.batches import CHUNK_BYTES, in_chunks, map_batches
 from glyphmill.llm.numerics import draw
 from glyphmill.llm.warc_records import compressed_record, record_id, target_uri
 from glyphmill.llm.workspace import Workspace, workspace
@@ -74,14 +74,13 @@ class WarcWriter:
             for entry in self._roll(self._records(ordered), target, TaskContext.get().partitionId()):
                 yield pa.RecordBatch.from_pylist([entry], schema)
 
-        limit_batch_bytes(spark)
         with workspace(spark, "warc") as work:
             summary = work.store(rows.withColumns({"sha1": sha1, "size": F.length("payload")}).drop("payload")).df
             # A note travels with the pages and sorts just before its own, which saves joining payloads to it.
             mixed = rows.unionByName(self._revisit_notes(summary, work), allowMissingColumns=True)
             sharded = self._in_ranges(mixed, summary).withColumn("sha1", F.coalesce("sha1", sha1))
             ordered = sharded.sortWithinPartitions("page_id", "sha1", F.col("payload").isNotNull(), "url")
-            written = work.store(ordered.mapInArrow(write_shard, MANIFEST))
+            written = work.store(map_batches(ordered, write_shard, MANIFEST))
             files.write_manifest(written.df.coalesce(1).sortWithinPartitions("file"), folder)
         return files.read_manifest(spark, folder, MANIFEST)
 
