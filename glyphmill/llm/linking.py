@@ -44,7 +44,7 @@ ROUND_GROWTH = 32
 
 def keyed_texts(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """``ROW_KEY`` and the ``text`` as bytes, in which spans are measured."""
-    text = F.col(text_col)
+    text = F.col(text_col).cast("string")
     return docs.select(F.col(id_col).cast("long"), F.xxhash64(text), text.cast("binary")).toDF(*ROW_KEY, "text")
 
 
@@ -140,8 +140,7 @@ def _shingle_sets(
     nodes: DataFrame, members: DataFrame, texts: DataFrame, similarity: Similarity, work: Workspace
 ) -> DataFrame:
     """Sets are larger than their texts, so they are rebuilt, and only for the nodes that collided."""
-    collided = work.store(members.select("node").distinct())
-    wanted = work.store(nodes.join(collided.lookup, "node").select("node", *ROW_KEY, "start", "length"))
+    wanted = work.store(nodes.join(members, "node", "left_semi").select("node", *ROW_KEY, "start", "length"))
     span = F.substring("text", (F.col("start") + 1).cast("int"), F.col("length").cast("int"))
     spelled = texts.join(wanted.lookup, ROW_KEY).select("node", span.alias("span")).distinct()
 
@@ -197,9 +196,10 @@ def _verify_in_rounds(prefixes: Table, graph: _Graph) -> None:
     """Give each node under a shingle a turn at which it meets all later ones of other components.
 
     The first round has few turns. If the nodes are in fact similar it connects them, and later rounds find no work.
+    Once all that is left would fit in a round of the present width, it is done at once.
     """
     first_turn, end_turn = 0, ROUND_GROWTH
-    while first_turn < prefixes.n_rows:
+    while prefixes.n_rows:
         entries = with_component(prefixes.df, graph.components)
         parts = entries.groupBy("shingle", "component").agg(
             F.count("*").alias("n"), F.min("size").alias("size"), F.max("reach").alias("reach")
@@ -212,12 +212,15 @@ def _verify_in_rounds(prefixes: Table, graph: _Graph) -> None:
             _varies("component").alias("varies"),
         )
         contested = graph.work.store(summary.where(F.col("varies") & (F.col("crowd") > first_turn)))
-        if not contested.n_rows:
-            return
         can_match = (F.col("reach") >= F.col("least_size")) & (F.col("size") <= F.col("most_reach"))
         rows = entries.join(contested.lookup, "shingle").withColumn("turn", draw("node") * F.col("crowd"))
-        graph.verify(_meetings(rows.where(can_match & (F.col("turn") >= first_turn)), end_turn))
-        if contested.df.where(F.col("crowd") > end_turn).isEmpty():
+        rows = rows.where(can_match & (F.col("turn") >= first_turn))
+        most_meetings = F.count("*").cast("double") * F.count_if(F.col("component") != F.col("main"))
+        left = rows.groupBy("shingle").agg(most_meetings.alias("n")).agg(F.sum("n")).first()[0]
+        is_last = (left or 0) <= end_turn * prefixes.n_rows
+        if left:
+            graph.verify(_meetings(rows, prefixes.n_rows if is_last else end_turn))
+        if is_last:
             return
         first_turn, end_turn = end_turn, end_turn * ROUND_GROWTH
 

@@ -22,11 +22,12 @@ def expected_groups(rows):
 
 
 def tangled_rows():
-    """A chain, a cloud of copies around the threshold, and texts that are mostly one passage, under shuffled ids."""
+    """A chain, clouds of copies around the threshold, and texts that are mostly one passage, under shuffled ids."""
     chain = [prose(120, "chain")]
     while len(chain) < 40:
         chain.append(edited(chain[-1], 3, len(chain)))
     cloud = [edited(prose(60, "cloud"), 2, seed) for seed in range(250)]
+    cloud += [edited(prose(85, "near misses"), 2, -seed) for seed in range(1, 200)]
     boilerplate = [f"{prose(seed % 25 + 1, seed)} {prose(60, 'passage')}" for seed in range(150)]
     texts = chain + cloud + boilerplate + cloud[:5]
     random.Random(0).shuffle(texts)
@@ -91,12 +92,13 @@ def test_query_matches_sql(spark, sample_dir):
 
 
 @pytest.mark.parametrize("large_scale", [False, True])
-def test_crowded_buckets_lose_no_link(spark, request, large_scale, verified_pairs):
+def test_crowded_buckets_lose_no_link(spark, request, large_scale, verified_pairs, monkeypatch):
     if large_scale:
+        monkeypatch.setattr(linking, "ROUND_GROWTH", 4)
         request.getfixturevalue("large_scale_plans")
     rows = tangled_rows()
     assert same_rows(NearDuplicates().groups(documents(spark, rows)), expected_groups(rows))
-    assert len(verified_pairs) > 2
+    assert len(verified_pairs) > (2 if large_scale else 1)
 
 
 def test_hot_groups_take_few_comparisons(spark, verified_pairs):
