@@ -24,6 +24,11 @@ BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 ChunkFunction = Callable[[pa.Array], dict]
 
 
+def text_column(name: str) -> Column:
+    """The column as valid text, with U+FFFD for bytes that are not UTF-8, so that one damaged row stops no job."""
+    return F.make_valid_utf8(F.col(name).cast("string"))
+
+
 def _limit_batch_bytes(spark: SparkSession) -> None:
     """Unless the session has a limit of its own. A batch is held several times over, and all outside the heap."""
     if spark.conf.get(BATCH_BYTES_SETTING, None) is None:

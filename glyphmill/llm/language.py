@@ -8,7 +8,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from glyphmill.llm.batches import add_columns
+from glyphmill.llm.batches import add_columns, text_column
 from glyphmill.llm.language_model import DIMENSIONS, LanguageModel, average_rows, train
 
 UNDETERMINED = "und"
@@ -31,7 +31,7 @@ def fit_language_model(
     from a random place in it. Rows without a label or a letter teach nothing, and copies count once. With no other
     rows, the model knows no language.
     """
-    labelled = docs.select(F.col(label_col).cast("string").alias("lang"), F.col(text_col).alias("text"))
+    labelled = docs.select(F.col(label_col).cast("string").alias("lang"), text_column(text_col).alias("text"))
     usable = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
     drawn = usable.withColumn("draw", F.shiftrightunsigned(F.xxhash64(F.lit(seed), "text"), 11))
     counts = drawn.groupBy("lang").agg(F.approx_count_distinct("draw")).limit(MAX_LANGUAGES + 1).collect()
@@ -76,4 +76,4 @@ def identify_language(
         score = np.where(has_letter, probabilities.max(axis=1), 0.0)
         return {"lang_pred": best, "score": score, "rejected": ~has_letter | (score < min_confidence)}
 
-    return add_columns(docs, F.col(text_col), "lang_pred string, score double, rejected boolean", lambda: identify)
+    return add_columns(docs, text_column(text_col), "lang_pred string, score double, rejected boolean", lambda: identify)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from glyphmill.functions.scalars import quotient
-from glyphmill.llm.batches import ChunkFunction, add_columns
+from glyphmill.llm.batches import ChunkFunction, add_columns, text_column
 from glyphmill.llm.numerics import literal
 from glyphmill.llm.ragged import Ragged, offsets_of
 from glyphmill.llm.tokenizer import broadcast_file, text_encoder
@@ -27,7 +27,7 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, text_col: str = "text") -
         encode = text_encoder(definition.value)
         return lambda texts: {"n_tokens": encode(Ragged.of_text(texts)).sizes + 1}
 
-    return add_columns(docs, F.col(text_col), "n_tokens bigint", start)
+    return add_columns(docs, text_column(text_col), "n_tokens bigint", start)
 
 
 def optimal_boundaries(lengths: np.ndarray, counts: np.ndarray, n_buckets: int) -> np.ndarray:

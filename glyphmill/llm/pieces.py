@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from glyphmill.llm.batches import ChunkFunction, add_columns
+from glyphmill.llm.batches import ChunkFunction, add_columns, text_column
 from glyphmill.llm.piece_model import PieceModel
 from glyphmill.llm.ragged import Ragged
 from glyphmill.llm.tokenizer import broadcast_file
@@ -68,7 +68,7 @@ def encode_pieces(
         return encode
 
     fields = "ids array<int>, decoded string" if round_trip else "ids array<int>"
-    return add_columns(docs, F.col(text_col), fields, start)
+    return add_columns(docs, text_column(text_col), fields, start)
 
 
 def decode_pieces(rows: DataFrame, model_path: str, check: bool = True, ids_col: str = "ids") -> DataFrame:

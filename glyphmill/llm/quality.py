@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from glyphmill.llm import words
-from glyphmill.llm.batches import add_columns, in_chunks, map_batches
+from glyphmill.llm.batches import add_columns, in_chunks, map_batches, text_column
 from glyphmill.llm.ragged import Ragged
 
 REPEAT_WIDTH = 5
@@ -148,7 +148,7 @@ def profile_rules(
                 seconds.append(time.process_time() - began)
             yield pa.RecordBatch.from_pylist([{"seconds": seconds, "rejections": rejections}])
 
-    texts = docs.select(F.col(text_col).alias("text"))
+    texts = docs.select(text_column(text_col).alias("text"))
     sample = texts.sample(min(1.0, sample_size / max(texts.count(), 1)), seed=0)
     dealt = sample.repartition(-(-sample_size // PROFILED_TEXTS_PER_TASK))
     chunks = map_batches(dealt, profile, "seconds array<double>, rejections array<array<boolean>>").collect()
@@ -175,7 +175,7 @@ def apply_cascade(
         return {**reported, "kept": rejected_by.is_null(), "rejected_by": rejected_by}
 
     fields = ", ".join([*(f"{name} bigint" for name in report), "kept boolean", "rejected_by string"])
-    return add_columns(docs, F.col(text_col), fields, lambda: judge)
+    return add_columns(docs, text_column(text_col), fields, lambda: judge)
 
 
 def judge_quality(

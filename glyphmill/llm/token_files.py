@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from glyphmill.llm import files
-from glyphmill.llm.batches import in_chunks, map_batches
+from glyphmill.llm.batches import in_chunks, map_batches, text_column
 from glyphmill.llm.ragged import Ragged, offsets_of
 from glyphmill.llm.tokenizer import broadcast_file, text_encoder
 from glyphmill.sources.folders import qualified
@@ -56,7 +56,7 @@ def write_token_files(
             counts = _write_shard(chain([first], chunks), f"{target}/{stem}", definition.value, end_id, dtype)
             yield pa.RecordBatch.from_pylist([{"stem": stem, "dtype": dtype, **counts}])
 
-    texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
+    texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), text_column(text_col).alias("text"))
     ordered = texts.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
     shards = map_batches(ordered, write, SHARDS).toArrow().sort_by("stem")
     numbered = shards.append_column("shard_no", pa.array(np.arange(len(shards))))
