@@ -259,6 +259,7 @@ def test_estimator_learns_in_a_pipeline_that_can_be_saved(examples, out):
     classifier = NetworkClassifier(
         topology=TOPOLOGY.to_json(), keyCol="key", featuresCol="pixels", labelCol="digit", epochs=4, batchSize=4
     )
+    classifier.set(classifier.workers, 2)
     Pipeline(stages=[classifier]).save(f"{out}/unfitted")
     pipeline = Pipeline.load(f"{out}/unfitted")
     fitted = pipeline.fit(renamed, {pipeline.getStages()[0].learningRate: 0.02})

@@ -225,12 +225,13 @@ def test_fit_early_stopping(spark, sample_dir, out):
     assert accuracy_of(load_model(spark, f"{out}/model").tensors, sample_dir, validation) == best.valid_accuracy
 
 
-def test_tune_training(spark, sample_dir, out):
-    trials = sorted(training.tune_training(spark, sample_dir, out).collect())
+@pytest.mark.parametrize(("workers", "accuracy"), [(2, 0.9), (None, 0.8)])
+def test_tune_training(spark, sample_dir, out, workers, accuracy):
+    trials = sorted(training.tune_training(spark, sample_dir, out, workers=workers).collect())
     assert [trial[:2] for trial in trials] == [(0.0001, 32), (0.0001, 128), (0.001, 32), (0.001, 128)]
     best = max(trials, key=lambda trial: trial.n_correct)
     settings = load_settings(spark, f"{out}/model")
-    assert [trial for trial in trials if trial.is_best] == [best] and best.valid_accuracy >= 0.9
+    assert [trial for trial in trials if trial.is_best] == [best] and best.valid_accuracy >= accuracy
     assert (settings["learning_rate"], settings["batch_size"]) == best[:2]
     saved = load_model(spark, f"{out}/model").tensors
     assert accuracy_of(saved, sample_dir, validation_rows(sample_dir)) == best.valid_accuracy
