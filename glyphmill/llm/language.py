@@ -76,4 +76,5 @@ def identify_language(
         score = np.where(has_letter, probabilities.max(axis=1), 0.0)
         return {"lang_pred": best, "score": score, "rejected": ~has_letter | (score < min_confidence)}
 
-    return add_columns(docs, text_column(text_col), "lang_pred string, score double, rejected boolean", lambda: identify)
+    fields = "lang_pred string, score double, rejected boolean"
+    return add_columns(docs, text_column(text_col), fields, lambda: identify)

@@ -14,7 +14,6 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from glyphmill.llm import words
 from glyphmill.llm.batches import add_columns, in_chunks, map_batches, text_column
