@@ -76,18 +76,20 @@ def _repeated_windows(outlined: DataFrame, texts: DataFrame, removed: Table, wid
     suspects = texts.join(wanted.lookup, ROW_KEY).join(removed.lookup, ROW_KEY, "left")
 
     def list_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in in_chunks(batches):
-            yield from _settle_within_chunk(_suspect_windows(chunk, width))
+        return (_suspect_windows(chunk, width) for chunk in in_chunks(batches))
 
-    # What a chunk has settled only passes through, spread out by document.
-    is_settled = F.col("window").isNull()
-    equal_windows = Window.partitionBy(F.coalesce("window", "text_hash"))
-    holder = F.min(F.when(F.col("is_intact") & ~is_settled, F.col("doc_id"))).over(equal_windows)
-    windows = map_batches(suspects, list_windows, WINDOWS).withColumn("holder", holder)
-    return windows.where(is_settled | (F.col("doc_id") > F.col("holder"))).select(*ROW_KEY, "start", "end")
+    # A window that a third of all documents have shrinks in the partial aggregate, and Spark can split its join.
+    windows = work.store(map_batches(suspects, list_windows, WINDOWS), compact=False).df
+    ends = windows.groupBy("window").agg(
+        F.min(F.when(F.col("is_intact"), F.col("doc_id"))).alias("holder"), F.max("doc_id").alias("last")
+    )
+    holders = work.store(ends.where(F.col("holder") < F.col("last")).drop("last"))
+    later = windows.join(holders.lookup, "window").where(F.col("doc_id") > F.col("holder"))
+    return later.select(*ROW_KEY, "start", "end")
 
 
 def _suspect_windows(chunk: pa.RecordBatch, width: int) -> pa.RecordBatch:
+    """The windows with a shared anchor, but for those that lie wholly within a span that goes anyway."""
     text_starts, words = Ragged.of_text(chunk["text"]).offsets, folded_words(chunk["text"])
     hashes = words.hashes()
     is_suspect = pc.is_in(_anchor_of_each_window(hashes, width).values, chunk["shared"].flatten()).to_numpy(False)
@@ -95,40 +97,16 @@ def _suspect_windows(chunk: pa.RecordBatch, width: int) -> pa.RecordBatch:
     rows = first_words.owners
     starts, ends = words.starts[first_words.values], words.ends[first_words.values + width - 1]
 
-    # Removed spans are in order and apart, so a window is clear of them if all that start before its end are over.
+    # Removed spans are in order and apart, so counting those that have begun and ended tells where a window lies.
     gone, shifts = chunk["spans"].flatten(), text_starts[pc.list_parent_indices(chunk["spans"])]
-    begun = np.searchsorted(shifts + gone.field("start").to_numpy(), ends)
-    over = np.searchsorted(shifts + gone.field("end").to_numpy(), starts, side="right")
-    return pa.record_batch(
-        {
-            **{name: chunk[name].take(rows) for name in ROW_KEY},
-            "start": (starts - text_starts[rows]).astype(np.int32),
-            "end": (ends - text_starts[rows]).astype(np.int32),
-            "window": window_hashes(hashes, width).values[is_suspect].view(np.int64),
-            "is_intact": begun == over,
-        }
-    )
-
-
-def _settle_within_chunk(windows: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    """Pre-aggregate, so that a passage in a third of all documents is shuffled once per chunk and not once for each.
-
-    A window that an earlier document of this chunk has is known to go. Runs of those come out as one span, with a
-    null hash.
-    """
-    doc_ids, is_intact = windows["doc_id"].to_numpy(), windows["is_intact"].to_numpy(False)
-    numbered = windows["window"].dictionary_encode()
-    numbers = numbered.indices.to_numpy()
-    holders = np.full(len(numbered.dictionary), np.iinfo(np.int64).max)
-    np.minimum.at(holders, numbers[is_intact], doc_ids[is_intact])
-    goes = doc_ids > holders[numbers]
-    yield windows.filter(~goes)
-
-    settled = windows.filter(goes)
-    doc_ids, text_hashes, starts, ends = (settled[name].to_numpy() for name in (*ROW_KEY, "start", "end"))
-    continues = np.zeros(len(settled) + 1, bool)
-    continues[1:-1] = (np.diff(doc_ids) == 0) & (np.diff(text_hashes) == 0) & (np.diff(starts) > 0)
-    continues[1:-1] &= starts[1:] <= ends[:-1]
-    runs = settled.filter(~continues[:-1])
-    changed = {"end": ends[~continues[1:]], "window": pa.nulls(len(runs), pa.int64())}
-    yield pa.record_batch({name: changed.get(name, runs[name]) for name in runs.column_names})
+    gone_starts, gone_ends = (shifts + gone.field(name).to_numpy() for name in ("start", "end"))
+    is_intact = np.searchsorted(gone_starts, ends) == np.searchsorted(gone_ends, starts, side="right")
+    is_gone = np.searchsorted(gone_starts, starts, side="right") > np.searchsorted(gone_ends, ends)
+    columns = {
+        **{name: chunk[name].take(rows) for name in ROW_KEY},
+        "start": (starts - text_starts[rows]).astype(np.int32),
+        "end": (ends - text_starts[rows]).astype(np.int32),
+        "window": window_hashes(hashes, width).values[is_suspect].view(np.int64),
+        "is_intact": is_intact,
+    }
+    return pa.record_batch(columns).filter(~is_gone)
