@@ -84,7 +84,8 @@ def _repeated_windows(outlined: DataFrame, texts: DataFrame, removed: Table, wid
         F.min(F.when(F.col("is_intact"), F.col("doc_id"))).alias("holder"), F.max("doc_id").alias("last")
     )
     holders = work.store(ends.where(F.col("holder") < F.col("last")).drop("last"))
-    later = windows.join(holders.lookup, "window").where(F.col("doc_id") > F.col("holder"))
+    # There is a holder for every repeated word of the corpus, so they are never broadcast.
+    later = windows.join(holders.df.hint("merge"), "window").where(F.col("doc_id") > F.col("holder"))
     return later.select(*ROW_KEY, "start", "end")
 
 
