@@ -117,3 +117,25 @@ def scratch_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
         yield path
     finally:
         remove()
+
+
+def publish(df: DataFrame, path: str) -> None:
+    """Write a new table under a temporary name and then rename it, so that a failed write never blocks the next.
+
+    An existing path is refused. The rename is one step on a mount or HDFS, and a copy in an object store.
+    """
+    spark, temporary = df.sparkSession, f"{path.rstrip('/')}.{uuid.uuid4().hex}.tmp"
+    files, target = _resolve(spark, path)
+    if files.exists(target):
+        raise FileExistsError(f"{path} already exists")
+    remove = claim_folder(spark, temporary)
+    try:
+        df.write.parquet(temporary)
+        if files.exists(target) or not files.rename(_resolve(spark, temporary)[1], target):
+            raise OSError(f"the new table could not be renamed to {path}")
+    finally:
+        remove()
+
+
+def is_published(spark: SparkSession, path: str) -> bool:
+    return is_file(spark, f"{path}/_SUCCESS")

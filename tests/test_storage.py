@@ -224,3 +224,13 @@ def test_only_a_single_machine_may_go_without_a_shared_folder(monkeypatch, tmp_p
     assert str(tmp_path) in folders.shared_folder(session("local[2]"))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         folders.shared_folder(session("yarn"))
+
+
+def test_a_published_table_appears_whole_or_not_at_all(spark, tmp_path, out):
+    with pytest.raises(PySparkException):
+        folders.publish(spark.range(8).select(F.when(F.col("id") < 7, 1).otherwise(F.raise_error("stop"))), out)
+    assert list(tmp_path.iterdir()) == [] and not folders.is_published(spark, out)
+    folders.publish(spark.range(8), out)
+    with pytest.raises(FileExistsError):
+        folders.publish(spark.range(1), out)
+    assert folders.is_published(spark, out) and spark.read.parquet(out).count() == 8
