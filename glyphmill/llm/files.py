@@ -9,26 +9,31 @@ from __future__ import annotations
 import posixpath
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from glyphmill.sources.folders import is_file, task_file_system
+from glyphmill.sources.folders import is_published, publish, task_file_system
 
 MANIFEST = "manifest"
 
 
 @contextmanager
 def created(uri: str) -> Iterator[pa.NativeFile]:
-    """Write under a temporary name of this attempt's own, and rename the file when it is whole."""
+    """Write under a temporary name of this attempt's own, and rename the file when it is whole, or else remove it."""
     files, path = task_file_system(uri)
     folder, name = posixpath.split(path)
     temporary = f"{folder}/.{name}.{uuid.uuid4().hex}.tmp"
     files.create_dir(folder)
-    with files.open_output_stream(temporary, compression=None) as stream:
-        yield stream
+    try:
+        with files.open_output_stream(temporary, compression=None) as stream:
+            yield stream
+    except BaseException:
+        with suppress(OSError):
+            files.delete_file(temporary)
+        raise
     files.move(temporary, path)
 
 
@@ -46,7 +51,7 @@ def read_values(file: pa.NativeFile, dtype: str, start: int, end: int) -> np.nda
 
 
 def is_committed(spark: SparkSession, folder: str) -> bool:
-    return is_file(spark, f"{folder}/{MANIFEST}/_SUCCESS")
+    return is_published(spark, f"{folder}/{MANIFEST}")
 
 
 def require_uncommitted(spark: SparkSession, folder: str) -> None:
@@ -55,7 +60,7 @@ def require_uncommitted(spark: SparkSession, folder: str) -> None:
 
 
 def write_manifest(entries: DataFrame, folder: str) -> None:
-    entries.write.parquet(f"{folder}/{MANIFEST}")
+    publish(entries, f"{folder}/{MANIFEST}")
 
 
 def read_manifest(spark: SparkSession, folder: str, schema: str) -> DataFrame:
