@@ -16,7 +16,7 @@ from glyphmill.llm.queries import BYTE_TOKENIZER
 from glyphmill.llm.substring_dedup import SubstringDedup
 from glyphmill.llm.tables import read_corpus
 from glyphmill.llm.tokenizer import tokenizer_file
-from glyphmill.sources.folders import new_folder
+from glyphmill.sources.folders import is_published, new_folder, publish
 from glyphmill.sources.tables import spread
 
 DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
@@ -67,16 +67,22 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+def run(spark: SparkSession, sf_dir: str, output: str | None = None, resume: bool = False) -> DataFrame:
     """Apply the stages to the folder's documents. Each one's result is stored under its name in ``output``, or in a
     new shared folder, and read back for the next. Columns beyond a document's own are left out, and an empty table
-    gives an empty result."""
+    gives an empty result.
+
+    A result that is already in ``output`` is an error. With ``resume`` it is taken to be that of a stopped run on the
+    same documents, and only the stages after it are run.
+    """
     folder = output or new_folder(spark, "corpus")
     docs = read_corpus(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        result = stage(spark, docs, sf_dir)
-        result.write.parquet(f"{folder}/{name}")
-        docs = spark.read.schema(result.schema).parquet(f"{folder}/{name}")
+        path = f"{folder}/{name}"
+        resume = resume and is_published(spark, path)
+        if not resume:
+            publish(stage(spark, docs, sf_dir), path)
+        docs = spark.read.parquet(path)
     return docs
 
 
@@ -84,9 +90,10 @@ def main() -> None:
     parser = argparse.ArgumentParser(description=__doc__)
     parser.add_argument("corpus", help="a folder with documents.parquet")
     parser.add_argument("output", help="the folder in which each stage stores its result")
+    parser.add_argument("--resume", action="store_true", help="go on after the stages that a stopped run finished")
     args = parser.parse_args()
     with SparkSession.builder.appName("corpus pipeline").config("spark.ui.enabled", "false").getOrCreate() as spark:
-        run(spark, args.corpus, args.output)
+        run(spark, args.corpus, args.output, args.resume)
 
 
 if __name__ == "__main__":

@@ -1,9 +1,10 @@
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from glyphmill.llm.tables import SCHEMAS, read_corpus
-from tests.llm.corpora import ODD_TEXTS, edited
+from tests.llm.corpora import ODD_TEXTS, edited, same_rows
 
 
 def test_every_stage_acts_on_what_the_one_before_kept(spark, small_dir, tmp_path):
@@ -54,3 +55,21 @@ def test_a_stage_alone_takes_nulls_repeats_and_clashing_columns(spark, name, n_r
 def test_empty_corpus(spark, tmp_path):
     spark.createDataFrame([], SCHEMAS["documents"]).write.parquet(f"{tmp_path}/documents.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
+
+
+def test_a_stopped_run_goes_on_after_its_finished_stages(spark, small_dir, out, monkeypatch):
+    def stopping(spark, docs, sf_dir):
+        return docs.where(F.assert_true(F.col("doc_id") < 0, "stop").isNull())
+
+    first, last = corpus_pipeline.STAGES[0], corpus_pipeline.STAGES[-1]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [first, last])
+    uninterrupted = corpus_pipeline.run(spark, small_dir).collect()
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [first, (last[0], stopping)])
+    with pytest.raises(PySparkException):
+        corpus_pipeline.run(spark, small_dir, out)
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [(first[0], stopping), last])
+    with pytest.raises(FileExistsError):
+        corpus_pipeline.run(spark, small_dir, out)
+    assert same_rows(corpus_pipeline.run(spark, small_dir, out, resume=True), uninterrupted)
