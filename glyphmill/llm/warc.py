@@ -8,10 +8,8 @@ from dataclasses import dataclass
 from itertools import chain, count, groupby
 from operator import itemgetter
 
-import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -19,7 +17,7 @@ from pyspark.sql.types import StructType
 
 from glyphmill.llm import files, warc_records
 from glyphmill.llm.batches import CHUNK_BYTES, in_chunks, map_batches
-from glyphmill.llm.numerics import draw
+from glyphmill.llm.ranges import in_ranges, range_bounds
 from glyphmill.llm.warc_records import compressed_record, record_id, target_uri
 from glyphmill.llm.workspace import Workspace, workspace
 from glyphmill.sources.folders import qualified
@@ -34,8 +32,6 @@ HEADER_BYTES = 512
 # A small archive is cut into up to this many shards of at least this size, so that several tasks write it.
 MIN_SHARDS = 24
 MIN_SHARD_BYTES = 1 << 20
-MAX_SHARDS = 1 << 17
-SAMPLES_PER_SHARD = 32
 
 
 @dataclass(frozen=True)
@@ -97,18 +93,11 @@ class WarcWriter:
         return others.select("page_id", "sha1", "original")
 
     def _in_ranges(self, rows: DataFrame, summary: DataFrame) -> DataFrame:
-        """Range-partition by id. Spark would sample the bounds at random; these follow from the data alone."""
-        weight, position = F.col("size").cast("long") + HEADER_BYTES, F.col("page_id").cast("double")
+        """Range-partition by id, into shards of about equal bytes."""
+        weight = F.col("size").cast("long") + HEADER_BYTES
         total = summary.agg(F.sum(weight)).first()[0] or 1
-        n_shards = min(max(-(-total // self.shard_bytes), min(total // MIN_SHARD_BYTES, MIN_SHARDS)), MAX_SHARDS)
-        is_drawn = draw("page_id") * total < weight * n_shards * SAMPLES_PER_SHARD
-        sampled = summary.where(is_drawn).select(position).dropna()
-        marks = np.sort(sampled.distinct().toArrow()[0].to_numpy())
-        bounds = np.unique(marks[np.arange(1, n_shards) * len(marks) // n_shards]) if len(marks) else marks
-
-        ranges = Bucketizer(splits=[-np.inf, *bounds.tolist(), 2.0**64, np.inf], inputCol="position", outputCol="shard")
-        numbered = ranges.transform(rows.withColumn("position", F.coalesce(position, F.lit(-np.inf))))
-        return numbered.repartitionById(len(bounds) + 1, F.col("shard").cast("int")).select(rows.columns)
+        n_shards = max(-(-total // self.shard_bytes), min(total // MIN_SHARD_BYTES, MIN_SHARDS))
+        return in_ranges(rows, "page_id", range_bounds(summary, "page_id", weight / total, n_shards))
 
     def _records(self, rows: Iterator[dict]) -> Iterator[tuple[int | None, bytes]]:
         for (page_id, _), equal in groupby(rows, itemgetter("page_id", "sha1")):
