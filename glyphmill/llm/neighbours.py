@@ -8,14 +8,14 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from glyphmill.llm.batches import add_columns
 from glyphmill.llm.numerics import draw, literal
 from glyphmill.llm.ragged import Ragged
 from glyphmill.llm.routing import Router, fit_router
-from glyphmill.sources.folders import checkpointed
+from glyphmill.sources.folders import checkpointed, publish
 
 # A task holds one tile: about this many components of a partition's vectors, and as many of the queries sent there.
 TILE_VALUES = 1 << 21
@@ -24,6 +24,7 @@ BLOCK_VALUES = 1 << 21
 MIN_SAMPLE_PER_PARTITION = 32
 MAX_SAMPLE_VALUES = 1 << 24
 MATCHES = "query_id bigint, vec_id bigint, score double, partition_no int"
+SAVED_ROUTER = "partition_no int, size bigint, bias double, weights array<double>"
 
 
 def usable_vectors(df: DataFrame, id_col: str, vector_col: str) -> DataFrame:
@@ -83,6 +84,19 @@ class NeighbourIndex(NamedTuple):
         rows = checkpointed(_routed(usable, router, 1).select("id", "vector", F.col("route")[0].alias("partition_no")))
         return cls(rows, _partition_sizes(rows, router), router)
 
+    def save(self, folder: str) -> None:
+        """Store the index in a new folder, for later sessions. The router is written last and so commits it."""
+        publish(self.rows, f"{folder}/rows")
+        columns = self.sizes.tolist(), self.router.bias.tolist(), self.router.weights.T.tolist()
+        partitions = [(number, *values) for number, values in enumerate(zip(*columns))]
+        publish(self.rows.sparkSession.createDataFrame(partitions, SAVED_ROUTER).coalesce(1), f"{folder}/router")
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> NeighbourIndex:
+        """Fetch only the router, which has a row per partition. The vectors stay where they are."""
+        _, sizes, bias, weights = zip(*sorted(spark.read.schema(SAVED_ROUTER).parquet(f"{folder}/router").collect()))
+        return cls(spark.read.parquet(f"{folder}/rows"), np.array(sizes), Router(np.array(weights).T, np.array(bias)))
+
     def search(
         self, queries: DataFrame, k: int, probes: int, id_col: str = "vec_id", vector_col: str = "embedding"
     ) -> DataFrame:

@@ -87,3 +87,12 @@ def test_nothing_to_find(spark, rows):
     vectors = table(spark, rows)
     index = NeighbourIndex.build(vectors)
     assert index.search(vectors, 10, index.tune(vectors, 10).probes).collect() == []
+
+
+@pytest.mark.parametrize("n_rows", [0, 400])
+def test_a_restored_index_finds_the_same(spark, out, n_rows):
+    rows = table(spark, enumerate(clusters(n_rows).tolist()))
+    index, asked = NeighbourIndex.build(rows), rows.where("vec_id < 40")
+    index.save(out)
+    expected = list(map(tuple, index.search(asked, 5, probes=1).collect()))
+    assert_rows(NeighbourIndex.load(spark, out).search(asked, 5, probes=1), expected)
