@@ -62,19 +62,11 @@ def test_query_matches_the_library(spark, sample_dir, library):
     assert same_rows(queries.store_token_ids(spark, sample_dir), expected)
 
 
-@pytest.fixture
-def small_shards(spark):
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
-    yield
-    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
-
-
-@pytest.mark.usefixtures("small_shards")
 def test_odd_rows_are_stored_in_order_and_can_be_mapped(spark, byte_tokenizer, library, tmp_path):
     rows = [(None, "no id"), (-5, "a tie"), (-5, "b tie"), (-5, "b tie"), *enumerate(ODD_TEXTS), (2**62, "last")]
     docs = documents(spark, rows).withColumns({"start": F.lit("clash"), "ids": F.lit(1)})
     folder = str(tmp_path / "with space%20")
-    manifest = write_token_files(docs, folder, byte_tokenizer, end_id=50256).orderBy("shard_no").collect()
+    manifest = write_token_files(docs, folder, byte_tokenizer, 50256, min_shard_docs=2).orderBy("shard_no").collect()
 
     expected = [(doc_id, ids_of(library, text) + [50256]) for doc_id, text in rows]
     assert stored_rows(spark, folder) == expected
@@ -111,3 +103,15 @@ def test_a_file_cut_short_is_an_error(spark, byte_tokenizer, out):
     file.write_bytes(file.read_bytes()[:-2])
     with pytest.raises(Exception, match="smaller than requested"):
         read_token_files(spark, out).collect()
+
+
+def test_files_do_not_depend_on_row_order_or_partitioning(spark, byte_tokenizer, tmp_path):
+    rows = [(n**7 - 2**62, prose(5, n)) for n in range(500)] + [(2**63 - 1 - n, "close ids") for n in range(9)]
+
+    def written(name, docs):
+        write_token_files(docs, str(tmp_path / name), byte_tokenizer, 0, min_shard_docs=100)
+        return {path.name: path.read_bytes() for path in (tmp_path / name).glob("part-*")}
+
+    first = written("first", documents(spark, rows, 1))
+    assert len(first) == 3 * 5 and written("second", documents(spark, rows[::-1], 7)) == first
+    assert [row[0] for row in stored_rows(spark, str(tmp_path / "first"))] == sorted(row[0] for row in rows)
