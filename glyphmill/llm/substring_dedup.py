@@ -64,8 +64,8 @@ class SubstringDedup:
         is_same = (F.col(id_col) == removal["doc_id"]) & (F.xxhash64(text) == removal["text_hash"])
         joined = docs.join(removals.lookup.select(F.struct("*").alias(name)), is_same, "left")
         spans = F.coalesce(removal["spans"], F.array())
-        lengths = F.transform(spans, lambda span: F.length(_between(text, span["start"], span["end"])))
-        removed_chars = F.aggregate(lengths, F.lit(0).cast("long"), lambda total, length: total + length)
+        removed = _joined(text, spans["start"], spans["end"])
+        removed_chars = F.when(removal.isNull(), 0).otherwise(F.length(removed)).cast("long")
         # In two steps: within one projection, the lambdas would take the new text for the old.
         described = joined.withColumns({"removed_chars": removed_chars, "removed_spans": spans})
         remainder = F.when(removal.isNull(), text).otherwise(_without(text, spans))
@@ -121,10 +121,17 @@ def _merged(spans: DataFrame) -> DataFrame:
     return by_row.agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans"))
 
 
-def _between(text: Column, start: Column, end: Column) -> Column:
-    return F.substring(text.cast("binary"), start + 1, end - start).cast("string")
+def _joined(text: Column, starts: Column, ends: Column) -> Column:
+    """The text's bytes from each of the ``starts`` up to its end, as one text.
+
+    Spark copies a whole text wherever its column is mentioned, so it is mentioned once and bound to a variable.
+    """
+
+    def cut(whole: Column) -> Column:
+        return F.zip_with(starts, ends, lambda start, end: F.substring(whole, start + 1, end - start).cast("string"))
+
+    return F.array_join(F.transform(F.array(text.cast("binary")), cut)[0], "")
 
 
 def _without(text: Column, spans: Column) -> Column:
-    starts, ends = F.array_prepend(spans["end"], 0), F.array_append(spans["start"], F.octet_length(text))
-    return F.array_join(F.zip_with(starts, ends, lambda start, end: _between(text, start, end)), "")
+    return _joined(text, F.array_prepend(spans["end"], 0), F.array_append(spans["start"], F.octet_length(text)))

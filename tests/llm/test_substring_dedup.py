@@ -108,3 +108,10 @@ def test_odd_rows(spark):
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, "")]])
 def test_nothing_to_compare(spark, rows):
     assert same_rows(cleaned(spark, rows), [(*row, 0) for row in rows])
+
+
+def test_thousands_of_spans_in_one_long_text(spark):
+    paragraphs = [f"é {prose(55, n)}" for n in range(6000)]
+    rows = [(1, "\n".join(paragraphs)), (2, "".join(f"{line} more\n語 {n}\n" for n, line in enumerate(paragraphs)))]
+    left = "".join(f"\n語 {n}\n" for n in range(len(paragraphs)))
+    assert same_rows(cleaned(spark, rows), [(*rows[0], 0), (2, left, len(rows[1][1]) - len(left))])
