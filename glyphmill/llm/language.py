@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -32,22 +34,36 @@ def fit_language_model(
     rows, the model knows no language.
     """
     labelled = docs.select(F.col(label_col).cast("string").alias("lang"), text_column(text_col).alias("text"))
-    usable = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    drawn = usable.withColumn("draw", F.shiftrightunsigned(F.xxhash64(F.lit(seed), "text"), 11))
-    counts = drawn.groupBy("lang").agg(F.approx_count_distinct("draw")).limit(MAX_LANGUAGES + 1).collect()
+    labelled = labelled.where(F.col("lang").isNotNull())
+    counts = labelled.groupBy("lang").count().limit(MAX_LANGUAGES + 1).collect()
     if len(counts) > MAX_LANGUAGES:
         raise ValueError(f"{label_col} has more than {MAX_LANGUAGES} values")
 
-    # Twice the number wanted, and a few more, pass this cut, so that only they are shuffled and ranked.
-    cuts = [F.lit(part) for lang, count in counts for part in (lang, 2.0**54 * (examples_per_language + 8) / count)]
-    near = drawn.where(F.col("draw") <= F.create_map(*cuts)[F.col("lang")]) if counts else drawn
-    start = F.pmod(F.col("draw"), F.greatest(F.length("text") - example_chars + 1, F.lit(1))).cast("int") + 1
-    excerpts = near.withColumn("text", F.substring("text", start, example_chars)).distinct()
+    # Only about twice the rows wanted are shuffled and ranked. The texts are read once, unless most of a language's
+    # rows are copies or unusable: then its share is widened until the sample is full or every row has been seen.
+    ranked = 2 * (examples_per_language + 8)
+    shares = {lang: ranked / count for lang, count in counts}
+    while True:
+        sample = _lowest_draws(labelled, shares, examples_per_language, example_chars, seed)
+        found = Counter(sample["lang"].to_pylist())
+        short = [lang for lang, share in shares.items() if share < 1 and found[lang] < examples_per_language]
+        if not short:
+            break
+        shares |= {lang: shares[lang] * ranked / (found[lang] + 1) for lang in short}
+    steps = steps_per_language * len(found)
+    return train(sample["text"].combine_chunks(), sample["lang"].to_pylist(), steps, rate, seed)
+
+
+def _lowest_draws(labelled: DataFrame, shares: dict[str, float], size: int, chars: int, seed: int) -> pa.Table:
+    """An excerpt from each language's ``size`` texts that hash lowest, as far as they lie in its share of hashes."""
+    drawn = labelled.withColumn("draw", F.shiftrightunsigned(F.xxhash64(F.lit(seed), "text"), 11))
+    cuts = [F.lit(part) for lang, share in shares.items() for part in (lang, 2.0**53 * share)]
+    near = drawn.where(F.col("draw") <= F.create_map(*cuts)[F.col("lang")]) if shares else drawn
+    start = F.pmod(F.col("draw"), F.greatest(F.length("text") - chars + 1, F.lit(1))).cast("int") + 1
+    excerpts = near.where(F.col("text").rlike(r"\p{L}")).withColumn("text", F.substring("text", start, chars))
     place = F.row_number().over(Window.partitionBy("lang").orderBy("draw", "text"))
-    sample = excerpts.withColumn("place", place).where(F.col("place") <= examples_per_language).toArrow()
-    ordered = sample.sort_by([("lang", "ascending"), ("place", "ascending")])
-    steps = steps_per_language * len(counts)
-    return train(ordered["text"].combine_chunks(), ordered["lang"].to_pylist(), steps, rate, seed)
+    sample = excerpts.distinct().withColumn("place", place).where(F.col("place") <= size).toArrow()
+    return sample.sort_by([("lang", "ascending"), ("place", "ascending")])
 
 
 def identify_language(

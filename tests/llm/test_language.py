@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from glyphmill.llm import queries
 from glyphmill.llm.language import fit_language_model, identify_language
 from glyphmill.llm.tables import read_corpus
-from tests.llm.corpora import ODD_TEXTS, documents, same_rows
+from tests.llm.corpora import ODD_TEXTS, documents, prose, same_rows
 from tests.support import read_arrow
 
 
@@ -97,3 +97,11 @@ def test_little_or_nothing_to_learn_from(spark, examples, answer):
     model = fit_language_model(spark.createDataFrame(examples, "lang string, text string"))
     labelled = identify_language(documents(spark, [(1, "word"), (2, None)]), model).drop("text")
     assert same_rows(labelled, [(1, *answer, False), (2, "und", 0.0, True)])
+
+
+def test_a_flood_of_copies_and_unusable_rows_leaves_the_sample_as_it_was(spark):
+    docs = spark.createDataFrame([("ab"[n % 2], prose(20, n)) for n in range(400)], "lang string, text string")
+    text = F.when(F.col("id") % 3 == 0, prose(20, 0)).when(F.col("id") % 3 == 1, F.col("id").cast("string"))
+    flooded = docs.union(spark.range(60_000).select(F.lit("a"), text))
+    plain, other = (fit_language_model(rows, 30, steps_per_language=200) for rows in (docs, flooded))
+    assert np.array_equal(plain.embeddings, other.embeddings) and plain.calibration == other.calibration
