@@ -7,14 +7,16 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from glyphmill.llm.batches import add_columns, text_column
-from glyphmill.llm.language_model import DIMENSIONS, LanguageModel, average_rows, train
+from glyphmill.llm.language_model import DIMENSIONS, Calibration, LanguageModel, average_rows, train
+from glyphmill.sources.folders import publish
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 512
+SAVED_MODEL = "languages array<string>, embeddings binary, output binary, scale double, power double, longest double"
 
 
 def fit_language_model(
@@ -66,6 +68,22 @@ def _lowest_draws(labelled: DataFrame, shares: dict[str, float], size: int, char
     return sample.sort_by([("lang", "ascending"), ("place", "ascending")])
 
 
+def save_language_model(spark: SparkSession, model: LanguageModel, path: str) -> None:
+    """Store the model as a new table of one row, so that it can label corpora that have no labels of their own."""
+    row = (list(model.languages), model.embeddings.tobytes(), model.output.tobytes(), *model.calibration)
+    publish(spark.createDataFrame([row], SAVED_MODEL).coalesce(1), path)
+
+
+def load_language_model(spark: SparkSession, path: str) -> LanguageModel:
+    languages, embeddings, output, *calibration = spark.read.schema(SAVED_MODEL).parquet(path).first()
+    return LanguageModel(
+        tuple(languages),
+        np.frombuffer(embeddings, np.float32).reshape(-1, DIMENSIONS),
+        np.frombuffer(output, np.float32).reshape(DIMENSIONS, len(languages)),
+        Calibration(*calibration),
+    )
+
+
 def identify_language(
     docs: DataFrame, model: LanguageModel, min_confidence: float = 0.6, text_col: str = "text"
 ) -> DataFrame:

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from glyphmill.llm import queries
-from glyphmill.llm.language import fit_language_model, identify_language
+from glyphmill.llm.language import fit_language_model, identify_language, load_language_model, save_language_model
 from glyphmill.llm.tables import read_corpus
 from tests.llm.corpora import ODD_TEXTS, documents, prose, same_rows
 from tests.support import read_arrow
@@ -105,3 +105,11 @@ def test_a_flood_of_copies_and_unusable_rows_leaves_the_sample_as_it_was(spark):
     flooded = docs.union(spark.range(60_000).select(F.lit("a"), text))
     plain, other = (fit_language_model(rows, 30, steps_per_language=200) for rows in (docs, flooded))
     assert np.array_equal(plain.embeddings, other.embeddings) and plain.calibration == other.calibration
+
+
+@pytest.mark.parametrize("has_labels", [True, False])
+def test_a_restored_model_gives_the_same_answers(spark, model, even_docs, out, has_labels):
+    saved = model if has_labels else fit_language_model(even_docs.where("lang is null"))
+    save_language_model(spark, saved, out)
+    expected = identify_language(even_docs, saved).collect()
+    assert same_rows(identify_language(even_docs, load_language_model(spark, out)), expected)
