@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import json
+
 import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -24,7 +26,8 @@ def draw(*keys: Column | str) -> Column:
 
 
 def literal(numbers: np.ndarray) -> Column:
-    return F.lit(numbers.tolist()).cast("array<bigint>")
+    """Whole numbers as one constant list. Spark parses it once, where ``lit`` would call the JVM for each number."""
+    return F.from_json(F.lit(json.dumps(numbers.tolist())), "array<bigint>")
 
 
 def softmax(logits: np.ndarray) -> np.ndarray:

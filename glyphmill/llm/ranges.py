@@ -1,31 +1,72 @@
-"""Range partitioning whose bounds follow from the ids alone.
+"""Range partitioning whose bounds follow from the ids alone, and which splits an id that is too heavy for one task.
 
-``repartitionByRange`` reads every column once more to sample its bounds, and draws other ones in each run.
+``repartitionByRange`` reads every column once more to sample its bounds, draws other ones in each run, and keeps equal
+keys together.
 """
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 import numpy as np
-from pyspark.ml.feature import Bucketizer
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from glyphmill.llm.numerics import draw
+from glyphmill.llm.numerics import draw, literal
+from glyphmill.llm.ragged import offsets_of
+
+MAX_SHARDS = 1 << 17
+SAMPLES_PER_SHARD = 32
+ID_LIMITS = np.iinfo(np.int64)
+
+
+class Ranges(NamedTuple):
+    """Each of the ascending ``bounds`` begins a range of ids, and null ids are in the range before them all.
+
+    ``widths`` gives the number of shards in each range. Only a range of a single id has more than one.
+    """
+
+    bounds: np.ndarray
+    widths: np.ndarray
+
+    @classmethod
+    def balanced(cls, rows: DataFrame, id_col: str, weight: Column, total: int, n_shards: int) -> Ranges:
+        """About ``n_shards`` of equal weight. Each row's ``weight`` is a whole number, and they add up to ``total``."""
+        load = (F.sum(weight) * (min(n_shards, MAX_SHARDS) / total)).alias("load")
+        loads = rows.groupBy(F.col(id_col).alias("id")).agg(load)
+        # An id is drawn in proportion to the shards that it would fill, so the sample is bounded and has all hot ones.
+        sample = loads.where(draw("id") < F.col("load") * SAMPLES_PER_SHARD).toArrow().sort_by("id")
+        is_hot = pc.field("load") >= 2
+        hot = {row["id"]: int(row["load"]) for row in sample.filter(is_hot).to_pylist()}
+
+        cuts = _even_cuts(sample.filter(~is_hot), max(min(n_shards, MAX_SHARDS) - sum(hot.values()), 1))
+        after_hot = (ID_LIMITS.min if first is None else first + 1 for first in hot if first != ID_LIMITS.max)
+        bounds = sorted({*cuts, *hot, *after_hot} - {None})
+        return cls(np.array(bounds, np.int64), np.array([hot.get(first, 1) for first in (None, *bounds)]))
+
+    def deal(self, rows: DataFrame, id_col: str, content: Column) -> DataFrame:
+        """One partition per shard, by ascending id. The rows of a hot id go by a hash of their ``content``."""
+        numbered, number = rows.withColumn("range_no", self._number(F.col(id_col))), F.col("range_no")
+        first, width = literal(offsets_of(self.widths))[number], literal(self.widths)[number]
+        shard = first + F.when(width > 1, F.pmod(F.xxhash64(content), width)).otherwise(0)
+        return numbered.repartitionById(int(self.widths.sum()), shard.cast("int")).select(rows.columns)
 
-MAX_RANGES = 1 << 17
-SAMPLES_PER_RANGE = 32
+    def _number(self, row_id: Column) -> Column:
+        """How many bounds the id has reached, by binary search."""
+        bounds, steps = literal(self.bounds), literal(1 << np.arange(len(self.bounds).bit_length())[::-1])
 
+        def advance(reached: Column, step: Column) -> Column:
+            further = (reached + step).cast("int")
+            return F.when(F.get(bounds, further - 1) <= row_id, further).otherwise(reached)
 
-def range_bounds(rows: DataFrame, id_col: str, share: Column, n_ranges: int) -> list[float]:
-    """Where to cut the ids into up to ``n_ranges`` of about equal weight. The rows' ``share`` of it adds up to 1."""
-    n_ranges = min(n_ranges, MAX_RANGES)
-    sampled = rows.where(draw(id_col) < share * n_ranges * SAMPLES_PER_RANGE).select(F.col(id_col).cast("double"))
-    marks = np.sort(sampled.dropna().distinct().toArrow()[0].to_numpy())
-    return np.unique(marks[np.arange(1, n_ranges) * len(marks) // n_ranges]).tolist() if len(marks) else []
+        return F.aggregate(steps, F.lit(0), advance)
 
 
-def in_ranges(rows: DataFrame, id_col: str, bounds: list[float]) -> DataFrame:
-    """One partition for each range, in ascending order. Null ids are in the first."""
-    ranges = Bucketizer(splits=[-np.inf, *bounds, 2.0**64, np.inf], inputCol="position", outputCol="range_no")
-    numbered = ranges.transform(rows.withColumn("position", F.coalesce(F.col(id_col).cast("double"), F.lit(-np.inf))))
-    return numbered.repartitionById(len(bounds) + 1, F.col("range_no").cast("int")).select(rows.columns)
+def _even_cuts(sample: pa.Table, n_parts: int) -> list[int]:
+    """The ids at which parts of equal load begin. A light id also stands for those that were not drawn."""
+    sample = sample.drop_null()
+    loads = np.maximum(sample["load"].to_numpy(), 1 / SAMPLES_PER_SHARD)
+    parts = (np.cumsum(loads) - loads) * n_parts // loads.sum()
+    return sample["id"].to_numpy()[np.diff(parts, prepend=0) > 0].tolist()

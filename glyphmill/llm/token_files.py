@@ -24,7 +24,7 @@ from tokenizers import Tokenizer
 from glyphmill.llm import files
 from glyphmill.llm.batches import in_chunks, map_batches, text_column
 from glyphmill.llm.ragged import Ragged, offsets_of
-from glyphmill.llm.ranges import in_ranges, range_bounds
+from glyphmill.llm.ranges import Ranges
 from glyphmill.llm.tokenizer import broadcast_file, text_encoder
 from glyphmill.sources.folders import qualified
 
@@ -47,9 +47,9 @@ def write_token_files(
     The texts are read once and shuffled once, into ``spark.sql.shuffle.partitions`` shards, or fewer if those would
     average under ``min_shard_docs``. The same rows and settings give the same files in every run.
 
-    A null or empty text is the end id alone. Null ids come first, rows with one id are ordered by text, and repeated
-    rows are each stored. An empty table gives an empty manifest. Other columns are ignored. A finished folder is
-    refused.
+    A null or empty text is the end id alone. Null ids come first, a shard's rows with one id are ordered by text, and
+    repeated rows are each stored. An id, or null, with enough rows for several shards is dealt over them by a hash of
+    the text. An empty table gives an empty manifest. Other columns are ignored. A finished folder is refused.
     """
     spark = docs.sparkSession
     files.require_uncommitted(spark, folder)
@@ -69,8 +69,8 @@ def write_token_files(
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), text_column(text_col).alias("text"))
     n_docs = max(texts.count(), 1)
     n_shards = min(int(spark.conf.get("spark.sql.shuffle.partitions")), max(n_docs // min_shard_docs, 1))
-    bounds = range_bounds(texts, "doc_id", F.lit(1 / n_docs), n_shards)
-    ordered = in_ranges(texts, "doc_id", bounds).sortWithinPartitions("doc_id", "text")
+    ranges = Ranges.balanced(texts, "doc_id", F.lit(1), n_docs, n_shards)
+    ordered = ranges.deal(texts, "doc_id", F.col("text")).sortWithinPartitions("doc_id", "text")
     shards = map_batches(ordered, write, SHARDS).toArrow().sort_by("stem")
     numbered = shards.append_column("shard_no", pa.array(np.arange(len(shards))))
     based = numbered.append_column("base", pa.array(offsets_of(shards["n_tokens"].to_numpy())[:-1]))

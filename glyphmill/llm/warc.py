@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 
 from glyphmill.llm import files, warc_records
 from glyphmill.llm.batches import CHUNK_BYTES, in_chunks, map_batches
-from glyphmill.llm.ranges import in_ranges, range_bounds
+from glyphmill.llm.ranges import Ranges
 from glyphmill.llm.warc_records import compressed_record, record_id, target_uri
 from glyphmill.llm.workspace import Workspace, workspace
 from glyphmill.sources.folders import qualified
@@ -55,8 +55,9 @@ class WarcWriter:
         """Write a record per row, shuffling the payloads once, and return the manifest. A finished folder is refused.
 
         A null html is an empty payload, and a null or empty url is "about:blank". A null id sorts first and is left
-        out of the record. Of rows equal in id and payload, all but the first by url are revisits. An empty table gives
-        an empty manifest, and other columns are ignored.
+        out of the record. Of rows equal in id and payload, all but the first by url are revisits. An id, or null, with
+        enough bytes for several shards is dealt over them by payload. An empty table gives an empty manifest, and other
+        columns are ignored.
         """
         spark = pages.sparkSession
         files.require_uncommitted(spark, folder)
@@ -74,7 +75,8 @@ class WarcWriter:
             summary = work.store(rows.withColumns({"sha1": sha1, "size": F.length("payload")}).drop("payload")).df
             # A note travels with the pages and sorts just before its own, which saves joining payloads to it.
             mixed = rows.unionByName(self._revisit_notes(summary, work), allowMissingColumns=True)
-            sharded = self._in_ranges(mixed, summary).withColumn("sha1", F.coalesce("sha1", sha1))
+            digest = F.coalesce("sha1", sha1)
+            sharded = self._ranges(summary).deal(mixed, "page_id", digest).withColumn("sha1", digest)
             ordered = sharded.sortWithinPartitions("page_id", "sha1", F.col("payload").isNotNull(), "url")
             written = work.store(map_batches(ordered, write_shard, MANIFEST))
             files.write_manifest(written.df.coalesce(1).sortWithinPartitions("file"), folder)
@@ -92,12 +94,12 @@ class WarcWriter:
         others = copies.where(~F.col("page_id").eqNullSafe(F.col("original.page_id")))
         return others.select("page_id", "sha1", "original")
 
-    def _in_ranges(self, rows: DataFrame, summary: DataFrame) -> DataFrame:
-        """Range-partition by id, into shards of about equal bytes."""
+    def _ranges(self, summary: DataFrame) -> Ranges:
+        """Shards of about equal bytes."""
         weight = F.col("size").cast("long") + HEADER_BYTES
         total = summary.agg(F.sum(weight)).first()[0] or 1
         n_shards = max(-(-total // self.shard_bytes), min(total // MIN_SHARD_BYTES, MIN_SHARDS))
-        return in_ranges(rows, "page_id", range_bounds(summary, "page_id", weight / total, n_shards))
+        return Ranges.balanced(summary, "page_id", weight, total, n_shards)
 
     def _records(self, rows: Iterator[dict]) -> Iterator[tuple[int | None, bytes]]:
         for (page_id, _), equal in groupby(rows, itemgetter("page_id", "sha1")):

@@ -115,3 +115,12 @@ def test_files_do_not_depend_on_row_order_or_partitioning(spark, byte_tokenizer,
     first = written("first", documents(spark, rows, 1))
     assert len(first) == 3 * 5 and written("second", documents(spark, rows[::-1], 7)) == first
     assert [row[0] for row in stored_rows(spark, str(tmp_path / "first"))] == sorted(row[0] for row in rows)
+
+
+def test_rows_with_a_hot_or_null_id_are_spread_over_shards(spark, byte_tokenizer, library, out):
+    rows = [(doc_id, prose(5, n)) for n, doc_id in enumerate([None] * 200 + sorted([*range(200), *[77] * 200]))]
+    manifest = write_token_files(documents(spark, rows), out, byte_tokenizer, 0, min_shard_docs=1).collect()
+    assert max(shard.n_docs for shard in manifest) < 150
+    stored = stored_rows(spark, out)
+    assert [doc_id for doc_id, _ in stored] == [doc_id for doc_id, _ in rows]
+    assert sorted(stored, key=str) == sorted(((doc_id, ids_of(library, text) + [0]) for doc_id, text in rows), key=str)

@@ -119,3 +119,10 @@ def test_a_file_cut_short_is_an_error(spark, out):
     file.write_bytes(file.read_bytes()[:-5])
     with pytest.raises(Exception, match="cut short"):
         read_archive(spark, out).collect()
+
+
+def test_pages_with_a_hot_id_are_spread_over_shards_and_still_find_their_responses(spark, out):
+    pages = [*PAGES, *((1, None, prose(80, n)) for n in range(300))]
+    manifest = WarcWriter(shard_bytes=80_000).write(table(spark, pages), out).collect()
+    assert max(entry.n_records for entry in manifest) < 150
+    assert same_rows(summary(read_archive(spark, out)), expected_records(pages))
