@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -11,10 +11,10 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from glyphmill.llm.batches import add_columns
+from glyphmill.llm.batches import add_columns, map_batches
 from glyphmill.llm.numerics import draw, literal
-from glyphmill.llm.ragged import Ragged
-from glyphmill.llm.routing import Router, fit_router
+from glyphmill.llm.ragged import Ragged, offsets_of
+from glyphmill.llm.routing import Classifier, Router, fit_classifier
 from glyphmill.sources.folders import checkpointed, publish
 
 # A task holds one tile: about this many components of a partition's vectors, and as many of the queries sent there.
@@ -23,8 +23,10 @@ TILE_VALUES = 1 << 21
 BLOCK_VALUES = 1 << 21
 MIN_SAMPLE_PER_PARTITION = 32
 MAX_SAMPLE_VALUES = 1 << 24
+# The most weights in one level of a router, which bounds its broadcast.
+MAX_ROUTER_VALUES = 1 << 23
 MATCHES = "query_id bigint, vec_id bigint, score double, partition_no int"
-SAVED_ROUTER = "partition_no int, size bigint, bias double, weights array<double>"
+CLASSIFIER = "part bigint, bias double, weights array<double>"
 
 
 def usable_vectors(df: DataFrame, id_col: str, vector_col: str) -> DataFrame:
@@ -65,37 +67,49 @@ class NeighbourIndex(NamedTuple):
         id_col: str = "vec_id",
         vector_col: str = "embedding",
     ) -> NeighbourIndex:
-        """Fit the router on at most ``sample_size`` vectors, then index them all.
+        """Fit each of the router's classifiers on at most ``sample_size`` vectors, then index them all.
+
+        There are about as many partitions as the root of the number of vectors. The default sample supports 256
+        regions, and the executors cut each of those into as many again if need be, within ``MAX_ROUTER_VALUES``.
 
-        There are about as many partitions as the root of the number of vectors, as far as the sample supports them.
         Rows that ``usable_vectors`` leaves out take no part, here or as queries, and neither do vectors of another
         length than the commonest. Rows that share an id are each a candidate, but only the least of their vectors is a
-        query. Other columns are ignored, and an empty table gives an index that finds nothing. No vector is shuffled.
+        query. Other columns are ignored, and an empty table gives an index that finds nothing. Only samples are
+        shuffled.
         """
         usable = usable_vectors(vectors, id_col, vector_col)
         lengths = usable.groupBy(F.size("vector").alias("length")).count()
         dimensions, n_rows = lengths.orderBy(F.desc("count"), "length").first() or (1, 0)
         usable = usable.where(F.size("vector") == dimensions)
 
-        drawn = _sample(usable, n_rows, min(sample_size, MAX_SAMPLE_VALUES // dimensions), seed)
-        sample = _matrix(drawn.toArrow()["vector"], dimensions)
-        n_partitions = max(1, min(int(n_rows**0.5), len(sample) // MIN_SAMPLE_PER_PARTITION))
-        router = fit_router(sample, n_partitions.bit_length() - 1, seed)
-        rows = checkpointed(_routed(usable, router, 1).select("id", "vector", F.col("route")[0].alias("partition_no")))
+        sample_size = min(sample_size, MAX_SAMPLE_VALUES // dimensions)
+        sample = _matrix(_sample(usable, n_rows, sample_size, seed).toArrow()["vector"], dimensions)
+        wanted = _bisections(min(int(n_rows**0.5), MAX_ROUTER_VALUES // dimensions))
+        upper = min(wanted, _bisections(len(sample) // MIN_SAMPLE_PER_PARTITION))
+        router = Router.flat(fit_classifier(sample, upper, seed))
+        if lower := min(wanted - upper, upper):
+            drawn = usable.where(draw(F.lit(seed), "vector") * n_rows <= sample_size * router.n_partitions)
+            router = _subdivided(router, drawn, lower, sample_size, seed)
+        rows = checkpointed(_placed(usable, router))
         return cls(rows, _partition_sizes(rows, router), router)
 
     def save(self, folder: str) -> None:
-        """Store the index in a new folder, for later sessions. The router is written last and so commits it."""
+        """Store the index in a new folder, for later sessions. The partitions are written last and so commit it."""
+        spark, (regions, partitions) = self.rows.sparkSession, map(_as_table, self.router)
         publish(self.rows, f"{folder}/rows")
-        columns = self.sizes.tolist(), self.router.bias.tolist(), self.router.weights.T.tolist()
-        partitions = [(number, *values) for number, values in enumerate(zip(*columns))]
-        publish(self.rows.sparkSession.createDataFrame(partitions, SAVED_ROUTER).coalesce(1), f"{folder}/router")
+        publish(spark.createDataFrame(regions).coalesce(1), f"{folder}/regions")
+        sized = partitions.append_column("size", pa.array(self.sizes))
+        publish(spark.createDataFrame(sized).coalesce(1), f"{folder}/partitions")
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> NeighbourIndex:
-        """Fetch only the router, which has a row per partition. The vectors stay where they are."""
-        _, sizes, bias, weights = zip(*sorted(spark.read.schema(SAVED_ROUTER).parquet(f"{folder}/router").collect()))
-        return cls(spark.read.parquet(f"{folder}/rows"), np.array(sizes), Router(np.array(weights).T, np.array(bias)))
+        """Fetch only the router, which has a row per region and partition. The vectors stay where they are."""
+        regions, partitions = (
+            spark.read.parquet(f"{folder}/{name}").toArrow().sort_by("part") for name in ("regions", "partitions")
+        )
+        dimensions = len(regions["weights"][0])
+        router = Router(*(_as_classifier(table, dimensions, len(table)) for table in (regions, partitions)))
+        return cls(spark.read.parquet(f"{folder}/rows"), partitions["size"].to_numpy(), router)
 
     def search(
         self, queries: DataFrame, k: int, probes: int, id_col: str = "vec_id", vector_col: str = "embedding"
@@ -105,16 +119,7 @@ class NeighbourIndex(NamedTuple):
         The score is the exact distance in double precision, and a tie goes to the smaller id. A query never finds the
         row with its own id. It is sent to more partitions if need be, so that it has ``k`` results if the index does.
         """
-        routed = _routed(self._askable(queries, id_col, vector_col), self.router, self.router.n_partitions)
-        sizes = literal(self.sizes)
-        start = F.struct(F.lit(0).alias("probes"), F.lit(0).cast("long").alias("seen"))
-
-        def widen(state: Column, partition: Column) -> Column:
-            wider = F.struct((state["probes"] + 1).alias("probes"), (state["seen"] + sizes[partition]).alias("seen"))
-            return F.when(state["seen"] > k, state).otherwise(wider)
-
-        needed = F.greatest(F.lit(probes), F.aggregate("route", start, widen)["probes"])
-        found = self._probe(checkpointed(routed.withColumn("route", F.slice("route", 1, needed))), k)
+        found = self._probe(checkpointed(self._routed(self._askable(queries, id_col, vector_col), k, probes)), k)
         return _nearest(found, k).select("query_id", "rank", "vec_id", "score")
 
     def tune(
@@ -139,7 +144,7 @@ class NeighbourIndex(NamedTuple):
         truth = _nearest(self.rows.mapInArrow(scan, MATCHES), k).toArrow()
         if not len(truth):
             return Probing(1, 1.0)
-        routes = self.router.route(_matrix(tried["vector"], dimensions), self.router.n_partitions)
+        routes = self.router.route(_matrix(tried["vector"], dimensions))
         own_routes = routes[np.searchsorted(tried["id"], truth["query_id"])]
         places = 1 + (own_routes == truth["partition_no"].to_numpy()[:, None]).argmax(axis=1)
         reached = np.cumsum(np.bincount(places)) / len(places)
@@ -148,12 +153,27 @@ class NeighbourIndex(NamedTuple):
 
     @property
     def dimensions(self) -> int:
-        return len(self.router.weights)
+        return self.router.dimensions
 
     def _askable(self, queries: DataFrame, id_col: str, vector_col: str) -> DataFrame:
         fitting = usable_vectors(queries, id_col, vector_col).where(F.size("vector") == self.dimensions)
         return fitting.groupBy("id").agg(F.min("vector").alias("vector"))
 
+    def _routed(self, queries: DataFrame, k: int, probes: int) -> DataFrame:
+        """Add each query's ``route``: its first ``probes`` partitions, and more until they hold over ``k`` rows."""
+        shared, sizes = _shared(queries.sparkSession, self.router), self.sizes
+
+        def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            router = shared()
+            for batch in batches:
+                for block in pa.table(batch).to_batches(max(BLOCK_VALUES // len(sizes), 1)):
+                    order = router.route(_matrix(block["vector"], router.dimensions)).astype(np.int32)
+                    is_probed = (np.arange(len(sizes)) < probes) | (sizes[order].cumsum(axis=1) - sizes[order] <= k)
+                    routes = Ragged(order[is_probed], offsets_of(is_probed.sum(axis=1))).to_lists()
+                    yield block.append_column("route", routes.cast(pa.list_(pa.int32())))
+
+        return map_batches(queries, route, f"{queries.schema.toDDL()}, route array<int>")
+
     def _probe(self, queries: DataFrame, k: int) -> DataFrame:
         """Rerank each query in the partitions of its ``route``. Large partitions are cut into tiles, on both sides."""
         visits = queries.select("id", "vector", F.explode("route").alias("partition_no"))
@@ -187,17 +207,55 @@ def _nearest(matches: DataFrame, k: int) -> DataFrame:
     return matches.withColumn("rank", rank).where(F.col("rank") <= k)
 
 
-def _routed(rows: DataFrame, router: Router, probes: int) -> DataFrame:
-    """Add each vector's ``route``. The router is smaller than the bounded sample that it was fitted on."""
-    dimensions, shared = len(router.weights), rows.sparkSession.sparkContext.broadcast(router._asdict())
+def _bisections(n_parts: int) -> int:
+    return max(n_parts, 1).bit_length() - 1
+
+
+def _as_table(classifier: Classifier, first_part: int = 0) -> pa.Table:
+    parts = first_part + np.arange(len(classifier.bias))
+    return pa.table({"part": parts, "bias": classifier.bias, "weights": list(classifier.weights.T)})
+
+
+def _as_classifier(table: pa.Table, dimensions: int, n_parts: int) -> Classifier:
+    """Parts that the table lacks stay untrained."""
+    classifier, parts = Classifier.untrained(dimensions, n_parts), table["part"].to_numpy()
+    classifier.weights[:, parts] = _matrix(table["weights"], dimensions).T
+    classifier.bias[parts] = table["bias"].to_numpy()
+    return classifier
+
+
+def _subdivided(flat: Router, drawn: DataFrame, levels: int, sample_size: int, seed: int) -> Router:
+    """Cut each region into ``2 ** levels`` partitions, in parallel, from up to ``sample_size`` distinct vectors."""
+    dimensions = flat.dimensions
+
+    def fit(region: pa.Table) -> pa.Table:
+        sample = _matrix(region.sort_by("place")["vector"], dimensions)
+        return _as_table(fit_classifier(sample, levels, seed), region["partition_no"][0].as_py() << levels)
+
+    place = F.row_number().over(Window.partitionBy("partition_no").orderBy(F.xxhash64("vector"), "vector"))
+    dealt = _placed(drawn.select("vector").distinct(), flat).repartition(flat.n_partitions, "partition_no")
+    samples = dealt.withColumn("place", place).where(F.col("place") <= sample_size)
+    fitted = samples.groupBy("partition_no").applyInArrow(fit, CLASSIFIER).toArrow()
+    return Router(flat.regions, _as_classifier(fitted, dimensions, flat.n_partitions << levels))
+
+
+def _shared(spark: SparkSession, router: Router) -> Callable[[], Router]:
+    """Broadcast the router as bare arrays, which a task can load without this package being installed."""
+    arrays = spark.sparkContext.broadcast([tuple(classifier) for classifier in router])
+    return lambda: Router(*map(Classifier._make, arrays.value))
+
+
+def _placed(rows: DataFrame, router: Router) -> DataFrame:
+    """Add each vector's ``partition_no``."""
+    shared = _shared(rows.sparkSession, router)
 
-    def route(vectors: pa.Array) -> dict:
-        matrix, local = _matrix(vectors, dimensions), Router(**shared.value)
-        blocks = np.array_split(matrix, len(matrix) * local.n_partitions // BLOCK_VALUES + 1)
-        routes = np.concatenate([local.route(block, probes).astype(np.int32) for block in blocks])
-        return {"route": Ragged(routes.ravel(), np.arange(len(routes) + 1) * probes).to_lists()}
+    def place(vectors: pa.Array) -> dict:
+        local = shared()
+        matrix = _matrix(vectors, local.dimensions)
+        blocks = np.array_split(matrix, len(matrix) * len(local.regions.bias) // BLOCK_VALUES + 1)
+        return {"partition_no": np.concatenate([local.place(block) for block in blocks])}
 
-    return add_columns(rows, F.col("vector"), "route array<int>", lambda: route)
+    return add_columns(rows, F.col("vector"), "partition_no int", lambda: place)
 
 
 def _partition_sizes(rows: DataFrame, router: Router) -> np.ndarray:

@@ -1,6 +1,7 @@
 """Learn a partition of a vector space from a sample, after Dong, Indyk, Razenshteyn and Wagner (2020).
 
 The sample's nearest-neighbour graph is cut into parts of equal size, and a classifier extends the cut to all of space.
+One sample supports only so many parts, so each of these regions can be cut again from a sample of its own.
 """
 
 from __future__ import annotations
@@ -20,19 +21,58 @@ TRAINING_RATE = 2.0
 MOMENTUM = 0.9
 
 
-class Router(NamedTuple):
-    """A linear softmax classifier from vectors to partitions."""
+class Classifier(NamedTuple):
+    """A linear softmax classifier from vectors to parts."""
 
     weights: np.ndarray
     bias: np.ndarray
 
+    @classmethod
+    def untrained(cls, dimensions: int, n_parts: int) -> Classifier:
+        return cls(np.zeros((dimensions, n_parts)), np.zeros(n_parts))
+
+    def logits(self, vectors: np.ndarray, parts: slice = slice(None)) -> np.ndarray:
+        return vectors @ self.weights[:, parts] + self.bias[parts]
+
+
+class Router(NamedTuple):
+    """One classifier picks among the ``regions``, and ``partitions`` holds each region's own, side by side."""
+
+    regions: Classifier
+    partitions: Classifier
+
+    @classmethod
+    def flat(cls, regions: Classifier) -> Router:
+        """Each region is one partition."""
+        return cls(regions, Classifier.untrained(*regions.weights.shape))
+
+    @property
+    def dimensions(self) -> int:
+        return len(self.regions.weights)
+
     @property
     def n_partitions(self) -> int:
-        return len(self.bias)
+        return len(self.partitions.bias)
 
-    def route(self, vectors: np.ndarray, probes: int) -> np.ndarray:
-        """For each vector its ``probes`` most probable partitions, the best first."""
-        return np.argsort(-(vectors @ self.weights + self.bias), axis=1, kind="stable")[:, :probes]
+    @property
+    def branches(self) -> int:
+        return self.n_partitions // len(self.regions.bias)
+
+    def place(self, vectors: np.ndarray) -> np.ndarray:
+        """For each vector the most probable partition of its most probable region."""
+        firsts = self.regions.logits(vectors).argmax(axis=1) * self.branches
+        places = firsts.copy()
+        for first in np.unique(firsts):
+            rows = np.flatnonzero(firsts == first)
+            places[rows] += self.partitions.logits(vectors[rows], slice(first, first + self.branches)).argmax(axis=1)
+        return places
+
+    def route(self, vectors: np.ndarray) -> np.ndarray:
+        """For each vector all partitions, the most probable first, by the product of both levels' probabilities."""
+        within = self.partitions.logits(vectors).reshape(len(vectors), len(self.regions.bias), self.branches)
+        within -= np.logaddexp.reduce(within, axis=2, keepdims=True)
+        joint = self.regions.logits(vectors)[:, :, None] + within
+        return np.argsort(-joint.reshape(len(vectors), self.n_partitions), axis=1, kind="stable")
 
 
 def neighbour_graph(vectors: np.ndarray) -> np.ndarray:
@@ -70,11 +110,11 @@ def balanced_parts(graph: np.ndarray, levels: int, random: np.random.Generator)
     return parts
 
 
-def fit_router(sample: np.ndarray, levels: int, seed: int) -> Router:
+def fit_classifier(sample: np.ndarray, levels: int, seed: int) -> Classifier:
     """A vector's target is the mix of parts that its neighbours lie in, since those are where a search must look."""
     n_parts, random = 1 << levels, np.random.default_rng(seed)
     if not levels:
-        return Router(np.zeros((sample.shape[1], 1)), np.zeros(1))
+        return Classifier.untrained(sample.shape[1], 1)
     centre = np.median(sample, axis=0)
     radii = np.linalg.norm(sample - centre, axis=1)
     scale = np.median(radii[radii > 0]) if radii.any() else 1.0
@@ -92,4 +132,4 @@ def fit_router(sample: np.ndarray, levels: int, seed: int) -> Router:
         velocity = MOMENTUM * velocity + inputs[batch].T @ errors / len(batch)
         weights -= TRAINING_RATE * velocity
     unscaled = weights[:-1].astype(np.float64) / scale
-    return Router(unscaled, weights[-1] - centre @ unscaled)
+    return Classifier(unscaled, weights[-1] - centre @ unscaled)

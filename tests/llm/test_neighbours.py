@@ -96,3 +96,28 @@ def test_a_restored_index_finds_the_same(spark, out, n_rows):
     index.save(out)
     expected = list(map(tuple, index.search(asked, 5, probes=1).collect()))
     assert_rows(NeighbourIndex.load(spark, out).search(asked, 5, probes=1), expected)
+
+
+def test_regions_are_cut_again_when_one_sample_cannot_support_enough_partitions(spark, out):
+    vectors = dict(enumerate(clusters(6000).tolist()))
+    rows = table(spark, vectors.items())
+    built = NeighbourIndex.build(rows, sample_size=512)
+    assert (len(built.router.regions.bias), built.router.branches) == (16, 4)
+    assert built.sizes.sum() == 6000 and built.sizes.max() < 4 * built.sizes.mean()
+    np.testing.assert_equal(NeighbourIndex.build(rows.repartition(3), sample_size=512).router, built.router)
+
+    built.save(out)
+    index = NeighbourIndex.load(spark, out)
+    np.testing.assert_equal(index[1:], built[1:])
+    probing = index.tune(rows.where("vec_id < 1000"), 10)
+    assert probing.probes <= 12
+    found = index.search(rows.where("vec_id >= 5900"), 10, probing.probes).collect()
+    assert recall(found, brute_force(vectors, range(5900, 6000))) >= 0.9
+
+
+def test_regions_with_one_distinct_vector_or_none_can_be_cut_again(spark):
+    vectors = {n: [1.0 + n % 2, 0.0] for n in range(300)}
+    rows = table(spark, vectors.items())
+    index = NeighbourIndex.build(rows, sample_size=128)
+    assert index.router.branches == 4 and index.sizes.sum() == 300
+    assert_rows(index.search(rows.where("vec_id < 4"), 10, len(index.sizes)), list(brute_force(vectors, range(4))))
