@@ -1,7 +1,7 @@
 """Data-parallel training.
 
 Examples are cut into consecutive *intervals* and dealt to workers once, never to be shuffled again. Training
-advances by *exchanges*: a Spark job broadcasts the weights, every worker processes its share of the next span of
+advances by *exchanges*: in one Spark job every worker gets the weights and processes its share of the next span of
 intervals, and the results are summed. Tasks keep no state between jobs, so any of them can be retried anywhere.
 """
 

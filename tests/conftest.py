@@ -55,3 +55,19 @@ def any_dir(request):
 @pytest.fixture
 def out(tmp_path):
     return str(tmp_path / "out")
+
+
+@pytest.fixture
+def fetched_pieces(spark, monkeypatch):
+    """Every table of model pieces that is collected from the executors."""
+    frame, tables = type(spark.range(0)), []
+    collect = frame.toArrow
+
+    def recording(df):
+        table = collect(df)
+        if "piece" in table.column_names:
+            tables.append(table)
+        return table
+
+    monkeypatch.setattr(frame, "toArrow", recording)
+    return tables

@@ -132,6 +132,37 @@ def test_long_shares_go_through_segments_and_leave_nothing_behind(spark, example
     assert spark._jsparkSession.sharedState().cacheManager().isEmpty()
 
 
+@pytest.mark.parametrize("workers", [1, 3])
+def test_long_shares_collect_one_model_per_epoch(spark, examples, monkeypatch, fetched_pieces, workers):
+    recipe = Recipe(Averaged(4, workers=workers, average_every=24 // workers), epochs=2)
+    cached = fit(examples, START, recipe)
+    fetched_pieces.clear()
+    monkeypatch.setattr(shares, "CACHED_ROWS_PER_WORKER", 16)
+    stored = fit(examples, START, recipe)
+    assert sum("model" in pieces["name"].to_pylist() for pieces in fetched_pieces) == 2
+    assert np.array_equal(stored.network.weights, cached.network.weights)
+    assert np.array_equal(stored.moments, cached.moments) and np.array_equal(stored.reports(), cached.reports())
+    assert not list(Path(spark.conf.get("spark.checkpoint.dir")).glob("exchange-*"))
+
+
+def test_a_stop_in_mid_epoch_returns_and_saves_the_stored_model(spark, examples, out, monkeypatch):
+    recipe = Recipe(Averaged(4, workers=2, average_every=8))
+    cached = fit(examples, START, recipe, max_exchanges=2)
+    monkeypatch.setattr(shares, "CACHED_ROWS_PER_WORKER", 16)
+    fit(examples, START, recipe, StateStore(spark, out), max_exchanges=2)
+    for stopped in fit(examples, START, recipe, max_exchanges=2), StateStore(spark, out).load():
+        assert np.array_equal(stopped.network.weights, cached.network.weights)
+        assert np.array_equal(stopped.moments, cached.moments)
+
+
+def test_a_stored_model_that_diverges_stops_the_training_at_once(spark, examples, monkeypatch):
+    monkeypatch.setattr(shares, "CACHED_ROWS_PER_WORKER", 16)
+    huge = examples.withColumn("data", F.array_repeat(F.lit(1e300), 36))
+    with pytest.raises(FloatingPointError, match="by step 2;"):
+        fit(huge, START, Recipe(Averaged(4, workers=2, average_every=8)))
+    assert not list(Path(spark.conf.get("spark.checkpoint.dir")).glob("exchange-*"))
+
+
 def test_workers_that_die_part_way_and_are_retried_change_nothing(examples, monkeypatch, tmp_path):
     recipe = Recipe(Averaged(4, workers=3), epochs=2)
     take_step = schedules.adam_step
