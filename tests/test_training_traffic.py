@@ -15,6 +15,7 @@ MODEL_BYTES = 3 * 4 * standard_topology().n_weights
         (training.cross_validate, {"workers": 3, "folds": 2}, 20),
         (training.train_classifier, {"workers": 3, "epochs": 2}, 2),
         (training.tune_training, {"workers": 3, "epochs": 1}, 4),
+        (training.fit_classifier, {"workers": 3, "epochs": 2}, 2),
     ],
 )
 def test_one_model_is_collected_per_epoch(spark, small_dir, fetched_pieces, query, chosen, n_epochs):
