@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from math import ceil
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +14,9 @@ from glyphmill.network import DIGIT_CLASSES, DIGIT_SHAPE, Shape
 from glyphmill.operators.labels import attach_labels
 from glyphmill.sources.images import SPLITS
 
+# Dropping copies and writing by split both sort the pixels. A task gets about this many images (100 MB of digits).
+IMAGES_PER_TASK = 32_768
+
 
 def distinct_images(rows: DataFrame) -> DataFrame:
     """One row per image. Copies are dropped before the shuffle too, so a much-repeated image stays cheap."""
@@ -43,8 +47,26 @@ def _rejection(shape: Shape) -> Column:
 
 
 def _labelled_grids(scans: DataFrame, labels: DataFrame) -> DataFrame:
-    """Drop copies and attach labels. One shuffle of the pixels, still as small integers, serves both steps."""
-    return attach_labels(distinct_images(scans.select("image_id", "pixels", "split")), labels, how="left")
+    """Drop copies and attach labels. One shuffle of the pixels, still as small integers, serves both steps.
+
+    Pixels compress so well that tasks sized by stored or shuffled bytes would sort gigabytes. So the keys are counted
+    first, and the number of tasks follows from that. An image with enough copies to fill much of a task loses them
+    before the shuffle.
+    """
+    grids = scans.select("image_id", "pixels", "split")
+    copies = grids.groupBy("image_id").count()
+    is_frequent = F.col("count") > IMAGES_PER_TASK // 4
+    n_rows, n_frequent = copies.agg(
+        F.sum(F.when(is_frequent, 1).otherwise(F.col("count"))), F.count_if(is_frequent)
+    ).first()
+    if n_frequent:
+        frequent = F.broadcast(copies.where(is_frequent).select(F.col("image_id").alias("_frequent")))
+        matches = F.col("image_id").eqNullSafe(F.col("_frequent"))
+        repeated, others = (grids.join(frequent, matches, how) for how in ("semi", "anti"))
+        grids = others.unionByName(distinct_images(repeated))
+    tasks = max(scans.sparkSession.sparkContext.defaultParallelism, ceil((n_rows or 0) / IMAGES_PER_TASK))
+    images = distinct_images(grids.repartition(tasks, "image_id"))
+    return attach_labels(images, labels.repartition(tasks, "image_id"), how="left")
 
 
 def accepted_images(scans: DataFrame, labels: DataFrame, shape: Shape = DIGIT_SHAPE) -> DataFrame:
