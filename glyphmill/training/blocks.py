@@ -62,15 +62,19 @@ def _checked_labels(column: pa.Array, topology: Topology) -> np.ndarray:
     return labels.astype(np.int32)
 
 
+def _compact_rows(data: pa.Array, topology: Topology) -> list[bytes]:
+    rows = _checked_rows(data, topology)
+    with np.errstate(invalid="ignore"):
+        small = rows.astype(np.uint8)
+    exact = small if np.array_equal(small, rows) else rows.astype(np.promote_types(rows.dtype, np.float32))
+    return [row.tobytes() for row in exact]
+
+
 def compacted(examples: DataFrame, topology: Topology) -> DataFrame:
     """Make ``data`` binary before it is shuffled: a byte per value if that loses nothing, as with grey values."""
 
     def compact(data: pa.Array) -> pa.Array:
-        rows = _checked_rows(data, topology)
-        with np.errstate(invalid="ignore"):
-            small = rows.astype(np.uint8)
-        exact = small if np.array_equal(small, rows) else rows.astype(np.promote_types(rows.dtype, np.float32))
-        return pa.array([row.tobytes() for row in exact], pa.binary())
+        return pa.array(_compact_rows(data, topology), pa.binary())
 
     return examples.withColumn("data", F.arrow_udf(compact, "binary")("data"))
 
@@ -84,7 +88,7 @@ def _joined(rows: list[bytes], width: int) -> bytes:
 
 
 def pack(placed: DataFrame, topology: Topology) -> DataFrame:
-    """Pack compacted (interval, worker, rank, data, label) rows in their present order.
+    """Pack (interval, worker, rank, data, label) rows in their present order, compacting them if that is still to do.
 
     A block holds consecutive rows of one worker in one interval and, if there is such a column, one ``segment``. It
     carries the rank of its first.
@@ -94,7 +98,9 @@ def pack(placed: DataFrame, topology: Topology) -> DataFrame:
 
     def pack_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in filter(len, batches):
-            rows, labels = batch["data"].to_pylist(), _checked_labels(batch["label"], topology)
+            data = batch["data"]
+            rows = _compact_rows(data, topology) if pa.types.is_nested(data.type) else data.to_pylist()
+            labels = _checked_labels(batch["label"], topology)
             differences = np.diff([batch[name].to_numpy() for name in names if name != "rank"]).any(axis=0)
             changes = [0, *np.flatnonzero(differences) + 1, len(rows)]
             starts = [start for first, last in pairwise(changes) for start in range(first, last, BLOCK_ROWS)]

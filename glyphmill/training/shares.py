@@ -124,7 +124,7 @@ def dealt_in_key_order(
 def dealt_where_they_lie(examples: DataFrame, topology: Topology) -> Iterator[Shares]:
     """Make every partition a worker and the whole table one interval, which needs neither keys nor a shuffle."""
     places = {"interval": F.lit(0).cast("bigint"), "worker": F.spark_partition_id()}
-    placed = compacted(examples.select("data", "label"), topology).withColumns(places)
-    with cached(for_caching(pack(placed, topology))) as blocks:
+    placed = examples.select("data", "label").withColumns(places)
+    with small_batches(examples.sparkSession), cached(for_caching(pack(placed, topology))) as blocks:
         n_rows, last_worker = blocks.agg(F.sum(quotient(F.length("labels"), 4)), F.max("worker")).first()
         yield Shares(Layout(n_rows or 0, (last_worker or 0) + 1, Fraction(n_rows or 1)), partial(within, blocks))

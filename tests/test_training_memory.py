@@ -44,6 +44,7 @@ def no_batch_limit(spark):
     [
         (training.fit_large_batch, {"workers": 2, "epochs": 1, "batches_per_epoch": 2}),
         (models.save_model, {"workers": 2}),
+        (training.fit_softmax, {"steps": 1}),
     ],
 )
 def test_tasks_run_one_python_process_on_small_batches(spark, small_dir, monkeypatch, python_steps, query, chosen):
