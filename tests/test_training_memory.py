@@ -7,7 +7,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from glyphmill.plans import models, training
+from glyphmill.plans import models, streams, training
 from glyphmill.training import blocks, shares
 
 
@@ -45,6 +45,7 @@ def no_batch_limit(spark):
         (training.fit_large_batch, {"workers": 2, "epochs": 1, "batches_per_epoch": 2}),
         (models.save_model, {"workers": 2}),
         (training.fit_softmax, {"steps": 1}),
+        (streams.stream_train_classifier, {"workers": 2}),
     ],
 )
 def test_tasks_run_one_python_process_on_small_batches(spark, small_dir, monkeypatch, python_steps, query, chosen):
