@@ -7,6 +7,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from glyphmill.functions.batches import BATCH_BYTES_SETTING, small_batches
 from glyphmill.plans import models, streams, training
 from glyphmill.training import blocks, shares
 
@@ -30,12 +31,12 @@ def python_steps(spark, monkeypatch):
 
 @pytest.fixture
 def no_batch_limit(spark):
-    earlier = spark.conf.get(blocks.BATCH_BYTES_SETTING, None)
-    spark.conf.unset(blocks.BATCH_BYTES_SETTING)
+    earlier = spark.conf.get(BATCH_BYTES_SETTING, None)
+    spark.conf.unset(BATCH_BYTES_SETTING)
     yield
-    spark.conf.unset(blocks.BATCH_BYTES_SETTING)
+    spark.conf.unset(BATCH_BYTES_SETTING)
     if earlier:
-        spark.conf.set(blocks.BATCH_BYTES_SETTING, earlier)
+        spark.conf.set(BATCH_BYTES_SETTING, earlier)
 
 
 @pytest.mark.usefixtures("no_batch_limit")
@@ -52,15 +53,15 @@ def test_tasks_run_one_python_process_on_small_batches(spark, small_dir, monkeyp
     monkeypatch.setattr(shares, "CACHED_ROWS_PER_WORKER", 32)
     query(spark, small_dir, **chosen)
     assert set(python_steps) == {("4000000", 1)}
-    assert spark.conf.get(blocks.BATCH_BYTES_SETTING, None) is None
+    assert spark.conf.get(BATCH_BYTES_SETTING, None) is None
 
 
 @pytest.mark.usefixtures("no_batch_limit")
 def test_a_sessions_own_batch_limit_is_kept(spark):
-    spark.conf.set(blocks.BATCH_BYTES_SETTING, "12345")
-    with blocks.small_batches(spark):
-        assert spark.conf.get(blocks.BATCH_BYTES_SETTING) == "12345"
-    assert spark.conf.get(blocks.BATCH_BYTES_SETTING) == "12345"
+    spark.conf.set(BATCH_BYTES_SETTING, "12345")
+    with small_batches(spark):
+        assert spark.conf.get(BATCH_BYTES_SETTING) == "12345"
+    assert spark.conf.get(BATCH_BYTES_SETTING) == "12345"
 
 
 def test_a_segment_is_read_one_row_group_at_a_time(tmp_path):
