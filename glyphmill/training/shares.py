@@ -71,10 +71,13 @@ class Shares:
             start = span.stop
 
 
-def _store_in_segments(placed: DataFrame, topology: Topology, segment_ranks: int, path: str) -> None:
+def _store_in_segments(placed: DataFrame, topology: Topology, layout: Layout, segment_ranks: int, path: str) -> None:
+    """Every segment of every worker is sorted and written by a task of its own."""
     segmented = placed.withColumn("segment", quotient(F.col("rank"), segment_ranks))
     folder = ["worker", "segment"]
-    blocks = pack(segmented.repartition(*folder).sortWithinPartitions(*folder, "rank"), topology)
+    tasks = layout.workers * ceil(layout.n_rows / segment_ranks)
+    task = (F.col("segment") * layout.workers + F.col("worker")).cast("int")
+    blocks = pack(segmented.repartitionById(tasks, task).sortWithinPartitions(*folder, "rank"), topology)
     # A partitioned write sorts by folder unless it is told that the rows are in such an order.
     writer = blocks.sortWithinPartitions(*folder, "rank").write.partitionBy(*folder)
     writer.options(**wide_row_options(BLOCK_ROWS * topology.n_inputs)).parquet(path)
@@ -116,7 +119,7 @@ def dealt_in_key_order(
             yield Shares(layout, partial(within, blocks))
     else:
         with small_batches(spark), scratch_folder(spark, "segments") as path:
-            _store_in_segments(placed, topology, segment_ranks, path)
+            _store_in_segments(placed, topology, layout, segment_ranks, path)
             blocks_in = partial(_stored_blocks, spark, layout, segment_ranks, qualified(spark, path))
             yield Shares(layout, blocks_in, are_stored=True)
 

@@ -132,6 +132,13 @@ def test_long_shares_go_through_segments_and_leave_nothing_behind(spark, example
     assert spark._jsparkSession.sharedState().cacheManager().isEmpty()
 
 
+def test_every_segment_is_written_by_a_task_of_its_own(spark, examples, monkeypatch):
+    monkeypatch.setattr(shares, "CACHED_ROWS_PER_WORKER", 8)
+    with Averaged(workers=2, average_every=None).deal(examples, TOPOLOGY):
+        files = list(Path(spark.conf.get("spark.checkpoint.dir")).glob("segments-*/*/*/part-*"))
+    assert len(files) == len({file.name.split("-")[1] for file in files}) == 10
+
+
 @pytest.mark.parametrize("workers", [1, 3])
 def test_long_shares_collect_one_model_per_epoch(spark, examples, monkeypatch, fetched_pieces, workers):
     recipe = Recipe(Averaged(4, workers=workers, average_every=24 // workers), epochs=2)
