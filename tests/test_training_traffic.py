@@ -18,6 +18,7 @@ MODEL_BYTES = 3 * 4 * standard_topology().n_weights
         (training.fit_classifier, {"workers": 3, "epochs": 2}, 2),
         (training.fit_early_stopping, {"workers": 3, "max_epochs": 2}, 2),
         (training.fine_tune_classifier, {"workers": 3, "epochs": 2}, 2),
+        (training.train_and_test, {"workers": 3, "epochs": 1}, 1),
     ],
 )
 def test_one_model_is_collected_per_epoch(spark, small_dir, fetched_pieces, query, chosen, n_epochs):
