@@ -24,3 +24,9 @@ MODEL_BYTES = 3 * 4 * standard_topology().n_weights
 def test_one_model_is_collected_per_epoch(spark, small_dir, fetched_pieces, query, chosen, n_epochs):
     query(spark, small_dir, **chosen)
     assert sum(pieces.nbytes for pieces in fetched_pieces) == pytest.approx(n_epochs * MODEL_BYTES, rel=0.01)
+
+
+def test_a_scaling_study_collects_no_more_for_more_workers(spark, small_dir, fetched_pieces):
+    training.scaling_study(spark, small_dir, max_workers=3)
+    # The warm-up with three workers, then one, two and three. Two models are few enough to be fetched as they are.
+    assert [round(pieces.nbytes / MODEL_BYTES) for pieces in fetched_pieces] == [1, 1, 2, 1]
