@@ -3,6 +3,7 @@
 Examples are cut into consecutive *intervals* and dealt to workers once, never to be shuffled again. Training
 advances by *exchanges*: in one Spark job every worker gets the weights and processes its share of the next span of
 intervals, and the results are summed. Tasks keep no state between jobs, so any of them can be retried anywhere.
+``Synchronous`` workers exchange after every batch, so they stay together for many exchanges, and are retried together.
 """
 
 from glyphmill.training.schedules import Averaged, FullBatch, LargeBatches, Schedule, Synchronous
