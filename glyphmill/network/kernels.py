@@ -19,6 +19,8 @@ Tensors = list[np.ndarray]
 
 # Convolutions take so few images at a time that the unpooled feature maps stay in the processor's cache.
 CACHE_BYTES = 768 * 1024
+# Picking a unit's weights out of a dense kernel costs about as much as multiplying them with this many rows.
+PICKING_ROWS = 32
 
 
 def _cells(x: np.ndarray, size: tuple[int, int]) -> np.ndarray:
@@ -117,9 +119,16 @@ def _dense(x: np.ndarray, tensors: Tensors, slopes: Tensors, is_first: bool) ->
     kernel, bias = tensors
 
     def backward(dy: np.ndarray) -> np.ndarray | None:
-        np.matmul(x.T, dy, out=slopes[0])
         dy.sum(axis=0, out=slopes[1])
-        return None if is_first else dy @ kernel.T
+        # Units that a ReLU switched off for the whole block add only zeros, and are left out where that pays.
+        active = np.flatnonzero(dy.any(axis=0))
+        if len(dy) < PICKING_ROWS or len(active) * (len(dy) + PICKING_ROWS) >= dy.size:
+            np.matmul(x.T, dy, out=slopes[0])
+            return None if is_first else dy @ kernel.T
+        dy = dy.take(active, axis=1)
+        slopes[0][...] = 0
+        slopes[0][:, active] = (dy.T @ x).T
+        return None if is_first else dy @ kernel[:, active].T
 
     return x @ kernel + bias, backward
 
